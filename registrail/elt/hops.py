@@ -10,7 +10,7 @@ and broadcasts them only if they are small; the target is scanned but not shuffl
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -22,7 +22,13 @@ from registrail.elt.warehouse import Warehouse
 from registrail.functions.times import now
 from registrail.operators.changes import final_change, last_commit_inserts
 from registrail.operators.documents import flatten
-from registrail.schemas import BUSINESS_KEY, CURATED_TO_ANALYSIS, FILE_KEY, RAW_TO_CURATED, STAGE_TO_RAW
+from registrail.schemas import (
+    BUSINESS_KEY,
+    CURATED_TO_ANALYSIS,
+    FILE_KEY,
+    RAW_TO_CURATED,
+    STAGE_TO_RAW,
+)
 from registrail.sources.feeds import Feed
 from registrail.sources.scratch import materialize, materialize_counted, scratch_scope
 from registrail.sources.stage import Stage, open_stage
@@ -52,18 +58,24 @@ def ingest(
     run_time: datetime | None = None,
     lookback_days: int = LOOKBACK_DAYS,
 ) -> Commit | None:
-    """Upsert the first record of each recently modified, new or overwritten file into raw."""
+    """Upsert the first record of each recently modified, new or overwritten file into raw.
+
+    A file without a record is passed over, and counted as ``recordless``.
+    """
     raw, parent, run_time = warehouse.raw, warehouse.raw.latest(), run_time or now()
     stage = open_stage(warehouse.spark, stage)
     with scratch_scope(warehouse.spark):
         recent = merges.recent_files(stage.listing().drop("size_bytes"), run_time, lookback_days)
-        due, count = materialize_counted(merges.files_to_load(recent, raw.read(parent.layers)))
-        if count:
-            sources, count = materialize_counted(merges.first_records(stage.contents(due), run_time))
-        if not count:
+        due, due_count = materialize_counted(merges.files_to_load(recent, raw.read(parent.layers)))
+        if not due_count:
+            return None
+        files = stage.contents(due, since=run_time - timedelta(days=lookback_days))
+        sources, source_count = materialize_counted(merges.first_records(files, run_time))
+        if not source_count:
             return None
         revision = merges.raw_revision(raw.read(parent.layers, keys_in=sources), sources)
-        return _publish(warehouse.raw_feed, parent, revision, run_time)
+        counts = {"recordless": due_count - source_count}
+        return _publish(warehouse.raw_feed, parent, revision, run_time, counts=counts)
 
 
 def curate(

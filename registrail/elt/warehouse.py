@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType
 
 from registrail.operators.changes import net_changes, standing
 from registrail.schemas import (
@@ -12,22 +11,25 @@ from registrail.schemas import (
     FILE_KEY,
     MALFORMED_LINES,
     RAW,
-    TEXT,
+    TIME,
+    UNREADABLE,
     columns,
     combined,
 )
+from registrail.sources.countries import CountryTables
 from registrail.sources.feeds import Feed
 from registrail.sources.files import empty
 from registrail.sources.run_log import RunLog
 from registrail.sources.tables import Table
 
-QUARANTINE = combined(RAW, columns(unreadable=ArrayType(columns(column_name=TEXT, bad_value=TEXT))))
+QUARANTINE = combined(RAW, columns(unreadable=UNREADABLE))
 
 
 class Warehouse:
     """The raw, curated and analysis tables, their change feeds and their run log, under ``root``.
 
-    The analysis table is a copy for other readers, and may be kept elsewhere.
+    The analysis table is a copy for other readers, and may be kept elsewhere. ``countries`` holds
+    the curated table as it was last published for questions.
     """
 
     def __init__(
@@ -44,6 +46,7 @@ class Warehouse:
         self.analysis = Table(spark, analysis_path or f"{root}/analysis", CURATED, BUSINESS_KEY)
         self.raw_feed = Feed(self.raw, order=["s3_last_modified", "file_name"])
         self.curated_feed = Feed(self.curated, order=["inserted_at", "entity_uuid"])
+        self.countries = CountryTables(spark, f"{root}/countries")
         self.runs = RunLog(spark, f"{root}/runs", deployment_id)
 
     def register_views(self, prefix: str = "register") -> dict[str, str]:
@@ -55,8 +58,8 @@ class Warehouse:
         return {name: f"{database}.{prefix}_{name}" for name in tables}
 
     def malformed_lines(self) -> DataFrame:
-        """The lines that bulk loads skipped."""
-        return self.raw.output("malformed", MALFORMED_LINES)
+        """The lines that bulk loads skipped, with the time of the load."""
+        return self.raw.output("malformed", combined(MALFORMED_LINES, columns(load_timestamp=TIME)))
 
     def quarantine(self) -> DataFrame:
         """The keyed documents that were kept out of the curated table, with their bad values."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Iterable
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from registrail.schemas import BIGINT, BOOLEAN, DATE, TEXT, TIME
 STAND_INS = {BIGINT: -1, TEXT: "X", BOOLEAN: False, DATE: "1900-01-01", TIME: "1900-01-01"}
 
 
+@cache
 def stand_in(kind: DataType) -> Column:
     """The value that a merge cannot tell from null in a column of this type."""
     return F.lit(STAND_INS[kind]).cast(kind)
@@ -26,11 +27,6 @@ def or_stand_in(value: Column, kind: DataType) -> Column:
     return F.coalesce(value, stand_in(kind))
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """The conditions joined by OR; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
-
-
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conditions joined by AND; true if there are none."""
     return reduce(operator.and_, conditions, F.lit(True))

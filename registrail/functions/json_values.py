@@ -1,9 +1,17 @@
-"""Reading JSON text and the typed values inside it."""
+"""Reading JSON text and the typed values inside it.
+
+``try_parse_json`` stops after the first value and ignores what follows. So a text is parsed as the
+start of an array that ends in a *seal*, and counts only if the parser reached the seal as the
+second element. The seal holds the text's own hash, so a text cannot bring its own.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from registrail.schemas import BIGINT, BOOLEAN, DATE, TEXT, TIME, Field
 
@@ -15,75 +23,106 @@ TIME_FORM = rf"\A({DAY}[T ]\d\d:\d\d(:\d\d(\.\d+)?)?)(Z|[+-]\d\d(:?\d\d)?)?\z"
 TRUE_WORDS = ("true", "t", "yes", "y", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "0")
 
+# What JSON calls the types of a variant.
+VALUE_KINDS = {
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "STRING": "string",
+    "BIGINT": "number",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+}
+
 
 def is_one_value(text: Column) -> Column:
-    """Whether the text is exactly one JSON value, white space aside.
+    """Whether the text is exactly one JSON value, white space aside."""
+    seal = F.try_variant_get(_parse_sealed(text), "$[1]._seal", "bigint")
+    return seal.eqNullSafe(F.xxhash64(text))
 
-    ``try_parse_json`` stops after the first value and ignores what follows. So the text is parsed
-    as the start of an array that ends in a seal, and counts only if the parser reached the seal as
-    the second element. The seal is the text's own hash, so the text cannot bring its own.
-    """
-    return _seal_reached(_parse_sealed(text), text)
 
+def parse_value(text: Column) -> Column:
+    """The text as a variant, or null unless it is exactly one JSON value."""
 
-def parse_document(text: Column) -> Column:
-    """The text parsed for ``value_at``, or null unless it is exactly one JSON value."""
-    # The one-element ``transform`` names the parsed value, so that it is parsed only once.
-    parsed = F.array(_parse_sealed(text))
-    return F.transform(parsed, lambda sealed: F.when(_seal_reached(sealed, text), sealed))[0]
+    def unsealed(parsed: Column) -> Column:
+        reached = F.try_variant_get(parsed, "$[1]._seal", "bigint") == F.xxhash64(text)
+        return F.when(reached, F.variant_get(parsed, "$[0]", "variant"))
 
+    # A ``transform`` of one element names the parsed value, so that it is parsed only once.
+    return F.transform(F.array(_parse_sealed(text)), unsealed)[0]
 
-def value_at(document: Column, path: str, kind: str = "variant") -> Column:
-    """The value at a case-sensitive path, such as ``$.entity.id``, of a parsed document."""
-    return F.try_variant_get(document, path.replace("$", "$[0]", 1), kind)
 
+def parse_fields(text: Column, fields: Sequence[Field]) -> Column:
+    """The parts of a document that ``field_text`` and ``field_value`` read; null if it is no JSON.
+
+    One cast takes out all the fields, at half the cost of looking up each path by itself.
+    """
+    layout = ArrayType(_layout_of(fields).add("_seal", BIGINT))
+
+    def unsealed(parsed: Column) -> Column:
+        return F.when(F.get(parsed, 1)["_seal"] == F.xxhash64(text), F.get(parsed, 0))
 
-def field_text(document: Column, field: Field) -> Column:
-    """A field as text: a string as it is, other values as JSON, and null if missing or null."""
-    return value_at(document, field.path, "string")
+    return F.transform(F.array(_parse_sealed(text).try_cast(layout)), unsealed)[0]
 
 
-def field_value(document: Column, field: Field) -> Column:
+def field_text(document: str, field: Field) -> Column:
+    """A field of the column ``document`` as text; null if it is missing or null.
+
+    A string stays as it is. Any other value gives its JSON in a standard spelling, with sorted keys
+    and without the zeros that end a fraction.
+    """
+    return _member(document, field).cast("string")
+
+
+def field_value(document: str, field: Field) -> Column:
     """A field in its declared type; null if it is missing, null or in no readable form."""
     text = field_text(document, field)
     if field.type == TEXT:
         return text
     if field.type == BIGINT:
         # A decimal cast takes halves away from zero, where a direct cast would truncate.
-        return F.when(text.rlike(NUMBER_FORM), text.try_cast("decimal(38,0)").try_cast(BIGINT))
+        return F.when(text.rlike(NUMBER_FORM), text.try_cast("decimal(38,0)").try_cast("bigint"))
     if field.type == DATE:
-        return F.when(text.rlike(DATE_FORM), text.try_cast(DATE))
+        return F.when(text.rlike(DATE_FORM), text.try_cast("date"))
     if field.type == TIME:
-        return F.regexp_extract(text, TIME_FORM, 1).try_cast(TIME)
+        return F.regexp_extract(text, TIME_FORM, 1).try_cast("timestamp_ntz")
     if field.type == BOOLEAN:
-        kind = value_kind(value_at(document, field.path))
+        # In JSON a string has quotes, so only a true number survives this cast.
+        number = F.to_json(_member(document, field)).try_cast("double")
         return (
             F.when(F.lower(text).isin(*TRUE_WORDS), True)
             .when(F.lower(text).isin(*FALSE_WORDS), False)
-            .when(kind == "number", text.try_cast("double") != 0)
+            .otherwise(number != 0)
         )
     raise TypeError(f"Field {field.name} has the unsupported type {field.type.simpleString()}")
 
 
 def value_kind(value: Column) -> Column:
     """What JSON calls a variant: object, array, string, number, boolean or null."""
-    type_name = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
-    kinds = {
-        "OBJECT": "object",
-        "ARRAY": "array",
-        "STRING": "string",
-        "BIGINT": "number",
-        "DECIMAL": "number",
-        "DOUBLE": "number",
-        "BOOLEAN": "boolean",
-        "VOID": "null",
-    }
-    return F.create_map(*[F.lit(word) for pair in kinds.items() for word in pair])[type_name]
+    type_name = F.regexp_extract(F.schema_of_variant(value), r"\A\w+", 0)
+    return F.create_map(*[F.lit(word) for pair in VALUE_KINDS.items() for word in pair])[type_name]
 
 
 def _parse_sealed(text: Column) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text), F.lit("]")))
-
-
-def _seal_reached(sealed: Column, text: Column) -> Column:
-    return F.try_variant_get(sealed, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), F.xxhash64(text), F.lit("}]"))
+    return F.try_parse_json(sealed)
+
+
+def _layout_of(fields: Sequence[Field]) -> StructType:
+    """The nested struct that has a member at each field's path."""
+    root = StructType()
+    for field in fields:
+        *parents, leaf = field.steps
+        level: DataType = root
+        for name in parents:
+            if name not in level.names:
+                level.add(name, StructType())
+            level = level[name].dataType
+        if leaf not in level.names:
+            level.add(leaf, VariantType() if field.type == BOOLEAN else TEXT)
+    return root
+
+
+def _member(document: str, field: Field) -> Column:
+    return F.col(".".join(f"`{name}`" for name in (document, *field.steps)))

@@ -33,6 +33,7 @@ class FailureModel:
 
     def __init__(self, spark: SparkSession, path: str):
         self._versions = Table(spark, path, columns(), [])
+        self._loaded: dict[str, PipelineModel] = {}
 
     def train(self, tries: DataFrame) -> FailureModel:
         """Learn from ``first_tries`` and save the model. With one label only, it is a constant."""
@@ -51,8 +52,10 @@ class FailureModel:
                 standardization=False,
                 maxIter=MAX_ITERATIONS,
             )
+            fitted = Pipeline(stages=[hashing, regression]).fit(examples)
             saved = [self._versions.new_folder()]
-            Pipeline(stages=[hashing, regression]).fit(examples).save(saved[0])
+            fitted.save(saved[0])
+            self._loaded = {saved[0]: fitted}
         share = seen["failures"] / seen["tries"] if seen["tries"] else 0.5
         self._versions.publish(
             self._versions.latest(), [], {"model": saved}, seen, {"failure_share": share}
@@ -64,7 +67,10 @@ class FailureModel:
         trained = self._versions.latest()
         if not trained.outputs.get("model"):
             return questions.withColumn("risk", F.lit(trained.progress.get("failure_share", 0.5)))
-        scored = PipelineModel.load(trained.outputs["model"][0]).transform(_with_terms(questions))
+        (folder,) = trained.outputs["model"]
+        if folder not in self._loaded:
+            self._loaded = {folder: PipelineModel.load(folder)}
+        scored = self._loaded[folder].transform(_with_terms(questions))
         return scored.select(*questions.columns, vector_to_array("probability")[1].alias("risk"))
 
 

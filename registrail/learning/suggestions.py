@@ -64,5 +64,5 @@ class StatementSuggester:
         return labelled.select(
             *requests.columns,
             reply.alias("reply"),
-            F.when(reply.isNull(), "Nothing like this has been answered before").alias("call_error"),
+            F.when(reply.isNull(), "Nothing like this was answered before").alias("call_error"),
         )

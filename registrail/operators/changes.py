@@ -127,6 +127,7 @@ def history(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
         commits,
         keys,
         ["committed_at"],
+        like=changes,
         version=total_so_far(is_insert().cast("int")),
         valid_to=following(F.col("committed_at")),
         ended_by=following(F.when(is_insert(), "update").otherwise("delete")),

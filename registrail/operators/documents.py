@@ -7,28 +7,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from registrail.functions.comparison import any_of
 from registrail.functions.json_values import (
     field_text,
     field_value,
-    parse_document,
-    value_at,
+    parse_fields,
+    parse_value,
     value_kind,
 )
 from registrail.operators.keyed import evaluate_once
-from registrail.schemas import FIELDS, KEY_FIELD, TEXT, Field
+from registrail.schemas import FIELDS, KEY_FIELD, TEXT, UNREADABLE, Field
 
 VERDICTS = ("loadable", "keyless", "unreadable")
+DOCUMENT = "_document"
 
 
-def key_of(raw_data: Column, key: Field = KEY_FIELD) -> Column:
-    """A document's key as text, or null if it has none."""
-    return field_text(parse_document(raw_data), key)
+def with_document(documents: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Add the column ``DOCUMENT``, from which the given fields can be read."""
+    return evaluate_once(documents, **{DOCUMENT: parse_fields(F.col("raw_data"), fields)})
 
 
 def with_key(documents: DataFrame, key: Field = KEY_FIELD) -> DataFrame:
-    """Add each document's key, without reading its other fields."""
-    return evaluate_once(documents, **{key.name: key_of(F.col("raw_data"), key)})
+    """Add each document's key as text, or null if it has none. Other fields are not read."""
+    parsed = with_document(documents, [key])
+    return parsed.withColumn(key.name, field_text(DOCUMENT, key)).drop(DOCUMENT)
 
 
 def flatten(
@@ -40,24 +41,23 @@ def flatten(
     that are present but in no readable form; such a field is null. ``verdict`` is keyless without
     a key, else unreadable if there is such a field, else loadable.
     """
-    document = F.col("_document")
-    parsed = evaluate_once(documents, _document=parse_document(F.col("raw_data")))
-    typed = evaluate_once(parsed, **{field.name: field_value(document, field) for field in fields})
+    values = {field.name: field_value(DOCUMENT, field) for field in fields}
+    typed = evaluate_once(with_document(documents, fields), **values)
     bad_values = {
-        field.name: F.when(F.col(field.name).isNull(), field_text(document, field))
+        field.name: F.when(F.isnull(field.name), field_text(DOCUMENT, field))
         for field in fields
         if field.type != TEXT
     }
-    suspects = F.array(*[F.struct(F.lit(name), value) for name, value in bad_values.items()]).cast(
-        "array<struct<column_name: string, bad_value: string>>"
-    )
-    verdict = (
-        F.when(F.col(key.name).isNull(), "keyless")
-        .when(any_of(value.isNotNull() for value in bad_values.values()), "unreadable")
-        .otherwise("loadable")
-    )
-    unreadable = F.filter(suspects, lambda suspect: suspect.bad_value.isNotNull())
-    return typed.withColumns({"unreadable": unreadable, "verdict": verdict}).drop("_document")
+    has_bad_value = F.isnotnull(F.coalesce(*bad_values.values(), F.lit(None)))
+    suspects = F.array(*[F.struct(F.lit(name), value) for name, value in bad_values.items()])
+    unreadable = F.filter(suspects.cast(UNREADABLE), lambda suspect: suspect.bad_value.isNotNull())
+    verdict = F.when(F.isnull(key.name), "keyless").when(has_bad_value, "unreadable")
+    return typed.withColumns(
+        {
+            "unreadable": F.when(has_bad_value, unreadable).otherwise(F.array()),
+            "verdict": verdict.otherwise("loadable"),
+        }
+    ).drop(DOCUMENT)
 
 
 def loadable(documents: DataFrame) -> DataFrame:
@@ -68,8 +68,8 @@ def loadable(documents: DataFrame) -> DataFrame:
 def paths_of(raw_data: Column) -> Column:
     """A document's distinct (json_path, value_kind) pairs at any depth. Arrays are not entered.
 
-    The walk opens one level of objects per step. A text cannot nest deeper than it has opening
-    braces, which bounds the steps.
+    The walk opens one level of objects per step, and stands still once a level is empty. A text
+    cannot nest deeper than it has opening braces, which bounds the steps.
     """
 
     def node(path: Column, value: Column) -> Column:
@@ -80,16 +80,19 @@ def paths_of(raw_data: Column) -> Column:
         return F.transform(entries, lambda e: node(F.concat_ws(".", parent.path, e.key), e.value))
 
     def descend(levels: Column, _: Column) -> Column:
-        objects = F.filter(F.element_at(levels, -1), lambda parent: parent.kind == "object")
-        return F.concat(levels, F.array(F.flatten(F.transform(objects, members))))
+        deepest = F.element_at(levels, -1)
+        objects = F.filter(deepest, lambda parent: parent.kind == "object")
+        deeper = F.concat(levels, F.array(F.flatten(F.transform(objects, members))))
+        return F.when(F.size(deepest) > 0, deeper).otherwise(levels)
 
-    top = F.array(F.array(node(F.lit("$"), value_at(parse_document(raw_data), "$"))))
+    def described(found: Column) -> Column:
+        return F.struct(found.path.alias("json_path"), found.kind.alias("value_kind"))
+
+    top = F.array(F.array(node(F.lit("$"), parse_value(raw_data))))
     levels = F.aggregate(
         F.array_repeat(F.lit(0), F.regexp_count(raw_data, F.lit(r"\{"))),
         top.cast("array<array<struct<path: string, kind: string, value: variant>>>"),
         descend,
     )
-    found = F.filter(F.flatten(levels), lambda n: n.kind.isNotNull())
-    return F.array_distinct(
-        F.transform(found, lambda n: F.struct(n.path.alias("json_path"), n.kind.alias("value_kind")))
-    )
+    nodes = F.filter(F.flatten(levels), lambda found: found.kind.isNotNull())
+    return F.array_distinct(F.transform(nodes, described))

@@ -8,35 +8,43 @@ from pyspark.sql import functions as F
 from registrail.operators.keyed import stack
 from registrail.sources.scratch import materialize, materialize_measured
 
+# Storing a pass costs more than a join, so each pass makes several.
+JUMPS_PER_PASS = 3
+
 
 def chain_ends(links: DataFrame) -> DataFrame:
     """Add where each (node, successor) chain ends, as ``end``, and after how many ``hops``.
 
-    A node has one successor at most, and there must be no cycle. In every pass an unfinished node
-    takes over the end known to its own end, which doubles its reach.
+    A node has one successor at most, and there must be no cycle. In a jump, an unfinished node
+    takes over the end known to its own end, so every pass multiplies its reach.
     """
     open_nodes = materialize(
         links.withColumns({"end": F.col("successor"), "hops": F.lit(1), "done": F.lit(False)})
     )
     finished: list[DataFrame] = []
     while True:
-        onward = stack([open_nodes, *finished]).select(
+        known = stack([open_nodes, *finished]).select(
             F.col("node").alias("end"), F.struct("end", "hops", "done").alias("onward")
         )
-        jumped = open_nodes.join(onward, "end", "left").select(
-            "node",
-            "successor",
-            F.coalesce("onward.end", "end").alias("end"),
-            (F.col("hops") + F.zeroifnull("onward.hops")).alias("hops"),
-            F.coalesce("onward.done", F.lit(True)).alias("done"),
-        )
-        jumped, left = materialize_measured(jumped, open=F.count_if(~F.col("done")))
+        for _ in range(JUMPS_PER_PASS):
+            open_nodes = _jump(open_nodes, known)
+        jumped, left = materialize_measured(open_nodes, open=F.count_if(~F.col("done")))
         finished.append(jumped.where("done"))
         if not left["open"]:
             return stack(finished).drop("done")
         open_nodes = jumped.where(~F.col("done"))
 
 
+def _jump(nodes: DataFrame, known: DataFrame) -> DataFrame:
+    return nodes.join(known, "end", "left").select(
+        "node",
+        "successor",
+        F.coalesce("onward.end", "end").alias("end"),
+        (F.col("hops") + F.zeroifnull("onward.hops")).alias("hops"),
+        F.coalesce("onward.done", F.lit(True)).alias("done"),
+    )
+
+
 def least_connected(edges: DataFrame) -> DataFrame:
     """Connected components of (high, low) edges, in which ``high`` is greater than ``low``.
 

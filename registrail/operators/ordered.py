@@ -1,20 +1,26 @@
 """Ranks, running totals and neighbours within keys of any size.
 
 A window sorts all rows of a key in one task, which stalls when one file, session or deployment
-holds a third of the data. ``scan`` cuts the sorted rows into slices of even size instead, runs the
-window inside each slice, and corrects it by what the key's other slices carry over.
+holds a third of the data. ``scan`` first finds such keys in a sample and cuts each into slices of
+even size. It runs the window within each slice, and corrects it by what the key's other slices
+carry over. The rows are shuffled once, as for a plain window, which is all that other keys get.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from registrail.functions.comparison import all_of
-from registrail.sources.scratch import materialize
+from registrail.session import shuffle_partitions
+
+# A key is not cut finer than this: one task sorts so many rows in a blink.
+MIN_SLICE_ROWS = 20_000
+SLICES_PER_TASK = 3
+SAMPLES_PER_SLICE = 20
 
 
 @dataclass(frozen=True)
@@ -29,7 +35,8 @@ class _Total:
         return F.sum(value).over(passed)
 
     def result(self, passed_in_slice: Column, carried: Column) -> Column:
-        return F.zeroifnull(carried) + F.zeroifnull(passed_in_slice) + F.zeroifnull(self.value)
+        zero = F.lit(0)
+        return sum(F.coalesce(part, zero) for part in (carried, passed_in_slice, self.value))
 
 
 @dataclass(frozen=True)
@@ -48,79 +55,120 @@ class _Nearest:
         return F.coalesce(passed_in_slice, carried)
 
 
-def total_so_far(value: Column) -> _Total:
+Step = _Total | _Nearest
+
+
+def total_so_far(value: Column) -> Step:
     """The sum of ``value`` over this row and the key's earlier rows."""
     return _Total(value, backwards=False)
 
 
-def total_from_here(value: Column) -> _Total:
+def total_from_here(value: Column) -> Step:
     """The sum of ``value`` over this row and the key's later rows."""
     return _Total(value, backwards=True)
 
 
-def previous(value: Column) -> _Nearest:
+def previous(value: Column) -> Step:
     """``value`` in the key's nearest earlier row where it is not null."""
     return _Nearest(value, backwards=False)
 
 
-def following(value: Column) -> _Nearest:
+def following(value: Column) -> Step:
     """``value`` in the key's nearest later row where it is not null."""
     return _Nearest(value, backwards=True)
 
 
 def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **steps: _Total | _Nearest
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    like: DataFrame | None = None,
+    **steps: Step,
 ) -> DataFrame:
     """Add one column per step, computed along each key's rows in ascending ``order``.
 
     ``order`` should tell a key's rows apart. Without keys, the whole table is one sequence.
+
+    The sample is drawn from ``like`` if it is given: rows with about the same keys and order that
+    are cheaper to read. It decides only how the work is shared out, never the result.
     """
-    # Range bounds come from a sample, so the slices are stored: every reader and every retried
-    # task must see the same ones.
-    sliced = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    )
-    group = ["_slice", *keys]
-    carried = _carried_over(sliced, keys, order, steps)
-    same_group = all_of(F.col(name).eqNullSafe(F.col(f"_carried.{name}")) for name in group)
+    slice_number = _slicing(rows if like is None else like, keys, order)
+    if slice_number is None:
+        sliced, group, carried = rows, keys, dict.fromkeys(steps, F.lit(None))
+    else:
+        group, carried = ["_slice", *keys], F.col("_carried")
+        sliced = _with_carried(rows.withColumn("_slice", slice_number), keys, order, steps)
     results = [
         step.result(
-            step.of_passed(step.value, _passed(group, order, step.backwards)),
-            F.col(f"_carried.{name}"),
+            step.of_passed(step.value, _passed(group, order, step.backwards)), carried[name]
         ).alias(name)
         for name, step in steps.items()
     ]
-    # Only a slice's first and last key can reach into other slices: two rows per slice at most.
-    return sliced.join(F.broadcast(carried), same_group, "left").select(*rows.columns, *results)
+    return sliced.select(*rows.columns, *results)
+
+
+def _slicing(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
+    """Each row's slice, rising with ``order`` and null in small keys. None if no key is large."""
+    total = rows.count()
+    # A table without keys would get no parallelism at all, so it is always cut.
+    least = MIN_SLICE_ROWS if keys else SAMPLES_PER_SLICE
+    slice_rows = max(least, total // (SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)))
+    if total <= slice_rows:
+        return None
+    key = F.xxhash64(F.lit(0), *keys)
+    position = F.struct(key.alias("_key"), *order)
+    sample = (
+        rows.select(position.alias("position"))
+        .sample(SAMPLES_PER_SLICE / slice_rows, seed=0)
+        .agg(F.sort_array(F.collect_list("position")).alias("sample"))
+    )
 
+    def ends_full_slice(point: Column, index: Column) -> Column:
+        start = F.get("sample", index - SAMPLES_PER_SLICE)
+        return (index % SAMPLES_PER_SLICE == 0) & (point["_key"] == start["_key"])
 
-def _carried_over(
-    sliced: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    steps: dict[str, _Total | _Nearest],
+    # The cuts, a few per task, become a constant, so every retried task sees the same slices.
+    found = F.filter("sample", ends_full_slice)
+    exact = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    large_keys, text = sample.select(found["_key"], F.to_json(found, exact)).first()
+    if not large_keys:
+        return None
+    cuts = F.from_json(F.lit(text), sample.schema["sample"].dataType, exact)
+    return F.when(key.isin(set(large_keys)), _cuts_passed(position, cuts, len(large_keys)))
+
+
+def _cuts_passed(position: Column, cuts: Column, count: int) -> Column:
+    """How many of the sorted cuts are at or before a position, by binary search."""
+
+    def advance(passed: Column, stride: Column) -> Column:
+        reaches = F.get(cuts, passed + stride - 1) <= position
+        return F.when(reaches, passed + stride).otherwise(passed)
+
+    strides = [2**bit for bit in reversed(range(count.bit_length()))]
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+
+def _with_carried(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], steps: Mapping[str, Step]
 ) -> DataFrame:
-    """For the keys that span slices, what each step has gathered on reaching each slice."""
-    summaries = sliced.groupBy("_slice", *keys).agg(
-        *[step.of_slice(F.struct(*order)).alias(name) for name, step in steps.items()]
+    """Add ``_carried``: what each step has gathered on reaching the row's slice."""
+    group = ["_slice", *keys]
+    summaries = (
+        sliced.where(F.isnotnull("_slice"))
+        .groupBy(*group)
+        .agg(*[step.of_slice(F.struct(*order)).alias(name) for name, step in steps.items()])
     )
-    # One key has at most one summary per slice, so these windows are small.
-    sequence = list(keys) or [F.col("_slice").isNull()]
     gathered = [
-        step.of_passed(F.col(name), _passed(sequence, ["_slice"], step.backwards)).alias(name)
+        step.of_passed(F.col(name), _passed(keys, ["_slice"], step.backwards)).alias(name)
         for name, step in steps.items()
     ]
-    return (
-        summaries.select(
-            F.struct("_slice", *keys, *gathered).alias("_carried"),
-            F.count("*").over(Window.partitionBy(*sequence)).alias("slices"),
-        )
-        .where(F.col("slices") > 1)
-        .select("_carried")
-    )
+    # There is one row per slice: a few per task, however large the table is.
+    carried = F.broadcast(summaries.select(F.struct(*group, *gathered).alias("_carried")))
+    same_slice = all_of(F.col(name).eqNullSafe(F.col("_carried")[name]) for name in group)
+    return sliced.join(carried, same_slice, "left")
 
 
-def _passed(group: Sequence[Column | str], order: Sequence[str], backwards: bool) -> WindowSpec:
+def _passed(group: Sequence[str], order: Sequence[str], backwards: bool) -> WindowSpec:
     """The rows of the group that a walk in the given direction has already passed."""
     direction = F.desc if backwards else F.asc
     return (

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from registrail.functions.json_values import is_one_value
+from registrail.functions.json_values import field_text, is_one_value, parse_fields
 from registrail.functions.text import strip
 from registrail.operators.keyed import evaluate_once
+from registrail.schemas import KEY_FIELD
 
 
 def split_lines(files: DataFrame) -> DataFrame:
@@ -79,3 +80,11 @@ def first_record(text: Column) -> Column:
         lambda found, line: F.coalesce(found, F.when(is_one_value(line), line)),
     )
     return strip(F.when(is_one_value(text), text).otherwise(first_line))
+
+
+def with_first_key(files: DataFrame) -> DataFrame:
+    """Add the key of each file's first record. A file that is one object is parsed only once."""
+    text = F.col("file_text")
+    first = F.coalesce(*[parse_fields(part, [KEY_FIELD]) for part in (text, first_record(text))])
+    parsed = evaluate_once(files, _first=first)
+    return parsed.withColumn(KEY_FIELD.name, field_text("_first", KEY_FIELD)).drop("_first")

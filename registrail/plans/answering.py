@@ -7,7 +7,12 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registrail.functions.statements import country_code, extract_statement, table_if_valid, table_of
+from registrail.functions.statements import (
+    country_code,
+    extract_statement,
+    table_if_valid,
+    table_of,
+)
 from registrail.functions.text import fill
 from registrail.learning.suggestions import StatementSuggester
 from registrail.plans.common import RUN_TIME
@@ -66,8 +71,9 @@ def result_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_memory(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every logged turn, the earlier queries of its conversation that were in memory."""
     log = load(spark, data_dir, "query_log")
-    entries = log.where(memory.is_remembered()).select(*ATTEMPT_KEY).distinct()
-    return memory.recall(log, entries, load(spark, data_dir, "agent_sessions")).select(
+    entries = log.where(memory.is_remembered()).select(*ATTEMPT_KEY)
+    sessions = load(spark, data_dir, "agent_sessions")
+    return memory.recall(log.select(*TURN_KEY), entries, sessions).select(
         *TURN_KEY,
         "slot",
         F.col("entry.turn").alias("remembered_turn"),
@@ -77,7 +83,7 @@ def rolling_memory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def memory_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history text for each waiting question's prompt."""
-    turns = load(spark, data_dir, "questions").select(*TURN_KEY).distinct()
+    turns = load(spark, data_dir, "questions").select(*TURN_KEY)
     return _with_history(spark, data_dir, turns).select(
         *TURN_KEY, F.size("memory_turns").alias("entries"), F.col("history_text").alias("context")
     )
@@ -121,7 +127,8 @@ def guard_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged statement run on today's data: the size of its answer, or why there is none."""
-    statements = load(spark, data_dir, "query_log").select("country", "sql_text").dropna().distinct()
+    log = load(spark, data_dir, "query_log")
+    statements = log.select("country", "sql_text").dropna().distinct()
     runner = StatementRunner(_country_tables(spark, data_dir), new_folder(spark))
     return runner.run(statements.withColumn("table_name", table_of("country"))).select(
         "country", "sql_text", "outcome", "row_count", "column_count", "error_message"
@@ -145,7 +152,7 @@ def default_limit(
 
 
 def answer_questions(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:
-    """How each waiting question ends when it is answered; recorded replies are the default model."""
+    """How each waiting question ends. Unless given a model, it replays the recorded replies."""
     service = _service(spark, data_dir, model or _recorded(spark, data_dir))
     return service.answer(load(spark, data_dir, "questions"), RUN_TIME)
 
@@ -155,7 +162,9 @@ def repair_failed_sql(spark: SparkSession, data_dir: str, model: Model | None =
     service = _service(spark, data_dir, model or _recorded(spark, data_dir))
     service.answer(load(spark, data_dir, "questions"), RUN_TIME)
     log = service.log.read()
-    failed = log.where(prompts.needs_repair()).select(*TURN_KEY, F.col("sql_text").alias("failed_sql"))
+    failed = log.where(prompts.needs_repair()).select(
+        *TURN_KEY, F.col("sql_text").alias("failed_sql")
+    )
     repairs = log.where(F.col("attempt") == 2).select(
         *TURN_KEY, F.col("sql_text").alias("repair_sql"), F.col("ok").alias("repaired"), "row_count"
     )
@@ -184,7 +193,8 @@ def answer_questions_live(
     if model is None and connect:
         model = ChatModel(resolve_name(connect))
     if model is None:
-        model = StatementSuggester(spark, new_folder(spark)).train(load(spark, data_dir, "query_log"))
+        log = load(spark, data_dir, "query_log")
+        model = StatementSuggester(spark, new_folder(spark)).train(log)
     service = _service(spark, data_dir, model)
     outcomes = service.answer(load(spark, data_dir, "questions"))
     return outcomes.join(service.answers(), TURN_KEY, "left").select(

@@ -142,14 +142,14 @@ def unreadable_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_level_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The business's own fields in every raw document, as written."""
-    fields = [field for field in FIELDS if field.path.count(".") == 1]
+    """The business's own fields in every raw document, as text."""
+    fields = [field for field in FIELDS if len(field.steps) == 1]
     return documents.field_texts(load(spark, data_dir, "raw_documents"), fields)
 
 
 def nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The register's bookkeeping fields in every raw document, as written."""
-    fields = [field for field in FIELDS if field.path.count(".") > 1]
+    """The register's bookkeeping fields in every raw document, as text."""
+    fields = [field for field in FIELDS if len(field.steps) > 1]
     return documents.field_texts(load(spark, data_dir, "raw_documents"), fields)
 
 

@@ -40,7 +40,7 @@ def copy_into_raw(spark: SparkSession, data_dir: str, run_time: datetime = RUN_T
 def bulk_load_new_files(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """The rows that a bulk load appends to a filled raw table: all records of the files it lacks."""
+    """The rows that a bulk load appends to a filled raw table: the records of files it lacks."""
     warehouse = new_warehouse(spark)
     warehouse.raw.adopt(path_of(data_dir, "raw_documents"))
     loads.load_new_files(warehouse, stage_of(spark, data_dir), run_time)

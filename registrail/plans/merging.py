@@ -56,7 +56,7 @@ def merge_curated(spark: SparkSession, data_dir: str, run_time: datetime = RUN_T
 def merge_curated_null_safe(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """The same merge, but every change to or from null counts and ``entity_uuid`` is kept current."""
+    """The curated merge with every change to or from null counted, and ``entity_uuid`` tracked."""
     return _after_curate(spark, data_dir, run_time, EXACT_TRACKING).curated.read_outcomes()
 
 
@@ -74,7 +74,7 @@ def merge_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_analysis_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same as a true mirror: deleted businesses go, and changed ones are stored once."""
+    """The analysis table as a true mirror: deleted businesses go, changed ones are stored once."""
     return _after_replicate(spark, data_dir, mirror=True).analysis.read_outcomes()
 
 

@@ -4,19 +4,20 @@ WITH parsed AS (
            try_cast(raw_data AS JSON) AS doc,
            '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?' AS number_form,
            '^(\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?)(Z|[+-]\d\d(:?\d\d)?)?$' AS time_form,
+           '\.0$' AS zero_fraction,  -- as text, the number 7.0 is spelled 7
            struct_pack(
                registration_number := doc ->> '$.registration_number',
-               business_id := doc ->> '$.id',
+               business_id := regexp_replace(doc -> '$.id', zero_fraction, '') ->> '$',
                business_type_slug := doc ->> '$.business_type_slug',
                name := doc ->> '$.name',
                email := doc ->> '$.email',
                phone_number := doc ->> '$.phone_number',
                registration_date := doc ->> '$.registration_date',
                status := doc ->> '$.status',
-               verified := doc ->> '$.verified',
-               entity_id := doc ->> '$.entity.id',
+               verified := regexp_replace(doc -> '$.verified', zero_fraction, '') ->> '$',
+               entity_id := regexp_replace(doc -> '$.entity.id', zero_fraction, '') ->> '$',
                entity_type := doc ->> '$.entity.entity_type',
-               dataset_id := doc ->> '$.entity.dataset_id',
+               dataset_id := regexp_replace(doc -> '$.entity.dataset_id', zero_fraction, '') ->> '$',
                entity_inserted_at := doc ->> '$.entity.inserted_at',
                entity_updated_at := doc ->> '$.entity.updated_at',
                entity_uuid := doc ->> '$.entity.uuid'

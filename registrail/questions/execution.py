@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from itertools import batched
 from typing import NamedTuple
 
@@ -12,17 +15,20 @@ from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from registrail.operators.upsert import absent_from
 from registrail.questions.guard import STATEMENTS_AT_ONCE, Checked, Guard, error_text
 from registrail.questions.memory import PREVIEW_ROWS
 from registrail.questions.prompts import DEFAULT_LIMIT
-from registrail.schemas import BIGINT, INT, TEXT, columns
+from registrail.schemas import BIGINT, INT, TEXT, columns, combined
 from registrail.sources.countries import CountryTables
 from registrail.sources.files import from_rows, read_folders, write_part
 from registrail.sources.tables import Table
 
+Cells = list[str | None]
+
 STATEMENT_KEY = ["table_name", "sql_text"]
 RESULTS = columns(
     table_name=TEXT,
@@ -35,11 +41,15 @@ RESULTS = columns(
     column_count=INT,
     column_names=ArrayType(TEXT),
     result_rows=ArrayType(TEXT),
+    short_answer=ArrayType(ArrayType(TEXT)),
+    answer_folder=TEXT,
 )
 ANSWER_ROWS = columns(answer_id=TEXT, position=BIGINT, cells=ArrayType(TEXT))
 
-# Answers whose limit is at most this are fetched and stored together; executors write the others.
+# An answer whose limit is at most this is fetched and stored in its result; executors write others.
 FETCH_LIMIT = 200
+# Tables of at most this size are held in memory as one partition, so no statement needs a shuffle.
+SMALL_TABLES_BYTES = 4 * 2**20
 # A bad cast is an error, and a path is not a table.
 STATEMENT_SETTINGS = {"spark.sql.ansi.enabled": "true", "spark.sql.runSQLOnFiles": "false"}
 
@@ -55,21 +65,15 @@ class _Result(NamedTuple):
     column_count: int | None = None
     column_names: list[str] | None = None
     result_rows: list[str] | None = None
-
-
-class _Answer(NamedTuple):
-    """All rows of a short answer, or the first rows of one that lies in ``folders``."""
-
-    row_count: int
-    rows: list[list[str | None]]
-    folders: list[str]
+    short_answer: list[Cells] | None = None
+    answer_folder: str | None = None
 
 
 class StatementRunner:
     """Runs each distinct statement once, as a Spark query, and stores the result under ``path``.
 
-    Results describe the tables as they were then; use a new path after publishing them anew.
-    ``workers`` statements are under way at a time. One statement's failure affects no other.
+    A result is reused until the tables are published anew. ``workers`` statements are under way
+    at a time. One statement's failure affects no other.
     """
 
     def __init__(
@@ -77,11 +81,11 @@ class StatementRunner:
     ):
         self.spark = tables.spark
         self.tables = tables
-        self.results = Table(self.spark, path, RESULTS, STATEMENT_KEY)
         self.default_limit = default_limit
         self.workers = workers
+        layout = combined(RESULTS, columns(edition=TEXT))
+        self._results = Table(self.spark, path, layout, [*STATEMENT_KEY, "edition"])
         self._guard = Guard(self.spark)
-        self._sessions: dict[str, SparkSession] = {}
 
     def run(self, statements: DataFrame) -> DataFrame:
         """Add its result to each row with a ``table_name`` and a ``sql_text``.
@@ -89,89 +93,118 @@ class StatementRunner:
         ``outcome`` is refused, failed or ok, and null without a statement. An answer is computed
         over the whole table, then cut to the default limit unless it has a LIMIT of its own.
         """
+        edition = f"tables {self.tables.version()}, limit {self.default_limit}"
+
+        def known() -> DataFrame:
+            results = self._results.read().where(F.col("edition") == edition)
+            return results.drop("edition", "short_answer", "answer_folder")
+
         wanted = statements.select(*STATEMENT_KEY).dropna().distinct()
-        new = absent_from(wanted, self.results.read(), STATEMENT_KEY)
+        new = absent_from(wanted, known(), STATEMENT_KEY)
         for batch in batched(new.toLocalIterator(), STATEMENTS_AT_ONCE):
-            self._run_batch(batch)
-        return statements.join(self.results.read(), STATEMENT_KEY, "left")
+            results = self._run_batch(batch)
+            rows = from_rows(self.spark, results, RESULTS).withColumn("edition", F.lit(edition))
+            written = [result.answer_folder for result in results if result.answer_folder]
+            self._results.revise(rows, outputs={"answers": written})
+        return statements.join(known(), STATEMENT_KEY, "left")
 
     def answer_rows(self) -> DataFrame:
-        """Every stored answer: its ``column_names``, and its ``cells`` by ascending ``position``."""
-        names = self.results.read().select("answer_id", "column_names")
-        return self.results.output("answers", ANSWER_ROWS).join(names, "answer_id")
-
-    def _run_batch(self, batch: tuple[Row, ...]) -> None:
-        for table_name in {statement.table_name for statement in batch} - self._sessions.keys():
-            self._sessions[table_name] = self._session_for(table_name)
-        with ThreadPoolExecutor(self.workers) as pool:
-            inheriting = inheritable_thread_target(self.spark)
-            running = [pool.submit(inheriting(self._run_one), *statement) for statement in batch]
-            done = [future.result() for future in running]
-        fetched, folders = [], []
-        for result, answer in done:
-            if answer and answer.folders:
-                folders += answer.folders
-            elif answer:
-                fetched += [(result.answer_id, *row) for row in enumerate(answer.rows)]
-        table, parent = self.results, self.results.latest()
-        folders += write_part(from_rows(self.spark, fetched, ANSWER_ROWS), table.new_folder()).folders
-        layer, _ = table.write_layer(from_rows(self.spark, [result for result, _ in done], RESULTS))
-        table.publish(parent, table.on_top(parent.layers, layer), {"answers": folders})
-
-    def _session_for(self, table_name: str) -> SparkSession:
-        """A session with the caller's settings but none of its views or functions, and one table."""
+        """Every stored answer: its ``column_names``, and its ``cells`` by rising ``position``."""
+        results = self._results.read()
+        short = F.posexplode("short_answer").alias("position", "cells")
+        names = results.select("answer_id", "column_names")
+        written = self._results.output("answers", ANSWER_ROWS).join(names, "answer_id")
+        return results.select(*names.columns, short).unionByName(written)
+
+    def _run_batch(self, batch: Sequence[Row]) -> list[_Result]:
+        with ExitStack() as opened:
+            names = {statement.table_name for statement in batch}
+            sessions = {name: opened.enter_context(self._session_for(name)) for name in names}
+            pool = opened.enter_context(ThreadPoolExecutor(self.workers))
+            running = [
+                pool.submit(
+                    inheritable_thread_target(self.spark)(self._run_one),
+                    sessions[table_name],
+                    _Result(table_name, sql_text, "ok"),
+                )
+                for table_name, sql_text in batch
+            ]
+            return [future.result() for future in running]
+
+    @contextmanager
+    def _session_for(self, table_name: str) -> Iterator[SparkSession]:
+        """A session with one table and the caller's settings, but not its views or functions."""
         session = self.spark.newSession()
         for name, value in {**self.spark.conf.getAll, **STATEMENT_SETTINGS}.items():
             if session.conf.isModifiable(name):
                 session.conf.set(name, value)
-        quoted = table_name.replace("`", "``")
-        self.tables.rows(table_name, session).createTempView(f"`{quoted}`")
-        return session
+        rows = self.tables.rows(table_name, session)
+        if self.tables.size_bytes() <= SMALL_TABLES_BYTES:
+            session.conf.set("spark.sql.adaptive.enabled", "false")
+            rows = rows.coalesce(1).cache()
+        rows.createTempView("`" + table_name.replace("`", "``") + "`")
+        try:
+            yield session
+        finally:
+            rows.unpersist()
 
-    def _run_one(self, table_name: str, sql_text: str) -> tuple[_Result, _Answer | None]:
-        checked = self._guard.check(sql_text, table_name)
+    def _run_one(self, session: SparkSession, result: _Result) -> _Result:
+        checked = self._guard.check(result.sql_text, result.table_name)
         if checked.verdict != "allowed":
-            return _Result(table_name, sql_text, "refused", checked.reason), None
-        answer_id, started = uuid.uuid4().hex, time.monotonic()
+            return result._replace(outcome="refused", error_message=checked.reason)
+        started = time.monotonic()
         try:
-            query = self._sessions[table_name].sql(checked.query)
-            answer = self._answer(query, checked, answer_id)
+            result = self._answered(result, session.sql(checked.query), checked)
         except (PySparkException, Py4JJavaError) as error:
-            return _Result(table_name, sql_text, "failed", error_text(error), _since(started)), None
-        preview = [
-            " | ".join("NULL" if cell is None else cell for cell in cells)
-            for cells in answer.rows[:PREVIEW_ROWS]
-        ]
-        shape = (answer.row_count, len(query.columns), query.columns, preview)
-        return _Result(table_name, sql_text, "ok", None, _since(started), answer_id, *shape), answer
-
-    def _answer(self, query: DataFrame, checked: Checked, answer_id: str) -> _Answer:
-        # A statement may repeat a column name, so columns are taken by position.
-        places = [f"c{place}" for place in range(len(query.columns))]
-        as_text = ", ".join(f"CAST({place} AS STRING)" for place in places)
-        whole = query.toDF(*places).selectExpr(f"array({as_text}) AS cells")
-        limit = checked.limit if checked.has_limit else self.default_limit
-        cut = whole if checked.has_limit else whole.limit(limit)
+            result = result._replace(outcome="failed", error_message=error_text(error))
+        return result._replace(elapsed_ms=int((time.monotonic() - started) * 1000))
+
+    def _answered(self, result: _Result, query: DataFrame, checked: Checked) -> _Result:
+        names = query.columns
+        result = result._replace(
+            answer_id=uuid.uuid4().hex, column_names=names, column_count=len(names)
+        )
+        answer, limit = _as_cells(query), checked.limit
+        if not checked.has_limit:
+            answer, limit = self._cut(answer, checked.has_order), self.default_limit
         if limit is not None and limit <= FETCH_LIMIT:
-            rows = [row.cells for row in cut.take(limit)]
-            answer = _Answer(len(rows), rows, [])
+            first = [row.cells for row in answer.collect()]
+            result = result._replace(row_count=len(first), short_answer=first)
         else:
-            answer = self._write_answer(cut, answer_id)
-        if not checked.has_limit and answer.row_count == limit:
-            # Spark stopped early. An error in the other rows must fail the statement too, or its
-            # outcome would depend on which rows happened to be read first.
-            whole.selectExpr("max(hash(cells))").first()
-        return answer
-
-    def _write_answer(self, answer: DataFrame, answer_id: str) -> _Answer:
+            folder = self._results.new_folder()
+            count, first = self._write(answer, result.answer_id, folder)
+            result = result._replace(row_count=count, answer_folder=folder)
+        return result._replace(result_rows=[_as_text(names, row) for row in first[:PREVIEW_ROWS]])
+
+    def _cut(self, answer: DataFrame, has_order: bool) -> DataFrame:
+        """The first rows of an answer, having computed all of them.
+
+        Under a plain limit Spark stops early, and whether a bad value fails the statement would
+        depend on which rows it happened to read first.
+        """
+        if not has_order:
+            return answer.orderBy("cells").limit(self.default_limit)
+        answer.selectExpr("max(hash(cells))").first()
+        return answer.limit(self.default_limit)
+
+    def _write(self, answer: DataFrame, answer_id: str, folder: str) -> tuple[int, list[Cells]]:
+        """Store a long answer in its order. Returns its size and its first rows."""
         rows = answer.selectExpr(
             f"'{answer_id}' AS answer_id", "monotonically_increasing_id() AS position", "cells"
         )
-        part = write_part(rows, self.results.new_folder())
+        part = write_part(rows, folder)
         stored = read_folders(self.spark, part.folders, ANSWER_ROWS)
-        first = stored.orderBy("position").take(PREVIEW_ROWS)
-        return _Answer(part.rows, [row.cells for row in first], part.folders)
+        return part.rows, [row.cells for row in stored.orderBy("position").take(PREVIEW_ROWS)]
+
+
+def _as_cells(query: DataFrame) -> DataFrame:
+    """Each row as an array of texts. Columns are taken by position, since names may repeat."""
+    places = [f"c{place}" for place in range(len(query.columns))]
+    texts = ", ".join(f"CAST({place} AS STRING)" for place in places)
+    return query.toDF(*places).selectExpr(f"array({texts}) AS cells")
 
 
-def _since(started: float) -> int:
-    return int((time.monotonic() - started) * 1000)
+def _as_text(names: Sequence[str], cells: Cells) -> str:
+    """A row as the query log shows it, with each value behind its column's name."""
+    members = (json.dumps({name: cell}, ensure_ascii=False) for name, cell in zip(names, cells))
+    return "{" + ", ".join(member[1:-1] for member in members) + "}"

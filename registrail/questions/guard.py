@@ -46,11 +46,16 @@ CLOSING_SEMICOLON = re.compile(r";(?=(?>\s|--[^\r\n]*|/\*.*?\*/)*\Z)", re.DOTALL
 
 
 class Checked(NamedTuple):
-    """A verdict. If it is allowed, ``query`` is the text that was checked and may be run."""
+    """A verdict. If it is allowed, ``query`` is the text that was checked and may be run.
+
+    The rest tells how the query ends: in an ORDER BY or in a LIMIT, with the limit's value if
+    that is a plain number.
+    """
 
     verdict: str
     reason: str | None = None
     query: str | None = None
+    has_order: bool = False
     has_limit: bool = False
     limit: int | None = None
 
@@ -74,7 +79,7 @@ class Guard:
         for verdict, reason in REFUSALS.items():
             if verdict in faults:
                 return Checked(verdict, reason)
-        return Checked("allowed", None, query, *_outermost_limit(plan))
+        return _allowed(query, plan)
 
     def _parse(self, sql_text: str) -> tuple[str, JavaObject]:
         """The text without its closing semicolon, and its tree.
@@ -166,11 +171,14 @@ def _is_outside_code(kind: str, expression: JavaObject) -> bool:
     return kind in OUTSIDE_CODE_NODES
 
 
-def _outermost_limit(plan: JavaObject) -> tuple[bool, int | None]:
-    """Whether a query ends in a LIMIT of its own, and its value if that is a plain number."""
-    while (kind := plan.nodeName()) == "UnresolvedWith":
+def _allowed(query: str, plan: JavaObject) -> Checked:
+    while (kind := plan.nodeName()) in ("UnresolvedWith", "WithWindowDefinition", "Offset"):
         plan = plan.child()
-    if kind != "GlobalLimit":
-        return kind == "LimitAll", None
-    value = plan.limitExpr().toString()
-    return True, int(value) if value.isdecimal() else None
+    value = plan.limitExpr().toString() if kind == "GlobalLimit" else ""
+    return Checked(
+        "allowed",
+        query=query,
+        has_order=kind == "Sort",
+        has_limit=kind in ("GlobalLimit", "LimitAll"),
+        limit=int(value) if value.isdecimal() else None,
+    )

@@ -13,10 +13,13 @@ from registrail.functions.text import fill, or_empty, strip
 from registrail.operators.keyed import stack
 from registrail.operators.ordered import scan, total_from_here, total_so_far
 from registrail.schemas import ATTEMPT_KEY, TURN_KEY
+from registrail.sources.scratch import materialize
 
 DEFAULT_MEMORY_SIZE = 3
 LARGEST_MEMORY_SIZE = 2**31 - 1
 PREVIEW_ROWS = 5
+# A point in a session, given by the number of entries up to it. Turns at one point share a memory.
+POINT_KEY = ["session_id", "number"]
 
 # The history text of a prompt: a header, then one block per remembered query.
 HISTORY_HEADER = "\nPrevious Query History:\n"
@@ -52,11 +55,9 @@ def result_previews(log: DataFrame) -> DataFrame:
 
 
 def entries_of(log: DataFrame) -> DataFrame:
-    """The distinct attempts of a query log that are remembered."""
+    """The attempts of a query log that are remembered. Rows that the log repeats stay repeated."""
     remembered = log.where(is_remembered())
-    return remembered.select(
-        *ATTEMPT_KEY, "question", "sql_text", preview().alias("preview")
-    ).distinct()
+    return remembered.select(*ATTEMPT_KEY, "question", "sql_text", preview().alias("preview"))
 
 
 def with_memory_size(rows: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -70,56 +71,25 @@ def with_memory_size(rows: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def recall(turns: DataFrame, entries: DataFrame, sessions: DataFrame) -> DataFrame:
-    """One row per turn and ``entry`` in its memory, with its ``slot`` from 1, oldest first.
-
-    Entries are numbered along their session, and each turn learns how many lie before it. Its
-    memory is then a short range of numbers, fetched by an equi-join: a session of any length is
-    never paired with itself or held by one task.
-    """
-    timeline = stack(
-        [
-            turns.select(*TURN_KEY, F.lit(False).alias("is_entry")).distinct(),
-            entries.withColumn("is_entry", F.lit(True)),
-        ]
-    )
-    details = [name for name in entries.columns if name not in TURN_KEY]
-    counted = scan(
-        timeline,
-        ["session_id"],
-        ["turn", "is_entry", "attempt"],
-        number=total_so_far(F.col("is_entry").cast("bigint")),
-    )
-    numbered = counted.where("is_entry").select(
-        "session_id", "number", F.struct("turn", *details).alias("entry")
-    )
-    held = F.least("number", "memory_size")
-    slots = (
-        with_memory_size(counted.where(~F.col("is_entry")), sessions)
-        .where(held > 0)
-        .select(
-            *TURN_KEY,
-            (F.col("number") - held).alias("forgotten"),
-            F.explode(F.sequence(F.lit(1), held.cast("int"))).alias("slot"),
-        )
-        .withColumn("number", F.col("forgotten") + F.col("slot"))
-    )
-    return slots.join(numbered, ["session_id", "number"]).select(*TURN_KEY, "slot", "entry")
+    """One row per distinct turn and ``entry`` in its memory, with its ``slot``, oldest first."""
+    placed, numbered = _along_sessions(turns, entries)
+    return _memory_at(placed, numbered, sessions).select(*turns.columns, "slot", "entry")
 
 
 def with_history(turns: DataFrame, entries: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Add each turn's ``history_text`` for its prompt, and the ``memory_turns`` it is made of."""
+    """The distinct turns with the ``history_text`` for their prompts, and its ``memory_turns``."""
     talking = turns.select("session_id").distinct()
-    recalled = recall(turns, entries.join(talking, "session_id", "left_semi"), sessions)
-    parts = {name: F.col("entry")[name] for name in ("question", "sql_text", "preview")}
-    block = fill(HISTORY_BLOCK, slot=F.col("slot"), **parts)
-    # A turn's list has at most its session's memory size, and becomes one prompt in any case.
-    memories = recalled.groupBy(*TURN_KEY).agg(
-        F.sort_array(F.collect_list(F.struct("slot", "entry.turn", block.alias("block")))).alias(
-            "memory"
-        )
+    placed, numbered = _along_sessions(turns, entries.join(talking, "session_id", "left_semi"))
+    parts = {name: F.col(f"entry.{name}") for name in ("question", "sql_text", "preview")}
+    block = fill(HISTORY_BLOCK, slot=F.col("slot"), **parts).alias("block")
+    # A list has at most its session's memory size, and becomes one prompt in any case.
+    memories = (
+        _memory_at(placed.select(*POINT_KEY).distinct(), numbered, sessions)
+        .groupBy(*POINT_KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "entry.turn", block))).alias("memory"))
     )
     text = F.concat(F.lit(HISTORY_HEADER), F.array_join("memory.block", ""))
-    return turns.join(memories, TURN_KEY, "left").select(
+    return placed.join(memories, POINT_KEY, "left").select(
         *turns.columns,
         or_empty(text).alias("history_text"),
         F.coalesce("memory.turn", F.array()).alias("memory_turns"),
@@ -127,12 +97,13 @@ def with_history(turns: DataFrame, entries: DataFrame, sessions: DataFrame) -> D
 
 
 def newest_entries(entries: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The entries that each session holds after its last turn, with their ``slot``."""
+    """The distinct entries that each session holds after its last turn, with their ``slot``."""
     one = F.lit(1)
     ranked = scan(
-        entries,
+        entries.distinct(),
         ["session_id"],
         ["turn", "attempt"],
+        like=entries,
         number=total_so_far(one),
         age=total_from_here(one),
     )
@@ -142,3 +113,38 @@ def newest_entries(entries: DataFrame, sessions: DataFrame) -> DataFrame:
         .where(slot >= 1)
         .select(*entries.columns, slot.cast("int").alias("slot"))
     )
+
+
+def _along_sessions(turns: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The turns with the ``number`` of entries before them, and each ``entry`` with its own."""
+    events = stack(
+        [
+            turns.select(*TURN_KEY, F.struct(*turns.columns).alias("asked")),
+            entries.select(*ATTEMPT_KEY, F.struct(*entries.columns).alias("entry")),
+        ]
+    )
+    number = total_so_far(F.isnotnull("entry").cast("bigint"))
+    # A turn has no attempt number, which puts it before its own entries.
+    timeline = materialize(
+        scan(events.distinct(), ["session_id"], ["turn", "attempt"], like=events, number=number)
+    )
+    return (
+        timeline.where(F.isnull("attempt")).select("asked.*", "number"),
+        timeline.where(F.isnotnull("attempt")).select(*POINT_KEY, "entry"),
+    )
+
+
+def _memory_at(points: DataFrame, numbered: DataFrame, sessions: DataFrame) -> DataFrame:
+    """One row per point and ``entry`` held there, with its ``slot`` from 1.
+
+    A memory is a short range of entry numbers, fetched by an equi-join. So a session of any length
+    is never paired with itself or held by one task.
+    """
+    held = F.least("number", "memory_size")
+    slots = (
+        with_memory_size(points, sessions)
+        .where(held > 0)
+        .withColumn("slot", F.explode(F.sequence(F.lit(1), held.cast("int"))))
+        .withColumn("wanted", F.col("number") - held + F.col("slot"))
+    )
+    return slots.join(numbered.withColumnRenamed("number", "wanted"), ["session_id", "wanted"])

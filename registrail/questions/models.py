@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrail.functions.statements import extract_statement
+from registrail.operators.keyed import stack
 from registrail.operators.upsert import absent_from
 from registrail.schemas import ATTEMPT_KEY, REPLIES, TEXT, columns, combined
-from registrail.sources.scratch import materialize
+from registrail.sources.files import read_folders, write_split
 from registrail.sources.tables import Table
 
 TEMPERATURE = 0.0
@@ -82,28 +83,41 @@ class RecordedModel:
 
 
 class Translator:
-    """A model whose replies are stored under ``path``, so that no prompt is sent twice."""
+    """A model whose replies are stored under ``path``, so that no prompt is sent twice.
 
-    def __init__(self, spark: SparkSession, model: Model, path: str):
+    A call that failed counts as made, unless ``retry_failed`` is set.
+    """
+
+    def __init__(self, spark: SparkSession, model: Model, path: str, retry_failed: bool = False):
         self.model = model
+        self.retry_failed = retry_failed
         self.replies = Table(spark, path, combined(REPLIES, columns(prompt_id=TEXT)), CALL_KEY)
 
     def translate(self, requests: DataFrame) -> DataFrame:
         """Replace each request's ``messages`` by reply, call_error, sql_text and outcome.
 
-        The outcome is model_error, no_sql or generated.
+        The outcome is model_error, no_sql or generated. The result is read from storage, so using
+        it never calls the model again.
         """
-        requests = materialize(requests.withColumn("prompt_id", F.sha2(F.to_json("messages"), 256)))
-        unasked = absent_from(requests, self.replies.read(), CALL_KEY)
-        self.replies.revise(self.model.complete(unasked.withColumn("temperature", F.lit(TEMPERATURE))))
-        outcome = (
-            F.when(F.isnull("reply"), "model_error")
-            .when(F.isnull("sql_text"), "no_sql")
-            .otherwise("generated")
-        )
-        return (
-            requests.join(self.replies.read(), CALL_KEY)
+        table, parent = self.replies, self.replies.latest()
+        requests = requests.withColumn("prompt_id", F.sha2(F.to_json("messages"), 256))
+        stored = table.read(parent.layers)
+        if self.retry_failed:
+            stored = stored.where(F.isnotnull("reply"))
+        unasked = absent_from(requests, stored, CALL_KEY)
+        by_origin = {
+            "store": requests.join(stored, CALL_KEY),
+            "model": self.model.complete(unasked.withColumn("temperature", F.lit(TEMPERATURE))),
+        }
+        replies = (
+            stack(rows.withColumn("origin", F.lit(name)) for name, rows in by_origin.items())
             .withColumn("sql_text", extract_statement("reply"))
-            .withColumn("outcome", outcome)
-            .drop("messages", "prompt_id")
+            .drop("messages", "temperature")
         )
+        parts = write_split(replies, table.new_folder(), "origin", list(by_origin))
+        for layer in parts["model"].folders:
+            table.publish(parent, table.on_top(parent.layers, layer))
+        outcome = F.when(F.isnull("reply"), "model_error").when(F.isnull("sql_text"), "no_sql")
+        layout = replies.drop("origin", "prompt_id").schema
+        written = read_folders(table.spark, parts["store"].folders + parts["model"].folders, layout)
+        return written.withColumn("outcome", outcome.otherwise("generated"))

@@ -69,7 +69,7 @@ def repair_messages() -> Column:
 
 
 def needs_repair() -> Column:
-    """Whether a logged attempt earns the one repair: a first try that had a statement and failed."""
+    """Whether a logged attempt earns the one repair: a first try whose statement failed."""
     return (F.col("attempt") == 1) & ~F.col("ok") & F.isnotnull("sql_text")
 
 

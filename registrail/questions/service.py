@@ -20,7 +20,7 @@ from registrail.questions.routing import only_routed, route
 from registrail.schemas import BIGINT, QUERY_LOG, SESSIONS, TEXT, TURN_KEY, columns, combined
 from registrail.sources.countries import CountryTables
 from registrail.sources.files import empty
-from registrail.sources.scratch import materialize, materialize_counted
+from registrail.sources.scratch import materialize, materialize_measured, new_folder
 from registrail.sources.tables import Table
 
 ATTEMPTS = combined(QUERY_LOG, columns(row_count=BIGINT, answer_id=TEXT, history_id=TEXT))
@@ -62,11 +62,9 @@ class QuestionService:
         Returns one row per question. ``outcome`` is invalid_code, unknown_table, no_sql, answered,
         repaired or failed; ``attempts`` counts the statements tried, and ``sql_text`` is the last.
         """
-        routed = route(questions, self.catalog)
-        asked = self._with_history(only_routed(routed), self._remembered(questions))
-        attempts = self._attempt(asked, run_time or now())
-        self.log.revise(attempts)
-        return _outcomes(routed, attempts)
+        routed = materialize(route(questions, self.catalog))
+        asked = self._with_history(only_routed(routed), self._remembered(routed))
+        return self._finish(routed, self._attempt(asked, run_time or now()))
 
     def converse(
         self, questions: DataFrame, run_time: datetime | None = None, lookahead: int | None = 1
@@ -79,28 +77,26 @@ class QuestionService:
         turns early, and again if their history then changes: few passes, for some more model calls.
         The answers that stand are the same either way.
 
-        Returns what ``answer`` does, and for each turn its ``memory_turns`` and if it was ``stored``.
+        Returns what ``answer`` does, with each turn's ``memory_turns`` and if it was ``stored``.
         """
         run_time = run_time or now()
         routed = materialize(route(questions, self.catalog))
         talking = routed.select("session_id").distinct()
-        before = materialize(self._remembered(questions).join(talking, "session_id", "left_semi"))
-        attempts, unsettled, settled = empty(self.spark, ATTEMPTS), routed, []
-        while True:
-            seen = materialize(self._with_history(unsettled, stack([before, entries_of(attempts)])))
-            stale = absent_from(only_routed(seen), attempts, [*TURN_KEY, "history_id"])
-            stale, count = materialize_counted(_first_turns(stale, lookahead))
-            talking = stale.select("session_id").distinct()
-            settled.append(seen.join(talking, "session_id", "left_anti") if count else seen)
-            if not count:
-                break
-            kept = attempts.join(stale, TURN_KEY, "left_anti")
-            attempts = materialize(stack([kept, self._attempt(stale, run_time)]))
-            unsettled = seen.select(*routed.columns).join(talking, "session_id", "left_semi")
-        self.log.revise(attempts)
-        memories = stack(part.select(*TURN_KEY, "memory_turns") for part in settled)
+        before = materialize(self._remembered(routed).join(talking, "session_id", "left_semi"))
+        drafts = Table(self.spark, new_folder(self.spark), ATTEMPTS, TURN_KEY)
+        settled = []
+        turns, due_count = self._review(routed, before, drafts.read())
+        while due_count:
+            due = turns.where("is_due")
+            drafts.revise(self._attempt(_first_turns(due, lookahead), run_time))
+            talking = due.select("session_id").distinct()
+            settled.append(turns.join(talking, "session_id", "left_anti"))
+            unsettled = turns.select(*routed.columns).join(talking, "session_id", "left_semi")
+            turns, due_count = self._review(unsettled, before, drafts.read())
+        memories = stack(part.select(*TURN_KEY, "memory_turns") for part in (*settled, turns))
         stored = F.coalesce(F.col("row_count") > 0, F.lit(False))
-        return _outcomes(routed, attempts).withColumn("stored", stored).join(memories, TURN_KEY)
+        outcomes = self._finish(routed, drafts.read())
+        return outcomes.withColumn("stored", stored).join(memories, TURN_KEY)
 
     def answers(self) -> DataFrame:
         """The rows of every logged answer, by session and turn, in ascending ``position``."""
@@ -116,6 +112,28 @@ class QuestionService:
         seen = with_history(turns, entries, self.sessions)
         return seen.withColumn("history_id", F.sha2("history_text", 256))
 
+    def _review(
+        self, turns: DataFrame, before: DataFrame, attempts: DataFrame
+    ) -> tuple[DataFrame, int]:
+        """Mark as ``is_due``, and count, the turns not yet asked with the history they now have."""
+        asked = attempts.where(F.col("attempt") == 1).select(
+            *TURN_KEY, F.col("history_id").alias("asked_with")
+        )
+        entries = stack([before, entries_of(attempts)])
+        is_due = (F.col("outcome") == "routed") & ~F.equal_null("history_id", "asked_with")
+        reviewed, found = materialize_measured(
+            self._with_history(turns.join(asked, TURN_KEY, "left"), entries).withColumns(
+                {"is_due": is_due, "history_text": F.when(is_due, F.col("history_text"))}
+            ),
+            due=F.count_if("is_due"),
+        )
+        return reviewed, found["due"]
+
+    def _finish(self, routed: DataFrame, attempts: DataFrame) -> DataFrame:
+        """Log the attempts, and tell how each question ended."""
+        logged = self.log.revise(attempts)
+        return _outcomes(routed, self.log.read(logged.layers[-1:]))
+
     def _attempt(self, asked: DataFrame, run_time: datetime) -> DataFrame:
         """The log rows of a first try for each question, and of one repair for each failure."""
         first = self._try(asked, 1, prompts.question_messages(self.runner.default_limit))
@@ -131,7 +149,7 @@ class QuestionService:
         statements = self.translator.translate(requests).drop("outcome", "reply")
         ok = F.col("outcome").eqNullSafe("ok")
         error = F.when(~ok, F.coalesce("error_message", "call_error", F.lit(NO_STATEMENT)))
-        results = self.runner.run(materialize(statements))
+        results = self.runner.run(statements)
         return results.withColumns({"ok": ok, "error_message": error})
 
 

@@ -1,7 +1,7 @@
 """Checks that the tables keep their rules, and agree with the stage and with each other.
 
-Each side of a comparison is reduced to one row per key before the sides meet, so repeated keys never
-multiply and a hot key is mostly counted where it is read.
+Each side of a comparison is reduced to one row per key before the sides meet, so repeated keys
+never multiply and a hot key is mostly counted where it is read.
 """
 
 from __future__ import annotations
@@ -120,7 +120,8 @@ def raw_against_curated(raw: DataFrame, curated: DataFrame) -> DataFrame:
         F.max("load_timestamp").alias("loaded_at"),
     )
     is_version, in_raw, in_curated = F.isnotnull("version"), F.col("in_raw"), F.col("in_curated")
-    raw_rows, curated_rows = F.sum(F.when(is_version, in_raw)), F.sum(F.when(is_version, in_curated))
+    raw_rows = F.sum(F.when(is_version, in_raw))
+    curated_rows = F.sum(F.when(is_version, in_curated))
     state = (
         F.when(curated_rows == 0, "only_raw")
         .when(raw_rows == 0, "only_curated")
@@ -137,7 +138,7 @@ def raw_against_curated(raw: DataFrame, curated: DataFrame) -> DataFrame:
 
 
 def analysis_drift(curated: DataFrame, analysis: DataFrame) -> DataFrame:
-    """The businesses that the analysis copy lacks, has in excess, has stale or repeats otherwise."""
+    """The businesses that are missing, extra, stale or differently repeated in the copy."""
     compared = [name for name in CURATED.names if name not in BUSINESS_KEY]
     is_copy = F.col("is_copy")
     both = stack(

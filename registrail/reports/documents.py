@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from registrail.functions.json_values import field_text, field_value, parse_document, value_at
+from registrail.functions.json_values import field_text, field_value, parse_value
 from registrail.functions.times import seconds_between
-from registrail.operators.documents import flatten, paths_of
-from registrail.operators.keyed import evaluate_once
+from registrail.operators.documents import DOCUMENT, flatten, paths_of, with_document
 from registrail.schemas import FIELDS, FILE_KEY, Field
 
 
@@ -32,26 +31,27 @@ def unreadable_values(raw: DataFrame) -> DataFrame:
 
 
 def field_texts(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Some fields of every document as the text they are written in, before any cast."""
-    parsed = evaluate_once(raw, document=parse_document(F.col("raw_data")))
-    texts = [field_text(F.col("document"), field).alias(field.name) for field in fields]
-    return parsed.select(*FILE_KEY, *texts)
+    """Some fields of every document as text, before any cast."""
+    texts = [field_text(DOCUMENT, field).alias(field.name) for field in fields]
+    return with_document(raw, fields).select(*FILE_KEY, *texts)
 
 
 def conversions(raw: DataFrame, kind: DataType) -> DataFrame:
-    """Each value of the fields of one type as ``written``, beside the ``value`` it is read as."""
-    document = F.col("document")
+    """Each value of the fields of one type: its text as ``written``, and the ``value`` read."""
+    fields = [field for field in FIELDS if field.type == kind]
     readings = [
         F.struct(
             F.lit(field.name).alias("column_name"),
-            field_text(document, field).alias("written"),
-            field_value(document, field).alias("value"),
+            field_text(DOCUMENT, field).alias("written"),
+            field_value(DOCUMENT, field).alias("value"),
         )
-        for field in FIELDS
-        if field.type == kind
+        for field in fields
     ]
-    parsed = evaluate_once(raw, document=parse_document(F.col("raw_data")))
-    return parsed.select(*FILE_KEY, F.inline(F.array(*readings))).where(F.isnotnull("written"))
+    return (
+        with_document(raw, fields)
+        .select(*FILE_KEY, F.inline(F.array(*readings)))
+        .where(F.isnotnull("written"))
+    )
 
 
 def path_profile(raw: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def path_profile(raw: DataFrame) -> DataFrame:
 
     Documents are first grouped by their structure, so only one of each structure is walked.
     """
-    structure = F.schema_of_variant(value_at(parse_document(F.col("raw_data")), "$"))
+    structure = F.schema_of_variant(parse_value(F.col("raw_data")))
     structures = raw.groupBy(F.sha2(structure, 256)).agg(
         F.any_value("raw_data").alias("example"),
         F.count("*").alias("documents"),

@@ -23,7 +23,8 @@ _MOMENT = "struct<hop: string, time: timestamp_ntz, is_start: boolean>"
 
 def run_history(runs: DataFrame) -> DataFrame:
     """All runs with their duration, ranked newest first without passing through one task."""
-    return scan(runs.distinct(), [], RUN_ORDER, run_rank=total_from_here(F.lit(1))).select(
+    ranked = scan(runs.distinct(), [], RUN_ORDER, like=runs, run_rank=total_from_here(F.lit(1)))
+    return ranked.select(
         "run_id",
         "run_rank",
         *HOP_KEY,
@@ -60,12 +61,13 @@ def daily_summary(runs: DataFrame) -> DataFrame:
 
 
 def outages(runs: DataFrame, interval: timedelta = INGEST_INTERVAL) -> DataFrame:
-    """Stretches of two or more failures with no success between, and gaps in the ingest schedule."""
+    """Stretches of two or more failures in a row, and gaps in the ingest's schedule."""
     run = F.struct(*RUN_ORDER)
     timeline = scan(
         runs.select(*HOP_KEY, *RUN_ORDER, "run_state").distinct(),
         HOP_KEY,
         RUN_ORDER,
+        like=runs,
         next_success=following(F.when(_is("SUCCEEDED"), run)),
         next_time=following(F.col("scheduled_time")),
     )
@@ -78,7 +80,7 @@ def outages(runs: DataFrame, interval: timedelta = INGEST_INTERVAL) -> DataFrame
     )
     overdue = F.col("next_time") > F.col("scheduled_time") + F.lit(interval)
     idle = timeline.where((F.col("task_name") == STAGE_TO_RAW) & overdue).withColumns(
-        {"kind": F.lit("idle"), "first": run, "ended_at": F.col("next_time"), "failed_runs": F.lit(0)}
+        {"kind": F.lit("idle"), "first": run, "ended_at": F.col("next_time")}
     )
     return stack([failing, idle]).select(
         "kind",
@@ -86,7 +88,7 @@ def outages(runs: DataFrame, interval: timedelta = INGEST_INTERVAL) -> DataFrame
         *HOP_KEY,
         F.col("first.scheduled_time").alias("began_at"),
         "ended_at",
-        "failed_runs",
+        F.zeroifnull("failed_runs").alias("failed_runs"),
     )
 
 
@@ -96,11 +98,7 @@ def refresh_latency(runs: DataFrame) -> DataFrame:
     A run's follower is the next hop's first successful run to start once it has ended. Ends and
     starts are laid on one timeline to find it, which needs no join on a range of times.
     """
-    finished = (
-        runs.where(_is("SUCCEEDED") & F.isnotnull("started_at") & F.isnotnull("completed_at"))
-        .drop("error_message")
-        .distinct()
-    )
+    finished = runs.where(_is("SUCCEEDED")).dropna(subset=["started_at", "completed_at"])
     task = F.col("task_name")
     brought_rows = F.zeroifnull("rows_inserted") + F.zeroifnull("rows_updated") > 0
     next_hop = F.when((task == STAGE_TO_RAW) & brought_rows, RAW_TO_CURATED).when(
@@ -110,19 +108,23 @@ def refresh_latency(runs: DataFrame) -> DataFrame:
         F.struct(next_hop, "completed_at", F.lit(False)).cast(_MOMENT),
         F.struct(task, "started_at", F.lit(True)).cast(_MOMENT),
     )
-    timeline = finished.select("*", F.inline(moments)).where(
+    timeline = finished.select(*HOP_KEY, *RUN_ORDER, "completed_at", F.inline(moments)).where(
         F.col("hop").isin(RAW_TO_CURATED, CURATED_TO_ANALYSIS)
     )
     ends = scan(
-        timeline.select(*HOP_KEY, *RUN_ORDER, "completed_at", "hop", "time", "is_start"),
+        timeline.distinct(),
         ["deployment_id", "hop"],
         ["time", "is_start", "run_id"],
+        like=timeline,
         follower=following(F.when(F.col("is_start"), F.struct("run_id", "completed_at"))),
     ).where(~F.col("is_start"))
-    ingests = ends.where(task == STAGE_TO_RAW).select(
-        "run_id", "deployment_id", "scheduled_time", F.col("follower.run_id").alias("curated_run_id")
+    ingests = ends.where(F.col("hop") == RAW_TO_CURATED).select(
+        "run_id",
+        "deployment_id",
+        "scheduled_time",
+        F.col("follower.run_id").alias("curated_run_id"),
     )
-    merges = ends.where(task == RAW_TO_CURATED).select(
+    merges = ends.where(F.col("hop") == CURATED_TO_ANALYSIS).select(
         F.col("run_id").alias("curated_run_id"), "follower"
     )
     return ingests.join(merges, "curated_run_id", "left").select(
@@ -160,11 +162,12 @@ def backlog(feeds: Mapping[str, tuple[DataFrame, datetime]], catalog: DataFrame)
 
     ``feeds`` gives, by hop, its change feed and the time through which it has been consumed.
     """
+    committed = F.col("committed_at")
     changes = stack(
         feed.select(
             F.lit(task).alias("task_name"),
             "country",
-            F.when(F.col("committed_at") > moment(consumed), F.col("committed_at")).alias("pending"),
+            F.when(committed > moment(consumed), committed).alias("pending"),
             is_insert().alias("is_insert"),
         )
         for task, (feed, consumed) in feeds.items()

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from registrail.elt.merges import LOOKBACK_DAYS
 from registrail.functions.sketches import distinct_sketch
 from registrail.functions.times import moment, within_lookback
-from registrail.operators.documents import key_of, with_key
+from registrail.operators.documents import with_key
 from registrail.operators.graphs import chain_ends
-from registrail.operators.keyed import evaluate_once, latest_per_key
+from registrail.operators.keyed import latest_per_key
 from registrail.operators.ordered import following, previous, scan, total_from_here
-from registrail.operators.records import first_record, records, split_lines
+from registrail.operators.records import records, split_lines, with_first_key
 from registrail.schemas import BUSINESS_KEY, FILE_KEY, UPLOAD_ORDER
-from registrail.sources.scratch import materialize_measured
+from registrail.sources.scratch import materialize, materialize_measured
 from registrail.sources.stage import Stage, UploadLog
 
 
@@ -69,7 +69,7 @@ def upload_versions(uploads: DataFrame) -> DataFrame:
     """
     order = ["last_modified", *UPLOAD_ORDER]
     distinct = uploads.select(*FILE_KEY, *order).distinct()
-    ranked = scan(distinct, FILE_KEY, order, version_rank=total_from_here(F.lit(1)))
+    ranked = scan(distinct, FILE_KEY, order, like=uploads, version_rank=total_from_here(F.lit(1)))
     current = UploadLog(uploads).listing().select("handle")
     return ranked.join(current, F.col("upload_id") == F.col("handle"), "left").select(
         "upload_id",
@@ -89,9 +89,8 @@ def redundant_uploads(uploads: DataFrame) -> DataFrame:
     digests = uploads.select(
         *FILE_KEY, *UPLOAD_ORDER, "last_modified", F.unhex(F.sha2("file_text", 256)).alias("digest")
     ).distinct()
-    compared = scan(
-        digests, FILE_KEY, UPLOAD_ORDER, before=previous(F.struct("digest", "last_modified"))
-    )
+    before = previous(F.struct("digest", "last_modified"))
+    compared = scan(digests, FILE_KEY, UPLOAD_ORDER, like=uploads, before=before)
     same_text = F.col("digest") == F.col("before.digest")
     same_time = F.col("last_modified") == F.col("before.last_modified")
     return compared.groupBy("country", F.to_date("landed_at").alias("landed_day")).agg(
@@ -109,16 +108,13 @@ def key_changes(uploads: DataFrame) -> DataFrame:
     Upserts never delete, so these are the curated rows left behind. A number's successor is found
     after its last upload; every step moves forward in time, so chains have no cycles.
     """
-    number = key_of(first_record(F.col("file_text")))
-    numbered = (
-        evaluate_once(uploads, registration_number=number)
+    numbered = materialize(
+        with_first_key(uploads)
         .where(F.isnotnull("registration_number"))
         .select(*FILE_KEY, *UPLOAD_ORDER, "registration_number")
-        .distinct()
-    )
-    steps = scan(
-        numbered, FILE_KEY, UPLOAD_ORDER, next_number=following(F.col("registration_number"))
     )
+    after = following(F.col("registration_number"))
+    steps = scan(numbered.distinct(), FILE_KEY, UPLOAD_ORDER, like=numbered, next_number=after)
     links = (
         latest_per_key(steps.drop("file_name"), BUSINESS_KEY, UPLOAD_ORDER)
         .where(F.isnotnull("next_number"))

@@ -79,10 +79,12 @@ def reusable_statements(questions: DataFrame, log: DataFrame) -> DataFrame:
         F.lit(True).alias("is_answer"),
         "sql_text",
     )
+    events = stack([asked, answers.dropna()])
     timeline = scan(
-        stack([asked, answers.dropna()]).distinct(),
+        events.distinct(),
         ["wording", "country"],
         ["time", "is_answer", *ATTEMPT_KEY],
+        like=events,
         candidates=total_so_far(F.col("is_answer").cast("bigint")),
         latest=previous(F.when(F.col("is_answer"), F.struct("sql_text", "time"))),
     )

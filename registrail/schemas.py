@@ -26,12 +26,17 @@ TIME = TimestampNTZType()
 
 
 class Field(NamedTuple):
-    """A typed column and the JSON path it is read from."""
+    """A typed column and the case-sensitive JSON path it is read from."""
 
     name: str
     path: str
     type: DataType
 
+    @property
+    def steps(self) -> list[str]:
+        """The object keys along the path."""
+        return self.path.split(".")[1:]
+
 
 def columns(**types: DataType) -> StructType:
     """A schema of nullable columns, in the order given."""
@@ -105,6 +110,7 @@ CURATED = combined(
     required=BUSINESS_KEY,
 )
 CHANGE = columns(change_id=BIGINT, committed_at=TIME, change_action=TEXT, is_update=BOOLEAN)
+UNREADABLE = ArrayType(columns(column_name=TEXT, bad_value=TEXT))
 MALFORMED_LINES = columns(
     country=TEXT, file_name=TEXT, line_number=BIGINT, line_text=TEXT, reason=TEXT
 )

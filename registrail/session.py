@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -12,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # An object that repeats a key is still a JSON record.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A load writes accepted and rejected rows side by side, and need not sort them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Streaming state has no lateness cut-off, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -19,6 +23,18 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These only save time, and can be chosen only before a session starts.
+STARTUP_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The running session, or a new one with the given settings, ready for the jobs."""
+    builder = SparkSession.builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return configure(SparkSession.getActiveSession() or builder.getOrCreate())
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply those ``SETTINGS`` that the owner of the session has not chosen explicitly."""
@@ -26,3 +42,9 @@ def configure(spark: SparkSession) -> SparkSession:
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session cuts a shuffle, before small ones are merged."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

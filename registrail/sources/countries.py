@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from registrail.functions.statements import COUNTRY_CODE, TABLE_SUFFIX, is_country_table, table_of
 from registrail.functions.text import WHITE_SPACE
 from registrail.schemas import CURATED, TEXT, columns, combined
-from registrail.sources.files import read_folders
+from registrail.sources.files import Location, read_folders
 from registrail.sources.tables import Table
 
 COUNTRY_TABLE = StructType([column for column in CURATED if column.name != "country"])
@@ -50,14 +50,27 @@ class CountryTables:
         layout = combined(COUNTRY_TABLE, columns(table_name=TEXT))
         self._store = Table(spark, path, layout, ["table_name"])
 
-    def publish(self, businesses: DataFrame, names: Iterable[str] = ()) -> CountryTables:
-        """Replace all the tables at once. ``names`` are those that exist, with or without rows."""
+    def publish(self, businesses: DataFrame, names: Iterable[str] | None = None) -> CountryTables:
+        """Replace all the tables at once.
+
+        ``names`` are the tables that exist, with or without rows; by default, those with rows.
+        """
         parent, folder = self._store.latest(), self._store.new_folder()
         rows = businesses.select(*COUNTRY_TABLE.names, table_of("country").alias("table_name"))
         rows.write.partitionBy("table_name").parquet(folder)
+        if names is None:
+            names = listed_tables(read_folders(self.spark, [folder], self._store.schema))
         self._store.publish(parent, [folder], progress={"names": sorted(names)})
         return self
 
+    def version(self) -> int:
+        """How often the tables have been published."""
+        return self._store.latest().version
+
+    def size_bytes(self) -> int:
+        """The stored size of all the tables."""
+        return sum(Location(self.spark, f).size_bytes() for f in self._store.latest().layers)
+
     def names(self) -> list[str]:
         """The tables that exist."""
         return self._store.latest().progress.get("names", [])

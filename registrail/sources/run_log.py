@@ -15,7 +15,7 @@ from registrail.sources.files import Location, empty, unique_path
 from registrail.sources.tables import Commit
 
 RUNS = combined(TASK_RUNS, columns(rows_rejected=BIGINT))
-REJECTIONS = ("malformed", "keyless", "unreadable")
+REJECTIONS = ("malformed", "recordless", "keyless", "unreadable")
 
 
 class RunLog:

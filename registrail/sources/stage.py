@@ -1,6 +1,6 @@
 """The stage: where exported JSON files wait, under ``<country>/<file_name>``.
 
-It comes in two forms with the same two methods. ``listing`` is cheap and reads no content, so a job
+It comes in two forms with the same methods. ``listing`` is cheap and reads no content, so a job
 can narrow it to the files it needs before it asks for their ``contents``.
 """
 
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from datetime import datetime
 from typing import Protocol
 
 import pyarrow as pa
@@ -15,9 +16,10 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from registrail.functions.times import moment
 from registrail.operators.keyed import latest_per_key, stack
 from registrail.schemas import FILE_KEY, UPLOAD_ORDER
-from registrail.session import configure
+from registrail.session import configure, shuffle_partitions
 from registrail.sources.scratch import materialize_measured
 
 
@@ -27,8 +29,11 @@ class Stage(Protocol):
     def listing(self) -> DataFrame:
         """One row per file: country, file_name, last_modified, size_bytes and a ``handle``."""
 
-    def contents(self, wanted: DataFrame | None = None) -> DataFrame:
-        """country, file_name, last_modified and file_text of all files, or of some listed ones."""
+    def contents(self, wanted: DataFrame | None = None, since: datetime | None = None) -> DataFrame:
+        """country, file_name, last_modified and file_text of all files, or of some listed ones.
+
+        ``since`` promises that no wanted file was modified earlier, which can spare reading.
+        """
 
     def only(self, country: str) -> Stage:
         """The part of the stage that belongs to one country."""
@@ -60,12 +65,13 @@ class UploadLog:
             F.max_by("upload_id", order).alias("handle"),
         )
 
-    def contents(self, wanted: DataFrame | None = None) -> DataFrame:
-        uploads = self.uploads
-        if wanted is not None:
+    def contents(self, wanted: DataFrame | None = None, since: datetime | None = None) -> DataFrame:
+        if wanted is None:
+            current = latest_per_key(self.uploads, FILE_KEY, UPLOAD_ORDER)
+        else:
+            recent = F.col("last_modified") >= moment(since) if since else F.lit(True)
             ids = wanted.select(F.col("handle").alias("upload_id"))
-            uploads = uploads.join(ids, "upload_id", "left_semi")
-        current = latest_per_key(uploads, FILE_KEY, UPLOAD_ORDER)
+            current = self.uploads.where(recent).join(ids, "upload_id", "left_semi").distinct()
         return current.select(*FILE_KEY, "last_modified", "file_text")
 
     def only(self, country: str) -> UploadLog:
@@ -112,7 +118,7 @@ class StageFolder:
             )
         )
 
-    def contents(self, wanted: DataFrame | None = None) -> DataFrame:
+    def contents(self, wanted: DataFrame | None = None, since: datetime | None = None) -> DataFrame:
         system, _ = _file_system(self.path)
         listed = self.listing() if wanted is None else wanted
         files = self._spread(listed.select(*FILE_KEY, "last_modified", "handle"))
@@ -128,7 +134,7 @@ class StageFolder:
 
     def _spread(self, paths: DataFrame, count: int | None = None) -> DataFrame:
         """Deal paths out to all tasks. Left to itself, Spark would judge by their few bytes."""
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(self.spark)
         return paths.repartition(min(tasks, count or tasks), "handle")
 
 

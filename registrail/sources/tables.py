@@ -89,7 +89,7 @@ class Table:
         return current_rows(self._overlay(layers).withColumn("outcome", outcome)).drop("_layer")
 
     def read_layer(self, folder: str) -> DataFrame:
-        """One stored layer as a revision. Rows that were stored without an outcome are unchanged."""
+        """One stored layer as a revision. Rows stored without an outcome are unchanged."""
         layout = combined(self.schema, columns(**{OUTCOME: TEXT}))
         return read_folders(self.spark, [folder], layout).fillna("unchanged", [OUTCOME])
 
@@ -106,14 +106,15 @@ class Table:
 
     def write_layer(self, rows: DataFrame) -> tuple[str, dict[str, int]]:
         """Store rows or a revision without publishing them; also count them by outcome."""
-        outcome = F.col(OUTCOME) if OUTCOME in rows.columns else F.lit("unchanged")
-        cells = [F.col(column.name).cast(column.dataType) for column in self.schema]
+        if OUTCOME not in rows.columns:
+            rows = with_outcome(rows, "unchanged")
+        cells = [f"CAST(`{c.name}` AS {c.dataType.simpleString()})" for c in self.schema]
         required = [column.name for column in self.schema if not column.nullable]
         outcomes = ("inserted", "updated", "deleted")
         measures: dict[str, Column] = {o: F.count_if(F.col(OUTCOME) == o) for o in outcomes}
         measures |= {f"null_{name}": F.count_if(F.isnull(name)) for name in required}
         folder = self.new_folder()
-        measured = write_measured(rows.select(*cells, outcome.alias(OUTCOME)), folder, measures)
+        measured = write_measured(rows.selectExpr(*cells, OUTCOME), folder, measures)
         for name in required:
             if measured[f"null_{name}"]:
                 raise ValueError(f"{name} is required, but null in {measured[f'null_{name}']} rows")
@@ -127,7 +128,7 @@ class Table:
         counts: Mapping[str, int] | None = None,
         progress: Mapping[str, Any] | None = None,
     ) -> Commit:
-        """Make the version after ``parent`` visible. Fails if another writer has already made it."""
+        """Make the version after ``parent`` visible. Fails if another writer has made it first."""
         commit = Commit(
             parent.version + 1,
             list(layers),
@@ -148,12 +149,17 @@ class Table:
         """Make existing Parquet data the table's content, without copying or changing it."""
         return self.publish(self.latest(), [path])
 
-    def revise(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> Commit:
+    def revise(
+        self,
+        rows: DataFrame,
+        progress: Mapping[str, Any] | None = None,
+        outputs: Mapping[str, list[str]] | None = None,
+    ) -> Commit:
         """Publish the given rows, or revision, in place of the stored rows with the same keys."""
         parent = self.latest()
         folder, counts = self.write_layer(rows)
         layers = self.on_top(parent.layers, folder)
-        return self.publish(parent, layers, counts=counts, progress=progress)
+        return self.publish(parent, layers, outputs, counts, progress)
 
     def on_top(self, layers: Sequence[str], folder: str) -> list[str]:
         """``layers`` and one more, with the older ones merged first if they have become many."""

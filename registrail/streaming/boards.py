@@ -39,7 +39,7 @@ class _Board:
 
 
 class UploadWindows(_Board):
-    """Uploads and bytes per country and ingest window, and how many are too old or in the future."""
+    """Uploads and bytes per country and ingest window, and how many are stale or future-dated."""
 
     keys = ["country", "window_start"]
     schema = columns(
@@ -112,7 +112,12 @@ class RepairPairs(_Board):
 
     keys = TURN_KEY
     schema = columns(
-        session_id=BIGINT, turn=BIGINT, failed_at=TIME, outcome=TEXT, repair_sql=TEXT, repair_at=TIME
+        session_id=BIGINT,
+        turn=BIGINT,
+        failed_at=TIME,
+        outcome=TEXT,
+        repair_sql=TEXT,
+        repair_at=TIME,
     )
 
     def start(self, log: DataFrame, within: timedelta = timedelta(minutes=10)) -> StreamingQuery:
@@ -186,7 +191,7 @@ class SessionMemory(_Board):
     def start(self, log: DataFrame, sessions: DataFrame) -> StreamingQuery:
         def take_in(batch: DataFrame, position: Position) -> None:
             held = self.table.read(keys_in=batch.select(*self.keys).distinct()).drop("slot")
-            entries = stack([held, entries_of(batch)]).distinct()
+            entries = stack([held, entries_of(batch)])
             self.table.revise(newest_entries(entries, sessions), position)
 
         return follow(log, self.table, take_in)

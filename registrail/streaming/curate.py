@@ -98,7 +98,9 @@ class CurateHop:
         )
         winners = latest_per_key(candidates, [*BUSINESS_KEY, "committed_at"], self.commit_order)
         state = self.tracking.comparable()
-        timeline = scan(winners, BUSINESS_KEY, ["committed_at"], before=previous(state))
+        timeline = scan(
+            winners, BUSINESS_KEY, ["committed_at"], like=documents, before=previous(state)
+        )
         last_turns = latest_per_key(
             timeline.where(~state.eqNullSafe(F.col("before"))).drop("before", *self.commit_order),
             BUSINESS_KEY,

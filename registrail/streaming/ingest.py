@@ -136,6 +136,7 @@ def file_versions(stored: DataFrame, offers: DataFrame) -> DataFrame:
         _stored_and_loaded(stored, offers),
         FILE_KEY,
         ["is_load", "load_timestamp"],
+        like=_as_loads(offers),
         new_loads=total_so_far(is_load.cast("bigint")),
         old_loads=previous(F.col("stored_loads")),
         replaced_at=following(F.when(is_load, F.col("load_timestamp"))),
@@ -159,12 +160,17 @@ def _stored_and_loaded(stored: DataFrame, offers: DataFrame) -> DataFrame:
         stack([before, seen]),
         FILE_KEY,
         ["is_load", "load_timestamp", "s3_last_modified"],
+        like=_as_loads(offers),
         stored_time=previous(F.col("s3_last_modified")),
     )
     same_time = F.col("s3_last_modified").eqNullSafe(F.col("stored_time"))
     return timeline.where(~(F.col("is_load") & same_time)).drop("stored_time")
 
 
+def _as_loads(offers: DataFrame) -> DataFrame:
+    return offers.withColumn("is_load", F.lit(True))
+
+
 def _with_documents(versions: DataFrame, offers: DataFrame) -> DataFrame:
     """Give the loads among ``versions`` their text back."""
     documents = (

@@ -18,19 +18,17 @@ from registrail.sources.stage import Stage
 from registrail.streaming.curate import CurateHop
 from registrail.streaming.ingest import IngestHop
 from registrail.streaming.replicate import ReplicateHop
-from registrail.streaming.sink import Position, follow
+from registrail.streaming.sink import POLL, Position, follow
 
 Hop = IngestHop | CurateHop | ReplicateHop
 
-FEED_POLL = timedelta(milliseconds=200)
 
-
-def start_hop(hop: Hop, stream: DataFrame, every: timedelta = timedelta(0)) -> StreamingQuery:
+def start_hop(hop: Hop, stream: DataFrame, every: timedelta = POLL) -> StreamingQuery:
     """Start or resume a hop on a stream of its input rows. Stop the query to suspend it."""
     return follow(stream, hop.table, lambda batch, position: _logged(hop, batch, position), every)
 
 
-def follow_feed(hop: Hop, feed: Feed, every: timedelta = FEED_POLL) -> StreamingQuery:
+def follow_feed(hop: Hop, feed: Feed, every: timedelta = POLL) -> StreamingQuery:
     """Start or resume a hop that wakes whenever the table before it publishes changes."""
 
     def consume(_: DataFrame, position: Position) -> None:
@@ -62,7 +60,8 @@ def poll_stage(
 class ContinuousRefresh:
     """The three hops as standing jobs, linked only by the stored change feeds.
 
-    ``source`` is a stream of uploads, or a stage to look through at every ``interval``.
+    ``source`` is a stream of uploads, or a stage to look through at every ``interval``. An idle hop
+    looks for new input every ``poll``; on an object store, make that some seconds.
     """
 
     def __init__(
@@ -72,9 +71,11 @@ class ContinuousRefresh:
         interval: timedelta = INGEST_INTERVAL,
         lookback_days: int = LOOKBACK_DAYS,
         tracking: Tracking = DEFAULT_TRACKING,
+        poll: timedelta = POLL,
     ):
         self.warehouse = warehouse
         self.source = source
+        self.poll = poll
         self.ingest = IngestHop(warehouse, interval, lookback_days)
         # One run's loads can be published by several batches, so their ids alone don't order them.
         run_order = [*warehouse.raw_feed.order, "change_id"]
@@ -88,8 +89,8 @@ class ContinuousRefresh:
         with ExitStack() as on_failure:
             on_failure.callback(self.stop)
             self.queries.append(self._start_ingest())
-            self.queries.append(follow_feed(self.curate, self.warehouse.raw_feed))
-            self.queries.append(follow_feed(self.replicate, self.warehouse.curated_feed))
+            self.queries.append(follow_feed(self.curate, self.warehouse.raw_feed, self.poll))
+            self.queries.append(follow_feed(self.replicate, self.warehouse.curated_feed, self.poll))
             on_failure.pop_all()
         return self
 
@@ -112,7 +113,7 @@ class ContinuousRefresh:
     def _start_ingest(self) -> StreamingQuery:
         hop = self.ingest
         if isinstance(self.source, DataFrame):
-            return start_hop(hop, self.source)
+            return start_hop(hop, self.source, self.poll)
         return poll_stage(self.warehouse, self.source, hop.interval, hop.lookback_days)
 
 

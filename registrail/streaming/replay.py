@@ -1,8 +1,9 @@
 """Applying events in the order of their own times, whatever order they arrive in.
 
 Whether a change is a change depends on the one before it, so a late event can alter the effect of
-those already applied. Each batch's events are therefore kept, and the keys that a batch touches are
-recomputed from a *restore point*: the table as it stands after all events before some time.
+those already applied. Each batch's events are therefore kept. A batch that follows all of them is
+simply applied. For any other, the keys it touches are recomputed from a *restore point*: the table
+as it stands after all events before some time.
 
 The restore point trails the stream by the usual lateness, which bounds the work of a batch however
 long the job has run. An event that is later still costs more, but is not lost: it only sends the
@@ -84,12 +85,13 @@ class Journal:
         arrived = read_folders(self.table.spark, folders, self.schema)
         earliest, latest = arrived.agg(F.min(self.time_column), F.max(self.time_column)).first()
         keys = arrived.select(*self.table.keys).distinct()
-        state = _state_of(parent)
-        if state is None:
+        before = _state_of(parent)
+        if before is None:
             state = State([RestorePoint(datetime.min, parent.layers)], latest)
         else:
-            state = State(self._restore_points(parent, earliest), max(state.through, latest))
-        since, layers = state.points[-1]
+            state = State(self._restore_points(parent, earliest), max(before.through, latest))
+        is_late = before is not None and earliest <= before.through
+        since, layers = state.points[-1] if is_late else (earliest, parent.layers)
         commits, events = self._commits_reaching(parent, since), arrived
         if commits:
             keys = materialize(keys)
@@ -151,5 +153,5 @@ def _state_of(commit: Commit) -> State | None:
     saved = commit.progress.get("journal") if "journal" in commit.outputs else None
     if saved is None:
         return None
-    points = [RestorePoint(datetime.fromisoformat(time), layers) for time, layers in saved["points"]]
+    points = [RestorePoint(datetime.fromisoformat(at), layers) for at, layers in saved["points"]]
     return State(points, datetime.fromisoformat(saved["through"]))

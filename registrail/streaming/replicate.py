@@ -48,10 +48,9 @@ class ReplicateHop:
         """Take in one batch of curated changes."""
         table, parent = self.table, self.table.latest()
         removes = is_delete() & ~F.col("is_update") & F.lit(self.follow_deletes)
+        applied = changes.where(is_insert() | removes)
         latest = (
-            latest_per_key(
-                changes.where(is_insert() | removes), BUSINESS_KEY, CHANGE_ORDER, applied=F.count("*")
-            )
+            latest_per_key(applied, BUSINESS_KEY, CHANGE_ORDER, applied=F.count("*"))
             .withColumnsRenamed({name: f"last_{name}" for name in CHANGE_ORDER})
             .withColumn("run", F.lit(self.run))
         )

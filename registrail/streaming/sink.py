@@ -14,12 +14,15 @@ from registrail.sources.tables import Table
 
 Position = dict[str, Any]
 
+# How often an idle job looks for new rows, unless it is told otherwise.
+POLL = timedelta(milliseconds=100)
+
 
 def follow(
     stream: DataFrame,
     table: Table,
     apply: Callable[[DataFrame, Position], object],
-    every: timedelta = timedelta(0),
+    every: timedelta = POLL,
     name: str = "stream",
 ) -> StreamingQuery:
     """Start, or resume, a job that calls ``apply(batch, position)`` whenever rows are waiting.

@@ -7,35 +7,41 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from registrail.session import configure
+from registrail.operators import ordered
+from registrail.session import start_session
 from tests.odd_tables import write_odd_tables
 from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        # A zone with daylight saving time, which no result may depend on.
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .getOrCreate()
+    session = start_session(
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "6g",
+            # Thousands of tiny jobs never repay the optimizing compiler's time.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            # A zone with daylight saving time, which no result may depend on.
+            "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        }
     )
     session.sparkContext.setLogLevel("OFF")
-    return configure(session)
+    return session
 
 
-@pytest.fixture
+@pytest.fixture(scope="class")
 def many_slices(spark):
-    """Keep all shuffle partitions, so that even a few rows of one key are split across tasks."""
+    """Cut even a few rows of one key into slices, and keep them in different tasks."""
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(setting, "false")
-    yield
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ordered, "MIN_SLICE_ROWS", 2)
+        patch.setattr(ordered, "SAMPLES_PER_SLICE", 2)
+        yield
     spark.conf.unset(setting)
 
 

@@ -17,7 +17,11 @@ from tests.support import write_tables
 COUNTRIES = ["KE"] * 4 + ["UG"]
 FILES = ["hot.json"] * 8 + ["a/x.json", "b/x.json", "a+b c%20.json", "_draft.json", "é/.x.json"]
 FILES += [f"more/{n}.json" for n in range(9)]
-NUMBERS = ["R-1"] * 8 + ["r-1", "R-1 ", "", "N/A", "7", "É", "𝒳", "～"] + [f"S-{n}" for n in range(6)]
+NUMBERS = ["R-1"] * 8 + ["r-1", "R-1 ", "", "N/A", "7", "É", "𝒳", "～"]
+NUMBERS += [f"S-{n}" for n in range(6)]
+MEMORY_SIZES = ["\t+2\n", "0", "-1", "2.5", "five", "", None, "9" * 30, "001", "٤", "1\n2"]
+EMAILS = [" A@example.test\t", "a@example.test", "b@example.test", "X"]
+RUN_STATES = ["SUCCEEDED", "SUCCEEDED", "FAILED", "FAILED", "SKIPPED", "failed"]
 OLD = datetime(1900, 1, 1)
 
 STATEMENTS = [
@@ -53,9 +57,7 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
         ],
         agent_sessions=[
             {"session_id": session, "user_id": 1, "started_at": OLD, "memory_size": size}
-            for session, size in enumerate(
-                ["\t+2\n", "0", "-1", "2.5", "five", "", None, "9" * 30, "001", "٤", "1\n2"], start=1
-            )
+            for session, size in enumerate(MEMORY_SIZES, start=1)
         ],
         query_log=log,
         questions=make.repeated(questions),
@@ -128,7 +130,7 @@ class OddRows:
         )
 
     def file(self) -> dict:
-        name = self.any(self.any(*FILES), self.any(*FILES), f"rare/{self.random.randrange(70)}.json")
+        name = self.any(self.any(*FILES), self.any(*FILES), f"rare/{self.any(*range(70))}.json")
         return {"country": self.any(*COUNTRIES), "file_name": name}
 
     def modified(self) -> datetime:
@@ -169,7 +171,7 @@ class OddRows:
             "business_id": self.mostly(1, None, -1),
             "business_type_slug": self.mostly(None, "charity", "X"),
             "name": self.mostly("Acme", None, "𝒳", "～"),
-            "email": self.mostly(None, " A@example.test\t", "a@example.test", "b@example.test", "X"),
+            "email": self.mostly(None, *EMAILS),
             "phone_number": self.mostly(None, "555-0100", "(555) 0100", "555010"),
             "registration_date": self.mostly(
                 date(2020, 1, 2), None, date(2019, 1, 31), date(2020, 1, 1), date(2030, 1, 1)
@@ -198,7 +200,7 @@ class OddRows:
             "scheduled_time": scheduled,
             "started_at": self.mostly(started, None),
             "completed_at": self.mostly(self.near(started, timedelta(minutes=5), 1), None),
-            "run_state": self.any("SUCCEEDED", "SUCCEEDED", "FAILED", "FAILED", "SKIPPED", "failed"),
+            "run_state": self.any(*RUN_STATES),
             "rows_inserted": self.any(None, 0, 3, 40),
             "rows_updated": self.any(None, 0, 1),
             "error_message": self.any(None, "busy", f"error {number}"),

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import uuid
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -97,6 +100,23 @@ def assert_same_rows(got: DataFrame, expected: pa.Table | DataFrame | list[dict]
     )
 
 
+@contextmanager
+def side_by_side(
+    request: pytest.FixtureRequest, check: Callable[[str], object]
+) -> Iterator[dict[str, Future]]:
+    """Start ``check(name)`` for the selected tests of a class, a few at a time.
+
+    A small query spends its time being planned by one thread, so several run as fast as one.
+    """
+    tests = [test for test in request.session.items if test.parent is request.node]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(check, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

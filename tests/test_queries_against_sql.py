@@ -4,25 +4,42 @@ import pytest
 
 from registrail.plans.catalog import all_queries
 from registrail.plans.sql import sql_for, stated_queries
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, side_by_side
 
+pytestmark = pytest.mark.parametrize("name", stated_queries())
 
-def check(spark, name, data_dir):
-    expected = run_sql(data_dir, sql_for(name))
-    assert_same_rows(all_queries()[name](spark, data_dir), expected)
-    return expected.num_rows
 
+@pytest.fixture(scope="class")
+def matched_rows(request, spark):
+    """By query, how many rows it has in common with its SQL; an error if it has any other."""
+    data_dir = request.getfixturevalue(request.cls.data)
 
-@pytest.mark.parametrize("name", stated_queries())
-def test_on_sample_data(spark, sample_dir, name):
-    assert check(spark, name, sample_dir) > 0
+    def check(name):
+        expected = run_sql(data_dir, sql_for(name))
+        assert_same_rows(all_queries()[name](spark, data_dir), expected)
+        return expected.num_rows
 
+    with side_by_side(request, check) as checks:
+        yield checks
 
-@pytest.mark.parametrize("name", stated_queries())
-def test_on_odd_rows_split_across_tasks(spark, odd_dir, many_slices, name):
-    assert check(spark, name, odd_dir) > 0
 
+class TestOnSampleData:
+    data = "sample_dir"
 
-@pytest.mark.parametrize("name", stated_queries())
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+    def test_query(self, matched_rows, name):
+        assert matched_rows[name].result() > 0
+
+
+@pytest.mark.usefixtures("many_slices")
+class TestOnOddRowsSplitAcrossTasks:
+    data = "odd_dir"
+
+    def test_query(self, matched_rows, name):
+        assert matched_rows[name].result() > 0
+
+
+class TestOnEmptyTables:
+    data = "empty_dir"
+
+    def test_query(self, matched_rows, name):
+        matched_rows[name].result()
