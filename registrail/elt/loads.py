@@ -78,7 +78,8 @@ def bulk_load(warehouse: Warehouse, stage: Stage | str, run_time: datetime | Non
         files = open_stage(warehouse.spark, stage).contents()
         loaded, malformed = _store_records(files, run_time or now(), raw.new_folder())
     counts = {"inserted": loaded.rows, "malformed": malformed.rows}
-    return raw.publish(parent, loaded.folders, {"malformed": malformed.folders}, counts)
+    outputs = {"malformed": malformed.folders}
+    return raw.publish(parent, loaded.folders, outputs, counts, {"replaced": parent.version})
 
 
 def load_new_files(
@@ -124,7 +125,7 @@ def backfill(
         sifted.part.folders,
         sifted.outputs,
         {"inserted": sifted.part.rows, **sifted.counts},
-        {"consumed": source.version},
+        {"consumed": source.version, "replaced": parent.version},
     )
 
 

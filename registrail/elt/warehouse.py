@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from registrail.operators.changes import net_changes, standing
 from registrail.schemas import (
@@ -59,11 +60,12 @@ class Warehouse:
 
     def malformed_lines(self) -> DataFrame:
         """The lines that bulk loads skipped, with the time of the load."""
-        return self.raw.output("malformed", combined(MALFORMED_LINES, columns(load_timestamp=TIME)))
+        layout = combined(MALFORMED_LINES, columns(load_timestamp=TIME))
+        return _since_replaced(self.raw, "malformed", layout)
 
     def quarantine(self) -> DataFrame:
         """The keyed documents that were kept out of the curated table, with their bad values."""
-        return self.curated.output("quarantine", QUARANTINE)
+        return _since_replaced(self.curated, "quarantine", QUARANTINE)
 
     def peek_raw(self) -> DataFrame:
         """The net raw changes that the curated table has yet to take in. Nothing is consumed."""
@@ -78,3 +80,7 @@ class Warehouse:
         if changes is None:
             return empty(self.spark, feed.schema)
         return net_changes(standing(changes), feed.table.keys)
+
+
+def _since_replaced(table: Table, name: str, schema: StructType) -> DataFrame:
+    return table.output(name, schema, after=table.latest().progress.get("replaced", 0))

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -33,29 +32,25 @@ class FailureModel:
 
     def __init__(self, spark: SparkSession, path: str):
         self._versions = Table(spark, path, columns(), [])
-        self._loaded: dict[str, PipelineModel] = {}
 
     def train(self, tries: DataFrame) -> FailureModel:
         """Learn from ``first_tries`` and save the model. With one label only, it is a constant."""
         weighted = tries.groupBy("country", "question", F.col("failed").cast("int").alias("label"))
         examples, seen = materialize_measured(
-            _with_terms(weighted.count()).select("terms", "label", "count"),
+            weighted.count(),
             tries=F.zeroifnull(F.sum("count")),
             failures=F.zeroifnull(F.sum(F.col("count") * F.col("label"))),
         )
         saved = []
         if 0 < seen["failures"] < seen["tries"]:
-            hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES)
             regression = LogisticRegression(
                 weightCol="count",
                 regParam=PENALTY / seen["tries"],
                 standardization=False,
                 maxIter=MAX_ITERATIONS,
             )
-            fitted = Pipeline(stages=[hashing, regression]).fit(examples)
             saved = [self._versions.new_folder()]
-            fitted.save(saved[0])
-            self._loaded = {saved[0]: fitted}
+            regression.fit(_with_features(examples)).save(saved[0])
         share = seen["failures"] / seen["tries"] if seen["tries"] else 0.5
         self._versions.publish(
             self._versions.latest(), [], {"model": saved}, seen, {"failure_share": share}
@@ -67,14 +62,14 @@ class FailureModel:
         trained = self._versions.latest()
         if not trained.outputs.get("model"):
             return questions.withColumn("risk", F.lit(trained.progress.get("failure_share", 0.5)))
-        (folder,) = trained.outputs["model"]
-        if folder not in self._loaded:
-            self._loaded = {folder: PipelineModel.load(folder)}
-        scored = self._loaded[folder].transform(_with_terms(questions))
+        # The saved copy scores. A fresh model holds its session, which tasks cannot be sent.
+        model = LogisticRegressionModel.load(trained.outputs["model"][0])
+        scored = model.transform(_with_features(questions))
         return scored.select(*questions.columns, vector_to_array("probability")[1].alias("risk"))
 
 
-def _with_terms(questions: DataFrame) -> DataFrame:
+def _with_features(questions: DataFrame) -> DataFrame:
     country = F.concat(F.lit("country:"), F.col("country"))
     phrased = with_phrases(questions, "question", longest=2)
-    return phrased.withColumn("terms", F.array_append("phrases", country))
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES)
+    return hashing.transform(phrased.withColumn("terms", F.array_append("phrases", country)))

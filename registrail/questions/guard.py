@@ -172,13 +172,13 @@ def _is_outside_code(kind: str, expression: JavaObject) -> bool:
 
 
 def _allowed(query: str, plan: JavaObject) -> Checked:
-    while (kind := plan.nodeName()) in ("UnresolvedWith", "WithWindowDefinition", "Offset"):
+    while (kind := plan.nodeName()) in ("UnresolvedWith", "WithWindowDefinition"):
         plan = plan.child()
     value = plan.limitExpr().toString() if kind == "GlobalLimit" else ""
     return Checked(
         "allowed",
         query=query,
-        has_order=kind == "Sort",
+        has_order=(plan.child().nodeName() if kind == "Offset" else kind) == "Sort",
         has_limit=kind in ("GlobalLimit", "LimitAll"),
         limit=int(value) if value.isdecimal() else None,
     )

@@ -16,7 +16,7 @@ from registrail.operators.changes import is_insert, is_retraction, standing
 from registrail.operators.documents import flatten
 from registrail.operators.keyed import latest_per_key
 from registrail.operators.ordered import previous, scan
-from registrail.operators.upsert import current_rows, difference, incoming, upsert
+from registrail.operators.upsert import incoming, upsert
 from registrail.schemas import (
     BUSINESS_KEY,
     CHANGE,
@@ -71,10 +71,7 @@ class CurateHop:
             return table.publish(parent, parent.layers, outputs, sifted.counts, progress)
         rewind = self.journal.rewind(parent, sifted.part.folders)
         revision = self.revision(rewind.rows, rewind.events)
-        if not rewind.from_current_rows:
-            stored = table.read(parent.layers, keys_in=rewind.keys)
-            revision = difference(stored, materialize(current_rows(revision)), BUSINESS_KEY)
-        layer, counts = table.write_layer(revision)
+        layer, counts = table.write_layer(self.journal.correction(parent, rewind, revision))
         feed_end = {}
         if self.write_feed:
             feed = self.warehouse.curated_feed

@@ -14,7 +14,7 @@ from registrail.operators.changes import standing
 from registrail.operators.keyed import latest_per_key, not_matching, stack
 from registrail.operators.ordered import following, previous, scan, total_so_far
 from registrail.operators.records import first_record
-from registrail.operators.upsert import OUTCOME, difference
+from registrail.operators.upsert import OUTCOME
 from registrail.schemas import (
     BIGINT,
     FILE_KEY,
@@ -78,10 +78,7 @@ class IngestHop:
             revision = versions.where(F.isnull("replaced_at"))
         else:
             revision = after_runs(rewind.rows, rewind.events)
-        if not rewind.from_current_rows:
-            stored = table.read(parent.layers, keys_in=rewind.keys)
-            revision = difference(stored, materialize(revision.select(*stored.columns)), FILE_KEY)
-        layer, counts = table.write_layer(revision)
+        layer, counts = table.write_layer(self.journal.correction(parent, rewind, revision))
         return table.publish(
             parent,
             table.on_top(parent.layers, layer),

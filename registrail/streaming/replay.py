@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from registrail.functions.times import moment
+from registrail.operators.keyed import stack
+from registrail.operators.upsert import OUTCOME, absent_from, current_rows, difference
 from registrail.sources.files import read_folders
 from registrail.sources.scratch import materialize
 from registrail.sources.tables import Commit, Table
@@ -90,23 +92,39 @@ class Journal:
             state = State([RestorePoint(datetime.min, parent.layers)], latest)
         else:
             state = State(self._restore_points(parent, earliest), max(before.through, latest))
-        is_late = before is not None and earliest <= before.through
-        since, layers = state.points[-1] if is_late else (earliest, parent.layers)
-        commits, events = self._commits_reaching(parent, since), arrived
-        if commits:
-            keys = materialize(keys)
-            earlier = self._events(commits, since).join(keys, self.table.keys, "left_semi")
-            events = arrived.unionByName(earlier)
-        return Rewind(
+        in_order = Rewind(
             keys=keys,
-            rows=self.table.read(layers, keys_in=keys),
-            events=events,
-            since=since,
+            rows=self.table.read(parent.layers, keys_in=keys),
+            events=arrived,
+            since=earliest,
             through=state.through,
-            after_version=parent.version - len(commits),
-            from_current_rows=not commits,
+            after_version=parent.version,
+            from_current_rows=True,
             progress=_saved(state),
         )
+        if before is None or earliest > before.through:
+            return in_order
+        since, layers = state.points[-1]
+        commits, keys = self._commits_reaching(parent, since), materialize(keys)
+        earlier = self._events(commits, since).join(keys, self.table.keys, "left_semi")
+        return in_order._replace(
+            keys=keys,
+            rows=materialize(self.table.read(layers, keys_in=keys)),
+            events=arrived.unionByName(earlier),
+            since=since,
+            after_version=parent.version - len(commits),
+            from_current_rows=False,
+        )
+
+    def correction(self, parent: Commit, rewind: Rewind, revision: DataFrame) -> DataFrame:
+        """Turn a revision of the rewound rows into a revision of the table as it is now."""
+        if rewind.from_current_rows:
+            return revision
+        table = self.table
+        revision = materialize(revision.select(*table.schema.names, OUTCOME))
+        recomputed = stack([current_rows(revision), absent_from(rewind.rows, revision, table.keys)])
+        stored = materialize(table.read(parent.layers, keys_in=rewind.keys))
+        return difference(stored, recomputed, table.keys)
 
     def unchanged(self, parent: Commit) -> dict[str, Any]:
         """The progress to publish for a batch without events."""

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
+import os
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
@@ -41,6 +44,27 @@ def table_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(path_of(data_dir, table)).to_pylist()
 
 
+def document(number: str | None, **fields) -> str:
+    """The JSON of a made-up business."""
+    usual = {"registration_number": number, "id": 1, "name": "Acme", "status": "active"}
+    return json.dumps({**usual, **fields})
+
+
+class StagedFiles:
+    """A stage on disk. Each file appears whole, with the modified time it is given."""
+
+    def __init__(self, folder: Path):
+        self.path = str(folder)
+        folder.mkdir()
+
+    def put(self, name: str, text: str, modified: datetime) -> None:
+        draft, target = Path(f"{self.path}.draft"), Path(self.path, name)
+        draft.write_bytes(text.encode())
+        os.utime(draft, (modified.replace(tzinfo=UTC).timestamp(),) * 2)
+        target.parent.mkdir(parents=True, exist_ok=True)
+        draft.replace(target)
+
+
 class Inbox:
     """A table that arrives piece by piece, to be read as a stream."""
 
