@@ -50,6 +50,11 @@ def statement_shape(sql_text: Column | str) -> Column:
     return squeeze(F.replace(shape, F.lit(";")))
 
 
+def error_shape(message: Column | str) -> Column:
+    """An error message without its quoted names and free-standing numbers."""
+    return squeeze(F.regexp_replace(message, r"'[^']*'|`[^`]*`|(?<!\w)\d++(?!\w)", "?"))
+
+
 def question_wording(question: Column | str) -> Column:
     """A question without case, question marks and extra white space; null if nothing is left."""
     return F.nullif(squeeze(F.replace(F.lower(question), F.lit("?"))), F.lit(""))

@@ -84,6 +84,20 @@ def final_change(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest_per_key(changes, keys, ["committed_at", is_insert(), "change_id"])
 
 
+def updates_of(changes: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """One row per key and commit that updated it, with the named columns as ``old`` and ``new``."""
+    image = F.struct("change_id", *names)
+    return (
+        changes.where("is_update")
+        .groupBy(*keys, "committed_at")
+        .agg(
+            F.min(F.when(is_delete(), image)).alias("old"),
+            F.max(F.when(is_insert(), image)).alias("new"),
+        )
+        .where(F.isnotnull("old") & F.isnotnull("new"))
+    )
+
+
 def net_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's old images from its first commit and new images from its last.
 

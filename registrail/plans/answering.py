@@ -136,18 +136,18 @@ def run_select(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def default_limit(
-    spark: SparkSession, data_dir: str, limit: int = prompts.DEFAULT_LIMIT
+    spark: SparkSession,
+    data_dir: str,
+    statement: str = EXAMPLE_STATEMENT,
+    limit: int = prompts.DEFAULT_LIMIT,
 ) -> DataFrame:
-    """The stored answer of each country to a statement without a LIMIT, cut to the default one."""
+    """One statement asked of every country's ``{table}``, each answer cut to the default limit."""
     countries = load(spark, data_dir, "businesses").select(table_of("country").alias("table_name"))
-    sql_text = fill(EXAMPLE_STATEMENT, table=F.col("table_name"))
+    sql_text = fill(statement, table=F.col("table_name"))
     runner = StatementRunner(_country_tables(spark, data_dir), new_folder(spark), limit)
     answered = runner.run(countries.distinct().withColumn("sql_text", sql_text))
     return answered.join(runner.answer_rows(), "answer_id").select(
-        "table_name",
-        "position",
-        F.col("cells")[0].alias("registration_number"),
-        F.col("cells")[1].cast("date").alias("registration_date"),
+        "table_name", "position", F.to_json("cells").alias("cells")
     )
 
 

@@ -66,6 +66,11 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return register.status_transitions(load(spark, data_dir, "business_changes"))
 
 
+def field_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields cause the curated table's updates, to choose the ones worth tracking."""
+    return register.field_change_rates(load(spark, data_dir, "business_changes"))
+
+
 def linked_business_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of businesses connected by shared email addresses or phone numbers."""
     return register.linked_groups(load(spark, data_dir, "businesses"))
@@ -81,6 +86,11 @@ def statement_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.statement_shapes(load(spark, data_dir, "query_log"))
 
 
+def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kinds of error that generated statements end in, and how often the repair helps."""
+    return usage.failure_causes(load(spark, data_dir, "query_log"))
+
+
 def reusable_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each waiting question, a statement that has already answered the same question."""
     questions, log = load(spark, data_dir, "questions"), load(spark, data_dir, "query_log")

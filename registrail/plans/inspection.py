@@ -105,6 +105,17 @@ def resolve_key_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage.key_changes(load(spark, data_dir, "stage_files"))
 
 
+def superseded_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated businesses left behind under a registration number that has been replaced."""
+    uploads, curated = load(spark, data_dir, "stage_files"), load(spark, data_dir, "businesses")
+    return stage.superseded_businesses(uploads, curated)
+
+
+def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many uploads the ingest would miss with a shorter or a longer lookback."""
+    return stage.lookback_coverage(load(spark, data_dir, "stage_files"))
+
+
 def approx_active_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different files were uploaded each day, and in the seven days up to it."""
     return stage.active_files(load(spark, data_dir, "stage_files"))

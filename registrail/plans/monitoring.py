@@ -26,6 +26,12 @@ def audit_stamp_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_stamp_violations(load(spark, data_dir, "businesses"))
 
 
+def unlogged_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated businesses that were edited or removed without the change feed seeing it."""
+    curated, feed = load(spark, data_dir, "businesses"), load(spark, data_dir, "business_changes")
+    return audits.unlogged_edits(curated, feed)
+
+
 def stage_raw_reconcile(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:

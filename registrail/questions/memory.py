@@ -78,8 +78,7 @@ def recall(turns: DataFrame, entries: DataFrame, sessions: DataFrame) -> DataFra
 
 def with_history(turns: DataFrame, entries: DataFrame, sessions: DataFrame) -> DataFrame:
     """The distinct turns with the ``history_text`` for their prompts, and its ``memory_turns``."""
-    talking = turns.select("session_id").distinct()
-    placed, numbered = _along_sessions(turns, entries.join(talking, "session_id", "left_semi"))
+    placed, numbered = _along_sessions(turns, entries)
     parts = {name: F.col(f"entry.{name}") for name in ("question", "sql_text", "preview")}
     block = fill(HISTORY_BLOCK, slot=F.col("slot"), **parts).alias("block")
     # A list has at most its session's memory size, and becomes one prompt in any case.
@@ -117,16 +116,18 @@ def newest_entries(entries: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def _along_sessions(turns: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The turns with the ``number`` of entries before them, and each ``entry`` with its own."""
-    events = stack(
-        [
-            turns.select(*TURN_KEY, F.struct(*turns.columns).alias("asked")),
-            entries.select(*ATTEMPT_KEY, F.struct(*entries.columns).alias("entry")),
-        ]
-    )
-    number = total_so_far(F.isnotnull("entry").cast("bigint"))
+    asked = turns.select(*TURN_KEY, F.struct(*turns.columns).alias("asked"))
+    stored = entries.select(*ATTEMPT_KEY, F.struct(*entries.columns).alias("entry"))
+    needed = stored.join(turns.select("session_id").distinct(), "session_id", "left_semi")
     # A turn has no attempt number, which puts it before its own entries.
     timeline = materialize(
-        scan(events.distinct(), ["session_id"], ["turn", "attempt"], like=events, number=number)
+        scan(
+            stack([asked, needed]).distinct(),
+            ["session_id"],
+            ["turn", "attempt"],
+            like=stack([asked, stored]),
+            number=total_so_far(F.isnotnull("entry").cast("bigint")),
+        )
     )
     return (
         timeline.where(F.isnull("attempt")).select("asked.*", "number"),

@@ -16,6 +16,7 @@ from registrail.elt.merges import LOOKBACK_DAYS
 from registrail.functions.comparison import stand_in
 from registrail.functions.sketches import distinct_sketch
 from registrail.functions.times import moment, within_lookback
+from registrail.operators.changes import last_commit_inserts
 from registrail.operators.documents import loadable
 from registrail.operators.keyed import latest_per_key, stack
 from registrail.operators.records import first_record
@@ -61,6 +62,35 @@ def audit_stamp_violations(curated: DataFrame) -> DataFrame:
     )
 
 
+def unlogged_edits(curated: DataFrame, changes: DataFrame) -> DataFrame:
+    """The businesses that no longer have any of the rows their last commit wrote.
+
+    They were changed or removed past the change feed, so the analysis table will never learn of
+    it. Only businesses whose last commit in the feed wrote a row can be judged.
+    """
+    images = last_commit_inserts(changes, BUSINESS_KEY).select(*CURATED.names, "committed_at")
+    versions = (
+        stack([images, curated])
+        .groupBy(*CURATED.names)
+        .agg(
+            F.count("committed_at").alias("written"),
+            F.count_if(F.isnull("committed_at")).alias("stored"),
+            F.max("committed_at").alias("committed_at"),
+        )
+    )
+    return (
+        versions.groupBy(*BUSINESS_KEY)
+        .agg(
+            F.max("committed_at").alias("last_committed_at"),
+            F.sum("stored").alias("curated_rows"),
+            F.bool_or((F.col("written") > 0) & (F.col("stored") > 0)).alias("agrees"),
+        )
+        .where(F.isnotnull("last_committed_at") & ~F.col("agrees"))
+        .withColumn("edit", F.when(F.col("curated_rows") > 0, "changed").otherwise("removed"))
+        .drop("agrees")
+    )
+
+
 def stage_against_raw(
     uploads: DataFrame, raw: DataFrame, run_time: datetime, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:

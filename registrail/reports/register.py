@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from registrail.functions.text import strip, tidy_label
-from registrail.operators.changes import is_delete, is_insert
+from registrail.operators.changes import updates_of
 from registrail.operators.graphs import least_connected
-from registrail.schemas import BUSINESS_KEY
+from registrail.operators.keyed import evaluate_once
+from registrail.schemas import BUSINESS_KEY, VALUE_COLUMNS
 
 PHONE_DIGITS = 7
 
@@ -84,18 +85,9 @@ def status_breakdown(businesses: DataFrame) -> DataFrame:
 
 def status_transitions(changes: DataFrame) -> DataFrame:
     """How many businesses moved from one status to another, per country and day."""
-    image = F.struct("change_id", tidy_label("status").alias("status"))
-    updates = (
-        changes.where("is_update")
-        .groupBy(*BUSINESS_KEY, "committed_at")
-        .agg(
-            F.min(F.when(is_delete(), image)).alias("old"),
-            F.max(F.when(is_insert(), image)).alias("new"),
-        )
-    )
-    moved = ~F.col("old.status").eqNullSafe(F.col("new.status"))
     return (
-        updates.where(F.isnotnull("old") & F.isnotnull("new") & moved)
+        updates_of(changes.withColumn("status", tidy_label("status")), BUSINESS_KEY, ["status"])
+        .where(~F.equal_null("old.status", "new.status"))
         .groupBy(
             "country",
             F.to_date("committed_at").alias("change_day"),
@@ -109,6 +101,21 @@ def status_transitions(changes: DataFrame) -> DataFrame:
     )
 
 
+def field_change_rates(changes: DataFrame) -> DataFrame:
+    """Per country and field, the updates that changed it, and those that changed nothing else.
+
+    A field that is often the only change makes most of the traffic to the analysis table.
+    """
+    updates = updates_of(changes, BUSINESS_KEY, VALUE_COLUMNS)
+    changed = [F.when(~F.equal_null(f"old.{name}", f"new.{name}"), name) for name in VALUE_COLUMNS]
+    return (
+        evaluate_once(updates, changed=F.array_compact(F.array(*changed)))
+        .select("country", "changed", F.explode("changed").alias("column_name"))
+        .groupBy("country", "column_name")
+        .agg(F.count("*").alias("updates"), F.count_if(F.size("changed") == 1).alias("sole_change"))
+    )
+
+
 def linked_groups(businesses: DataFrame) -> DataFrame:
     """Each business's group of those connected by shared emails or phone numbers, at any remove.
 

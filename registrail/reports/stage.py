@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrail.elt.merges import LOOKBACK_DAYS
@@ -19,6 +20,8 @@ from registrail.schemas import BUSINESS_KEY, FILE_KEY, UPLOAD_ORDER
 from registrail.sources.scratch import materialize, materialize_measured
 from registrail.sources.stage import Stage, UploadLog
 
+LOOKBACK_CHOICES = (1, 3, 7, 14, 30, 60)
+
 
 def stage_list(stage: Stage, run_time: datetime, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Every staged file, and whether an ingest run at ``run_time`` would look at it."""
@@ -102,6 +105,23 @@ def redundant_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
+def lookback_coverage(uploads: DataFrame, choices: Sequence[int] = LOOKBACK_CHOICES) -> DataFrame:
+    """Per country and choice of lookback, the uploads that would arrive too old to be loaded."""
+    ages = uploads.select("upload_id", "country", "landed_at", "last_modified").distinct()
+
+    def with_lookback(days: int) -> Column:
+        in_time = F.count_if(within_lookback(F.col("last_modified"), F.col("landed_at"), days))
+        return F.struct(
+            F.lit(days).alias("lookback_days"),
+            F.count("*").alias("uploads"),
+            (F.count("*") - in_time).alias("missed_uploads"),
+            (in_time / F.count("*")).alias("covered_share"),
+        )
+
+    outcomes = F.array(*[with_lookback(days) for days in choices]).alias("outcomes")
+    return ages.groupBy("country").agg(outcomes).select("country", F.inline("outcomes"))
+
+
 def key_changes(uploads: DataFrame) -> DataFrame:
     """Each registration number that a later upload replaced, and the number it has now.
 
@@ -132,6 +152,26 @@ def key_changes(uploads: DataFrame) -> DataFrame:
     )
 
 
+def superseded_businesses(uploads: DataFrame, curated: DataFrame) -> DataFrame:
+    """The curated businesses under a replaced number, and whether their current one is there too.
+
+    If it is, the business is counted twice, and the old rows can go.
+    """
+    stored = curated.groupBy(*BUSINESS_KEY).agg(F.count("*").alias("stale_rows"))
+    successors = stored.toDF("country", "current_number", "current_rows")
+    return (
+        key_changes(uploads)
+        .join(stored, BUSINESS_KEY)
+        .join(successors, ["country", "current_number"], "left")
+        .select(
+            *BUSINESS_KEY,
+            "current_number",
+            "stale_rows",
+            F.isnotnull("current_rows").alias("counted_twice"),
+        )
+    )
+
+
 def active_files(uploads: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
     """Estimates of the different files uploaded on each day, and in the ``days`` that end with it.
 

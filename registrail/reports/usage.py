@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registrail.functions.statements import country_code, question_wording, statement_shape
+from registrail.functions.statements import (
+    country_code,
+    error_shape,
+    question_wording,
+    statement_shape,
+)
+from registrail.functions.text import or_empty
 from registrail.operators.keyed import stack
 from registrail.operators.ordered import previous, scan, total_so_far
+from registrail.questions.prompts import needs_repair
 from registrail.schemas import ATTEMPT_KEY, TURN_KEY
 
 
@@ -57,6 +64,29 @@ def statement_shapes(log: DataFrame) -> DataFrame:
     )
 
 
+def failure_causes(log: DataFrame) -> DataFrame:
+    """Per kind of error, the first tries that ended in it, and how many the one repair saved."""
+    is_repair = F.col("attempt") == 2
+    turns = (
+        log.where(needs_repair() | (is_repair & F.col("ok")))
+        .groupBy(*TURN_KEY)
+        .agg(
+            F.max(F.when(~is_repair, or_empty("error_message"))).alias("error_message"),
+            F.bool_or(is_repair).alias("is_repaired"),
+        )
+    )
+    return (
+        turns.where(F.isnotnull("error_message"))
+        .groupBy(error_shape("error_message").alias("cause"))
+        .agg(
+            F.count("*").alias("failures"),
+            F.count_if("is_repaired").alias("repaired"),
+            (F.count_if("is_repaired") / F.count("*")).alias("repair_rate"),
+            F.min("error_message").alias("example"),
+        )
+    )
+
+
 def reusable_statements(questions: DataFrame, log: DataFrame) -> DataFrame:
     """For each question, the latest statement that had answered the same one in its country.
 

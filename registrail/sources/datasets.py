@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from registrail import schemas
-from registrail.session import configure
+from registrail.session import configure, shuffle_partitions
 from registrail.sources.files import Location
 
 LAYOUTS = {
@@ -22,6 +22,7 @@ LAYOUTS = {
     "questions": schemas.QUESTIONS,
     "model_replies": schemas.REPLIES,
 }
+BATCH_BYTES_PER_TASK = 256 * 2**20
 
 
 def path_of(data_dir: str, table: str) -> str:
@@ -37,8 +38,10 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def stream(spark: SparkSession, data_dir: str, table: str, **options: str | int) -> DataFrame:
     """Read a table as a stream with its declared schema.
 
-    ``options`` go to the file source; ``maxBytesPerTrigger`` limits the size of a batch.
+    ``options`` go to the file source. Without any, a backlog comes in batches that suit the
+    session's shuffle size, so progress is saved along the way.
     """
+    options = options or {"maxBytesPerTrigger": BATCH_BYTES_PER_TASK * shuffle_partitions(spark)}
     path = path_of(data_dir, table)
     if not Location(spark, path).is_folder():
         # The file source takes a folder or a pattern, so a single file is spelled as a pattern.

@@ -23,7 +23,7 @@ from registrail.reports.runs import HOP_KEY, health, runs_that_matter
 from registrail.schemas import BIGINT, INT, TASK_RUNS, TEXT, TIME, TURN_KEY, columns
 from registrail.sources.scratch import materialize
 from registrail.sources.tables import Table
-from registrail.streaming.sink import Position, follow
+from registrail.streaming.sink import Position, first_deliveries, follow
 
 
 class _Board:
@@ -58,25 +58,22 @@ class UploadWindows(_Board):
         lookback_days: int = LOOKBACK_DAYS,
     ) -> StreamingQuery:
         landed, modified = F.col("landed_at"), F.col("last_modified")
-        windows = (
-            uploads.select(
-                "upload_id",
-                "country",
-                mark_at_or_before(landed, interval).alias("window_start"),
-                F.octet_length("file_text").alias("bytes"),
-                (~within_lookback(modified, landed, lookback_days)).alias("is_stale"),
-                (modified > landed).alias("is_future"),
-            )
-            .dropDuplicates(["upload_id"])
-            .groupBy(*self.keys)
-            .agg(
-                F.count("*").alias("uploads"),
-                F.sum("bytes").alias("total_bytes"),
-                F.count_if("is_stale").alias("stale_uploads"),
-                F.count_if("is_future").alias("future_uploads"),
-            )
+        facts = uploads.select(
+            "upload_id",
+            "country",
+            mark_at_or_before(landed, interval).alias("window_start"),
+            F.lit(1).alias("uploads"),
+            F.octet_length("file_text").alias("total_bytes"),
+            (~within_lookback(modified, landed, lookback_days)).cast("int").alias("stale_uploads"),
+            (modified > landed).cast("int").alias("future_uploads"),
         )
-        return follow(windows, self.table, self.table.revise)
+        return follow(first_deliveries(facts), self.table, self._add)
+
+    def _add(self, facts: DataFrame, position: Position) -> None:
+        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
+        added = materialize(facts.groupBy(*self.keys).agg(*sums))
+        totals = stack([self.table.read(keys_in=added), added]).groupBy(*self.keys).agg(*sums)
+        self.table.revise(totals, position)
 
 
 class StatusCounts(_Board):

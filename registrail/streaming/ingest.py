@@ -170,11 +170,7 @@ def _as_loads(offers: DataFrame) -> DataFrame:
 
 def _with_documents(versions: DataFrame, offers: DataFrame) -> DataFrame:
     """Give the loads among ``versions`` their text back."""
-    documents = (
-        offers.where(F.isnotnull("raw_data"))
-        .groupBy("upload_id")
-        .agg(F.any_value("raw_data").alias("offered"))
-    )
+    documents = offers.select("upload_id", F.col("raw_data").alias("offered")).dropna().distinct()
     return (
         versions.join(documents, "upload_id", "left")
         .withColumn("raw_data", F.coalesce("offered", "raw_data"))

@@ -7,6 +7,7 @@ from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from registrail.sources.scratch import scratch_scope
@@ -49,6 +50,21 @@ def follow(
     )
 
 
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges them where
+    they are read. In a stream the current time is the batch's own, also when it is run again.
+    """
+    return (
+        stream.withColumn("_batch", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 def drain(query: StreamingQuery) -> None:
     """Let a job take in everything that is waiting, then suspend it."""
     try:

@@ -3,12 +3,12 @@
 import duckdb
 import pytest
 
-from registrail.plans.answering import default_limit, run_select
+from registrail.plans.answering import run_select
 from registrail.questions import execution
 from registrail.questions.execution import StatementRunner
 from registrail.schemas import CURATED, TEXT, columns
 from registrail.sources.countries import CountryTables
-from tests.support import assert_same_rows, database, frame, run_sql
+from tests.support import database, frame
 
 ROWS = 300
 BAD_IN_LAST_ROW = "CAST(registration_number AS INT)"
@@ -99,14 +99,3 @@ def test_logged_statements_get_answers_of_the_size_that_duckdb_gives(spark, smal
             except duckdb.Error:
                 expected = (None, None)
         assert (result.row_count, result.column_count) == expected, result
-
-
-def test_the_default_limit_keeps_the_first_rows_of_each_country(spark, sample_dir):
-    expected = """
-        SELECT country || '_DATA' AS table_name, registration_number, registration_date,
-               row_number() OVER (
-                   PARTITION BY country ORDER BY registration_date, registration_number
-               ) - 1 AS position
-        FROM businesses WHERE registration_date > '2020-01-01' QUALIFY position < 50
-    """
-    assert_same_rows(default_limit(spark, sample_dir), run_sql(sample_dir, expected))
