@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 from registrail.elt.merges import seed_revision, with_load_times
 from registrail.elt.warehouse import Warehouse
+from registrail.functions.statements import TABLE_SUFFIX
 from registrail.functions.text import strip
 from registrail.functions.times import moment, now
 from registrail.operators.documents import VERDICTS, flatten
+from registrail.operators.keyed import absent_from
 from registrail.operators.records import malformed_reason, split_lines
-from registrail.operators.upsert import absent_from, with_outcome
-from registrail.schemas import FILE_KEY
+from registrail.operators.upsert import with_outcome
+from registrail.reports.register import registered_after
+from registrail.schemas import FIELDS, FILE_KEY, TEXT, columns
+from registrail.sources.countries import listed_tables, resolve_code
 from registrail.sources.files import Part, read_folders, write_split
 from registrail.sources.scratch import materialize, scratch_scope
 from registrail.sources.stage import Stage, open_stage
@@ -71,6 +75,19 @@ def first_load(
     analysis.publish(analysis.latest(), [], progress={"consumed": curated.version})
 
 
+def load_and_list_registered_after(
+    warehouse: Warehouse, stage: Stage | str, catalog: DataFrame, country: str, day: date | str
+) -> DataFrame:
+    """Load one country's files, and list its businesses registered after a day with their files.
+
+    A typed ``country`` that is invalid, or has no table in the catalog, is refused before loading.
+    """
+    code = resolve_code(country, listed_tables(catalog)).removesuffix(TABLE_SUFFIX)
+    first_load(warehouse, open_stage(warehouse.spark, stage).only(code))
+    curated = warehouse.curated.widened(columns(file_name=TEXT)).read()
+    return registered_after(curated, day).select(*[field.name for field in FIELDS], "file_name")
+
+
 def bulk_load(warehouse: Warehouse, stage: Stage | str, run_time: datetime | None = None) -> Commit:
     """Create or replace the raw table from every record in the stage, whatever its age."""
     raw, parent = warehouse.raw, warehouse.raw.latest()
@@ -112,8 +129,9 @@ def backfill(
 ) -> Commit:
     """Create or replace the curated table from every loadable document in the raw table.
 
-    Nothing is deduplicated or shuffled. Keyless documents are counted. Unreadable ones go to the
-    quarantine; with ``strict`` they fail the run instead, and nothing is published.
+    Nothing is deduplicated or shuffled, and each row is stored with the name of its file. Keyless
+    documents are counted. Unreadable ones go to the quarantine; with ``strict`` they fail the run
+    instead, and nothing is published.
     """
     curated, parent, source = warehouse.curated, warehouse.curated.latest(), warehouse.raw.latest()
     documents = warehouse.raw.read(source.layers).withColumns(

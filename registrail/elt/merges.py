@@ -12,16 +12,9 @@ from pyspark.sql import functions as F
 from registrail.functions.comparison import or_stand_in
 from registrail.functions.times import moment, within_lookback
 from registrail.operators.changes import is_insert
-from registrail.operators.keyed import evaluate_once, latest_per_key
+from registrail.operators.keyed import absent_from, evaluate_once, latest_per_key, lookup
 from registrail.operators.records import first_record
-from registrail.operators.upsert import (
-    OUTCOME,
-    absent_from,
-    incoming,
-    overwrite,
-    upsert,
-    with_outcome,
-)
+from registrail.operators.upsert import OUTCOME, incoming, overwrite, upsert, with_outcome
 from registrail.schemas import (
     BUSINESS_KEY,
     CHANGE_ORDER,
@@ -188,7 +181,7 @@ def column_differences(
         )
 
     return (
-        curated.join(new, BUSINESS_KEY)
+        lookup(curated, new, BUSINESS_KEY)
         .select(*BUSINESS_KEY, F.inline(F.array(*[comparison(name) for name in VALUE_COLUMNS])))
         .where("differs")
         .groupBy(*BUSINESS_KEY, "column_name")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrail.functions.text import words
-from registrail.operators.keyed import evaluate_once, latest_per_key
+from registrail.operators.keyed import evaluate_once, latest_per_key, lookup
 
 LONGEST_PHRASE = 3
 
@@ -48,7 +48,8 @@ def phrase_evidence(examples: DataFrame, text: str, longest: int = LONGEST_PHRAS
     )
     totals = hits.groupBy("phrase").agg(F.sum("hits").alias("total"))
     confidence = _least_plausible_share(F.col("hits"), F.col("total"))
-    return hits.join(totals, "phrase").select("phrase", "label", confidence.alias("confidence"))
+    counted = lookup(_never_broadcast(hits), totals, ["phrase"])
+    return counted.select("phrase", "label", confidence.alias("confidence"))
 
 
 def best_rules(evidence: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -69,15 +70,21 @@ def with_label(
     matches = (
         with_phrases(distinct, text, longest)
         .select(*scope, "_text_id", F.explode("phrases").alias("phrase"))
+        .transform(_never_broadcast)
         .join(rules, [*scope, "phrase"])
     )
     order = [F.col("phrase") != "", "confidence", "label", "phrase"]
     chosen = latest_per_key(matches, [*scope, "_text_id"], order)
-    return identified.join(chosen, [*scope, "_text_id"], "left").select(
+    return lookup(identified, chosen, [*scope, "_text_id"], "left").select(
         *rows.columns, "label", "phrase"
     )
 
 
+def _never_broadcast(phrases: DataFrame) -> DataFrame:
+    """Spark judges phrases by the size of the texts they came from, which is far too small."""
+    return phrases.hint("merge")
+
+
 def _least_plausible_share(hits: Column, total: Column, z: float = 1.96) -> Column:
     """The lower end of Wilson's interval, so that a lucky rare phrase loses to a proven one."""
     spread = z * F.sqrt(hits * (1 - hits / total) + z * z / 4)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrail.functions.times import moment
-from registrail.operators.keyed import latest_per_key, stack
+from registrail.operators.keyed import latest_per_key, lookup, stack
 from registrail.operators.ordered import following, scan, total_so_far
 from registrail.operators.upsert import OUTCOME
 from registrail.schemas import CHANGE
@@ -59,12 +59,18 @@ def changes_of(revision: DataFrame, committed_at: datetime) -> DataFrame:
 def numbered(changes: DataFrame, order: Sequence[str], after: int) -> DataFrame:
     """Give changes without a ``change_id`` one above ``after``, rising with commit and ``order``.
 
-    The ids have gaps, which lets every partition of the sort number its rows by itself.
+    The ids have gaps, which lets every partition of the sort number its rows by itself. Rows that
+    tie are told apart by their place in the input, or they would all fall to one task. So the
+    changes must come straight from storage, where a retried task finds them in the same places.
     """
     fresh = F.monotonically_increasing_id() + (after + 1)
     change_id = F.coalesce("change_id", fresh) if "change_id" in changes.columns else fresh
-    in_order = changes.orderBy("committed_at", "change_action", *order)
-    return in_order.withColumn("change_id", change_id)
+    return (
+        changes.withColumn("_place", F.monotonically_increasing_id())
+        .orderBy("committed_at", "change_action", *order, "_place")
+        .withColumn("change_id", change_id)
+        .drop("_place")
+    )
 
 
 def standing(changes: DataFrame) -> DataFrame:
@@ -114,7 +120,7 @@ def net_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     at_an_end = (is_delete() & (time == F.col("_first"))) | (is_insert() & (time == F.col("_last")))
     return (
-        changes.join(ends, list(keys))
+        lookup(changes, ends, keys)
         .where(at_an_end)
         .withColumn("is_update", F.col("_both"))
         .select(*changes.columns)
@@ -125,7 +131,7 @@ def as_of(table: DataFrame, changes: DataFrame, keys: Sequence[str], time: datet
     """The table as it stood at ``time``; ``restored`` marks the rows taken from old images."""
     later = committed_after(changes, time)
     first = later.groupBy(*keys).agg(F.min("committed_at").alias("committed_at"))
-    kept = table.join(first, list(keys), "left_anti")
+    kept = lookup(table, first, keys, "left_anti")
     restored = later.where(is_delete()).join(first, [*keys, "committed_at"], "left_semi")
     return stack(
         rows.select(*table.columns, F.lit(flag).alias("restored"))

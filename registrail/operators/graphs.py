@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registrail.operators.keyed import stack
+from registrail.operators.keyed import lookup, stack
 from registrail.sources.scratch import materialize, materialize_measured
 
 # Storing a pass costs more than a join, so each pass makes several.
@@ -64,7 +64,7 @@ def least_connected(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge on to its own least neighbour."""
     onward = edges.groupBy("high").agg(F.min("low")).toDF("low", "least")
-    return edges.join(onward, "low", "left").select(
+    return lookup(edges, onward, ["low"], "left").select(
         "high", F.coalesce("least", "low").alias("low"), F.isnotnull("least").alias("moved")
     )
 
@@ -74,7 +74,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
     is_least = F.col("low") == F.col("least")
     return (
-        edges.join(least, "high")
+        lookup(edges, least, ["high"])
         .select(
             F.when(is_least, F.col("high")).otherwise(F.col("low")).alias("high"),
             F.col("least").alias("low"),

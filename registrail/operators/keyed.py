@@ -20,8 +20,9 @@ def latest_per_key(
     this reduces a hot key in every input partition before anything is shuffled.
     """
     others = [name for name in rows.columns if name not in keys]
+    # This aggregate sorts, and a sort is quick only if its first column tells most rows apart.
     return (
-        rows.groupBy(*keys)
+        rows.groupBy(F.xxhash64(*keys), *keys)
         .agg(
             F.max_by(F.struct(*others), F.struct(*order)).alias("_latest"),
             *[total.alias(name) for name, total in totals.items()],
@@ -30,6 +31,28 @@ def latest_per_key(
     )
 
 
+def lookup(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, in which a key may be hot, to an aggregate with one row per key.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, but an
+    aggregate by the same keys would be joined where it stands. A generator of one row hides how
+    the aggregate is partitioned, so that this small side is shuffled once more.
+    """
+    return rows.join(per_key.select(F.inline(F.array(F.struct("*")))), list(keys), how)
+
+
+def with_key_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key ``other`` holds. Either side may repeat a key any number of times."""
+    return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")
+
+
+def absent_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key ``other`` does not hold."""
+    return lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
+
+
 def matching(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows that equal some ``wanted`` row in the ``on`` columns; null equals null."""
     return _null_safe_join(rows, wanted, on, "left_semi")

@@ -19,7 +19,9 @@ from registrail.session import shuffle_partitions
 
 # A key is not cut finer than this: one task sorts so many rows in a blink.
 MIN_SLICE_ROWS = 20_000
-SLICES_PER_TASK = 3
+# Slices fall to tasks by hash, so a task needs several for the shares to come out even.
+SLICES_PER_TASK = 8
+MAX_SLICES = 2**15
 SAMPLES_PER_SLICE = 20
 
 
@@ -112,7 +114,8 @@ def _slicing(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Colu
     total = rows.count()
     # A table without keys would get no parallelism at all, so it is always cut.
     least = MIN_SLICE_ROWS if keys else SAMPLES_PER_SLICE
-    slice_rows = max(least, total // (SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)))
+    slices = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
+    slice_rows = max(least, total // slices)
     if total <= slice_rows:
         return None
     key = F.xxhash64(F.lit(0), *keys)
@@ -127,7 +130,7 @@ def _slicing(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Colu
         start = F.get("sample", index - SAMPLES_PER_SLICE)
         return (index % SAMPLES_PER_SLICE == 0) & (point["_key"] == start["_key"])
 
-    # The cuts, a few per task, become a constant, so every retried task sees the same slices.
+    # The cuts become a constant, so that every retried task sees the same slices.
     found = F.filter("sample", ends_full_slice)
     exact = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
     large_keys, text = sample.select(found["_key"], F.to_json(found, exact)).first()
@@ -162,7 +165,7 @@ def _with_carried(
         step.of_passed(F.col(name), _passed(keys, ["_slice"], step.backwards)).alias(name)
         for name, step in steps.items()
     ]
-    # There is one row per slice: a few per task, however large the table is.
+    # There is one row per slice, so about MAX_SLICES at most, however large the table is.
     carried = F.broadcast(summaries.select(F.struct(*group, *gathered).alias("_carried")))
     same_slice = all_of(F.col(name).eqNullSafe(F.col("_carried")[name]) for name in group)
     return sliced.join(carried, same_slice, "left")

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from registrail.operators.keyed import stack
+from registrail.operators.keyed import absent_from, lookup, stack
 
 OUTCOME = "_outcome"
 CURRENT_OUTCOMES = ("inserted", "updated", "unchanged")
@@ -50,7 +50,6 @@ def upsert(
     An inner and an anti join stand in for a full outer join, which Spark can neither broadcast
     when the source is small nor split when a key is hot.
     """
-    keys = list(keys)
     source = source.toDF(*[n if n in keys else f"_incoming_{n}" for n in source.columns])
 
     def image(outcome: str, values: Mapping[str, Column]) -> Column:
@@ -60,7 +59,7 @@ def upsert(
     images = F.array(image("replaced", {}), image("updated", update))
     if when is not None:
         images = F.when(when, images).otherwise(F.array(image("unchanged", {})))
-    matched = target.join(source, keys).select(F.inline(images))
+    matched = lookup(target, source, keys).select(F.inline(images))
     new = absent_from(source, target, keys).select(
         *keys, *[value.alias(name) for name, value in insert.items()]
     )
@@ -73,14 +72,8 @@ def overwrite(target: DataFrame, source: DataFrame, keys: Sequence[str], **claus
     return upsert(target, source, keys, update=values, insert=values, **clauses)
 
 
-def absent_from(rows: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key the target does not hold."""
-    return rows.join(target.select(*keys).distinct(), list(keys), "left_anti")
-
-
 def difference(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The revision that turns ``old`` into ``new``. Keys with equal rows in both are left out."""
-    keys = list(keys)
     both = stack([old.withColumn("_is_new", F.lit(False)), new.withColumn("_is_new", F.lit(True))])
     is_new = F.col("_is_new")
     changed = (
@@ -99,4 +92,4 @@ def difference(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame
         .when(is_new, "inserted")
         .otherwise("deleted")
     )
-    return both.join(changed, keys).select(*old.columns, outcome.alias(OUTCOME))
+    return lookup(both, changed, keys).select(*old.columns, outcome.alias(OUTCOME))

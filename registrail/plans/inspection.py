@@ -12,6 +12,7 @@ from registrail.elt.merges import LOOKBACK_DAYS
 from registrail.functions.json_values import value_kind
 from registrail.functions.times import moment, within_lookback
 from registrail.operators.documents import with_key
+from registrail.operators.keyed import lookup
 from registrail.operators.records import records
 from registrail.plans.common import RUN_TIME, stage_of
 from registrail.reports import documents, stage
@@ -52,18 +53,14 @@ def reload_conditions(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """The ingest's test for each raw row of a staged file. A null time leaves it undecided."""
-    staged = stage_of(spark, data_dir).listing()
+    staged = stage_of(spark, data_dir).listing().select(*FILE_KEY, "last_modified")
     other_time = F.col("s3_last_modified") != F.col("last_modified")
     recent = within_lookback(F.col("last_modified"), moment(run_time), LOOKBACK_DAYS)
-    return (
-        load(spark, data_dir, "raw_documents")
-        .join(staged, FILE_KEY)
-        .select(
-            *FILE_KEY,
-            other_time.alias("other_time"),
-            recent.alias("in_lookback"),
-            (other_time & recent).alias("is_due"),
-        )
+    return lookup(load(spark, data_dir, "raw_documents"), staged, FILE_KEY).select(
+        *FILE_KEY,
+        other_time.alias("other_time"),
+        recent.alias("in_lookback"),
+        (other_time & recent).alias("is_due"),
     )
 
 

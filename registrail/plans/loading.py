@@ -13,17 +13,7 @@ from registrail.functions.times import moment
 from registrail.operators.documents import with_key
 from registrail.operators.records import malformed_lines
 from registrail.plans.common import RUN_TIME, new_warehouse, stage_of
-from registrail.reports.register import registered_after
-from registrail.schemas import (
-    BUSINESS_KEY,
-    CURATED,
-    FIELDS,
-    FILE_KEY,
-    MALFORMED_LINES,
-    RAW,
-    TEXT,
-    columns,
-)
+from registrail.schemas import BUSINESS_KEY, CURATED, FILE_KEY, MALFORMED_LINES, RAW
 from registrail.sources.countries import CountryTables, listed_tables, resolve_code
 from registrail.sources.datasets import load, path_of
 from registrail.sources.scratch import new_folder
@@ -80,13 +70,8 @@ def registered_after_from_files(
     spark: SparkSession, data_dir: str, country: str = "ke", day: str = "2020-01-01"
 ) -> DataFrame:
     """From staged files to an answer: one country's businesses registered after a day."""
-    table_name = resolve_code(country, listed_tables(load(spark, data_dir, "table_columns")))
-    stage = stage_of(spark, data_dir).only(table_name.removesuffix(TABLE_SUFFIX))
-    warehouse = new_warehouse(spark)
-    loads.first_load(warehouse, stage)
-    # A backfill stores each row's file beside it.
-    curated = warehouse.curated.widened(columns(file_name=TEXT)).read()
-    return registered_after(curated, day).select(*[field.name for field in FIELDS], "file_name")
+    stage, catalog = stage_of(spark, data_dir), load(spark, data_dir, "table_columns")
+    return loads.load_and_list_registered_after(new_warehouse(spark), stage, catalog, country, day)
 
 
 def country_table_scan(spark: SparkSession, data_dir: str, country: str = " ug ") -> DataFrame:

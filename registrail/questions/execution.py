@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from registrail.operators.upsert import absent_from
+from registrail.operators.keyed import absent_from
 from registrail.questions.guard import STATEMENTS_AT_ONCE, Checked, Guard, error_text
 from registrail.questions.memory import PREVIEW_ROWS
 from registrail.questions.prompts import DEFAULT_LIMIT

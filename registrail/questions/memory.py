@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrail.functions.text import fill, or_empty, strip
-from registrail.operators.keyed import stack
+from registrail.operators.keyed import lookup, stack, with_key_in
 from registrail.operators.ordered import scan, total_from_here, total_so_far
 from registrail.schemas import ATTEMPT_KEY, TURN_KEY
 from registrail.sources.scratch import materialize
@@ -88,7 +88,7 @@ def with_history(turns: DataFrame, entries: DataFrame, sessions: DataFrame) -> D
         .agg(F.sort_array(F.collect_list(F.struct("slot", "entry.turn", block))).alias("memory"))
     )
     text = F.concat(F.lit(HISTORY_HEADER), F.array_join("memory.block", ""))
-    return placed.join(memories, POINT_KEY, "left").select(
+    return lookup(placed, memories, POINT_KEY, "left").select(
         *turns.columns,
         or_empty(text).alias("history_text"),
         F.coalesce("memory.turn", F.array()).alias("memory_turns"),
@@ -118,7 +118,7 @@ def _along_sessions(turns: DataFrame, entries: DataFrame) -> tuple[DataFrame, Da
     """The turns with the ``number`` of entries before them, and each ``entry`` with its own."""
     asked = turns.select(*TURN_KEY, F.struct(*turns.columns).alias("asked"))
     stored = entries.select(*ATTEMPT_KEY, F.struct(*entries.columns).alias("entry"))
-    needed = stored.join(turns.select("session_id").distinct(), "session_id", "left_semi")
+    needed = with_key_in(stored, turns, ["session_id"])
     # A turn has no attempt number, which puts it before its own entries.
     timeline = materialize(
         scan(

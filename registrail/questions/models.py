@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrail.functions.statements import extract_statement
-from registrail.operators.keyed import stack
-from registrail.operators.upsert import absent_from
+from registrail.operators.keyed import absent_from, stack
 from registrail.schemas import ATTEMPT_KEY, REPLIES, TEXT, columns, combined
 from registrail.sources.files import read_folders, write_split
 from registrail.sources.tables import Table

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from registrail.functions.statements import table_of
 from registrail.functions.text import fill, or_empty, strip
+from registrail.operators.keyed import lookup
 from registrail.questions.routing import describe_tables
 from registrail.schemas import TURN_KEY
 
@@ -81,9 +82,9 @@ def repair_requests(log: DataFrame, catalog: DataFrame) -> DataFrame:
         .distinct()
     )
     retries = log.where(F.col("attempt") == 2).select(*TURN_KEY, F.lit(True).alias("retried"))
+    turns = failures.join(retries.distinct(), TURN_KEY, "left")
     return (
-        failures.join(retries.distinct(), TURN_KEY, "left")
-        .join(describe_tables(catalog), "table_name", "left")
+        lookup(turns, describe_tables(catalog), ["table_name"], "left")
         .fillna({"schema_text": "", "error_message": "", "retried": False})
         .select(
             *TURN_KEY,

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrail.functions.times import moment, now
-from registrail.operators.keyed import stack
+from registrail.operators.keyed import absent_from, stack, with_key_in
 from registrail.operators.ordered import scan, total_so_far
-from registrail.operators.upsert import absent_from
 from registrail.questions import prompts
 from registrail.questions.execution import StatementRunner
 from registrail.questions.memory import entries_of, with_history
@@ -81,17 +80,15 @@ class QuestionService:
         """
         run_time = run_time or now()
         routed = materialize(route(questions, self.catalog))
-        talking = routed.select("session_id").distinct()
-        before = materialize(self._remembered(routed).join(talking, "session_id", "left_semi"))
+        before = materialize(with_key_in(self._remembered(routed), routed, ["session_id"]))
         drafts = Table(self.spark, new_folder(self.spark), ATTEMPTS, TURN_KEY)
         settled = []
         turns, due_count = self._review(routed, before, drafts.read())
         while due_count:
             due = turns.where("is_due")
             drafts.revise(self._attempt(_first_turns(due, lookahead), run_time))
-            talking = due.select("session_id").distinct()
-            settled.append(turns.join(talking, "session_id", "left_anti"))
-            unsettled = turns.select(*routed.columns).join(talking, "session_id", "left_semi")
+            settled.append(absent_from(turns, due, ["session_id"]))
+            unsettled = with_key_in(turns.select(*routed.columns), due, ["session_id"])
             turns, due_count = self._review(unsettled, before, drafts.read())
         memories = stack(part.select(*TURN_KEY, "memory_turns") for part in (*settled, turns))
         stored = F.coalesce(F.col("row_count") > 0, F.lit(False))

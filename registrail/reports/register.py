@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from registrail.functions.text import strip, tidy_label
 from registrail.operators.changes import updates_of
 from registrail.operators.graphs import least_connected
-from registrail.operators.keyed import evaluate_once
+from registrail.operators.keyed import evaluate_once, lookup
 from registrail.schemas import BUSINESS_KEY, VALUE_COLUMNS
 
 PHONE_DIGITS = 7
@@ -134,23 +134,22 @@ def linked_groups(businesses: DataFrame) -> DataFrame:
         .where(F.col("low") != F.col("greatest"))
     )
     links = (
-        holders.join(shared, "contact")
+        lookup(holders, shared, ["contact"])
         .where(F.col("node") != F.col("low"))
         .select(F.col("node").alias("high"), "low")
         .distinct()
     )
     members = least_connected(links)
     sizes = members.groupBy("least").agg((F.count("*") + 1).alias("group_size"))
-    return (
+    grouped = (
         businesses.select(node)
         .distinct()
         .join(members, "node", "left")
         .withColumn("least", F.coalesce("least", "node"))
-        .join(sizes, "least", "left")
-        .select(
-            "node.*",
-            F.col("least.country").alias("group_country"),
-            F.col("least.registration_number").alias("group_number"),
-            F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        )
+    )
+    return lookup(grouped, sizes, ["least"], "left").select(
+        "node.*",
+        F.col("least.country").alias("group_country"),
+        F.col("least.registration_number").alias("group_number"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )

@@ -12,7 +12,7 @@ from registrail.elt.merges import INGEST_INTERVAL
 from registrail.functions.statements import is_country_table
 from registrail.functions.times import millis_between, moment, seconds_between
 from registrail.operators.changes import is_insert
-from registrail.operators.keyed import stack
+from registrail.operators.keyed import lookup, stack
 from registrail.operators.ordered import following, scan, total_from_here
 from registrail.schemas import CURATED_TO_ANALYSIS, RAW_TO_CURATED, RUN_ORDER, STAGE_TO_RAW
 
@@ -154,7 +154,7 @@ def runs_that_matter(runs: DataFrame) -> DataFrame:
     )
     unresolved = _is("FAILED") & (F.isnull("last_success") | (run > F.col("last_success")))
     matters = unresolved | (run == F.col("last_run")) | (run == F.col("last_success"))
-    return runs.join(ends, HOP_KEY).where(matters).select(*runs.columns).distinct()
+    return lookup(runs, ends, HOP_KEY).where(matters).select(*runs.columns).distinct()
 
 
 def backlog(feeds: Mapping[str, tuple[DataFrame, datetime]], catalog: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from registrail.functions.sketches import distinct_sketch
 from registrail.functions.times import moment, within_lookback
 from registrail.operators.documents import with_key
 from registrail.operators.graphs import chain_ends
-from registrail.operators.keyed import latest_per_key
+from registrail.operators.keyed import latest_per_key, lookup
 from registrail.operators.ordered import following, previous, scan, total_from_here
 from registrail.operators.records import records, split_lines, with_first_key
 from registrail.schemas import BUSINESS_KEY, FILE_KEY, UPLOAD_ORDER
@@ -159,16 +159,12 @@ def superseded_businesses(uploads: DataFrame, curated: DataFrame) -> DataFrame:
     """
     stored = curated.groupBy(*BUSINESS_KEY).agg(F.count("*").alias("stale_rows"))
     successors = stored.toDF("country", "current_number", "current_rows")
-    return (
-        key_changes(uploads)
-        .join(stored, BUSINESS_KEY)
-        .join(successors, ["country", "current_number"], "left")
-        .select(
-            *BUSINESS_KEY,
-            "current_number",
-            "stale_rows",
-            F.isnotnull("current_rows").alias("counted_twice"),
-        )
+    stale = key_changes(uploads).join(stored, BUSINESS_KEY)
+    return lookup(stale, successors, ["country", "current_number"], "left").select(
+        *BUSINESS_KEY,
+        "current_number",
+        "stale_rows",
+        F.isnotnull("current_rows").alias("counted_twice"),
     )
 
 

@@ -22,6 +22,9 @@ from registrail.schemas import FILE_KEY, UPLOAD_ORDER
 from registrail.session import configure, shuffle_partitions
 from registrail.sources.scratch import materialize_measured
 
+# A task hands over the files it has read once they add up to this size.
+CONTENT_BATCH_BYTES = 16 * 2**20
+
 
 class Stage(Protocol):
     """What the loads need from a stage."""
@@ -176,10 +179,14 @@ def _with_content(files: DataFrame, system: arrow_fs.FileSystem) -> DataFrame:
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                few = batch.slice(start, 256)
-                content = [read_file(path) for path in few["handle"].to_pylist()]
-                yield few.append_column("content", pa.array(content, pa.binary()))
+            held, held_bytes = [], 0
+            for done, path in enumerate(batch["handle"].to_pylist(), start=1):
+                held.append(read_file(path))
+                held_bytes += len(held[-1] or b"")
+                if held_bytes >= CONTENT_BATCH_BYTES or done == len(batch):
+                    read = batch.slice(done - len(held), len(held))
+                    yield read.append_column("content", pa.array(held, pa.binary()))
+                    held, held_bytes = [], 0
 
     layout = files.withColumn("content", F.lit(None).cast("binary")).schema
     return files.mapInArrow(read_files, layout)

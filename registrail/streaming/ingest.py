@@ -110,7 +110,7 @@ class IngestHop:
         )
         wrong = not_matching(published, wanted.distinct(), wanted.columns)
         missing = not_matching(wanted, published.drop("change_id").distinct(), wanted.columns)
-        return stack([missing, wrong.withColumn("change_action", F.lit("RETRACT"))])
+        return materialize(stack([missing, wrong.withColumn("change_action", F.lit("RETRACT"))]))
 
 
 def after_runs(stored: DataFrame, offers: DataFrame) -> DataFrame:
@@ -170,11 +170,18 @@ def _as_loads(offers: DataFrame) -> DataFrame:
 
 def _with_documents(versions: DataFrame, offers: DataFrame) -> DataFrame:
     """Give the loads among ``versions`` their text back."""
-    documents = offers.select("upload_id", F.col("raw_data").alias("offered")).dropna().distinct()
+    documents = (
+        offers.where(F.isnotnull("raw_data"))
+        .groupBy("upload_id")
+        .agg(F.any_value("raw_data").alias("offered"))
+    )
+    text = F.when(F.col("is_load"), F.col("offered")).otherwise(F.col("raw_data"))
+    # Stored rows have no upload. Any number will do to keep them from all going to one task.
     return (
-        versions.join(documents, "upload_id", "left")
-        .withColumn("raw_data", F.coalesce("offered", "raw_data"))
-        .drop("offered")
+        versions.withColumn("upload_id", F.coalesce("upload_id", F.xxhash64(*RAW.names)))
+        .join(documents, "upload_id", "left")
+        .withColumn("raw_data", text)
+        .drop("offered", "upload_id")
     )
 
 

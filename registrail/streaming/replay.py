@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from registrail.functions.times import moment
-from registrail.operators.keyed import stack
-from registrail.operators.upsert import OUTCOME, absent_from, current_rows, difference
+from registrail.operators.keyed import absent_from, stack
+from registrail.operators.upsert import OUTCOME, current_rows, difference
 from registrail.sources.files import read_folders
 from registrail.sources.scratch import materialize
 from registrail.sources.tables import Commit, Table

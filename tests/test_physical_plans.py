@@ -3,10 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from registrail.elt import merges
+from registrail.operators.changes import numbered
+from registrail.operators.keyed import lookup
 from registrail.plans.catalog import all_queries
 from registrail.plans.common import RUN_TIME, new_warehouse, stage_of
+from registrail.session import configure
 from registrail.sources.datasets import load, path_of
 from tests.support import physical_plan
 
@@ -45,6 +49,39 @@ def test_hot_keys_are_reduced_before_the_shuffle(spark, small_dir):
     assert re.search(r"WindowGroupLimit .* 50, Partial", newest.partition("Exchange")[2])
 
 
+@pytest.fixture
+def hot_rows(spark):
+    """Rows of which half share a key, in a session whose size limits make them count as many."""
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = session.range(0, 40_000, numPartitions=8)
+    return rows.selectExpr("id % 2 * id AS key", "sha(string(id)) AS value")
+
+
+def largest_share(rows):
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("value")).collect()
+    return max(count for _, count, _ in tasks) / sum(count for _, count, _ in tasks)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(hot_rows, how):
+    least = hot_rows.groupBy("key").agg(F.min("value").alias("least"))
+    joined = lookup(hot_rows, least, ["key"], how)
+    assert largest_share(joined.withColumn("value", F.hash(*joined.columns))) < 0.25
+
+
+def test_equal_changes_are_numbered_by_many_tasks(hot_rows):
+    changes = hot_rows.selectExpr("*", "0 AS committed_at", "'INSERT' AS change_action")
+    feed = numbered(changes, ["key"], after=100)
+    assert largest_share(feed) < 0.25
+    ids = feed.select("change_id", "key").toArrow().sort_by("change_id").to_pydict()
+    assert len(set(ids["change_id"])) == 40_000 and ids["change_id"][0] > 100
+    assert ids["key"] == sorted(ids["key"])
+
+
 @pytest.mark.parametrize(("threshold", "is_broadcast"), [("10m", True), ("1k", False)])
 def test_an_upsert_broadcasts_its_source_only_if_small(spark, small_dir, threshold, is_broadcast):
     session = spark.newSession()
