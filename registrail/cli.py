@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import signal
 import sys
+import threading
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from pkgutil import resolve_name
@@ -57,10 +59,13 @@ def refresh(options: Options) -> None:
 
 def follow(options: Options) -> None:
     """Run the three hops as standing jobs, until interrupted. A restart resumes them."""
-    warehouse = _warehouse(options)
+    warehouse, stopping = _warehouse(options), threading.Event()
+    for request in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(request, lambda *_: stopping.set())
     settings = (options.interval, options.lookback_days, options.tracking, options.poll)
-    with ContinuousRefresh(warehouse, options.stage, *settings):
-        warehouse.spark.streams.awaitAnyTermination()
+    with ContinuousRefresh(warehouse, options.stage, *settings) as jobs:
+        while not stopping.wait(1):
+            jobs.check()
 
 
 def load_new_files(options: Options) -> None:
@@ -149,6 +154,7 @@ ARGUMENTS = {
     "--poll": dict(type=_seconds, default="10", help="seconds between looks at a change feed"),
     "--chat": dict(required=True, help="the function that connects to a model, as module:function"),
     "--calls": dict(type=int, help="how many model calls may be under way at once"),
+    "--timeout": dict(type=_seconds, help="seconds after which a statement is stopped"),
     "--country": dict(required=True, help="a two-letter code"),
     "--session": dict(type=int, default=1, help="the conversation to continue"),
     "--memory": dict(default=str(DEFAULT_MEMORY_SIZE), help="how many results to remember"),
@@ -169,8 +175,8 @@ COMMANDS = {
     seed_analysis: "--warehouse --analysis",
     status: "--warehouse --analysis",
     publish_countries: "--warehouse",
-    ask: "--warehouse --chat --country --session --memory --rows question",
-    answer: "--warehouse --chat --calls --questions --sessions --lookahead --out --rows",
+    ask: "--warehouse --chat --timeout --country --session --memory --rows question",
+    answer: "--warehouse --chat --timeout --calls --questions --sessions --lookahead --out --rows",
     query: "name --data --out --rows",
     queries: "",
 }
@@ -206,7 +212,9 @@ def _warehouse(options: Options) -> Warehouse:
 def _service(warehouse: Warehouse, options: Options, sessions: DataFrame | None) -> QuestionService:
     model = ChatModel(resolve_name(options.chat), options.calls)
     path = f"{warehouse.root}/questions"
-    return QuestionService(path, model, warehouse.countries, sessions=sessions)
+    return QuestionService(
+        path, model, warehouse.countries, sessions=sessions, timeout=options.timeout
+    )
 
 
 def _report(name: str, commit: Commit | None) -> None:

@@ -122,12 +122,15 @@ def _publish(
     counts: Mapping[str, int] | None = None,
     position: Mapping[str, Any] | None = None,
 ) -> Commit:
-    """Publish a revision together with its changes."""
+    """Publish a revision together with its changes. If it changes no row, it is left out."""
     layer, outcomes = feed.table.write_layer(revision)
-    changes, feed_end = feed.write_revision(parent, layer, run_time)
+    layers, changes, feed_end = parent.layers, [], {}
+    if any(outcomes.values()):
+        layers = feed.table.on_top(parent.layers, layer)
+        changes, feed_end = feed.write_revision(parent, layer, run_time)
     return feed.table.publish(
         parent,
-        feed.table.on_top(parent.layers, layer),
+        layers,
         {"changes": changes, **(outputs or {})},
         {**outcomes, **(counts or {})},
         {**feed_end, **(position or {})},

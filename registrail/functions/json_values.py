@@ -20,8 +20,8 @@ NUMBER_FORM = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,3})?\z"
 DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 DATE_FORM = rf"\A{DAY}\z"
 TIME_FORM = rf"\A({DAY}[T ]\d\d:\d\d(:\d\d(\.\d+)?)?)(Z|[+-]\d\d(:?\d\d)?)?\z"
-TRUE_WORDS = ("true", "t", "yes", "y", "1")
-FALSE_WORDS = ("false", "f", "no", "n", "0")
+TRUE_FORM = r"(?i)\A(true|t|yes|y|1)\z"
+FALSE_FORM = r"(?i)\A(false|f|no|n|0)\z"
 
 # What JSON calls the types of a variant.
 VALUE_KINDS = {
@@ -91,8 +91,8 @@ def field_value(document: str, field: Field) -> Column:
         # In JSON a string has quotes, so only a true number survives this cast.
         number = F.to_json(_member(document, field)).try_cast("double")
         return (
-            F.when(F.lower(text).isin(*TRUE_WORDS), True)
-            .when(F.lower(text).isin(*FALSE_WORDS), False)
+            F.when(text.rlike(TRUE_FORM), True)
+            .when(text.rlike(FALSE_FORM), False)
             .otherwise(number != 0)
         )
     raise TypeError(f"Field {field.name} has the unsupported type {field.type.simpleString()}")

@@ -172,11 +172,14 @@ def repair_failed_sql(spark: SparkSession, data_dir: str, model: Model | None =
 
 
 def follow_up_conversations(
-    spark: SparkSession, data_dir: str, model: Model | None = None, lookahead: int | None = None
+    spark: SparkSession, data_dir: str, model: Model | None = None
 ) -> DataFrame:
-    """All conversations carried to their end, with the turns that each question had in memory."""
+    """All conversations carried to their end, with the turns that each question had in memory.
+
+    A given model is asked turn by turn. Recorded replies cost nothing, so they are asked ahead.
+    """
     service = _service(spark, data_dir, model or _recorded(spark, data_dir))
-    turns = service.converse(load(spark, data_dir, "questions"), RUN_TIME, lookahead)
+    turns = service.converse(load(spark, data_dir, "questions"), RUN_TIME, 1 if model else None)
     listed = F.array_join(F.col("memory_turns").cast("array<string>"), ",")
     return turns.select(*TURN_KEY, "outcome", "stored", listed.alias("memory_turns"))
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+import threading
 import time
 import uuid
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, nullcontext
+from datetime import timedelta
 from itertools import batched
 from typing import NamedTuple
 
@@ -73,15 +75,22 @@ class StatementRunner:
     """Runs each distinct statement once, as a Spark query, and stores the result under ``path``.
 
     A result is reused until the tables are published anew. ``workers`` statements are under way
-    at a time. One statement's failure affects no other.
+    at a time, and one that outlasts ``timeout`` is stopped and fails. One statement's failure
+    affects no other.
     """
 
     def __init__(
-        self, tables: CountryTables, path: str, default_limit: int = DEFAULT_LIMIT, workers: int = 8
+        self,
+        tables: CountryTables,
+        path: str,
+        default_limit: int = DEFAULT_LIMIT,
+        timeout: timedelta | None = None,
+        workers: int = 8,
     ):
         self.spark = tables.spark
         self.tables = tables
         self.default_limit = default_limit
+        self.timeout = timeout
         self.workers = workers
         layout = combined(RESULTS, columns(edition=TEXT))
         self._results = Table(self.spark, path, layout, [*STATEMENT_KEY, "edition"])
@@ -154,7 +163,8 @@ class StatementRunner:
             return result._replace(outcome="refused", error_message=checked.reason)
         started = time.monotonic()
         try:
-            result = self._answered(result, session.sql(checked.query), checked)
+            with _time_limit(session, self.timeout) if self.timeout else nullcontext():
+                result = self._answered(result, session.sql(checked.query), checked)
         except (PySparkException, Py4JJavaError) as error:
             result = result._replace(outcome="failed", error_message=error_text(error))
         return result._replace(elapsed_ms=int((time.monotonic() - started) * 1000))
@@ -197,6 +207,26 @@ class StatementRunner:
         return part.rows, [row.cells for row in stored.orderBy("position").take(PREVIEW_ROWS)]
 
 
+@contextmanager
+def _time_limit(session: SparkSession, timeout: timedelta) -> Iterator[None]:
+    """Once the time is up, cancel every Spark job that this thread runs inside the block."""
+    context, tag, finished = session.sparkContext, f"timeout-{uuid.uuid4().hex}", threading.Event()
+
+    def watch() -> None:
+        pause = timeout.total_seconds()
+        while not finished.wait(pause):
+            context.cancelJobsWithTag(tag)
+            pause = 1
+
+    context.addJobTag(tag)
+    threading.Thread(target=watch, daemon=True).start()
+    try:
+        yield
+    finally:
+        finished.set()
+        context.removeJobTag(tag)
+
+
 def _as_cells(query: DataFrame) -> DataFrame:
     """Each row as an array of texts. Columns are taken by position, since names may repeat."""
     places = [f"c{place}" for place in range(len(query.columns))]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ class QuestionService:
 
     Replies, answers and the query log are stored under ``path``. ``catalog`` describes the tables,
     ``sessions`` gives each conversation's memory size, and ``past_log`` holds attempts that were
-    logged elsewhere but should be remembered.
+    logged elsewhere but should be remembered. A statement that outlasts ``timeout`` fails.
     """
 
     def __init__(
@@ -46,13 +46,14 @@ class QuestionService:
         sessions: DataFrame | None = None,
         past_log: DataFrame | None = None,
         default_limit: int = DEFAULT_LIMIT,
+        timeout: timedelta | None = None,
     ):
         self.spark = spark = tables.spark
         self.catalog = tables.catalog() if catalog is None else catalog
         self.sessions = empty(spark, SESSIONS) if sessions is None else sessions
         self.past_log = empty(spark, QUERY_LOG) if past_log is None else past_log
         self.translator = Translator(spark, model, f"{path}/replies")
-        self.runner = StatementRunner(tables, f"{path}/statements", default_limit)
+        self.runner = StatementRunner(tables, f"{path}/statements", default_limit, timeout)
         self.log = Table(spark, f"{path}/log", ATTEMPTS, TURN_KEY)
 
     def answer(self, questions: DataFrame, run_time: datetime | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -23,6 +23,10 @@ class Location:
         self._handle = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def in_full(self) -> str:
+        """The path with its scheme, so that it means the same from any working folder."""
+        return self._system.makeQualified(self._handle).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 
@@ -89,6 +93,17 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType
     return spark.read.schema(schema).parquet(*folders) if folders else empty(spark, schema)
 
 
+def files_with_rows(stored: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Narrow a Parquet scan to the files in which ``choose`` keeps a row.
+
+    The search reads only the columns that ``choose`` looks at. Other files are not opened again.
+    """
+    file_id = "xxhash64(_metadata.file_path)"
+    found = choose(stored.withColumn("_file", F.expr(file_id))).select("_file").distinct().collect()
+    listed = ", ".join(str(row["_file"]) for row in found)
+    return stored.where(f"{file_id} IN ({listed})" if found else "false")
+
+
 def write_measured(
     rows: DataFrame, path: str, measures: dict[str, Column], partition_by: Sequence[str] = ()
 ) -> dict[str, Any]:

@@ -20,6 +20,7 @@ from registrail.functions.times import moment
 from registrail.operators.keyed import latest_per_key, stack
 from registrail.schemas import FILE_KEY, UPLOAD_ORDER
 from registrail.session import configure, shuffle_partitions
+from registrail.sources.files import Location
 from registrail.sources.scratch import materialize_measured
 
 # A task hands over the files it has read once they add up to this size.
@@ -91,7 +92,7 @@ class StageFolder:
 
     def __init__(self, spark: SparkSession, path: str, countries: Sequence[str] | None = None):
         self.spark = configure(spark)
-        self.path = path
+        self.path = Location(spark, path).in_full()
         self.countries = countries
 
     def listing(self) -> DataFrame:
@@ -143,7 +144,7 @@ class StageFolder:
 
 def _file_system(path: str) -> tuple[arrow_fs.FileSystem, str]:
     """Arrow's file system for a path spelled the way Spark spells it, and the path within it."""
-    uri = re.sub(r"^file:(//)?", "", re.sub(r"^s3a://", "s3://", path))
+    uri = re.sub(r"^s3a://", "s3://", path.removeprefix("file:"))
     system, inner = arrow_fs.FileSystem.from_uri(uri)
     return system, inner.rstrip("/")
 

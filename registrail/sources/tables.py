@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,14 +19,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from registrail.operators.keyed import matching, not_matching, stack
-from registrail.operators.upsert import OUTCOME, current_rows, with_outcome
+from registrail.operators.upsert import CURRENT_OUTCOMES, OUTCOME, current_rows, with_outcome
 from registrail.schemas import TEXT, columns, combined
 from registrail.session import configure
-from registrail.sources.files import Location, empty, read_folders, unique_path, write_measured
+from registrail.sources.files import (
+    Location,
+    empty,
+    files_with_rows,
+    read_folders,
+    unique_path,
+    write_measured,
+)
 
 MAX_LAYERS = 12
-# Revisions are folded into the first layer once they have grown to this share of its size.
+# A layer is rewritten only once the layers above it have grown to this share of its size.
 REWRITE_SHARE = 0.25
+# From this size on, it pays to find the files that hold some keys before reading their rows.
+LARGE_LAYER_BYTES = 2**30
 
 
 @dataclass(frozen=True)
@@ -48,7 +58,7 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
         self.spark = configure(spark)
-        self.path = path.rstrip("/")
+        self.path = Location(spark, path).in_full()
         self.schema = schema
         self.keys = list(keys)
 
@@ -88,10 +98,14 @@ class Table:
         outcome = F.when(F.col("_layer") == len(layers) - 1, F.col(OUTCOME)).otherwise("unchanged")
         return current_rows(self._overlay(layers).withColumn("outcome", outcome)).drop("_layer")
 
-    def read_layer(self, folder: str) -> DataFrame:
+    def read_layer(self, folder: str, keys_in: DataFrame | None = None) -> DataFrame:
         """One stored layer as a revision. Rows stored without an outcome are unchanged."""
-        layout = combined(self.schema, columns(**{OUTCOME: TEXT}))
-        return read_folders(self.spark, [folder], layout).fillna("unchanged", [OUTCOME])
+        rows = read_folders(self.spark, [folder], combined(self.schema, columns(**{OUTCOME: TEXT})))
+        if keys_in is not None:
+            wanted = partial(matching, wanted=keys_in, on=self.keys)
+            is_large = Location(self.spark, folder).size_bytes() >= LARGE_LAYER_BYTES
+            rows = wanted(files_with_rows(rows, wanted) if is_large else rows)
+        return rows.fillna("unchanged", [OUTCOME])
 
     def output(
         self, name: str, schema: StructType, after: int = 0, through: int | None = None
@@ -162,23 +176,27 @@ class Table:
         return self.publish(parent, layers, outputs, counts, progress)
 
     def on_top(self, layers: Sequence[str], folder: str) -> list[str]:
-        """``layers`` and one more, with the older ones merged first if they have become many."""
+        """``layers`` and one more. If they have become many, the small ones on top are merged."""
         if len(layers) < MAX_LAYERS:
             return [*layers, folder]
-        first, *revisions = [Location(self.spark, layer).size_bytes() for layer in layers]
-        if sum(revisions) < REWRITE_SHARE * first:
-            return [layers[0], self.write_layer(self._overlay(layers[1:]))[0], folder]
-        return [self.write_layer(self.read(layers))[0], folder]
+        sizes = [Location(self.spark, layer).size_bytes() for layer in layers]
+        kept = len(layers) - 2
+        while kept and sum(sizes[kept:]) >= REWRITE_SHARE * sizes[kept - 1]:
+            kept -= 1
+        # A deleted row must go on hiding its key for as long as a layer lies below it.
+        needed = [*CURRENT_OUTCOMES, "deleted"] if kept else CURRENT_OUTCOMES
+        merged = self._overlay(layers[kept:]).where(F.col(OUTCOME).isin(*needed))
+        return [*layers[:kept], self.write_layer(merged)[0], folder]
 
     def _overlay(self, layers: Sequence[str], keys_in: DataFrame | None = None) -> DataFrame:
         """Each key's rows, old images included, from the newest layer that has the key."""
         if not layers:
             nothing = with_outcome(empty(self.spark, self.schema), "unchanged")
             return nothing.withColumn("_layer", F.lit(0))
-        parts = [self.read_layer(f).withColumn("_layer", F.lit(i)) for i, f in enumerate(layers)]
-        if keys_in is not None:
-            parts = [matching(part, keys_in, self.keys) for part in parts]
-        first, *revisions = parts
+        first, *revisions = [
+            self.read_layer(folder, keys_in).withColumn("_layer", F.lit(number))
+            for number, folder in enumerate(layers)
+        ]
         if not revisions:
             return first
         revised = stack(revisions)

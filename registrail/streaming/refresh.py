@@ -99,6 +99,12 @@ class ContinuousRefresh:
         for query in self.queries if isinstance(self.source, DataFrame) else self.queries[1:]:
             query.processAllAvailable()
 
+    def check(self) -> None:
+        """Raise the error of a hop that has failed. The other hops go on until they are stopped."""
+        for query in self.queries:
+            if (error := query.exception()) is not None:
+                raise error
+
     def stop(self) -> None:
         """Suspend the hops. Whatever is pending waits for the next ``start``."""
         while self.queries:

@@ -1,6 +1,7 @@
 """An installation run from the command line. The files and the model are made up for the test."""
 
 from datetime import datetime
+from os.path import relpath
 
 from registrail.cli import main
 from registrail.plans.catalog import all_queries
@@ -16,11 +17,11 @@ def connect():
 
 def test_from_files_to_an_answer(spark, tmp_path, capsys):
     def run(command, *arguments, status=0):
-        assert main([command, "--warehouse", str(tmp_path / "tables"), *arguments]) == status
+        assert main([command, "--warehouse", relpath(tmp_path / "tables"), *arguments]) == status
         return "".join(capsys.readouterr())
 
-    stage = StagedFiles(tmp_path / "stage")
-    source = ["--stage", stage.path, "--run-time", "2024-03-01"]
+    stage = StagedFiles(tmp_path / "the stage 100%")
+    source = ["--stage", relpath(stage.path), "--run-time", "2024-03-01"]
     stage.put("KE/a.json", document("A"), datetime(2024, 1, 1))
     assert run("first-load", *source) == "raw: 1 inserted\ncurated: 1 inserted\n"
     assert run("load-new-files", *source) == "raw: no change\n"

@@ -1,5 +1,7 @@
 """Running statements: limits, order, failures, and reuse of results."""
 
+from datetime import timedelta
+
 import duckdb
 import pytest
 
@@ -84,6 +86,15 @@ def test_a_result_is_reused_until_the_tables_are_published_anew(spark, runner):
     assert run(runner, text)[text].row_count == 3
 
 
+def test_a_runaway_statement_is_stopped_and_the_others_are_not(spark, tmp_path):
+    tables = CountryTables(spark, str(tmp_path / "tables")).publish(businesses(spark))
+    runner = StatementRunner(tables, str(tmp_path / "results"), timeout=timedelta(seconds=15))
+    endless = "SELECT max(hash(id)) FROM range(0, 1000000000000000, 1, 1)"
+    results = run(runner, endless, "SELECT 1")
+    assert (results[endless].outcome, results["SELECT 1"].outcome) == ("failed", "ok")
+    assert "timeout" in results[endless].error_message
+
+
 def test_logged_statements_get_answers_of_the_size_that_duckdb_gives(spark, small_dir):
     results = run_select(spark, small_dir).collect()
     assert {result.outcome for result in results} == {"ok", "failed", "refused"}

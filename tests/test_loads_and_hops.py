@@ -138,6 +138,7 @@ def test_a_merge_that_changes_nothing_adds_nothing_to_the_feed(warehouse, stage)
     stage.put("KE/a.json", document("A", verified=False), LATER)
     commits = hops.refresh(warehouse, stage.path, LATER)
     assert warehouse.curated_feed.read().isEmpty() and commits["curated_to_analysis"] is None
+    assert len(warehouse.curated.latest().layers) == 1
 
     stage.put("KE/a.json", document("A", verified=False), LATER + DAY)
     hops.refresh(warehouse, stage.path, LATER, tracking=EXACT_TRACKING)
@@ -162,7 +163,8 @@ def test_standing_hops_notice_an_overwritten_file(warehouse, stage):
     def await_analysis_version(version):
         deadline = time.monotonic() + 300
         while warehouse.analysis.latest().version < version:
-            assert time.monotonic() < deadline and all(query.isActive for query in jobs.queries)
+            jobs.check()
+            assert time.monotonic() < deadline
             time.sleep(0.2)
 
     stage.put("KE/a.json", document("A"), now() - DAY)

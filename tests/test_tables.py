@@ -8,10 +8,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from registrail.operators.keyed import matching
 from registrail.operators.upsert import OUTCOME
 from registrail.schemas import BIGINT, CURATED, TEXT, columns, combined
 from registrail.sources import tables
 from registrail.sources.countries import CountryTables, InvalidCountryCode, UnknownTable
+from registrail.sources.files import files_with_rows
 from registrail.sources.scratch import materialize, scratch_scope, shared_folder
 from registrail.sources.tables import Table, with_defaults
 from tests.support import assert_same_rows, frame, physical_plan
@@ -65,6 +67,24 @@ def test_revisions_survive_being_merged(spark, table, monkeypatch, rewrite_share
     assert_same_rows(table.read(), expected)
 
 
+@pytest.mark.parametrize(("wanted", "files"), [(["3", "absent"], 1), ([None, "3"], 2), ([], 0)])
+def test_a_large_table_is_read_only_where_it_has_the_keys(
+    spark, table, tmp_path, monkeypatch, wanted, files
+):
+    monkeypatch.setattr(tables, "LARGE_LAYER_BYTES", 0)
+    path, keys = str(tmp_path / "100% old"), frame(spark, [{"key": k} for k in wanted], PAIRS)
+    rows = spark.range(0, 80, numPartitions=8)
+    rows.selectExpr("nullif(string(id), '79') AS key", "id AS value").write.parquet(path)
+    table.adopt(path)
+    stored = [{"key": "3", "value": 3}, {"key": None, "value": 79}]
+    assert_same_rows(table.read(keys_in=keys), [row for row in stored if row["key"] in wanted])
+
+    narrowed = files_with_rows(spark.read.parquet(path), lambda r: matching(r, keys, ["key"]))
+    for file in sorted(Path(path).glob("*.parquet"))[1:-1]:
+        file.unlink()
+    assert len(narrowed.collect()) == files * 10
+
+
 def test_unknown_columns_and_missing_required_values_are_refused(spark, tmp_path):
     curated = Table(spark, str(tmp_path), CURATED, ["registration_number"])
     named = spark.range(1).select(F.lit("Acme").alias("name"), F.lit("KE").alias("country"))
