@@ -56,7 +56,7 @@ def parse_value(text: Column) -> Column:
 def parse_fields(text: Column, fields: Sequence[Field]) -> Column:
     """The parts of a document that ``field_text`` and ``field_value`` read; null if it is no JSON.
 
-    One cast takes out all the fields, at half the cost of looking up each path by itself.
+    One cast takes out all the fields, which is cheaper than looking up each path by itself.
     """
     layout = ArrayType(_layout_of(fields).add("_seal", BIGINT))
 

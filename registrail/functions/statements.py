@@ -50,6 +50,18 @@ def statement_shape(sql_text: Column | str) -> Column:
     return squeeze(F.replace(shape, F.lit(";")))
 
 
+def statement_template(sql_text: Column) -> Column:
+    """A statement with its compared strings emptied, and compared numbers cut to their first digit.
+
+    Unlike a shape, a template is valid exactly if the statement is, and reads the same tables. So
+    other constants stay, as does any text in which a quote might not begin or end a string.
+    """
+    compared = r"(?:[=<>]|\bi?like|\blimit\s)\s*"
+    constants = rf"(?i)({compared}')[^']*(')|('[^']*')|({compared}\d)\d{{1,8}}(?![\w.])"
+    blanked = F.regexp_replace(sql_text, constants, "$1$2$3$4")
+    return F.when(sql_text.rlike(r'[\\"`$]|--|/\*'), sql_text).otherwise(blanked)
+
+
 def error_shape(message: Column | str) -> Column:
     """An error message without its quoted names and free-standing numbers."""
     return squeeze(F.regexp_replace(message, r"'[^']*'|`[^`]*`|(?<!\w)\d++(?!\w)", "?"))

@@ -2,7 +2,7 @@
 
 ``spark.sql`` carries out a command the moment it is called, so the text is first handed to Spark's
 parser alone, and the tree it returns is searched. That parser lives in the session and not on the
-executors, so statements are made distinct by Spark and then checked a batch at a time.
+executors. So Spark first reduces a log to its few templates, which are checked a batch at a time.
 """
 
 from __future__ import annotations
@@ -18,13 +18,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registrail.functions.statements import TABLE_SUFFIX
-from registrail.schemas import ATTEMPT_KEY, BIGINT, TEXT, columns
+from registrail.functions.statements import TABLE_SUFFIX, statement_template
+from registrail.schemas import ATTEMPT_KEY, TEXT, columns
 from registrail.sources.files import from_rows, read_folders
 from registrail.sources.scratch import new_folder
 
 STATEMENTS_AT_ONCE = 500
-VERDICTS = columns(country=TEXT, sql_text=TEXT, verdict=TEXT, uses=BIGINT)
+VERDICTS = columns(country=TEXT, template=TEXT, verdict=TEXT)
 
 REFUSALS = {
     "not_a_query": "The text is not exactly one valid query",
@@ -130,16 +130,19 @@ def statement_verdicts(log: DataFrame) -> DataFrame:
     statements = (
         log.where(F.isnotnull("sql_text"))
         .groupBy("country", "sql_text")
-        .agg(F.count_distinct(*ATTEMPT_KEY))
+        .agg(F.count_distinct(*ATTEMPT_KEY).alias("uses"))
+        .withColumn("template", statement_template(F.col("sql_text")))
     )
-    for batch in batched(statements.toLocalIterator(), STATEMENTS_AT_ONCE):
+    templates = statements.select("country", "template").distinct()
+    for batch in batched(templates.toLocalIterator(), STATEMENTS_AT_ONCE):
         rows = [
-            (country, sql_text, guard.check(sql_text, country + TABLE_SUFFIX).verdict, uses)
-            for country, sql_text, uses in batch
+            (country, template, guard.check(template, country + TABLE_SUFFIX).verdict)
+            for country, template in batch
         ]
         folders.append(new_folder(spark))
         from_rows(spark, rows, VERDICTS).write.parquet(folders[-1])
-    return read_folders(spark, folders, VERDICTS)
+    judged = statements.join(read_folders(spark, folders, VERDICTS), templates.columns)
+    return judged.select("country", "sql_text", "verdict", "uses")
 
 
 def error_text(error: Exception) -> str:

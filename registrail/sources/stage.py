@@ -6,25 +6,18 @@ can narrow it to the files it needs before it asks for their ``contents``.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 from typing import Protocol
 
-import pyarrow as pa
-from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrail.functions.times import moment
-from registrail.operators.keyed import latest_per_key, stack
+from registrail.operators.keyed import latest_per_key
 from registrail.schemas import FILE_KEY, UPLOAD_ORDER
-from registrail.session import configure, shuffle_partitions
-from registrail.sources.files import Location
-from registrail.sources.scratch import materialize_measured
-
-# A task hands over the files it has read once they add up to this size.
-CONTENT_BATCH_BYTES = 16 * 2**20
+from registrail.session import configure
+from registrail.sources.folder_tree import FolderTree
 
 
 class Stage(Protocol):
@@ -83,111 +76,28 @@ class UploadLog:
 
 
 class StageFolder:
-    """A stage that is a folder tree, on a shared mount, HDFS or an object store.
-
-    Executors list and read it through Arrow's file systems. Spark's file sources would hold the
-    status of every file in one process, which a stage of one small file per business outgrows, and
-    they pass over empty files and names that start with an underscore or a dot.
-    """
+    """A stage that is a folder tree, on a shared mount, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str, countries: Sequence[str] | None = None):
-        self.spark = configure(spark)
-        self.path = Location(spark, path).in_full()
+        self.tree = FolderTree(configure(spark), path)
         self.countries = countries
 
     def listing(self) -> DataFrame:
-        system, root = _file_system(self.path)
-        if system.get_file_info(root).type != arrow_fs.FileType.Directory:
-            raise FileNotFoundError(f"The stage {self.path} is not a folder")
-        tops = [root] if self.countries is None else [f"{root}/{c}" for c in self.countries]
-        folders = self.spark.range(1).select(F.explode(F.lit(tops)).alias("handle"))
-        levels, waiting = [], len(tops)
-        while waiting:
-            entries, found = materialize_measured(
-                _entries_of(self._spread(folders, waiting), system),
-                folders=F.count_if("is_folder"),
-            )
-            levels.append(entries.where(~F.col("is_folder")))
-            folders, waiting = entries.where("is_folder").select("handle"), found["folders"]
-        parts = F.split(F.substr("handle", F.lit(len(root) + 2)), "/", 2)
-        return (
-            stack(levels)
-            .where(F.size(parts) == 2)
-            .select(
-                F.get(parts, 0).alias("country"),
-                F.get(parts, 1).alias("file_name"),
-                "last_modified",
-                "size_bytes",
-                "handle",
-            )
+        parts = F.split("path", "/", 2)
+        in_a_country = self.tree.files(self.countries).where(F.size(parts) == 2)
+        return in_a_country.select(
+            F.get(parts, 0).alias("country"),
+            F.get(parts, 1).alias("file_name"),
+            "last_modified",
+            "size_bytes",
+            F.col("path").alias("handle"),
         )
 
     def contents(self, wanted: DataFrame | None = None, since: datetime | None = None) -> DataFrame:
-        system, _ = _file_system(self.path)
         listed = self.listing() if wanted is None else wanted
-        files = self._spread(listed.select(*FILE_KEY, "last_modified", "handle"))
-        return (
-            _with_content(files, system)
-            .where(F.col("content").isNotNull())
-            .withColumn("file_text", F.make_valid_utf8(F.col("content").cast("string")))
-            .drop("handle", "content")
-        )
+        files = listed.select(*FILE_KEY, "last_modified", F.col("handle").alias("path"))
+        text = F.make_valid_utf8(F.col("content").cast("string")).alias("file_text")
+        return self.tree.with_content(files).select(*FILE_KEY, "last_modified", text)
 
     def only(self, country: str) -> StageFolder:
-        return StageFolder(self.spark, self.path, [country])
-
-    def _spread(self, paths: DataFrame, count: int | None = None) -> DataFrame:
-        """Deal paths out to all tasks. Left to itself, Spark would judge by their few bytes."""
-        tasks = shuffle_partitions(self.spark)
-        return paths.repartition(min(tasks, count or tasks), "handle")
-
-
-def _file_system(path: str) -> tuple[arrow_fs.FileSystem, str]:
-    """Arrow's file system for a path spelled the way Spark spells it, and the path within it."""
-    uri = re.sub(r"^s3a://", "s3://", path.removeprefix("file:"))
-    system, inner = arrow_fs.FileSystem.from_uri(uri)
-    return system, inner.rstrip("/")
-
-
-def _entries_of(folders: DataFrame, system: arrow_fs.FileSystem) -> DataFrame:
-    """What lies directly in each folder."""
-
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for folder in batch["handle"].to_pylist():
-                found = system.get_file_info(arrow_fs.FileSelector(folder, allow_not_found=True))
-                described = {
-                    "handle": pa.array([entry.path for entry in found], pa.string()),
-                    "is_folder": pa.array([not entry.is_file for entry in found], pa.bool_()),
-                    "size_bytes": pa.array([entry.size for entry in found], pa.int64()),
-                    "last_modified": pa.array([entry.mtime for entry in found], pa.timestamp("us")),
-                }
-                yield from pa.table(described).to_batches(max_chunksize=10_000)
-
-    layout = "handle string, is_folder boolean, size_bytes bigint, last_modified timestamp_ntz"
-    return folders.mapInArrow(list_folders, layout)
-
-
-def _with_content(files: DataFrame, system: arrow_fs.FileSystem) -> DataFrame:
-    """Add each file's bytes; null if it has left the stage since it was listed."""
-
-    def read_file(path: str) -> bytes | None:
-        try:
-            with system.open_input_file(path) as source:
-                return source.read()
-        except FileNotFoundError:
-            return None
-
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held, held_bytes = [], 0
-            for done, path in enumerate(batch["handle"].to_pylist(), start=1):
-                held.append(read_file(path))
-                held_bytes += len(held[-1] or b"")
-                if held_bytes >= CONTENT_BATCH_BYTES or done == len(batch):
-                    read = batch.slice(done - len(held), len(held))
-                    yield read.append_column("content", pa.array(held, pa.binary()))
-                    held, held_bytes = [], 0
-
-    layout = files.withColumn("content", F.lit(None).cast("binary")).schema
-    return files.mapInArrow(read_files, layout)
+        return StageFolder(self.tree.spark, self.tree.path, [country])

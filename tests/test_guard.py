@@ -3,8 +3,9 @@
 import pytest
 
 from registrail.plans.answering import guard_statements
-from registrail.questions.guard import Guard
-from tests.support import assert_same_rows, run_sql
+from registrail.questions.guard import Guard, statement_verdicts
+from registrail.schemas import QUERY_LOG
+from tests.support import assert_same_rows, frame, run_sql
 
 CALL = "reflect('java.lang.Math', 'random')"
 STATEMENTS = {
@@ -72,6 +73,25 @@ def test_verdict(spark, verdict, text):
     assert (checked.query is None) == (checked.reason is not None) == (verdict != "allowed")
 
 
+def test_a_log_is_judged_as_its_statements_are_one_by_one(spark):
+    texts = [text for group in STATEMENTS.values() for text in group] + [
+        f"SELECT {left} {compares} {right} FROM {source}"
+        for left in ("name", "'a = '", "DATE '2020-13-01'")
+        for compares in ("=", "LIKE")
+        for right in ("12", "1e400", "'it''s'", "'", r"'\' --'", f"'', {CALL}", "'a' ESCAPE 'ab'")
+        for source in ("KE_DATA LIMIT 50", "KE_DATA limit50", "IDENTIFIER('UG_DATA')")
+    ]
+    attempts = [
+        {"session_id": 1, "turn": turn, "attempt": 1, "country": "KE", "sql_text": text}
+        for turn, text in enumerate(texts)
+    ]
+    check = Guard(spark).check
+    assert_same_rows(
+        statement_verdicts(frame(spark, attempts, QUERY_LOG)).select("sql_text", "verdict"),
+        [{"sql_text": text, "verdict": check(text, "KE_DATA").verdict} for text in texts],
+    )
+
+
 def test_each_logged_statement_is_judged_once_with_its_uses(spark, odd_dir):
     expected = """
         SELECT country, sql_text, count(DISTINCT (session_id, turn, attempt)) AS uses,

@@ -2,6 +2,7 @@
 
 import time
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -11,7 +12,9 @@ from registrail.elt.warehouse import Warehouse
 from registrail.functions.times import now
 from registrail.operators.changes import is_delete, is_insert
 from registrail.reports.stage import stage_list
+from registrail.sources import folder_tree
 from registrail.sources.datasets import load
+from registrail.sources.scratch import materialize
 from registrail.sources.stage import StageFolder, UploadLog
 from registrail.streaming.refresh import ContinuousRefresh
 from tests.support import StagedFiles, assert_same_rows, bag, document
@@ -39,15 +42,32 @@ def versions(warehouse):
     return [t.latest().version for t in (warehouse.raw, warehouse.curated, warehouse.analysis)]
 
 
-def test_a_folder_reads_the_same_as_the_uploads_that_made_it(spark, stage, odd_dir):
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_a_folder_reads_the_same_as_the_uploads_that_made_it(spark, stage, odd_dir, is_mounted):
     uploads = UploadLog(load(spark, odd_dir, "stage_files"))
     for file in uploads.contents().collect():
         stage.put(f"{file.country}/{file.file_name}", file.file_text, file.last_modified)
     folder = StageFolder(spark, stage.path)
+    folder.tree.is_mounted = is_mounted
     assert_same_rows(folder.contents(), uploads.contents())
     assert_same_rows(stage_list(folder.only("UG"), LOADED), stage_list(uploads.only("UG"), LOADED))
 
 
+def test_files_that_are_gone_or_belong_to_no_country_are_passed_over(spark, stage, monkeypatch):
+    monkeypatch.setattr(folder_tree, "CONTENT_BATCH_BYTES", 5)
+    names = [f"KE/{n}.json" for n in range(40)]
+    for name in (*names, "KE/gone.json", "notes.txt"):
+        stage.put(name, name, LOADED)
+    Path(stage.path, "KE/dangling.json").symlink_to("nowhere")
+    Path(stage.path, "KE/binary.json").write_bytes(b"\xff")
+    folder = StageFolder(spark, stage.path)
+    listed = materialize(folder.listing())
+    Path(stage.path, "KE/gone.json").unlink()
+    texts = [file.file_text for file in folder.contents(listed).collect()]
+    assert sorted(texts) == sorted([*names, "\N{REPLACEMENT CHARACTER}"])
+    assert folder.only("UG").contents().isEmpty()
+
+
 def test_a_missing_stage_is_an_error_and_not_an_empty_load(warehouse, tmp_path):
     with pytest.raises(FileNotFoundError):
         loads.bulk_load(warehouse, str(tmp_path / "misspelled"))
