@@ -3,8 +3,8 @@
 A hop publishes its rows, its change feed and its position in the upstream feed in one commit. So it
 can be stopped anywhere and run again without losing a change or applying one twice.
 
-Each hop stores its few source rows before it touches the large target. Spark then knows their size,
-and broadcasts them only if they are small; the target is scanned but not shuffled or rewritten.
+Each hop stores its source rows before it touches the large target, so their size is known. The
+target is never rewritten, and is shuffled only if the changed keys are too many to broadcast.
 """
 
 from __future__ import annotations

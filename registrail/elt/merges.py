@@ -153,9 +153,15 @@ def mirror_revision(analysis: DataFrame, final_changes: DataFrame) -> DataFrame:
 
 def one_row_per_business(curated: DataFrame) -> DataFrame:
     """Each business's most recently written row, and the number of ``copies`` it had."""
-    written_at = F.coalesce("updated_at", "inserted_at")
-    tie_breaks = [name for name in CURATED.names if name not in BUSINESS_KEY]
-    return latest_per_key(curated, BUSINESS_KEY, [written_at, *tie_breaks], copies=F.count("*"))
+    others = [name for name in CURATED.names if name not in BUSINESS_KEY]
+    # Ties go to the greater values, column by column, so the order holds the whole row.
+    order = F.struct(F.coalesce("updated_at", "inserted_at").alias("written_at"), *others)
+    return (
+        curated.groupBy(*BUSINESS_KEY)
+        .agg(F.max(order).alias("kept"), F.count("*").alias("copies"))
+        .select(*BUSINESS_KEY, "kept.*", "copies")
+        .drop("written_at")
+    )
 
 
 def seed_revision(analysis: DataFrame, curated: DataFrame) -> DataFrame:

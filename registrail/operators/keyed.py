@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from registrail.functions.comparison import all_of
 
+BROADCAST_BYTES = 128 * 2**20
+# What a broadcast spends on each row besides its text, which it holds twice.
+BROADCAST_ROW_BYTES = 96
+
 
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column
@@ -63,6 +67,16 @@ def not_matching(rows: DataFrame, unwanted: DataFrame, on: Sequence[str]) -> Dat
     return _null_safe_join(rows, unwanted, on, "left_anti")
 
 
+def fits_in_broadcast(keys: DataFrame) -> bool:
+    """Whether rows of key columns are small enough to send to every executor, by measuring them.
+
+    Spark's own estimate comes from the size of their files, which documents make far too large.
+    """
+    text = F.concat_ws("", *[F.col(name).cast("string") for name in keys.columns])
+    size = keys.agg(F.sum(2 * F.octet_length(text) + BROADCAST_ROW_BYTES)).first()[0]
+    return (size or 0) <= BROADCAST_BYTES
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of the parts, matched by column name. Columns that a part lacks are null."""
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), parts)

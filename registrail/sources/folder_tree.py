@@ -114,6 +114,6 @@ class FolderTree:
         return paths.mapInArrow(look_at_all, ENTRIES)
 
     def _spread(self, paths: DataFrame, count: int | None = None) -> DataFrame:
-        """Deal paths out to all tasks. Left to itself, Spark would judge by their few bytes."""
+        """Deal paths out to all tasks. Left to itself, Spark would go by their few bytes."""
         tasks = shuffle_partitions(self.spark)
         return paths.repartition(min(tasks, count or tasks), "path")

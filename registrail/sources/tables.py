@@ -11,14 +11,13 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from registrail.operators.keyed import matching, not_matching, stack
+from registrail.operators.keyed import fits_in_broadcast, matching, not_matching, stack
 from registrail.operators.upsert import CURRENT_OUTCOMES, OUTCOME, current_rows, with_outcome
 from registrail.schemas import TEXT, columns, combined
 from registrail.session import configure
@@ -34,8 +33,8 @@ from registrail.sources.files import (
 MAX_LAYERS = 12
 # A layer is rewritten only once the layers above it have grown to this share of its size.
 REWRITE_SHARE = 0.25
-# From this size on, it pays to find the files that hold some keys before reading their rows.
-LARGE_LAYER_BYTES = 2**30
+# From this size on, a look at some keys costs less than shuffling the table to join them.
+LARGE_TABLE_BYTES = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -98,14 +97,10 @@ class Table:
         outcome = F.when(F.col("_layer") == len(layers) - 1, F.col(OUTCOME)).otherwise("unchanged")
         return current_rows(self._overlay(layers).withColumn("outcome", outcome)).drop("_layer")
 
-    def read_layer(self, folder: str, keys_in: DataFrame | None = None) -> DataFrame:
+    def read_layer(self, folder: str) -> DataFrame:
         """One stored layer as a revision. Rows stored without an outcome are unchanged."""
-        rows = read_folders(self.spark, [folder], combined(self.schema, columns(**{OUTCOME: TEXT})))
-        if keys_in is not None:
-            wanted = partial(matching, wanted=keys_in, on=self.keys)
-            is_large = Location(self.spark, folder).size_bytes() >= LARGE_LAYER_BYTES
-            rows = wanted(files_with_rows(rows, wanted) if is_large else rows)
-        return rows.fillna("unchanged", [OUTCOME])
+        layout = combined(self.schema, columns(**{OUTCOME: TEXT}))
+        return read_folders(self.spark, [folder], layout).fillna("unchanged", [OUTCOME])
 
     def output(
         self, name: str, schema: StructType, after: int = 0, through: int | None = None
@@ -193,18 +188,29 @@ class Table:
         if not layers:
             nothing = with_outcome(empty(self.spark, self.schema), "unchanged")
             return nothing.withColumn("_layer", F.lit(0))
-        first, *revisions = [
-            self.read_layer(folder, keys_in).withColumn("_layer", F.lit(number))
-            for number, folder in enumerate(layers)
-        ]
+        is_large = Location(self.spark, layers[0]).size_bytes() >= LARGE_TABLE_BYTES
+        parts = [self.read_layer(folder) for folder in layers]
+        if keys_in is not None:
+            parts = self._narrowed(parts, keys_in.select(*self.keys), is_large)
+        first, *revisions = [part.withColumn("_layer", F.lit(n)) for n, part in enumerate(parts)]
         if not revisions:
             return first
         revised = stack(revisions)
         newest = revised.groupBy(*self.keys).agg(F.max("_layer").alias("_layer"))
+        if is_large and fits_in_broadcast(newest):
+            newest = F.broadcast(newest)
         if len(revisions) > 1:
             revised = matching(revised, newest, [*self.keys, "_layer"])
         return stack([not_matching(first, newest, self.keys), revised])
 
+    def _narrowed(self, parts: list[DataFrame], keys: DataFrame, is_large: bool) -> list[DataFrame]:
+        """The layers' rows with the given keys. If those are few, most files need no reading."""
+        if is_large and fits_in_broadcast(keys):
+            keys = F.broadcast(keys)
+            first = files_with_rows(parts[0], lambda rows: matching(rows, keys, self.keys))
+            parts = [first, *parts[1:]]
+        return [matching(part, keys, self.keys) for part in parts]
+
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.path}/commits/{version:010d}.json")
 

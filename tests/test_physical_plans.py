@@ -6,13 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from registrail.elt import merges
+from registrail.operators import keyed
 from registrail.operators.changes import numbered
 from registrail.operators.keyed import lookup
 from registrail.plans.catalog import all_queries
 from registrail.plans.common import RUN_TIME, new_warehouse, stage_of
+from registrail.plans.merging import merge_curated
+from registrail.plans.sql import sql_for
 from registrail.session import configure
+from registrail.sources import tables
 from registrail.sources.datasets import load, path_of
-from tests.support import physical_plan
+from tests.support import assert_same_rows, physical_plan, run_sql
 
 
 def plan_of(spark, data_dir, name):
@@ -82,6 +86,21 @@ def test_equal_changes_are_numbered_by_many_tasks(hot_rows):
     assert ids["key"] == sorted(ids["key"])
 
 
+@pytest.mark.parametrize(("bound", "is_broadcast"), [(2**20, True), (1000, False)])
+def test_changed_keys_are_broadcast_only_within_the_bound(
+    spark, small_dir, monkeypatch, bound, is_broadcast
+):
+    monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
+    monkeypatch.setattr(keyed, "BROADCAST_BYTES", bound)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    merged = merge_curated(session, small_dir)
+    plan = physical_plan(merged)
+    assert ("BroadcastExchange" in plan) == is_broadcast
+    assert ("SortMergeJoin" in plan) != is_broadcast
+    assert_same_rows(merged, run_sql(small_dir, sql_for("merge_curated")))
+
+
 @pytest.mark.parametrize(("threshold", "is_broadcast"), [("10m", True), ("1k", False)])
 def test_an_upsert_broadcasts_its_source_only_if_small(spark, small_dir, threshold, is_broadcast):
     session = spark.newSession()

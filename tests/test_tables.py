@@ -71,7 +71,7 @@ def test_revisions_survive_being_merged(spark, table, monkeypatch, rewrite_share
 def test_a_large_table_is_read_only_where_it_has_the_keys(
     spark, table, tmp_path, monkeypatch, wanted, files
 ):
-    monkeypatch.setattr(tables, "LARGE_LAYER_BYTES", 0)
+    monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
     path, keys = str(tmp_path / "100% old"), frame(spark, [{"key": k} for k in wanted], PAIRS)
     rows = spark.range(0, 80, numPartitions=8)
     rows.selectExpr("nullif(string(id), '79') AS key", "id AS value").write.parquet(path)
