@@ -52,6 +52,8 @@ def refresh(options: Options) -> None:
         options.run_time,
         options.lookback_days,
         options.tracking,
+        options.strict,
+        options.mirror,
     )
     for hop, commit in commits.items():
         _report(hop, commit)
@@ -87,6 +89,14 @@ def status(options: Options) -> None:
     print(f"in quarantine: {warehouse.quarantine().count()} documents")
 
 
+def sql(options: Options) -> None:
+    """Run your own SQL on a country's views, such as KE_RAW_JSON, KE_DATA or RUN_HISTORY."""
+    warehouse = _warehouse(options)
+    warehouse.register_country_views(options.country)
+    warehouse.runs.read().createOrReplaceTempView("RUN_HISTORY")
+    _deliver(warehouse.spark.sql(options.statement), options)
+
+
 def publish_countries(options: Options) -> None:
     """Publish the curated data as the country tables that questions are asked of."""
     warehouse = _warehouse(options)
@@ -150,6 +160,7 @@ ARGUMENTS = {
         default=DEFAULT_TRACKING,
         help="count every change to or from null, and keep entity_uuid current",
     ),
+    "--mirror": dict(action="store_true", help="store each changed business once in analysis"),
     "--interval": dict(type=_seconds, default=INGEST_INTERVAL, help="seconds between ingest runs"),
     "--poll": dict(type=_seconds, default="10", help="seconds between looks at a change feed"),
     "--chat": dict(required=True, help="the function that connects to a model, as module:function"),
@@ -164,16 +175,18 @@ ARGUMENTS = {
     "--data": dict(required=True, help="the folder that holds <table>.parquet"),
     "--out": dict(help="a new folder to write the result to, instead of showing it"),
     "--rows": dict(type=int, default=DEFAULT_LIMIT, help="how many rows to show"),
+    "statement": dict(help="what to run"),
     "question": dict(help="what to ask"),
     "name": dict(choices=all_queries(), metavar="name", help="see the command 'queries'"),
 }
 COMMANDS = {
     first_load: "--warehouse --analysis --stage --run-time --strict",
-    refresh: "--warehouse --analysis --stage --run-time --lookback-days --exact",
+    refresh: "--warehouse --analysis --stage --run-time --lookback-days --exact --strict --mirror",
     follow: "--warehouse --analysis --stage --interval --poll --lookback-days --exact",
     load_new_files: "--warehouse --stage --run-time",
     seed_analysis: "--warehouse --analysis",
     status: "--warehouse --analysis",
+    sql: "--warehouse --analysis --country --out --rows statement",
     publish_countries: "--warehouse",
     ask: "--warehouse --chat --timeout --country --session --memory --rows question",
     answer: "--warehouse --chat --timeout --calls --questions --sessions --lookahead --out --rows",

@@ -41,13 +41,15 @@ def refresh(
     run_time: datetime | None = None,
     lookback_days: int = LOOKBACK_DAYS,
     tracking: Tracking = DEFAULT_TRACKING,
+    strict: bool = False,
+    mirror: bool = False,
 ) -> dict[str, Commit | None]:
     """Bring all three tables up to date from the stage, and log each hop's run."""
     run_time = run_time or now()
     hops = {
         STAGE_TO_RAW: lambda: ingest(warehouse, stage, run_time, lookback_days),
-        RAW_TO_CURATED: lambda: curate(warehouse, run_time, tracking),
-        CURATED_TO_ANALYSIS: lambda: replicate(warehouse),
+        RAW_TO_CURATED: lambda: curate(warehouse, run_time, tracking, strict),
+        CURATED_TO_ANALYSIS: lambda: replicate(warehouse, mirror),
     }
     return {name: warehouse.runs.track(name, run_time, hop) for name, hop in hops.items()}
 
@@ -87,6 +89,7 @@ def curate(
     """Upsert pending raw changes into the curated table.
 
     Only each file's last commit counts, and of several documents for one business the latest.
+    Unreadable documents go to the quarantine; with ``strict`` they fail the run, and stay pending.
     """
     curated, parent, run_time = warehouse.curated, warehouse.curated.latest(), run_time or now()
     changes, position = warehouse.raw_feed.pending(curated)

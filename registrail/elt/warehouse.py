@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from registrail.functions.json_values import parse_value
 from registrail.operators.changes import net_changes, standing
 from registrail.schemas import (
     BUSINESS_KEY,
@@ -17,7 +19,7 @@ from registrail.schemas import (
     columns,
     combined,
 )
-from registrail.sources.countries import CountryTables
+from registrail.sources.countries import CountryTables, parse_code
 from registrail.sources.feeds import Feed
 from registrail.sources.files import empty
 from registrail.sources.run_log import RunLog
@@ -58,6 +60,25 @@ class Warehouse:
             table.read().createOrReplaceGlobalTempView(f"{prefix}_{name}")
         return {name: f"{database}.{prefix}_{name}" for name in tables}
 
+    def register_country_views(self, typed_code: str) -> list[str]:
+        """Let this session's SQL read one country's tables and waiting changes as they are now.
+
+        Documents are variants there, so ``raw_data:entity:id::bigint`` reads a field. Returns the
+        names, such as ``KE_RAW_JSON``.
+        """
+        code = parse_code(typed_code)
+        document = parse_value(F.col("raw_data"))
+        views = {
+            f"{code}_RAW_JSON": self.raw.read().withColumn("raw_data", document),
+            f"{code}_RAW_CHANGES": self.peek_raw().withColumn("raw_data", document),
+            f"{code}_DATA": self.curated.read(),
+            f"{code}_DATA_CHANGES": self.peek_curated(),
+            f"{code}_ANALYSIS": self.analysis.read(),
+        }
+        for name, rows in views.items():
+            rows.where(F.col("country") == code).drop("country").createOrReplaceTempView(name)
+        return list(views)
+
     def malformed_lines(self) -> DataFrame:
         """The lines that bulk loads skipped, with the time of the load."""
         layout = combined(MALFORMED_LINES, columns(load_timestamp=TIME))

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import time
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 import pyarrow as pa
@@ -13,6 +17,7 @@ from registrail.functions.statements import extract_statement
 from registrail.operators.keyed import absent_from, stack
 from registrail.schemas import ATTEMPT_KEY, REPLIES, TEXT, columns, combined
 from registrail.sources.files import read_folders, write_split
+from registrail.sources.scratch import materialize
 from registrail.sources.tables import Table
 
 TEMPERATURE = 0.0
@@ -35,40 +40,52 @@ class Chat(Protocol):
     def __call__(self, messages: list[dict[str, str]], temperature: float) -> str: ...
 
 
+@dataclass
 class ChatModel:
-    """A live model, called from the executors.
+    """A live model, called from the executors. Requests with the same messages share one call.
 
-    ``connect`` makes a client, once per task. ``tasks`` is how many calls may be under way at once,
-    which is the way to respect a rate limit. A call that raises fails only its own request.
+    ``connect`` makes a client, once per task. At most ``tasks`` times ``calls_per_task`` calls are
+    under way at once, which is the way to respect a rate limit. A call that raises is made again
+    after each of the ``pauses``, in seconds, and then fails only its own requests.
     """
 
-    def __init__(self, connect: Callable[[], Chat], tasks: int | None = None):
-        self.connect = connect
-        self.tasks = tasks
+    connect: Callable[[], Chat]
+    tasks: int | None = None
+    calls_per_task: int = 1
+    pauses: Sequence[float] = ()
 
     def complete(self, requests: DataFrame) -> DataFrame:
-        connect = self.connect
-
-        def call(client: Chat, request: dict) -> tuple[str | None, str | None]:
-            try:
-                reply = client(request["messages"], temperature=request["temperature"])
-            except Exception as error:
-                return None, f"{type(error).__name__}: {error}"
-            return (reply, None) if isinstance(reply, str) else (None, "The reply is not text")
-
-        def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            client = None
-            for batch in batches:
-                client = client or connect()
-                wanted = batch.select(["messages", "temperature"]).to_pylist()
-                results = [call(client, request) for request in wanted]
-                replies = pa.array([reply for reply, _ in results], pa.string())
-                errors = pa.array([error for _, error in results], pa.string())
-                yield batch.append_column("reply", replies).append_column("call_error", errors)
-
+        call = F.struct("messages", "temperature")
+        keyed = requests.withColumn("_call_id", F.sha2(F.to_json(call), 256))
+        calls = keyed.select("_call_id", call.alias("call")).dropDuplicates(["_call_id"])
         tasks = self.tasks or requests.sparkSession.sparkContext.defaultParallelism
-        layout = combined(requests.schema, columns(reply=TEXT, call_error=TEXT))
-        return requests.repartition(tasks, *ATTEMPT_KEY).mapInArrow(call_all, layout)
+        replies = materialize(self._replies(calls.repartition(tasks, "_call_id")))
+        return keyed.join(replies, "_call_id").drop("_call_id")
+
+    def _replies(self, calls: DataFrame) -> DataFrame:
+        connect, threads, pauses = self.connect, self.calls_per_task, self.pauses
+
+        def ask(client: Chat, call: dict) -> tuple[str | None, str | None]:
+            for pause in (0, *pauses):
+                time.sleep(pause)
+                try:
+                    reply = client(call["messages"], temperature=call["temperature"])
+                    return (reply, None) if isinstance(reply, str) else (None, "No text came back")
+                except Exception as error:
+                    failure = f"{type(error).__name__}: {error}"
+            return None, failure
+
+        def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            client = None
+            with ThreadPoolExecutor(threads) as pool:
+                for batch in batches:
+                    client = client or connect()
+                    results = pool.map(partial(ask, client), batch["call"].to_pylist())
+                    texts = [pa.array(column, pa.string()) for column in zip(*results)]
+                    yield pa.record_batch([batch["_call_id"], *texts], names=layout.names)
+
+        layout = columns(_call_id=TEXT, reply=TEXT, call_error=TEXT)
+        return calls.mapInArrow(ask_all, layout)
 
 
 class RecordedModel:

@@ -32,14 +32,20 @@ def listed_tables(catalog: DataFrame) -> list[str]:
     return sorted(named.agg(F.collect_set("table_name")).first()[0])
 
 
-def resolve_code(typed: str, tables: Iterable[str]) -> str:
-    """The table that a typed code selects. Case and surrounding white space don't matter."""
+def parse_code(typed: str) -> str:
+    """The country code that was typed. Case and surrounding white space don't matter."""
     code = typed.strip(WHITE_SPACE).upper()
     if not re.fullmatch(COUNTRY_CODE, code):
         raise InvalidCountryCode(f"{typed!r} is no country code: give two letters, such as KE")
-    if code + TABLE_SUFFIX not in tables:
-        raise UnknownTable(f"There is no table {code}{TABLE_SUFFIX}")
-    return code + TABLE_SUFFIX
+    return code
+
+
+def resolve_code(typed: str, tables: Iterable[str]) -> str:
+    """The one of the ``tables`` that a typed code selects."""
+    name = parse_code(typed) + TABLE_SUFFIX
+    if name not in tables:
+        raise UnknownTable(f"There is no table {name}")
+    return name
 
 
 class CountryTables:

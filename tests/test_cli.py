@@ -3,7 +3,10 @@
 from datetime import datetime
 from os.path import relpath
 
+import pytest
+
 from registrail.cli import main
+from registrail.elt.warehouse import Warehouse
 from registrail.plans.catalog import all_queries
 from registrail.schemas import QUESTIONS
 from tests.support import StagedFiles, document, frame
@@ -15,7 +18,14 @@ def connect():
     return lambda messages, temperature: "Try this: SELECT status FROM KE_DATA ORDER BY 1;"
 
 
-def test_from_files_to_an_answer(spark, tmp_path, capsys):
+@pytest.fixture
+def drop_views(spark, tmp_path):
+    yield
+    for name in ("RUN_HISTORY", *Warehouse(spark, str(tmp_path)).register_country_views("KE")):
+        spark.catalog.dropTempView(name)
+
+
+def test_from_files_to_an_answer(spark, tmp_path, capsys, drop_views):
     def run(command, *arguments, status=0):
         assert main([command, "--warehouse", relpath(tmp_path / "tables"), *arguments]) == status
         return "".join(capsys.readouterr())
@@ -29,6 +39,8 @@ def test_from_files_to_an_answer(spark, tmp_path, capsys):
     stage.put("KE/a.json", document("A", status="dormant"), datetime(2024, 2, 28))
     assert "curated_to_analysis: 1 updated" in run("refresh", *source)
     assert run("status").count("SUCCEEDED") == 3
+    joined = "SELECT raw_data:status::string FROM KE_RAW_JSON, KE_ANALYSIS, RUN_HISTORY"
+    assert run("sql", "--country", "ke", joined).count("dormant") == 3
     assert run("publish-countries") == "KE_DATA\n"
 
     assert "dormant" in run("ask", *MODEL, "--country", "ke", "What states are there?")

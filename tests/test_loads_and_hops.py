@@ -98,6 +98,18 @@ def test_a_strict_backfill_publishes_nothing(warehouse, stage):
     assert versions(warehouse) == [1, 0, 0]
 
 
+def test_a_strict_refresh_leaves_a_bad_document_waiting_where_sql_finds_it(spark, stage, tmp_path):
+    warehouse = Warehouse(spark.newSession(), str(tmp_path / "tables"))
+    stage.put("KE/a.json", document("A", entity={"id": "B7"}), LOADED)
+    stage.put("UG/a.json", document("A"), LOADED)
+    with pytest.raises(loads.UnreadableDocuments):
+        hops.refresh(warehouse, stage.path, LOADED, strict=True)
+    assert versions(warehouse) == [1, 0, 0]
+    warehouse.register_country_views(" ke")
+    waiting = warehouse.spark.sql("SELECT raw_data:entity:id::string FROM KE_RAW_CHANGES")
+    assert bag(waiting) == {("B7",): 1}
+
+
 def test_refresh_passes_on_only_what_changed(warehouse, stage):
     for number in "ABCD":
         stage.put(f"KE/{number}.json", document(number), LOADED)

@@ -154,7 +154,29 @@ def test_each_follow_up_sees_the_answers_before_it(spark, service, tmp_path, loo
     prompts = [call.read_text() for call in (tmp_path / "calls").iterdir()]
     assert any("User Question: slip\nSQL Used: SELECT 100 AS n\n" in prompt for prompt in prompts)
     assert any("SELECT typo" in prompt and "UNRESOLVED_COLUMN" in prompt for prompt in prompts)
-    assert len(prompts) == (6 if lookahead == 1 else 9)
+    assert len(prompts) == 6
+
+
+def test_equal_prompts_share_a_call_and_a_failed_call_is_made_again(spark, tmp_path):
+    def chat(messages, temperature):
+        asked = messages[0]["content"]
+        (tmp_path / f"{asked}-{uuid.uuid4().hex}").touch()
+        if asked == "down" or (asked == "busy" and len(list(tmp_path.glob("busy-*"))) < 3):
+            raise ConnectionError(asked)
+        return None if asked == "silent" else asked
+
+    requests = spark.range(50).selectExpr(
+        "explode(array('fine', 'busy', 'down', 'silent')) AS content", "0D AS temperature"
+    )
+    model = ChatModel(lambda: chat, tasks=1, calls_per_task=4, pauses=[0, 0])
+    replies = model.complete(requests.selectExpr("*", "array(struct(content)) AS messages"))
+    assert bag(replies, ["reply", "call_error"]) == {
+        ("fine", None): 50,
+        ("busy", None): 50,
+        (None, "ConnectionError: down"): 50,
+        (None, "No text came back"): 50,
+    }
+    assert len(list(tmp_path.iterdir())) == 1 + 3 + 3 + 1
 
 
 def test_a_rerun_asks_nothing_twice_unless_told_to_retry(spark, service, tmp_path):
