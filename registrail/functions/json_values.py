@@ -8,6 +8,7 @@ second element. The seal holds the text's own hash, so a text cannot bring its o
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -66,6 +67,7 @@ def parse_fields(text: Column, fields: Sequence[Field]) -> Column:
     return F.transform(F.array(_parse_sealed(text).try_cast(layout)), unsealed)[0]
 
 
+@cache
 def field_text(document: str, field: Field) -> Column:
     """A field of the column ``document`` as text; null if it is missing or null.
 
@@ -75,6 +77,7 @@ def field_text(document: str, field: Field) -> Column:
     return _member(document, field).cast("string")
 
 
+@cache
 def field_value(document: str, field: Field) -> Column:
     """A field in its declared type; null if it is missing, null or in no readable form."""
     text = field_text(document, field)

@@ -8,6 +8,7 @@ for the change feed. So the work of storing an upsert grows with the change, not
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ OUTCOME = "_outcome"
 CURRENT_OUTCOMES = ("inserted", "updated", "unchanged")
 
 
+@cache
 def incoming(name: str) -> Column:
     """A source column, in the clauses of ``upsert``. Target columns go by their plain names."""
     return F.col(f"_incoming_{name}")

@@ -52,8 +52,12 @@ ANSWER_ROWS = columns(answer_id=TEXT, position=BIGINT, cells=ArrayType(TEXT))
 FETCH_LIMIT = 200
 # Tables of at most this size are held in memory as one partition, so no statement needs a shuffle.
 SMALL_TABLES_BYTES = 4 * 2**20
-# A bad cast is an error, and a path is not a table.
-STATEMENT_SETTINGS = {"spark.sql.ansi.enabled": "true", "spark.sql.runSQLOnFiles": "false"}
+# A bad cast is an error, a path is not a table, and "${env:NAME}" is only text.
+STATEMENT_SETTINGS = {
+    "spark.sql.ansi.enabled": "true",
+    "spark.sql.runSQLOnFiles": "false",
+    "spark.sql.variable.substitute": "false",
+}
 
 
 class _Result(NamedTuple):

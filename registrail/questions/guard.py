@@ -89,10 +89,14 @@ class Guard:
         for semicolon in CLOSING_SEMICOLON.finditer(sql_text):
             query = sql_text[: semicolon.start()]
             try:
-                return query, self._parser.parseQuery(query)
+                return query, self._tree(query)
             except PySparkException:
                 continue
-        return sql_text, self._parser.parseQuery(sql_text)
+        return sql_text, self._tree(sql_text)
+
+    def _tree(self, query: str) -> JavaObject:
+        # The parser would fill in "${name}" first. Statements run as written, and are checked so.
+        return self._parser.parseQuery(query.replace("${", "$ {"))
 
     def _faults(self, root: JavaObject, table_name: str) -> Iterator[str]:
         """What is wrong anywhere in a tree. Each plan is judged with the names it can see."""

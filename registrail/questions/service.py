@@ -134,10 +134,12 @@ class QuestionService:
 
     def _attempt(self, asked: DataFrame, run_time: datetime) -> DataFrame:
         """The log rows of a first try for each question, and of one repair for each failure."""
-        first = self._try(asked, 1, prompts.question_messages(self.runner.default_limit))
-        second = self._try(first.where(prompts.needs_repair()), 2, prompts.repair_messages())
+        tries = [self._try(asked, 1, prompts.question_messages(self.runner.default_limit))]
+        failed = tries[0].where(prompts.needs_repair())
+        if not failed.isEmpty():
+            tries.append(self._try(failed, 2, prompts.repair_messages()))
         return (
-            stack([first, second])
+            stack(tries)
             .withColumns({"logged_at": moment(run_time), "country": F.col("country_code")})
             .select(*ATTEMPTS.names)
         )

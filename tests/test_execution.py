@@ -86,6 +86,12 @@ def test_a_result_is_reused_until_the_tables_are_published_anew(spark, runner):
     assert run(runner, text)[text].row_count == 3
 
 
+def test_a_statement_cannot_read_settings_or_the_environment(runner):
+    texts = ["${system:java.version}", "${env:PATH}", "${spark.master}"]
+    results = run(runner, *[f"SELECT '{text}' AS t" for text in texts])
+    assert {r.result_rows[0] for r in results.values()} == {f'{{"t": "{text}"}}' for text in texts}
+
+
 def test_a_runaway_statement_is_stopped_and_the_others_are_not(spark, tmp_path):
     tables = CountryTables(spark, str(tmp_path / "tables")).publish(businesses(spark))
     runner = StatementRunner(tables, str(tmp_path / "results"), timeout=timedelta(seconds=15))

@@ -28,6 +28,7 @@ STATEMENTS = {
         "DROP TABLE KE_DATA",
         "SET spark.sql.ansi.enabled = false",
         "EXPLAIN SELECT 1",
+        "SELECT ${system:java.specification.version}",
         "EXECUTE IMMEDIATE 'SELECT 1'",
         "WITH a AS (SELECT 1) INSERT INTO KE_DATA SELECT * FROM a",
         "FROM KE_DATA INSERT OVERWRITE DIRECTORY '/nowhere' USING csv SELECT *",
@@ -43,6 +44,14 @@ STATEMENTS = {
         f"SELECT rank() OVER w FROM KE_DATA WINDOW w AS (ORDER BY {CALL})",
         f"SELECT count(*) FILTER (WHERE {CALL} = '') FROM KE_DATA",
         f"SELECT * FROM KE_DATA PIVOT (max({CALL}) FOR status IN ('a'))",
+        f"SELECT transform(array(1), x -> {CALL})",
+        f"SELECT /*+ REPARTITION({CALL}) */ 1 FROM KE_DATA",
+        f"SELECT mode() WITHIN GROUP (ORDER BY {CALL}) FROM KE_DATA",
+        f"SELECT 1 FROM KE_DATA GROUP BY GROUPING SETS (({CALL}))",
+        f"SELECT * FROM KE_DATA TABLESAMPLE ({CALL} ROWS)",
+        f"SELECT * FROM KE_DATA a JOIN KE_DATA b ON {CALL} = ''",
+        f"FROM KE_DATA |> SET name = {CALL}",
+        "FROM KE_DATA MAP name USING 'cat' AS x",
         f"WITH unused AS (SELECT {CALL}) SELECT 1",
         f"SELECT {'1, ' * 40}{CALL}",
     ],
@@ -59,6 +68,8 @@ STATEMENTS = {
         "SELECT * FROM explode(TABLE(KE_ANALYSIS))",
         "WITH secret AS (SELECT * FROM secret) SELECT * FROM secret",
         "SELECT * FROM (WITH secret AS (SELECT 1) SELECT * FROM secret), secret",
+        "SELECT * FROM STREAM KE_ANALYSIS",
+        "FROM KE_DATA |> SET name = (SELECT max(name) FROM KE_ANALYSIS)",
         "FROM KE_DATA |> JOIN KE_ANALYSIS USING (name)",
     ],
 }
