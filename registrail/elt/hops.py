@@ -20,7 +20,7 @@ from registrail.elt.loads import sift
 from registrail.elt.merges import DEFAULT_TRACKING, LOOKBACK_DAYS, Tracking
 from registrail.elt.warehouse import Warehouse
 from registrail.functions.times import now
-from registrail.operators.changes import final_change, last_commit_inserts
+from registrail.operators.changes import final_change, last_commit_inserts, standing
 from registrail.operators.documents import flatten
 from registrail.schemas import (
     BUSINESS_KEY,
@@ -96,7 +96,8 @@ def curate(
     if changes is None:
         return None
     with scratch_scope(warehouse.spark):
-        sifted = sift(flatten(last_commit_inserts(changes, FILE_KEY)), curated.new_folder(), strict)
+        documents = flatten(last_commit_inserts(standing(changes), FILE_KEY))
+        sifted = sift(documents, curated.new_folder(), strict)
         sources = materialize(merges.latest_documents(sifted.loadable))
         stored = curated.read(parent.layers, keys_in=sources)
         revision = merges.curated_revision(stored, sources, run_time, tracking)

@@ -7,11 +7,12 @@ from operator import itemgetter
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from registrail.elt.hops import curate
 from registrail.elt.warehouse import Warehouse
 from registrail.operators.changes import is_delete, is_insert, standing
 from registrail.operators.documents import with_key
 from registrail.plans.sql import sql_for
-from registrail.schemas import CURATED, RAW
+from registrail.schemas import CURATED, RAW, UPLOADS
 from registrail.sources.datasets import load, path_of
 from registrail.sources.tables import Table
 from registrail.streaming import boards
@@ -151,6 +152,14 @@ def test_a_load_is_undone_when_a_later_upload_replaces_it_before_the_run(spark,
     assert {state for _, state in logged} == {"SUCCEEDED"} and len(logged) == 3
 
 
+def test_a_batch_hop_passes_over_loads_that_the_stream_took_back(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    for arrived in (upload(1, 1, document("OLD")), upload(2, 2, "<html>")):
+        IngestHop(warehouse).apply(frame(spark, [arrived], UPLOADS), {})
+    curate(warehouse)
+    assert warehouse.raw.read().isEmpty() and warehouse.curated.read().isEmpty()
+
+
 def test_taking_back_its_only_change_restores_a_business(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     original = frame(spark, [{"country": "KE", "registration_number": "A"}], CURATED)
