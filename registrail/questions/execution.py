@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from registrail.operators.keyed import absent_from
-from registrail.questions.guard import STATEMENTS_AT_ONCE, Checked, Guard, error_text
+from registrail.questions.guard import STATEMENTS_AT_ONCE, Checked, Guard
 from registrail.questions.memory import PREVIEW_ROWS
 from registrail.questions.prompts import DEFAULT_LIMIT
 from registrail.schemas import BIGINT, INT, TEXT, columns, combined
+from registrail.session import error_text
 from registrail.sources.countries import CountryTables
 from registrail.sources.files import from_rows, read_folders, write_part
 from registrail.sources.tables import Table

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from registrail.functions.statements import TABLE_SUFFIX, statement_template
 from registrail.schemas import ATTEMPT_KEY, TEXT, columns
+from registrail.session import error_text
 from registrail.sources.files import from_rows, read_folders
 from registrail.sources.scratch import new_folder
 
@@ -149,12 +150,6 @@ def statement_verdicts(log: DataFrame) -> DataFrame:
     return judged.select("country", "sql_text", "verdict", "uses")
 
 
-def error_text(error: Exception) -> str:
-    """What Spark says went wrong, without the plan and stack that it appends."""
-    text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-    return text.strip().partition("\n")[0] or type(error).__name__
-
-
 def _items(sequence: JavaObject) -> list:
     return [sequence.apply(index) for index in range(sequence.size())]
 

@@ -1,9 +1,10 @@
-"""Spark settings that the jobs rely on."""
+"""The Spark session: the settings that the jobs rely on, and reading its errors."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -48,3 +49,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many parts the session cuts a shuffle, before small ones are merged."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def error_text(error: Exception) -> str:
+    """What went wrong, without the plan and stack that Spark appends."""
+    text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    return text.strip().partition("\n")[0] or type(error).__name__

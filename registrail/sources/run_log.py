@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import time
 from collections.abc import Callable
 from datetime import datetime
@@ -11,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from registrail.functions.times import now
 from registrail.schemas import BIGINT, TASK_RUNS, columns, combined
+from registrail.session import error_text
 from registrail.sources.files import Location, empty, unique_path
 from registrail.sources.tables import Commit
 
 RUNS = combined(TASK_RUNS, columns(rows_rejected=BIGINT))
 REJECTIONS = ("malformed", "recordless", "keyless", "unreadable")
+# Stopping a streaming query interrupts its thread and cancels its Spark jobs.
+SUSPENSION = re.compile(r"Interrupted\w*Exception|ClosedByInterruptException|SPARK_JOB_CANCELLED")
 
 
 class RunLog:
@@ -29,7 +33,11 @@ class RunLog:
     def track(
         self, task_name: str, scheduled_time: datetime, hop: Callable[[], Commit | None]
     ) -> Commit | None:
-        """Run a hop and log it: SKIPPED if it had nothing to publish, FAILED if it raised."""
+        """Run a hop and log it.
+
+        It is SKIPPED if it had nothing to publish, CANCELLED if its job was suspended under it, and
+        FAILED if it raised for any other reason.
+        """
         run = {
             "run_id": time.time_ns(),
             "deployment_id": self.deployment_id,
@@ -40,7 +48,9 @@ class RunLog:
         try:
             commit = hop()
         except Exception as error:
-            self._add(**started, completed_at=now(), run_state="FAILED", error_message=str(error))
+            message = error_text(error)
+            state = "CANCELLED" if SUSPENSION.search(message) else "FAILED"
+            self._add(**started, completed_at=now(), run_state=state, error_message=message)
             raise
         if commit is None:
             self._add(**run, run_state="SKIPPED")

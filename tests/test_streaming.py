@@ -1,6 +1,7 @@
 """Standing jobs end with the same tables whatever the batches, their order, stops and crashes."""
 
 import random
+import threading
 from datetime import datetime, timedelta
 from operator import itemgetter
 
@@ -213,6 +214,25 @@ def test_counts_carry_on_from_their_state_after_a_crash(spark, tmp_path, crash_a
     assert [row.entered for row in board.read().collect()] == [3]
 
 
+def test_a_hop_suspended_in_mid_batch_applies_that_batch_on_resume(spark, tmp_path):
+    def stall(*_):
+        under_way.set()
+        spark.range(0, 10**15, numPartitions=1).selectExpr("max(hash(id))").first()
+
+    warehouse, under_way = Warehouse(spark, str(tmp_path / "tables")), threading.Event()
+    inbox = Inbox(spark, tmp_path / "inbox", "business_changes")
+    inbox.deliver([change(1, "A")])
+    stalled = ReplicateHop(warehouse)
+    stalled.table.publish = stall
+    query = start_hop(stalled, inbox.stream())
+    assert under_way.wait(300)
+    query.stop()
+    assert warehouse.analysis.read().isEmpty()
+    drain(start_hop(ReplicateHop(warehouse), inbox.stream()))
+    assert warehouse.analysis.read().count() == 1
+    assert bag(warehouse.runs.read(), ["run_state"]) == {("CANCELLED",): 1, ("SUCCEEDED",): 1}
+
+
 def test_a_resume_with_nothing_pending_publishes_nothing(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "tables"))
     inbox = Inbox(spark, tmp_path / "inbox", "business_changes")
