@@ -137,10 +137,10 @@ def _slicing(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Colu
     if not large_keys:
         return None
     cuts = F.from_json(F.lit(text), sample.schema["sample"].dataType, exact)
-    return F.when(key.isin(set(large_keys)), _cuts_passed(position, cuts, len(large_keys)))
+    return F.when(key.isin(set(large_keys)), cuts_passed(position, cuts, len(large_keys)))
 
 
-def _cuts_passed(position: Column, cuts: Column, count: int) -> Column:
+def cuts_passed(position: Column, cuts: Column, count: int) -> Column:
     """How many of the sorted cuts are at or before a position, by binary search."""
 
     def advance(passed: Column, stride: Column) -> Column:

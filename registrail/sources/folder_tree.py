@@ -33,14 +33,19 @@ ENTRY_BATCH_ROWS = 10_000
 CONTENT_BATCH_BYTES = 16 * 2**20
 
 
+def file_system(spark: SparkSession, path: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The file system through which tasks reach a path, and the path within it."""
+    uri = Location(spark, path).in_full().removeprefix("file:")
+    return arrow_fs.FileSystem.from_uri(re.sub(r"^s3a://", "s3://", uri))
+
+
 class FolderTree:
     """The files below a folder. Their paths are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = Location(spark, path).in_full()
-        uri = re.sub(r"^s3a://", "s3://", self.path.removeprefix("file:"))
-        self._system, self._root = arrow_fs.FileSystem.from_uri(uri)
+        self._system, self._root = file_system(spark, path)
         self.is_mounted = isinstance(self._system, arrow_fs.LocalFileSystem)
 
     def files(self, subfolders: Sequence[str] | None = None) -> DataFrame:
