@@ -3,17 +3,22 @@
 ``try_parse_json`` stops after the first value and ignores what follows. So a text is parsed as the
 start of an array that ends in a *seal*, and counts only if the parser reached the seal as the
 second element. The seal holds the text's own hash, so a text cannot bring its own.
+
+Where the parser gives up on a long text, or would not keep a value as it was written, the source
+text itself is read instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
+from registrail.functions import json_source
 from registrail.schemas import BIGINT, BOOLEAN, DATE, TEXT, TIME, Field
 
 # The readable forms. Spark's own casts accept more, such as "2020" for a date.
@@ -23,7 +28,16 @@ DATE_FORM = rf"\A{DAY}\z"
 TIME_FORM = rf"\A({DAY}[T ]\d\d:\d\d(:\d\d(\.\d+)?)?)(Z|[+-]\d\d(:?\d\d)?)?\z"
 TRUE_FORM = r"(?i)\A(true|t|yes|y|1)\z"
 FALSE_FORM = r"(?i)\A(false|f|no|n|0)\z"
+ZERO_FORM = r"\A-?[0.]+([eE]|\z)"
+
+# A text of this length or less is within all the parser's limits.
+ALWAYS_PARSED = 1000
+# What follows a key whose value a variant may respell: an array, an object, or a number other than
+# an integer of up to 38 digits.
+RESPELLED = r'"\s*+:\s*+(?:[\[{]|-0|-?\d{39}|-?\d++[.eE])'
 
+# What JSON calls a value that starts with a character. All other values are numbers.
+OPENINGS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 # What JSON calls the types of a variant.
 VALUE_KINDS = {
     "OBJECT": "object",
@@ -40,41 +54,66 @@ VALUE_KINDS = {
 def is_one_value(text: Column) -> Column:
     """Whether the text is exactly one JSON value, white space aside."""
     seal = F.try_variant_get(_parse_sealed(text), "$[1]._seal", "bigint")
-    return seal.eqNullSafe(F.xxhash64(text))
+    return seal.eqNullSafe(F.xxhash64(text)) | _is_long_and_valid(text)
 
 
 def parse_value(text: Column) -> Column:
-    """The text as a variant, or null unless it is exactly one JSON value."""
+    """The text as a variant, or null unless it is exactly one JSON value.
+
+    A valid value that is beyond the parser's limits fails the job, so as not to pass for no JSON.
+    """
 
     def unsealed(parsed: Column) -> Column:
         reached = F.try_variant_get(parsed, "$[1]._seal", "bigint") == F.xxhash64(text)
-        return F.when(reached, F.variant_get(parsed, "$[0]", "variant"))
+        message = F.concat(F.lit("No variant can hold the document "), F.left(text, F.lit(80)))
+        value = F.when(reached, F.variant_get(parsed, "$[0]", "variant"))
+        return value.when(_is_long_and_valid(text), F.raise_error(message))
 
-    # A ``transform`` of one element names the parsed value, so that it is parsed only once.
-    return F.transform(F.array(_parse_sealed(text)), unsealed)[0]
+    return _named(_parse_sealed(text), unsealed)
 
 
 def parse_fields(text: Column, fields: Sequence[Field]) -> Column:
-    """The parts of a document that ``field_text`` and ``field_value`` read; null if it is no JSON.
+    """The parts of a document that ``field_text`` and ``field_value`` read; null if it has none.
 
-    One cast takes out all the fields, which is cheaper than looking up each path by itself.
+    One cast takes out all the fields, which is cheaper than looking up each path by itself. That is
+    ``parsed``. The few fields that have to be taken from the source text are in ``written``.
     """
     layout = ArrayType(_layout_of(fields).add("_seal", BIGINT))
+    paths = F.split(F.lit("\n".join(field.path for field in fields)), "\n")
+    leaves = "|".join(dict.fromkeys(re.escape(field.steps[-1]) for field in fields))
+    # Gives the key of each such value. A key with an escape could be any, and gives "".
+    doubtful = rf'"(?:({leaves})|[\w ]*+\\[^"]*+){RESPELLED}'
+
+    def as_written(path: Column) -> Column:
+        steps = F.split(F.substr(path, F.lit(3)), r"\.")
+        return F.struct(path, _named(json_source.value_at(text, steps), _json_and_text))
+
+    def with_written(parsed: Column) -> Column:
+        def of_keys(keys: Column) -> Column:
+            def is_wanted(path: Column) -> Column:
+                return F.arrays_overlap(keys, F.array(F.lit(""), F.substring_index(path, ".", -1)))
+
+            entries = F.transform(F.filter(F.array_distinct(paths), is_wanted), as_written)
+            written = F.when(F.size(keys) > 0, F.map_from_entries(entries))
+            both = F.struct(parsed.alias("parsed"), written.alias("written"))
+            return F.when(F.isnotnull(keys), both)
+
+        keys = F.when(F.isnotnull(parsed), F.regexp_extract_all(text, F.lit(doubtful)))
+        return _named(keys.when(_is_long_and_valid(text), F.array(F.lit(""))), of_keys)
 
     def unsealed(parsed: Column) -> Column:
         return F.when(F.get(parsed, 1)["_seal"] == F.xxhash64(text), F.get(parsed, 0))
 
-    return F.transform(F.array(_parse_sealed(text).try_cast(layout)), unsealed)[0]
+    return _named(_named(_parse_sealed(text).try_cast(layout), unsealed), with_written)
 
 
 @cache
 def field_text(document: str, field: Field) -> Column:
     """A field of the column ``document`` as text; null if it is missing or null.
 
-    A string stays as it is. Any other value gives its JSON in a standard spelling, with sorted keys
-    and without the zeros that end a fraction.
+    A string stays as it is. Any other value gives its JSON as written, without the white space.
     """
-    return _member(document, field).cast("string")
+    return F.coalesce(_written(document, field)["text"], _member(document, field).cast("string"))
 
 
 @cache
@@ -91,12 +130,12 @@ def field_value(document: str, field: Field) -> Column:
     if field.type == TIME:
         return F.regexp_extract(text, TIME_FORM, 1).try_cast("timestamp_ntz")
     if field.type == BOOLEAN:
-        # In JSON a string has quotes, so only a true number survives this cast.
-        number = F.to_json(_member(document, field)).try_cast("double")
+        # In JSON a string has quotes, so only a true number has the form of one.
+        json = F.coalesce(_written(document, field)["json"], F.to_json(_member(document, field)))
         return (
             F.when(text.rlike(TRUE_FORM), True)
             .when(text.rlike(FALSE_FORM), False)
-            .otherwise(number != 0)
+            .when(json.rlike(r"\A[-\d]"), ~text.rlike(ZERO_FORM))
         )
     raise TypeError(f"Field {field.name} has the unsupported type {field.type.simpleString()}")
 
@@ -104,7 +143,30 @@ def field_value(document: str, field: Field) -> Column:
 def value_kind(value: Column) -> Column:
     """What JSON calls a variant: object, array, string, number, boolean or null."""
     type_name = F.regexp_extract(F.schema_of_variant(value), r"\A\w+", 0)
-    return F.create_map(*[F.lit(word) for pair in VALUE_KINDS.items() for word in pair])[type_name]
+    return _as_map(VALUE_KINDS)[type_name]
+
+
+def record_kind(record: Column) -> Column:
+    """``value_kind`` for the text of a record of any size, which starts with its value."""
+    return F.coalesce(_as_map(OPENINGS)[F.left(record, F.lit(1))], F.lit("number"))
+
+
+def _as_map(words: dict[str, str]) -> Column:
+    return F.create_map(*[F.lit(word) for pair in words.items() for word in pair])
+
+
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _is_long_and_valid(text: Column) -> Column:
+    return F.when(F.octet_length(text) > ALWAYS_PARSED, json_source.is_valid(text)).otherwise(False)
+
+
+def _json_and_text(json: Column) -> Column:
+    text = F.when(json.startswith('"'), json_source.unquoted(json)).when(json != "null", json)
+    return F.struct(json.alias("json"), text.alias("text"))
 
 
 def _parse_sealed(text: Column) -> Column:
@@ -128,4 +190,8 @@ def _layout_of(fields: Sequence[Field]) -> StructType:
 
 
 def _member(document: str, field: Field) -> Column:
-    return F.col(".".join(f"`{name}`" for name in (document, *field.steps)))
+    return F.col(".".join(f"`{name}`" for name in (document, "parsed", *field.steps)))
+
+
+def _written(document: str, field: Field) -> Column:
+    return F.col(document)["written"][field.path]

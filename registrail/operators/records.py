@@ -82,6 +82,12 @@ def first_record(text: Column) -> Column:
     return strip(F.when(is_one_value(text), text).otherwise(first_line))
 
 
+def with_first_record(files: DataFrame) -> DataFrame:
+    """The files that hold a record, with the first as ``raw_data`` in place of ``file_text``."""
+    read = evaluate_once(files, raw_data=first_record(F.col("file_text"))).drop("file_text")
+    return read.where(F.isnotnull("raw_data"))
+
+
 def with_first_key(files: DataFrame) -> DataFrame:
     """Add the key of each file's first record. A file that is one object is parsed only once."""
     text = F.col("file_text")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from registrail.elt import merges
 from registrail.elt.merges import LOOKBACK_DAYS
-from registrail.functions.json_values import value_kind
+from registrail.functions.json_values import record_kind
 from registrail.functions.times import moment, within_lookback
 from registrail.operators.documents import with_key
 from registrail.operators.keyed import lookup
@@ -66,7 +66,7 @@ def reload_conditions(
 
 def json_variant_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record in the stage as schemaless JSON, with the kind of value it is."""
-    kind = value_kind(F.parse_json("raw_data")).alias("value_kind")
+    kind = record_kind(F.col("raw_data")).alias("value_kind")
     found = records(stage_of(spark, data_dir).contents())
     return found.select(*FILE_KEY, "line_number", kind, "raw_data")
 

@@ -1,16 +1,21 @@
 """Which texts are records, and how values are read. The broken texts are made up for the tests."""
 
 import json
+import random
 from datetime import date, datetime
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from registrail.functions.json_source import is_valid
+from registrail.functions.json_values import parse_value
 from registrail.operators.documents import flatten
-from registrail.operators.records import first_record, split_lines
+from registrail.operators.records import first_record, split_lines, with_first_record
 from registrail.schemas import BIGINT, DATE, FIELDS, INT, TEXT, Field, columns
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, bag, frame
 
 UNREADABLE = object()
 READINGS = {
@@ -22,6 +27,8 @@ READINGS = {
         '"0.49"': 0,
         "1e3": 1000,
         "9007199254740993.0": 2**53 + 1,
+        "9007199254740993e0": 2**53 + 1,
+        f"0.4{'9' * 45}": 0,
         "9223372036854775807": 2**63 - 1,
         "9223372036854775808": UNREADABLE,
         "1e400": UNREADABLE,
@@ -31,7 +38,19 @@ READINGS = {
         "[7]": UNREADABLE,
         "null": None,
     },
-    "name": {'" a "': " a ", '"null"': "null", "12": "12", "true": "true", "[1, {}]": "[1,{}]"},
+    "name": {
+        '" a "': " a ",
+        '"null"': "null",
+        "12": "12",
+        "true": "true",
+        "[1, {}]": "[1,{}]",
+        "7.0": "7.0",
+        "2.50": "2.50",
+        "-0": "-0",
+        "1E+2": "1E+2",
+        "123456789012345678901234567890123456789012": "123456789012345678901234567890123456789012",
+        '{"z": " }\\", ", "name": [1.0]}': '{"z":" }\\", ","name":[1.0]}',
+    },
     "registration_date": {
         '"2020-02-29"': date(2020, 2, 29),
         '"1500-03-01"': date(1500, 3, 1),
@@ -44,6 +63,8 @@ READINGS = {
         "false": False,
         "0.0": False,
         "-2": True,
+        "1e-400": True,
+        "-0e5": False,
         '"YES"': True,
         '"f"': False,
         '"2"': UNREADABLE,
@@ -79,6 +100,43 @@ def test_every_form_of_every_type(spark):
         assert [bad["column_name"] for bad in row["unreadable"]] == [case["column"]] * is_bad
 
 
+def test_a_bad_value_is_reported_as_it_was_written(spark):
+    text = r'{"\u0069d" : 1e400, "name": "\u00e9\n\ud83d\ude00", "entity": {"id": "7", "x": {}}}'
+    row = flatten(frame(spark, [{"raw_data": text}], columns(raw_data=TEXT))).first()
+    assert (row.unreadable, row.name, row.entity_id) == ([("business_id", "1e400")], "é\n😀", 7)
+
+
+def test_documents_beyond_the_limits_of_sparks_parser_are_loaded(spark):
+    extras = [
+        f'"x": "{"a" * 21_000_000}"',
+        f'"{"k" * 60_000}": 1',
+        f'"x": {"9" * 1100}',
+        f'"x": {"[" * 1001}{"]" * 1001}',
+        f'"x": {'{"id":' * 1001}2{"}" * 1001}',
+    ]
+    whole = [f'{{"id": 1, {x}, "registration_number": "A\\tB", "name": null}}' for x in extras]
+    texts = [{"file_text": f"{text[:-1]}]\n{text}"} for text in whole]
+    files = frame(spark, texts, columns(file_text=TEXT))
+    assert bag(split_lines(files).select("line_kind")) == {("malformed",): 5, ("record",): 5}
+    loaded = flatten(with_first_record(files))
+    typed = loaded.select("verdict", "registration_number", "business_id", "name")
+    assert bag(typed) == {("loadable", "A\tB", 1, None): 5}
+    with pytest.raises(PySparkException, match="No variant can hold"):
+        spark.range(1).select(parse_value(F.lit(whole[3]))).collect()
+
+
+def test_the_source_reader_accepts_what_a_strict_json_parser_accepts(spark):
+    pick, texts = random.Random(1), []
+    valid = '{"a": [1, {"b": -0.5e3, "c": [[], {}]}, "\\u00e9\\"]"], "d": {"e": null}, "f": true}'
+    for _ in range(3000):
+        at = pick.randrange(len(valid))
+        texts.append(valid[:at] + pick.choice(["", *FRAGMENTS]) + valid[at + pick.randrange(6) :])
+        texts.append("".join(pick.choices(FRAGMENTS, k=pick.randrange(6))))
+    rows = frame(spark, [{"text": text} for text in texts], columns(text=TEXT))
+    expected = [{"text": text, "valid": kind_of(text) == "record"} for text in texts]
+    assert_same_rows(rows.withColumn("valid", is_valid(F.col("text"))), expected)
+
+
 def test_documents_without_a_key(spark):
     keyed = '{"registration_number": "A"}'
     texts = [None, "", "7", f"[{keyed}]", f"{keyed} x", json.dumps(keyed), keyed.upper()]
