@@ -19,12 +19,14 @@ from registrail.elt.merges import DEFAULT_TRACKING, EXACT_TRACKING, INGEST_INTER
 from registrail.elt.warehouse import Warehouse
 from registrail.functions.times import now
 from registrail.plans.catalog import all_queries
+from registrail.questions.conversations import DEFAULT_LOOKAHEAD
+from registrail.questions.execution import DEFAULT_TIMEOUT
 from registrail.questions.memory import DEFAULT_MEMORY_SIZE
 from registrail.questions.models import ChatModel
 from registrail.questions.prompts import DEFAULT_LIMIT
 from registrail.questions.service import QuestionService
 from registrail.reports.runs import health, runs_that_matter
-from registrail.schemas import QUESTIONS, SESSIONS, TURN_KEY
+from registrail.schemas import QUESTIONS, SESSIONS
 from registrail.session import start_session
 from registrail.sources.countries import InvalidCountryCode, UnknownTable, resolve_code
 from registrail.sources.files import from_rows
@@ -97,12 +99,6 @@ def sql(options: Options) -> None:
     _deliver(warehouse.spark.sql(options.statement), options)
 
 
-def publish_countries(options: Options) -> None:
-    """Publish the curated data as the country tables that questions are asked of."""
-    warehouse = _warehouse(options)
-    print(*warehouse.countries.publish(warehouse.curated.read()).names())
-
-
 def ask(options: Options) -> None:
     """Answer one question, as the next turn of a conversation."""
     warehouse, session = _warehouse(options), options.session
@@ -110,15 +106,12 @@ def ask(options: Options) -> None:
     sessions = from_rows(warehouse.spark, [(session, None, None, options.memory)], SESSIONS)
     service = _service(warehouse, options, sessions)
     last = service.log.read().where(F.col("session_id") == session).agg(F.max("turn")).first()[0]
-    turn = (session, (last or 0) + 1, now(), options.country, options.question)
-    outcomes = service.answer(from_rows(warehouse.spark, [turn], QUESTIONS))
-    outcome = outcomes.first()
+    turn = (last or 0) + 1
+    question = (session, turn, now(), options.country, options.question)
+    outcome = service.answer(from_rows(warehouse.spark, [question], QUESTIONS)).first()
     print(f"{outcome.outcome}: {outcome.sql_text or ''}")
     if outcome.row_count:
-        answer = service.answers().join(outcomes, TURN_KEY, "left_semi").orderBy("position")
-        names = answer.first().column_names
-        cells = [F.col("cells")[place].alias(name) for place, name in enumerate(names)]
-        answer.select(*cells).show(options.rows, truncate=False)
+        service.answer_to(session, turn).show(options.rows, truncate=False)
 
 
 def answer(options: Options) -> None:
@@ -165,13 +158,13 @@ ARGUMENTS = {
     "--poll": dict(type=_seconds, default="10", help="seconds between looks at a change feed"),
     "--chat": dict(required=True, help="the function that connects to a model, as module:function"),
     "--calls": dict(type=int, help="how many model calls may be under way at once"),
-    "--timeout": dict(type=_seconds, help="seconds after which a statement is stopped"),
+    "--timeout": dict(type=_seconds, default=DEFAULT_TIMEOUT, help="seconds a statement may take"),
     "--country": dict(required=True, help="a two-letter code"),
     "--session": dict(type=int, default=1, help="the conversation to continue"),
     "--memory": dict(default=str(DEFAULT_MEMORY_SIZE), help="how many results to remember"),
     "--questions": dict(required=True, help="the Parquet table of questions"),
     "--sessions": dict(help="the Parquet table of memory sizes"),
-    "--lookahead": dict(type=int, default=1, help="turns of a conversation to ask in one pass"),
+    "--lookahead": dict(type=int, default=DEFAULT_LOOKAHEAD, help="turns to ask in one pass"),
     "--data": dict(required=True, help="the folder that holds <table>.parquet"),
     "--out": dict(help="a new folder to write the result to, instead of showing it"),
     "--rows": dict(type=int, default=DEFAULT_LIMIT, help="how many rows to show"),
@@ -187,7 +180,6 @@ COMMANDS = {
     seed_analysis: "--warehouse --analysis",
     status: "--warehouse --analysis",
     sql: "--warehouse --analysis --country --out --rows statement",
-    publish_countries: "--warehouse",
     ask: "--warehouse --chat --timeout --country --session --memory --rows question",
     answer: "--warehouse --chat --timeout --calls --questions --sessions --lookahead --out --rows",
     query: "name --data --out --rows",

@@ -3,8 +3,8 @@
 A hop publishes its rows, its change feed and its position in the upstream feed in one commit. So it
 can be stopped anywhere and run again without losing a change or applying one twice.
 
-Each hop stores its source rows before it touches the large target, so their size is known. The
-target is never rewritten, and is shuffled only if the changed keys are too many to broadcast.
+Each hop stores its source rows before it touches the large target, so their size is known, and then
+works only on the target's rows with those keys.
 """
 
 from __future__ import annotations
@@ -67,15 +67,17 @@ def ingest(
     raw, parent, run_time = warehouse.raw, warehouse.raw.latest(), run_time or now()
     stage = open_stage(warehouse.spark, stage)
     with scratch_scope(warehouse.spark):
-        recent = merges.recent_files(stage.listing().drop("size_bytes"), run_time, lookback_days)
-        due, due_count = materialize_counted(merges.files_to_load(recent, raw.read(parent.layers)))
+        listing = stage.listing().drop("size_bytes")
+        recent = materialize(merges.recent_files(listing, run_time, lookback_days))
+        stored = raw.read(parent.content, keys_in=recent)
+        due, due_count = materialize_counted(merges.files_to_load(recent, stored))
         if not due_count:
             return None
-        files = stage.contents(due, since=run_time - timedelta(days=lookback_days))
-        sources, source_count = materialize_counted(merges.first_records(files, run_time))
+        firsts = stage.first_records(due, since=run_time - timedelta(days=lookback_days))
+        sources, source_count = materialize_counted(merges.with_load_times(firsts, run_time))
         if not source_count:
             return None
-        revision = merges.raw_revision(raw.read(parent.layers, keys_in=sources), sources)
+        revision = merges.raw_revision(stored, sources)
         counts = {"recordless": due_count - source_count}
         return _publish(warehouse.raw_feed, parent, revision, run_time, counts=counts)
 
@@ -99,7 +101,7 @@ def curate(
         documents = flatten(last_commit_inserts(standing(changes), FILE_KEY))
         sifted = sift(documents, curated.new_folder(), strict)
         sources = materialize(merges.latest_documents(sifted.loadable))
-        stored = curated.read(parent.layers, keys_in=sources)
+        stored = curated.read(parent.content, keys_in=sources)
         revision = merges.curated_revision(stored, sources, run_time, tracking)
         feed = warehouse.curated_feed
         return _publish(feed, parent, revision, run_time, sifted.outputs, sifted.counts, position)
@@ -127,15 +129,16 @@ def _publish(
     position: Mapping[str, Any] | None = None,
 ) -> Commit:
     """Publish a revision together with its changes. If it changes no row, it is left out."""
-    layer, outcomes = feed.table.write_layer(revision)
-    layers, changes, feed_end = parent.layers, [], {}
-    if any(outcomes.values()):
-        layers = feed.table.on_top(parent.layers, layer)
-        changes, feed_end = feed.write_revision(parent, layer, run_time)
+    stored = feed.table.write_revision(revision)
+    content, written, feed_end = parent.content, {}, {}
+    if any(stored.counts.values()):
+        content = feed.table.revised(content, stored)
+        changes, feed_end = feed.write_revision(parent, stored.folder, run_time)
+        written = {"revision": [stored.folder], "changes": changes}
     return feed.table.publish(
         parent,
-        layers,
-        {"changes": changes, **(outputs or {})},
-        {**outcomes, **(counts or {})},
+        content,
+        {**written, **(outputs or {})},
+        {**stored.counts, **(counts or {})},
         {**feed_end, **(position or {})},
     )

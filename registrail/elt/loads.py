@@ -14,7 +14,7 @@ from registrail.functions.statements import TABLE_SUFFIX
 from registrail.functions.text import strip
 from registrail.functions.times import moment, now
 from registrail.operators.documents import VERDICTS, flatten
-from registrail.operators.keyed import absent_from
+from registrail.operators.keyed import absent_from, broadcast_size
 from registrail.operators.records import malformed_reason, split_lines
 from registrail.operators.upsert import with_outcome
 from registrail.reports.register import registered_after
@@ -23,7 +23,7 @@ from registrail.sources.countries import listed_tables, resolve_code
 from registrail.sources.files import Part, read_folders, write_split
 from registrail.sources.scratch import materialize, scratch_scope
 from registrail.sources.stage import Stage, open_stage
-from registrail.sources.tables import Commit
+from registrail.sources.tables import Commit, Content, StoredRevision
 
 
 class UnreadableDocuments(ValueError):
@@ -72,7 +72,7 @@ def first_load(
     bulk_load(warehouse, stage, load_time)
     curated = backfill(warehouse, backfill_time, strict)
     analysis = warehouse.analysis
-    analysis.publish(analysis.latest(), [], progress={"consumed": curated.version})
+    analysis.publish(analysis.latest(), Content(), progress={"consumed": curated.version})
 
 
 def load_and_list_registered_after(
@@ -96,7 +96,7 @@ def bulk_load(warehouse: Warehouse, stage: Stage | str, run_time: datetime | Non
         loaded, malformed = _store_records(files, run_time or now(), raw.new_folder())
     counts = {"inserted": loaded.rows, "malformed": malformed.rows}
     outputs = {"malformed": malformed.folders}
-    return raw.publish(parent, loaded.folders, outputs, counts, {"replaced": parent.version})
+    return raw.publish(parent, Content.of(loaded), outputs, counts, {"replaced": parent.version})
 
 
 def load_new_files(
@@ -113,11 +113,12 @@ def load_new_files(
         loaded, malformed = _store_records(stage.contents(new), run_time, raw.new_folder())
     if not loaded.rows:
         return None
-    (layer,) = loaded.folders
-    changes, progress = warehouse.raw_feed.write_revision(parent, layer, run_time)
+    (folder,) = loaded.folders
+    changes, progress = warehouse.raw_feed.write_revision(parent, folder, run_time)
+    key_bytes = raw.read_revision(folder).agg(broadcast_size(FILE_KEY)).first()[0]
     return raw.publish(
         parent,
-        raw.on_top(parent.layers, layer),
+        raw.revised(parent.content, StoredRevision(folder, {"inserted": loaded.rows}, key_bytes)),
         {"changes": changes, "malformed": malformed.folders},
         {"inserted": loaded.rows, "malformed": malformed.rows},
         progress,
@@ -134,13 +135,13 @@ def backfill(
     instead, and nothing is published.
     """
     curated, parent, source = warehouse.curated, warehouse.curated.latest(), warehouse.raw.latest()
-    documents = warehouse.raw.read(source.layers).withColumns(
+    documents = warehouse.raw.read(source.content).withColumns(
         {"inserted_at": moment(run_time or now()), "raw_load_timestamp": F.col("load_timestamp")}
     )
     sifted = sift(flatten(documents), curated.new_folder(), strict)
     return curated.publish(
         parent,
-        sifted.part.folders,
+        Content.of(sifted.part),
         sifted.outputs,
         {"inserted": sifted.part.rows, **sifted.counts},
         {"consumed": source.version, "replaced": parent.version},

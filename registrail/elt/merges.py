@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from registrail.functions.comparison import or_stand_in
 from registrail.functions.times import moment, within_lookback
 from registrail.operators.changes import is_insert
-from registrail.operators.keyed import absent_from, evaluate_once, latest_per_key, lookup
-from registrail.operators.records import first_record
+from registrail.operators.keyed import absent_from, latest_per_key, lookup
 from registrail.operators.upsert import OUTCOME, incoming, overwrite, upsert, with_outcome
 from registrail.schemas import (
     BUSINESS_KEY,
@@ -79,8 +78,10 @@ def files_to_load(listing: DataFrame, raw: DataFrame) -> DataFrame:
     """The listed files that are new or have another modified time than some stored row.
 
     This needs no content, so the files that an ingest run has seen before are never opened again.
+    Only the raw rows of listed files are aggregated.
     """
-    stored = raw.groupBy(*FILE_KEY).agg(
+    listed = raw.join(listing.select(*FILE_KEY), FILE_KEY, "left_semi")
+    stored = listed.groupBy(*FILE_KEY).agg(
         F.min("s3_last_modified").alias("oldest"),
         F.max("s3_last_modified").alias("newest"),
         F.lit(True).alias("is_stored"),
@@ -96,12 +97,6 @@ def with_load_times(files: DataFrame, run_time: datetime) -> DataFrame:
     return renamed.withColumn("load_timestamp", moment(run_time))
 
 
-def first_records(files: DataFrame, run_time: datetime) -> DataFrame:
-    """One raw row for each file that holds a record. An ingest run keeps only the first."""
-    read = evaluate_once(files, raw_data=first_record(F.col("file_text"))).drop("file_text")
-    return with_load_times(read.where(F.col("raw_data").isNotNull()), run_time)
-
-
 def raw_revision(raw: DataFrame, sources: DataFrame) -> DataFrame:
     """Insert new files, and overwrite rows whose modified time differs in either direction."""
     other_time = F.col("s3_last_modified") != incoming("s3_last_modified")

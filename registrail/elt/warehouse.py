@@ -31,8 +31,8 @@ QUARANTINE = combined(RAW, columns(unreadable=UNREADABLE))
 class Warehouse:
     """The raw, curated and analysis tables, their change feeds and their run log, under ``root``.
 
-    The analysis table is a copy for other readers, and may be kept elsewhere. ``countries`` holds
-    the curated table as it was last published for questions.
+    The analysis table is a copy for other readers, and may be kept elsewhere. ``countries`` are
+    the views of the curated table that questions are asked of.
     """
 
     def __init__(
@@ -49,7 +49,7 @@ class Warehouse:
         self.analysis = Table(spark, analysis_path or f"{root}/analysis", CURATED, BUSINESS_KEY)
         self.raw_feed = Feed(self.raw, order=["s3_last_modified", "file_name"])
         self.curated_feed = Feed(self.curated, order=["inserted_at", "entity_uuid"])
-        self.countries = CountryTables(spark, f"{root}/countries")
+        self.countries = CountryTables(self.curated)
         self.runs = RunLog(spark, f"{root}/runs", deployment_id)
 
     def register_views(self, prefix: str = "register") -> dict[str, str]:

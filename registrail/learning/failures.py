@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from registrail.learning.phrases import with_phrases
 from registrail.schemas import ATTEMPT_KEY, columns
 from registrail.sources.scratch import materialize_measured
-from registrail.sources.tables import Table
+from registrail.sources.tables import Content, Table
 
 FEATURES = 2**16
 PENALTY = 2.0
@@ -53,7 +53,7 @@ class FailureModel:
             regression.fit(_with_features(examples)).save(saved[0])
         share = seen["failures"] / seen["tries"] if seen["tries"] else 0.5
         self._versions.publish(
-            self._versions.latest(), [], {"model": saved}, seen, {"failure_share": share}
+            self._versions.latest(), Content(), {"model": saved}, seen, {"failure_share": share}
         )
         return self
 

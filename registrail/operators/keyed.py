@@ -57,24 +57,41 @@ def absent_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataF
     return lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
-def matching(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows that equal some ``wanted`` row in the ``on`` columns; null equals null."""
-    return _null_safe_join(rows, wanted, on, "left_semi")
-
-
 def not_matching(rows: DataFrame, unwanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows that equal no ``unwanted`` row in the ``on`` columns; null equals null."""
-    return _null_safe_join(rows, unwanted, on, "left_anti")
+    probe = unwanted.select(*on).toDF(*[f"_other_{name}" for name in on])
+    same = all_of(F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in on)
+    return rows.join(probe, same, "left_anti")
+
+
+def broadcast_size(keys: Sequence[str]) -> Column:
+    """An aggregate: the bytes that a broadcast of some key columns would take."""
+    text = F.concat_ws("", *[F.col(name).cast("string") for name in keys])
+    return F.zeroifnull(F.sum(2 * F.octet_length(text) + BROADCAST_ROW_BYTES))
+
+
+def may_broadcast(size: int) -> bool:
+    """Whether so many bytes are few enough to send to every executor."""
+    return size <= BROADCAST_BYTES
 
 
 def fits_in_broadcast(keys: DataFrame) -> bool:
-    """Whether rows of key columns are small enough to send to every executor, by measuring them.
+    """Whether rows of key columns may be broadcast, by measuring them.
 
     Spark's own estimate comes from the size of their files, which documents make far too large.
     """
-    text = F.concat_ws("", *[F.col(name).cast("string") for name in keys.columns])
-    size = keys.agg(F.sum(2 * F.octet_length(text) + BROADCAST_ROW_BYTES)).first()[0]
-    return (size or 0) <= BROADCAST_BYTES
+    return may_broadcast(keys.agg(broadcast_size(keys.columns)).first()[0])
+
+
+def build_side(keys: DataFrame, size: int | None = None) -> DataFrame:
+    """Keys to filter a large table by, so that the table need not be sorted.
+
+    They are broadcast if their ``broadcast_size``, known or measured now, allows it. Otherwise each
+    partition of the table gets its share of them.
+    """
+    if fits_in_broadcast(keys) if size is None else may_broadcast(size):
+        return F.broadcast(keys)
+    return keys.distinct().hint("shuffle_hash")
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -91,9 +108,3 @@ def evaluate_once(rows: DataFrame, **costly: Column) -> DataFrame:
     """
     values = F.struct(*[value.alias(name) for name, value in costly.items()])
     return rows.select("*", F.inline(F.array(values)))
-
-
-def _null_safe_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    probe = other.select(*on).toDF(*[f"_other_{name}" for name in on])
-    same = all_of(F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in on)
-    return rows.join(probe, same, how)

@@ -85,6 +85,7 @@ def scan(
     keys: Sequence[str],
     order: Sequence[str],
     like: DataFrame | None = None,
+    about_rows: int | None = None,
     **steps: Step,
 ) -> DataFrame:
     """Add one column per step, computed along each key's rows in ascending ``order``.
@@ -92,9 +93,11 @@ def scan(
     ``order`` should tell a key's rows apart. Without keys, the whole table is one sequence.
 
     The sample is drawn from ``like`` if it is given: rows with about the same keys and order that
-    are cheaper to read. It decides only how the work is shared out, never the result.
+    are cheaper to read. ``about_rows`` spares counting them. Both decide only how the work is
+    shared out, never the result.
     """
-    slice_number = _slicing(rows if like is None else like, keys, order)
+    like = rows if like is None else like
+    slice_number = _slicing(like, like.count() if about_rows is None else about_rows, keys, order)
     if slice_number is None:
         sliced, group, carried = rows, keys, dict.fromkeys(steps, F.lit(None))
     else:
@@ -109,9 +112,10 @@ def scan(
     return sliced.select(*rows.columns, *results)
 
 
-def _slicing(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
+def _slicing(
+    rows: DataFrame, total: int, keys: Sequence[str], order: Sequence[str]
+) -> Column | None:
     """Each row's slice, rising with ``order`` and null in small keys. None if no key is large."""
-    total = rows.count()
     # A table without keys would get no parallelism at all, so it is always cut.
     least = MIN_SLICE_ROWS if keys else SAMPLES_PER_SLICE
     slices = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)

@@ -22,10 +22,11 @@ from registrail.questions.guard import statement_verdicts
 from registrail.questions.models import ChatModel, Model, RecordedModel, Translator
 from registrail.questions.routing import describe_tables, only_routed, route
 from registrail.questions.service import QuestionService
-from registrail.schemas import ATTEMPT_KEY, TURN_KEY
+from registrail.schemas import ATTEMPT_KEY, BUSINESS_KEY, TURN_KEY
 from registrail.sources.countries import CountryTables
-from registrail.sources.datasets import load
+from registrail.sources.datasets import load, path_of
 from registrail.sources.scratch import new_folder
+from registrail.sources.tables import Table
 
 # Names the function that connects to a live model, as "package.module:function".
 CHAT_SETTING = "spark.registrail.chat"
@@ -107,14 +108,19 @@ def repair_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return prompts.repair_requests(log, catalog)
 
 
-def generate_sql_batch(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:
-    """A reply and its statement for each routed question. Nothing is run."""
+def generate_sql_batch(
+    spark: SparkSession, data_dir: str, model: Model | None = None, path: str | None = None
+) -> DataFrame:
+    """A reply and its statement for each routed question. Nothing is run.
+
+    The replies are stored under ``path``, so that a call with the same path asks nothing twice.
+    """
     requests = (
         only_routed(_routed(spark, data_dir))
         .withColumn("history_text", F.lit(""))
         .select(*TURN_KEY, F.lit(1).alias("attempt"), "table_name", prompts.question_messages())
     )
-    translator = Translator(spark, model or _recorded(spark, data_dir), new_folder(spark))
+    translator = Translator(spark, model or _recorded(spark, data_dir), path or new_folder(spark))
     return translator.translate(requests).select(
         *TURN_KEY, "table_name", "outcome", "reply", "sql_text", "call_error"
     )
@@ -151,9 +157,14 @@ def default_limit(
     )
 
 
-def answer_questions(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:
-    """How each waiting question ends. Unless given a model, it replays the recorded replies."""
-    service = _service(spark, data_dir, model or _recorded(spark, data_dir))
+def answer_questions(
+    spark: SparkSession, data_dir: str, model: Model | None = None, path: str | None = None
+) -> DataFrame:
+    """How each waiting question ends. Unless given a model, it replays the recorded replies.
+
+    Replies, answers and the log are stored under ``path``.
+    """
+    service = _service(spark, data_dir, model or _recorded(spark, data_dir), path)
     return service.answer(load(spark, data_dir, "questions"), RUN_TIME)
 
 
@@ -172,25 +183,23 @@ def repair_failed_sql(spark: SparkSession, data_dir: str, model: Model | None =
 
 
 def follow_up_conversations(
-    spark: SparkSession, data_dir: str, model: Model | None = None
+    spark: SparkSession, data_dir: str, model: Model | None = None, path: str | None = None
 ) -> DataFrame:
-    """All conversations carried to their end, with the turns that each question had in memory.
-
-    A given model is asked turn by turn. Recorded replies cost nothing, so they are asked ahead.
-    """
-    service = _service(spark, data_dir, model or _recorded(spark, data_dir))
-    turns = service.converse(load(spark, data_dir, "questions"), RUN_TIME, 1 if model else None)
+    """All conversations carried to their end, with the turns that each question had in memory."""
+    service = _service(spark, data_dir, model or _recorded(spark, data_dir), path)
+    turns = service.converse(load(spark, data_dir, "questions"), RUN_TIME)
     listed = F.array_join(F.col("memory_turns").cast("array<string>"), ",")
     return turns.select(*TURN_KEY, "outcome", "stored", listed.alias("memory_turns"))
 
 
 def answer_questions_live(
-    spark: SparkSession, data_dir: str, model: Model | None = None
+    spark: SparkSession, data_dir: str, model: Model | None = None, path: str | None = None
 ) -> DataFrame:
     """The answers of a live model: a row per question and answer row, or one row without an answer.
 
     The model is ``model``, or else the one that the setting ``spark.registrail.chat`` names. With
     neither, no language model is called: statements are proposed from the query log's successes.
+    ``proposed_by`` names the kind of model in every row: ChatModel, StatementSuggester or your own.
     """
     connect = spark.conf.get(CHAT_SETTING, None)
     if model is None and connect:
@@ -198,10 +207,11 @@ def answer_questions_live(
     if model is None:
         log = load(spark, data_dir, "query_log")
         model = StatementSuggester(spark, new_folder(spark)).train(log)
-    service = _service(spark, data_dir, model)
+    service = _service(spark, data_dir, model, path)
     outcomes = service.answer(load(spark, data_dir, "questions"))
     return outcomes.join(service.answers(), TURN_KEY, "left").select(
         *outcomes.columns,
+        F.lit(type(model).__name__).alias("proposed_by"),
         "position",
         F.to_json("column_names").alias("column_names"),
         F.to_json("cells").alias("cells"),
@@ -222,12 +232,18 @@ def _recorded(spark: SparkSession, data_dir: str) -> RecordedModel:
 
 
 def _country_tables(spark: SparkSession, data_dir: str) -> CountryTables:
-    return CountryTables(spark, new_folder(spark)).publish(load(spark, data_dir, "businesses"))
+    """Views of the businesses where they lie, with all the columns that they have."""
+    path = path_of(data_dir, "businesses")
+    businesses = Table(spark, new_folder(spark), spark.read.parquet(path).schema, BUSINESS_KEY)
+    businesses.adopt(path)
+    return CountryTables(businesses)
 
 
-def _service(spark: SparkSession, data_dir: str, model: Model) -> QuestionService:
+def _service(
+    spark: SparkSession, data_dir: str, model: Model, path: str | None = None
+) -> QuestionService:
     return QuestionService(
-        new_folder(spark),
+        path or new_folder(spark),
         model,
         _country_tables(spark, data_dir),
         catalog=load(spark, data_dir, "table_columns"),

@@ -1,4 +1,7 @@
-"""Queries about the businesses, about the questions people ask, and what can be learned of both."""
+"""Queries about the businesses, about the questions people ask, and what can be learned of both.
+
+Those that learn a model save it under ``path``, where its class finds it again.
+"""
 
 from __future__ import annotations
 
@@ -103,20 +106,20 @@ def question_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_question_failure(
-    spark: SparkSession, data_dir: str, split: datetime = LOG_SPLIT
+    spark: SparkSession, data_dir: str, split: datetime = LOG_SPLIT, path: str | None = None
 ) -> DataFrame:
     """The risk of failure for each later question, learned from the earlier ones."""
     tries, earlier = first_tries(load(spark, data_dir, "query_log")), _before("logged_at", split)
-    model = FailureModel(spark, new_folder(spark)).train(tries.where(earlier))
+    model = FailureModel(spark, path or new_folder(spark)).train(tries.where(earlier))
     return model.score(tries.where(~earlier)).select(*TURN_KEY, "failed", "risk")
 
 
 def suggest_sql_from_history(
-    spark: SparkSession, data_dir: str, split: datetime = LOG_SPLIT
+    spark: SparkSession, data_dir: str, split: datetime = LOG_SPLIT, path: str | None = None
 ) -> DataFrame:
     """A statement for each later question, learned from earlier successes, beside the real one."""
     log, earlier = load(spark, data_dir, "query_log"), _before("logged_at", split)
-    suggester = StatementSuggester(spark, new_folder(spark)).train(log.where(earlier))
+    suggester = StatementSuggester(spark, path or new_folder(spark)).train(log.where(earlier))
     later = successes(log.where(~earlier)).withColumn("table_name", table_of("country"))
     return suggester.suggest(later).select(
         *ATTEMPT_KEY, F.col("sql_text").alias("actual_sql"), "suggested_sql"
@@ -124,12 +127,12 @@ def suggest_sql_from_history(
 
 
 def infer_business_type(
-    spark: SparkSession, data_dir: str, split: datetime = REGISTER_SPLIT
+    spark: SparkSession, data_dir: str, split: datetime = REGISTER_SPLIT, path: str | None = None
 ) -> DataFrame:
     """A legal form for each newer or untyped business, learned from the names of the others."""
     named = load(spark, data_dir, "businesses").where(F.isnotnull("name"))
     known = F.isnotnull("business_type_slug") & _before("inserted_at", split)
-    model = BusinessTypeModel(spark, new_folder(spark)).train(named.where(known))
+    model = BusinessTypeModel(spark, path or new_folder(spark)).train(named.where(known))
     return model.predict(named.where(~known).select(*BUSINESS_KEY, "name", "business_type_slug"))
 
 

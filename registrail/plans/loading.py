@@ -80,7 +80,8 @@ def country_table_scan(spark: SparkSession, data_dir: str, country: str = " ug "
     resolve_code(country, names)
     codes = [name.removesuffix(TABLE_SUFFIX) for name in names]
     businesses = load(spark, data_dir, "businesses").where(F.col("country").isin(codes))
-    return CountryTables(spark, new_folder(spark)).publish(businesses, names).select(country)
+    tables = CountryTables(Table(spark, new_folder(spark), CURATED, BUSINESS_KEY), names)
+    return tables.publish(businesses).select(country)
 
 
 def write_with_defaults(
@@ -98,5 +99,4 @@ def seed_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     warehouse.curated.adopt(path_of(data_dir, "businesses"))
     warehouse.analysis.adopt(path_of(data_dir, "analysis_businesses"))
-    loads.seed_analysis(warehouse)
-    return warehouse.analysis.read_outcomes()
+    return warehouse.analysis.read_outcomes(loads.seed_analysis(warehouse))

@@ -38,44 +38,57 @@ def merge_raw_files(
     lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
     """The raw table after one ingest run, with what the run did to each row."""
-    raw = _after_ingest(spark, data_dir, run_time, lookback_days).raw
-    return with_key(raw.read_outcomes()).select(*RAW.names, "registration_number", "outcome")
+    warehouse = _before_ingest(spark, data_dir)
+    run = hops.ingest(warehouse, stage_of(spark, data_dir), run_time, lookback_days)
+    merged = with_key(warehouse.raw.read_outcomes(run))
+    return merged.select(*RAW.names, "registration_number", "outcome")
 
 
 def raw_change_feed(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The old and new row images that one ingest run publishes for the next hop."""
-    feed = _after_ingest(spark, data_dir, run_time, LOOKBACK_DAYS).raw_feed
-    return with_key(feed.read().drop("change_id", "committed_at"))
+    warehouse = _before_ingest(spark, data_dir)
+    hops.ingest(warehouse, stage_of(spark, data_dir), run_time)
+    return with_key(warehouse.raw_feed.read().drop("change_id", "committed_at"))
 
 
-def merge_curated(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def merge_curated(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = RUN_TIME,
+    tracking: Tracking = DEFAULT_TRACKING,
+) -> DataFrame:
     """The curated table after merging the pending raw changes, with each row's outcome."""
-    return _after_curate(spark, data_dir, run_time, DEFAULT_TRACKING).curated.read_outcomes()
+    warehouse = _before_curate(spark, data_dir)
+    return warehouse.curated.read_outcomes(hops.curate(warehouse, run_time, tracking))
 
 
 def merge_curated_null_safe(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """The curated merge with every change to or from null counted, and ``entity_uuid`` tracked."""
-    return _after_curate(spark, data_dir, run_time, EXACT_TRACKING).curated.read_outcomes()
+    return merge_curated(spark, data_dir, run_time, EXACT_TRACKING)
 
 
 def curated_change_feed(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """The old and new row images that one curated merge publishes for the analysis hop."""
-    feed = _after_curate(spark, data_dir, run_time, DEFAULT_TRACKING).curated_feed
-    return feed.read().drop("change_id", "committed_at")
+    warehouse = _before_curate(spark, data_dir)
+    hops.curate(warehouse, run_time)
+    return warehouse.curated_feed.read().drop("change_id", "committed_at")
 
 
-def merge_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_analysis(spark: SparkSession, data_dir: str, mirror: bool = False) -> DataFrame:
     """The analysis table after copying in the pending curated changes, with each row's outcome."""
-    return _after_replicate(spark, data_dir, mirror=False).analysis.read_outcomes()
+    warehouse = new_warehouse(spark)
+    warehouse.curated_feed.adopt(path_of(data_dir, "business_changes"))
+    warehouse.analysis.adopt(path_of(data_dir, "analysis_businesses"))
+    return warehouse.analysis.read_outcomes(hops.replicate(warehouse, mirror))
 
 
 def merge_analysis_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis table as a true mirror: deleted businesses go, changed ones are stored once."""
-    return _after_replicate(spark, data_dir, mirror=True).analysis.read_outcomes()
+    return merge_analysis(spark, data_dir, mirror=True)
 
 
 def incremental_refresh(
@@ -150,30 +163,16 @@ def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(merges.one_row_per_business(load(spark, data_dir, "businesses")))
 
 
-def _after_ingest(
-    spark: SparkSession, data_dir: str, run_time: datetime, lookback_days: int
-) -> Warehouse:
+def _before_ingest(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = new_warehouse(spark)
     warehouse.raw.adopt(path_of(data_dir, "raw_documents"))
-    hops.ingest(warehouse, stage_of(spark, data_dir), run_time, lookback_days)
     return warehouse
 
 
-def _after_curate(
-    spark: SparkSession, data_dir: str, run_time: datetime, tracking: Tracking
-) -> Warehouse:
+def _before_curate(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = new_warehouse(spark)
     warehouse.raw_feed.adopt(path_of(data_dir, "raw_changes"))
     warehouse.curated.adopt(path_of(data_dir, "businesses"))
-    hops.curate(warehouse, run_time, tracking)
-    return warehouse
-
-
-def _after_replicate(spark: SparkSession, data_dir: str, mirror: bool) -> Warehouse:
-    warehouse = new_warehouse(spark)
-    warehouse.curated_feed.adopt(path_of(data_dir, "business_changes"))
-    warehouse.analysis.adopt(path_of(data_dir, "analysis_businesses"))
-    hops.replicate(warehouse, mirror)
     return warehouse
 
 

@@ -27,7 +27,7 @@ def periodic_ingest(
     lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
     """The raw table as an ingest run every five minutes builds it, with each file's load count."""
-    hop = IngestHop(new_warehouse(spark), interval, lookback_days, write_feed=False)
+    hop = IngestHop(new_warehouse(spark), interval, lookback_days)
     drain(start_hop(hop, stream(spark, data_dir, "stage_files")))
     return with_key(hop.table.read()).select(*RAW.names, "registration_number", "loads")
 
@@ -36,7 +36,7 @@ def stream_raw_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table after every raw commit has been merged at its own time."""
     warehouse = new_warehouse(spark)
     warehouse.curated.adopt(path_of(data_dir, "businesses"))
-    drain(start_hop(CurateHop(warehouse, write_feed=False), stream(spark, data_dir, "raw_changes")))
+    drain(start_hop(CurateHop(warehouse), stream(spark, data_dir, "raw_changes")))
     return warehouse.curated.read()
 
 

@@ -1,4 +1,8 @@
-"""Running generated statements on the country tables, and keeping their answers."""
+"""Running generated statements on the country tables, and keeping their answers.
+
+Every statement takes the same path: it is one Spark query, whose answer the executors write with
+its types and in its order. Only the number of rows and a short preview come back.
+"""
 
 from __future__ import annotations
 
@@ -8,29 +12,28 @@ import time
 import uuid
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager, nullcontext
+from contextlib import contextmanager, nullcontext
 from datetime import timedelta
 from itertools import batched
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, AtomicType, DataType, MapType, StructType
 
 from registrail.operators.keyed import absent_from
+from registrail.operators.ordered import scan, total_so_far
 from registrail.questions.guard import STATEMENTS_AT_ONCE, Checked, Guard
 from registrail.questions.memory import PREVIEW_ROWS
 from registrail.questions.prompts import DEFAULT_LIMIT
-from registrail.schemas import BIGINT, INT, TEXT, columns, combined
+from registrail.schemas import BIGINT, BOOLEAN, INT, TEXT, columns, combined
 from registrail.session import error_text
 from registrail.sources.countries import CountryTables
-from registrail.sources.files import from_rows, read_folders, write_part
-from registrail.sources.tables import Table
-
-Cells = list[str | None]
+from registrail.sources.files import from_rows, write_measured
+from registrail.sources.tables import Content, Table
 
 STATEMENT_KEY = ["table_name", "sql_text"]
 RESULTS = columns(
@@ -44,15 +47,18 @@ RESULTS = columns(
     column_count=INT,
     column_names=ArrayType(TEXT),
     result_rows=ArrayType(TEXT),
-    short_answer=ArrayType(ArrayType(TEXT)),
-    answer_folder=TEXT,
+    reusable=BOOLEAN,
 )
-ANSWER_ROWS = columns(answer_id=TEXT, position=BIGINT, cells=ArrayType(TEXT))
-
-# An answer whose limit is at most this is fetched and stored in its result; executors write others.
-FETCH_LIMIT = 200
-# Tables of at most this size are held in memory as one partition, so no statement needs a shuffle.
-SMALL_TABLES_BYTES = 4 * 2**20
+# What all stored answers have in common. Each also has its own typed columns c0, c1 and so on.
+ANSWER_ROWS = columns(answer_id=TEXT, place=BIGINT, cells=ArrayType(TEXT))
+
+DEFAULT_TIMEOUT = timedelta(minutes=30)
+PREVIEW_CELL_LENGTH = 1000
+# A row's place counts up from a multiple of this in each partition.
+PLACES_PER_PARTITION = 2**33
+# The SQLSTATE classes of errors that lie in a statement or its data, and so would come again:
+# unsupported feature, cardinality, data, syntax or access rule, and an error raised on purpose.
+STATEMENT_ERROR_CLASSES = ("0A", "21", "22", "42", "P0")
 # A bad cast is an error, a path is not a table, and "${env:NAME}" is only text.
 STATEMENT_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
@@ -72,16 +78,15 @@ class _Result(NamedTuple):
     column_count: int | None = None
     column_names: list[str] | None = None
     result_rows: list[str] | None = None
-    short_answer: list[Cells] | None = None
-    answer_folder: str | None = None
+    reusable: bool = True
 
 
 class StatementRunner:
     """Runs each distinct statement once, as a Spark query, and stores the result under ``path``.
 
-    A result is reused until the tables are published anew. ``workers`` statements are under way
-    at a time, and one that outlasts ``timeout`` is stopped and fails. One statement's failure
-    affects no other.
+    A result is reused until the tables' rows change. ``workers`` statements are under way at a
+    time, and one that outlasts ``timeout`` is stopped and fails. Such a failure, like any that is
+    the cluster's fault, is not reused. One statement's failure affects no other.
     """
 
     def __init__(
@@ -89,7 +94,7 @@ class StatementRunner:
         tables: CountryTables,
         path: str,
         default_limit: int = DEFAULT_LIMIT,
-        timeout: timedelta | None = None,
+        timeout: timedelta | None = DEFAULT_TIMEOUT,
         workers: int = 8,
     ):
         self.spark = tables.spark
@@ -97,70 +102,78 @@ class StatementRunner:
         self.default_limit = default_limit
         self.timeout = timeout
         self.workers = workers
-        layout = combined(RESULTS, columns(edition=TEXT))
-        self._results = Table(self.spark, path, layout, [*STATEMENT_KEY, "edition"])
+        keys = [*STATEMENT_KEY, "edition"]
+        layout = combined(RESULTS, columns(edition=TEXT), required=keys)
+        self._results = Table(self.spark, path, layout, keys)
         self._guard = Guard(self.spark)
+        self._sessions: dict[str, tuple[Content, SparkSession]] = {}
 
     def run(self, statements: DataFrame) -> DataFrame:
         """Add its result to each row with a ``table_name`` and a ``sql_text``.
 
         ``outcome`` is refused, failed or ok, and null without a statement. An answer is computed
-        over the whole table, then cut to the default limit unless it has a LIMIT of its own.
+        over the whole table, then cut to the default limit unless it has a LIMIT of its own. All
+        statements see the tables as they were when this was called.
         """
-        edition = f"tables {self.tables.version()}, limit {self.default_limit}"
-
-        def known() -> DataFrame:
-            results = self._results.read().where(F.col("edition") == edition)
-            return results.drop("edition", "short_answer", "answer_folder")
-
+        content = self.tables.content()
+        asked_of = f"{content} {self.tables.schema.simpleString()} {self.default_limit}"
+        edition = uuid.uuid5(uuid.NAMESPACE_URL, asked_of).hex
+        current = F.col("edition") == edition
         wanted = statements.select(*STATEMENT_KEY).dropna().distinct()
-        new = absent_from(wanted, known(), STATEMENT_KEY)
+        reusable = self._results.read().where(current & F.col("reusable"))
+        new = absent_from(wanted, reusable, STATEMENT_KEY)
         for batch in batched(new.toLocalIterator(), STATEMENTS_AT_ONCE):
-            results = self._run_batch(batch)
-            rows = from_rows(self.spark, results, RESULTS).withColumn("edition", F.lit(edition))
-            written = [result.answer_folder for result in results if result.answer_folder]
-            self._results.revise(rows, outputs={"answers": written})
-        return statements.join(known(), STATEMENT_KEY, "left")
+            self._store(self._run_batch(batch, content), edition)
+        results = self._results.read().where(current).drop("edition", "reusable")
+        return statements.join(results, STATEMENT_KEY, "left")
+
+    def answer(self, answer_id: str) -> DataFrame:
+        """One stored answer, with the names, the types and the order that its statement gave it."""
+        result = self._results.read().where(F.col("answer_id") == answer_id).first()
+        if result is None:
+            raise LookupError(f"There is no answer {answer_id}")
+        stored = self.spark.read.parquet(self._folder_of(answer_id))
+        return stored.orderBy("place").drop(*ANSWER_ROWS.names).toDF(*result.column_names)
 
     def answer_rows(self) -> DataFrame:
-        """Every stored answer: its ``column_names``, and its ``cells`` by rising ``position``."""
-        results = self._results.read()
-        short = F.posexplode("short_answer").alias("position", "cells")
-        names = results.select("answer_id", "column_names")
-        written = self._results.output("answers", ANSWER_ROWS).join(names, "answer_id")
-        return results.select(*names.columns, short).unionByName(written)
-
-    def _run_batch(self, batch: Sequence[Row]) -> list[_Result]:
-        with ExitStack() as opened:
-            names = {statement.table_name for statement in batch}
-            sessions = {name: opened.enter_context(self._session_for(name)) for name in names}
-            pool = opened.enter_context(ThreadPoolExecutor(self.workers))
+        """All answers at once: ``column_names``, and ``cells`` as text by ``position`` from 0."""
+        stored = self._results.output("answers", ANSWER_ROWS)
+        numbered = scan(stored, ["answer_id"], ["place"], number=total_so_far(F.lit(1)))
+        return numbered.join(self._results.read(), "answer_id").select(
+            "answer_id", "column_names", (F.col("number") - 1).alias("position"), "cells"
+        )
+
+    def _store(self, results: list[_Result], edition: str) -> None:
+        table, parent = self._results, self._results.latest()
+        rows = from_rows(self.spark, results, RESULTS).withColumn("edition", F.lit(edition))
+        written = [self._folder_of(result.answer_id) for result in results if result.row_count]
+        content = table.revised(parent.content, table.write_revision(rows))
+        table.publish(parent, content, {"answers": written})
+
+    def _run_batch(self, batch: Sequence[Row], content: Content) -> list[_Result]:
+        with ThreadPoolExecutor(self.workers) as pool:
             running = [
                 pool.submit(
                     inheritable_thread_target(self.spark)(self._run_one),
-                    sessions[table_name],
+                    self._session_for(table_name, content),
                     _Result(table_name, sql_text, "ok"),
                 )
                 for table_name, sql_text in batch
             ]
             return [future.result() for future in running]
 
-    @contextmanager
-    def _session_for(self, table_name: str) -> Iterator[SparkSession]:
+    def _session_for(self, table_name: str, content: Content) -> SparkSession:
         """A session with one table and the caller's settings, but not its views or functions."""
-        session = self.spark.newSession()
-        for name, value in {**self.spark.conf.getAll, **STATEMENT_SETTINGS}.items():
-            if session.conf.isModifiable(name):
-                session.conf.set(name, value)
-        rows = self.tables.rows(table_name, session)
-        if self.tables.size_bytes() <= SMALL_TABLES_BYTES:
-            session.conf.set("spark.sql.adaptive.enabled", "false")
-            rows = rows.coalesce(1).cache()
-        rows.createTempView("`" + table_name.replace("`", "``") + "`")
-        try:
-            yield session
-        finally:
-            rows.unpersist()
+        seen, session = self._sessions.get(table_name, (None, None))
+        if seen != content:
+            session = self.spark.newSession()
+            for name, value in {**self.spark.conf.getAll, **STATEMENT_SETTINGS}.items():
+                if session.conf.isModifiable(name):
+                    session.conf.set(name, value)
+            rows = self.tables.rows(table_name, session, content)
+            rows.createTempView("`" + table_name.replace("`", "``") + "`")
+            self._sessions[table_name] = content, session
+        return session
 
     def _run_one(self, session: SparkSession, result: _Result) -> _Result:
         checked = self._guard.check(result.sql_text, result.table_name)
@@ -171,45 +184,49 @@ class StatementRunner:
             with _time_limit(session, self.timeout) if self.timeout else nullcontext():
                 result = self._answered(result, session.sql(checked.query), checked)
         except (PySparkException, Py4JJavaError) as error:
-            result = result._replace(outcome="failed", error_message=error_text(error))
+            result = result._replace(
+                outcome="failed", error_message=error_text(error), reusable=_would_recur(error)
+            )
         return result._replace(elapsed_ms=int((time.monotonic() - started) * 1000))
 
     def _answered(self, result: _Result, query: DataFrame, checked: Checked) -> _Result:
-        names = query.columns
-        result = result._replace(
-            answer_id=uuid.uuid4().hex, column_names=names, column_count=len(names)
+        """Write the answer, and take its size and preview from the same pass."""
+        names, answer_id = query.columns, uuid.uuid4().hex
+        # Columns go by position, since their names may repeat.
+        kinds = {f"c{place}": column.dataType for place, column in enumerate(query.schema)}
+        texts = {name: f"CAST({name} AS STRING)" for name in kinds}
+        rows = self._placed(query.toDF(*kinds), checked).selectExpr(
+            f"'{answer_id}' AS answer_id",
+            "place",
+            f"CAST(array({', '.join(texts.values())}) AS ARRAY<STRING>) AS cells",
+            *[f"{name if _is_storable(kinds[name]) else texts[name]} AS {name}" for name in kinds],
         )
-        answer, limit = _as_cells(query), checked.limit
-        if not checked.has_limit:
-            answer, limit = self._cut(answer, checked.has_order), self.default_limit
-        if limit is not None and limit <= FETCH_LIMIT:
-            first = [row.cells for row in answer.collect()]
-            result = result._replace(row_count=len(first), short_answer=first)
-        else:
-            folder = self._results.new_folder()
-            count, first = self._write(answer, result.answer_id, folder)
-            result = result._replace(row_count=count, answer_folder=folder)
-        return result._replace(result_rows=[_as_text(names, row) for row in first[:PREVIEW_ROWS]])
-
-    def _cut(self, answer: DataFrame, has_order: bool) -> DataFrame:
-        """The first rows of an answer, having computed all of them.
-
-        Under a plain limit Spark stops early, and whether a bad value fails the statement would
-        depend on which rows it happened to read first.
-        """
-        if not has_order:
-            return answer.orderBy("cells").limit(self.default_limit)
-        answer.selectExpr("max(hash(cells))").first()
-        return answer.limit(self.default_limit)
-
-    def _write(self, answer: DataFrame, answer_id: str, folder: str) -> tuple[int, list[Cells]]:
-        """Store a long answer in its order. Returns its size and its first rows."""
-        rows = answer.selectExpr(
-            f"'{answer_id}' AS answer_id", "monotonically_increasing_id() AS position", "cells"
+        shortened = f"transform(cells, cell -> substr(cell, 1, {PREVIEW_CELL_LENGTH})) AS cells"
+        leading = f"if(place % {PLACES_PER_PARTITION} < {PREVIEW_ROWS}, (place, {shortened}), NULL)"
+        first = f"slice(sort_array(collect_list({leading})), 1, {PREVIEW_ROWS})"
+        measures = {"rows": F.expr("count(*)"), "preview": F.expr(f"to_json({first}.cells)")}
+        seen = write_measured(rows, self._folder_of(answer_id), measures)
+        return result._replace(
+            answer_id=answer_id,
+            row_count=seen["rows"],
+            column_count=len(names),
+            column_names=names,
+            result_rows=[_as_text(names, cells) for cells in json.loads(seen["preview"])],
         )
-        part = write_part(rows, folder)
-        stored = read_folders(self.spark, part.folders, ANSWER_ROWS)
-        return part.rows, [row.cells for row in stored.orderBy("position").take(PREVIEW_ROWS)]
+
+    def _placed(self, answer: DataFrame, checked: Checked) -> DataFrame:
+        """The answer, cut if need be, with a ``place`` that rises in the order of its rows."""
+        with_place = ("*", "monotonically_increasing_id() AS place")
+        if checked.has_limit:
+            return answer.selectExpr(*with_place)
+        if checked.has_order:
+            return answer.limit(self.default_limit).selectExpr(*with_place)
+        # Under a plain limit Spark would stop early, and a bad value would fail the statement only
+        # if it happened to be read. Taking the least places reads all rows and keeps any order.
+        return answer.selectExpr(*with_place).orderBy("place").limit(self.default_limit)
+
+    def _folder_of(self, answer_id: str) -> str:
+        return f"{self._results.path}/answers/{answer_id}"
 
 
 @contextmanager
@@ -232,14 +249,24 @@ def _time_limit(session: SparkSession, timeout: timedelta) -> Iterator[None]:
         context.removeJobTag(tag)
 
 
-def _as_cells(query: DataFrame) -> DataFrame:
-    """Each row as an array of texts. Columns are taken by position, since names may repeat."""
-    places = [f"c{place}" for place in range(len(query.columns))]
-    texts = ", ".join(f"CAST({place} AS STRING)" for place in places)
-    return query.toDF(*places).selectExpr(f"array({texts}) AS cells")
+def _would_recur(error: Exception) -> bool:
+    state = error.getSqlState() if isinstance(error, PySparkException) else None
+    return isinstance(error, AnalysisException) or (state or "").startswith(STATEMENT_ERROR_CLASSES)
+
+
+def _is_storable(kind: DataType) -> bool:
+    """Whether Parquet has the type. It lacks that of a bare NULL and of calendar intervals."""
+    if isinstance(kind, StructType):
+        distinct_names = {name.lower() for name in kind.names}
+        return 0 < len(distinct_names) == len(kind) and all(_is_storable(f.dataType) for f in kind)
+    if isinstance(kind, ArrayType):
+        return _is_storable(kind.elementType)
+    if isinstance(kind, MapType):
+        return _is_storable(kind.keyType) and _is_storable(kind.valueType)
+    return isinstance(kind, AtomicType)
 
 
-def _as_text(names: Sequence[str], cells: Cells) -> str:
+def _as_text(names: Sequence[str], cells: list[str | None]) -> str:
     """A row as the query log shows it, with each value behind its column's name."""
     members = (json.dumps({name: cell}, ensure_ascii=False) for name, cell in zip(names, cells))
     return "{" + ", ".join(member[1:-1] for member in members) + "}"

@@ -33,15 +33,18 @@ REFUSALS = {
     "other_source": "A statement may read only its own country's table",
 }
 REFLECTION_FUNCTIONS = {"java_method", "reflect", "try_reflect"}
-# A computed identifier could name any function, so it counts as outside code.
-OUTSIDE_CODE_NODES = {"ScriptTransformation", "ExpressionWithUnresolvedIdentifier"}
 # Plan leaves that read no stored data. Any other leaf must be a table that is allowed by name.
 DATA_FREE_LEAVES = {
     "OneRowRelation",
     "LocalRelation",
     "ResolvedInlineTable",
     "UnresolvedInlineTable",
-    "UnresolvedTableValuedFunction",
+}
+# The table functions that make rows from their arguments alone.
+DATA_FREE_FUNCTIONS = {
+    *("range", "stack", "json_tuple", "collations", "sql_keywords"),
+    *("explode", "posexplode", "inline", "variant_explode"),
+    *("explode_outer", "posexplode_outer", "inline_outer", "variant_explode_outer"),
 }
 CLOSING_SEMICOLON = re.compile(r";(?=(?>\s|--[^\r\n]*|/\*.*?\*/)*\Z)", re.DOTALL)
 
@@ -49,8 +52,7 @@ CLOSING_SEMICOLON = re.compile(r";(?=(?>\s|--[^\r\n]*|/\*.*?\*/)*\Z)", re.DOTALL
 class Checked(NamedTuple):
     """A verdict. If it is allowed, ``query`` is the text that was checked and may be run.
 
-    The rest tells how the query ends: in an ORDER BY or in a LIMIT, with the limit's value if
-    that is a plain number.
+    The rest tells how the query ends: in an ORDER BY or in a LIMIT.
     """
 
     verdict: str
@@ -58,7 +60,6 @@ class Checked(NamedTuple):
     query: str | None = None
     has_order: bool = False
     has_limit: bool = False
-    limit: int | None = None
 
 
 class Guard:
@@ -114,20 +115,45 @@ class Guard:
             elif kind == "WithWindowDefinition":
                 expressions += _items(plan.windowDefinitions().values().toSeq())
             elif kind == "UnresolvedRelation":
-                name, *qualified = _items(plan.multipartIdentifier())
-                if qualified or name.lower() not in names:
+                *qualified, name = _lowered(plan.multipartIdentifier())
+                if qualified or name not in names:
+                    yield "other_source"
+            elif kind == "PlanWithUnresolvedIdentifier":
+                if (parts := self._spelled_out(plan)) is None:
                     yield "other_source"
-            elif kind in OUTSIDE_CODE_NODES:
+                else:
+                    children.append(plan.planBuilder().apply(parts, plan.children()))
+            elif kind == "UnresolvedTableValuedFunction":
+                *qualified, name = _lowered(plan.name())
+                if qualified or name not in DATA_FREE_FUNCTIONS:
+                    yield "outside_code" if name in REFLECTION_FUNCTIONS else "other_source"
+            elif kind == "ScriptTransformation":
                 yield "outside_code"
             elif not children and kind not in DATA_FREE_LEAVES:
                 yield "other_source"
             for part_kind, part in _parts_of(expressions):
-                if _is_outside_code(part_kind, part):
+                if part_kind == "ExpressionWithUnresolvedIdentifier":
+                    # A computed identifier could name any function.
+                    if (parts := self._spelled_out(part)) is None:
+                        yield "outside_code"
+                    else:
+                        expressions.append(part.exprBuilder().apply(parts, part.otherExprs()))
+                elif _function_name(part_kind, part) in REFLECTION_FUNCTIONS:
                     yield "outside_code"
                 elif self._subquery.isInstance(part):
                     children.append(part.plan())
             plans += [(child, names) for child in children]
 
+    def _spelled_out(self, clause: JavaObject) -> JavaObject | None:
+        """The parts of the name in an IDENTIFIER clause, if it is a constant and valid."""
+        given = clause.identifierExpr()
+        if given.nodeName() != "Literal" or "${" in given.toString():
+            return None
+        try:
+            return self._parser.parseMultipartIdentifier(given.toString())
+        except PySparkException:
+            return None
+
 
 def statement_verdicts(log: DataFrame) -> DataFrame:
     """The verdict on each distinct statement and country in a query log, and its ``uses``."""
@@ -155,7 +181,10 @@ def _items(sequence: JavaObject) -> list:
 
 
 def _parts_of(expressions: list[JavaObject]) -> Iterator[tuple[str, JavaObject]]:
-    """The expressions and all that they are made of, but for plain constants and columns."""
+    """The expressions and all that they are made of, but for plain constants and columns.
+
+    The list is used up, and whatever is added to it meanwhile is searched too.
+    """
     while expressions:
         expression = expressions.pop()
         kind = expression.nodeName()
@@ -167,20 +196,22 @@ def _parts_of(expressions: list[JavaObject]) -> Iterator[tuple[str, JavaObject]]
             expressions += _items(expression.replacements().get())
 
 
-def _is_outside_code(kind: str, expression: JavaObject) -> bool:
+def _function_name(kind: str, expression: JavaObject) -> str | None:
     if kind == "UnresolvedFunction":
-        return expression.nameParts().last().lower() in REFLECTION_FUNCTIONS
-    return kind in OUTSIDE_CODE_NODES
+        return expression.nameParts().last().lower()
+    return expression.name().funcName().lower() if kind == "UnresolvedGenerator" else None
+
+
+def _lowered(name_parts: JavaObject) -> list[str]:
+    return [part.lower() for part in _items(name_parts)]
 
 
 def _allowed(query: str, plan: JavaObject) -> Checked:
     while (kind := plan.nodeName()) in ("UnresolvedWith", "WithWindowDefinition"):
         plan = plan.child()
-    value = plan.limitExpr().toString() if kind == "GlobalLimit" else ""
     return Checked(
         "allowed",
         query=query,
         has_order=(plan.child().nodeName() if kind == "Offset" else kind) == "Sort",
         has_limit=kind in ("GlobalLimit", "LimitAll"),
-        limit=int(value) if value.isdecimal() else None,
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from registrail.functions.text import fill, or_empty, strip
+from registrail.functions.text import fill, strip
 from registrail.operators.keyed import lookup, stack, with_key_in
 from registrail.operators.ordered import scan, total_from_here, total_so_far
 from registrail.schemas import ATTEMPT_KEY, TURN_KEY
@@ -28,14 +28,38 @@ HISTORY_BLOCK = (
 )
 
 
-def is_remembered() -> Column:
-    """Whether a logged attempt enters its session's memory."""
-    return F.col("ok") & (F.size("result_rows") > 0)
+def is_remembered(attempt: Column | None = None) -> Column:
+    """Whether a logged attempt, by default the row itself, enters its session's memory."""
+    field = F.col if attempt is None else attempt.getField
+    return field("ok") & (F.size(field("result_rows")) > 0)
 
 
-def preview() -> Column:
+def preview(result_rows: Column | str = "result_rows") -> Column:
     """The first rows of an attempt's result, one per line."""
-    return F.array_join(F.slice("result_rows", 1, PREVIEW_ROWS), "\n", "")
+    return F.array_join(F.slice(result_rows, 1, PREVIEW_ROWS), "\n", "")
+
+
+def entry_of(attempt: Column) -> Column:
+    """What a memory keeps of an attempt. Entries sort in the order in which they were made."""
+    kept = [attempt[name].alias(name) for name in (*ATTEMPT_KEY, "question", "sql_text")]
+    return F.struct(*kept, preview(attempt["result_rows"]).alias("preview"))
+
+
+def newest(entries: Column, memory_size: Column) -> Column:
+    """The end of a list of entries, as much as a memory holds."""
+    held = F.least(F.size(entries), memory_size).cast("int")
+    return F.slice(entries, F.size(entries) - held + 1, held)
+
+
+def history_text(entries: Column) -> Column:
+    """A list of entries as a prompt shows it; empty text if there are none."""
+
+    def block(entry: Column, index: Column) -> Column:
+        parts = {name: entry[name] for name in ("question", "sql_text", "preview")}
+        return fill(HISTORY_BLOCK, slot=index + 1, **parts)
+
+    text = F.concat(F.lit(HISTORY_HEADER), F.array_join(F.transform(entries, block), ""))
+    return F.when(F.size(entries) > 0, text).otherwise("")
 
 
 def result_previews(log: DataFrame) -> DataFrame:
@@ -56,8 +80,8 @@ def result_previews(log: DataFrame) -> DataFrame:
 
 def entries_of(log: DataFrame) -> DataFrame:
     """The attempts of a query log that are remembered. Rows that the log repeats stay repeated."""
-    remembered = log.where(is_remembered())
-    return remembered.select(*ATTEMPT_KEY, "question", "sql_text", preview().alias("preview"))
+    entries = log.where(is_remembered()).select(F.struct("*").alias("attempt"))
+    return entries.select(entry_of(F.col("attempt")).alias("entry")).select("entry.*")
 
 
 def with_memory_size(rows: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -76,22 +100,26 @@ def recall(turns: DataFrame, entries: DataFrame, sessions: DataFrame) -> DataFra
     return _memory_at(placed, numbered, sessions).select(*turns.columns, "slot", "entry")
 
 
-def with_history(turns: DataFrame, entries: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The distinct turns with the ``history_text`` for their prompts, and its ``memory_turns``."""
+def with_memory(turns: DataFrame, entries: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The distinct turns, each with the entries in its ``memory``, oldest first."""
     placed, numbered = _along_sessions(turns, entries)
-    parts = {name: F.col(f"entry.{name}") for name in ("question", "sql_text", "preview")}
-    block = fill(HISTORY_BLOCK, slot=F.col("slot"), **parts).alias("block")
     # A list has at most its session's memory size, and becomes one prompt in any case.
     memories = (
         _memory_at(placed.select(*POINT_KEY).distinct(), numbered, sessions)
         .groupBy(*POINT_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "entry.turn", block))).alias("memory"))
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "entry"))).alias("memory"))
     )
-    text = F.concat(F.lit(HISTORY_HEADER), F.array_join("memory.block", ""))
     return lookup(placed, memories, POINT_KEY, "left").select(
+        *turns.columns, F.coalesce("memory.entry", F.array()).alias("memory")
+    )
+
+
+def with_history(turns: DataFrame, entries: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The distinct turns with the ``history_text`` for their prompts, and its ``memory_turns``."""
+    return with_memory(turns, entries, sessions).select(
         *turns.columns,
-        or_empty(text).alias("history_text"),
-        F.coalesce("memory.turn", F.array()).alias("memory_turns"),
+        history_text(F.col("memory")).alias("history_text"),
+        F.col("memory.turn").alias("memory_turns"),
     )
 
 

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrail.functions.statements import extract_statement
-from registrail.operators.keyed import absent_from, stack
+from registrail.operators.keyed import absent_from, broadcast_size, stack
+from registrail.operators.upsert import with_outcome
 from registrail.schemas import ATTEMPT_KEY, REPLIES, TEXT, columns, combined
-from registrail.sources.files import read_folders, write_split
+from registrail.sources.files import read_folders, write_measured
 from registrail.sources.scratch import materialize
-from registrail.sources.tables import Table
+from registrail.sources.tables import StoredRevision, Table
 
 TEMPERATURE = 0.0
 CALL_KEY = [*ATTEMPT_KEY, "prompt_id"]
@@ -117,23 +118,22 @@ class Translator:
         """
         table, parent = self.replies, self.replies.latest()
         requests = requests.withColumn("prompt_id", F.sha2(F.to_json("messages"), 256))
-        stored = table.read(parent.layers)
+        stored = table.read(parent.content)
         if self.retry_failed:
             stored = stored.where(F.isnotnull("reply"))
         unasked = absent_from(requests, stored, CALL_KEY)
-        by_origin = {
-            "store": requests.join(stored, CALL_KEY),
-            "model": self.model.complete(unasked.withColumn("temperature", F.lit(TEMPERATURE))),
-        }
+        asked = self.model.complete(unasked.withColumn("temperature", F.lit(TEMPERATURE)))
         replies = (
-            stack(rows.withColumn("origin", F.lit(name)) for name, rows in by_origin.items())
+            stack([requests.join(stored, CALL_KEY), asked.withColumn("is_new", F.lit(True))])
             .withColumn("sql_text", extract_statement("reply"))
             .drop("messages", "temperature")
         )
-        parts = write_split(replies, table.new_folder(), "origin", list(by_origin))
-        for layer in parts["model"].folders:
-            table.publish(parent, table.on_top(parent.layers, layer))
+        folder = table.new_folder()
+        measures = {"asked": F.count_if("is_new"), "key_bytes": broadcast_size(CALL_KEY)}
+        seen = write_measured(with_outcome(replies, "unchanged"), folder, measures)
+        if seen["asked"]:
+            revision = StoredRevision(folder, {}, seen["key_bytes"])
+            table.publish(parent, table.revised(parent.content, revision))
         outcome = F.when(F.isnull("reply"), "model_error").when(F.isnull("sql_text"), "no_sql")
-        layout = replies.drop("origin", "prompt_id").schema
-        written = read_folders(table.spark, parts["store"].folders + parts["model"].folders, layout)
+        written = read_folders(table.spark, [folder], replies.drop("is_new", "prompt_id").schema)
         return written.withColumn("outcome", outcome.otherwise("generated"))

@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrail.functions.times import moment, now
-from registrail.operators.keyed import absent_from, stack, with_key_in
-from registrail.operators.ordered import scan, total_so_far
+from registrail.operators.keyed import absent_from, stack
 from registrail.questions import prompts
-from registrail.questions.execution import StatementRunner
-from registrail.questions.memory import entries_of, with_history
+from registrail.questions.conversations import DEFAULT_LOOKAHEAD, settle
+from registrail.questions.execution import DEFAULT_TIMEOUT, StatementRunner
+from registrail.questions.memory import entries_of, with_history, with_memory, with_memory_size
 from registrail.questions.models import Model, Translator
 from registrail.questions.prompts import DEFAULT_LIMIT
 from registrail.questions.routing import only_routed, route
 from registrail.schemas import BIGINT, QUERY_LOG, SESSIONS, TEXT, TURN_KEY, columns, combined
 from registrail.sources.countries import CountryTables
 from registrail.sources.files import empty
-from registrail.sources.scratch import materialize, materialize_measured, new_folder
+from registrail.sources.scratch import materialize
 from registrail.sources.tables import Table
 
 ATTEMPTS = combined(QUERY_LOG, columns(row_count=BIGINT, answer_id=TEXT, history_id=TEXT))
@@ -46,10 +47,11 @@ class QuestionService:
         sessions: DataFrame | None = None,
         past_log: DataFrame | None = None,
         default_limit: int = DEFAULT_LIMIT,
-        timeout: timedelta | None = None,
+        timeout: timedelta | None = DEFAULT_TIMEOUT,
     ):
         self.spark = spark = tables.spark
-        self.catalog = tables.catalog() if catalog is None else catalog
+        self.tables = tables
+        self.catalog = catalog
         self.sessions = empty(spark, SESSIONS) if sessions is None else sessions
         self.past_log = empty(spark, QUERY_LOG) if past_log is None else past_log
         self.translator = Translator(spark, model, f"{path}/replies")
@@ -62,75 +64,60 @@ class QuestionService:
         Returns one row per question. ``outcome`` is invalid_code, unknown_table, no_sql, answered,
         repaired or failed; ``attempts`` counts the statements tried, and ``sql_text`` is the last.
         """
-        routed = materialize(route(questions, self.catalog))
-        asked = self._with_history(only_routed(routed), self._remembered(routed))
+        routed = self._route(questions)
+        asked = with_history(only_routed(routed), self._remembered(routed), self.sessions)
+        asked = asked.withColumn("history_id", F.sha2("history_text", 256))
         return self._finish(routed, self._attempt(asked, run_time or now()))
 
     def converse(
-        self, questions: DataFrame, run_time: datetime | None = None, lookahead: int | None = 1
+        self,
+        questions: DataFrame,
+        run_time: datetime | None = None,
+        lookahead: int = DEFAULT_LOOKAHEAD,
     ) -> DataFrame:
         """Answer each session's questions in turn order, so that each sees the answers before it.
 
-        All sessions advance together, in passes. A pass takes up to ``lookahead`` turns of each
-        that have not been answered with the history they now have. At 1 every question is asked
-        once, in as many passes as the longest session has turns. More, or None for all, asks later
-        turns early, and again if their history then changes: few passes, for some more model calls.
-        The answers that stand are the same either way.
+        Up to ``lookahead`` turns of a session are asked in one pass. That takes few passes, for two
+        or at most three model calls per question. At 1 every question is asked once, in as many
+        passes as the longest session has turns. The answers that stand are the same either way.
 
         Returns what ``answer`` does, with each turn's ``memory_turns`` and if it was ``stored``.
         """
-        run_time = run_time or now()
-        routed = materialize(route(questions, self.catalog))
-        before = materialize(with_key_in(self._remembered(routed), routed, ["session_id"]))
-        drafts = Table(self.spark, new_folder(self.spark), ATTEMPTS, TURN_KEY)
-        settled = []
-        turns, due_count = self._review(routed, before, drafts.read())
-        while due_count:
-            due = turns.where("is_due")
-            drafts.revise(self._attempt(_first_turns(due, lookahead), run_time))
-            settled.append(absent_from(turns, due, ["session_id"]))
-            unsettled = with_key_in(turns.select(*routed.columns), due, ["session_id"])
-            turns, due_count = self._review(unsettled, before, drafts.read())
-        memories = stack(part.select(*TURN_KEY, "memory_turns") for part in (*settled, turns))
+        routed, run_time = self._route(questions), run_time or now()
+        turns = with_memory(routed, self._remembered(routed), self.sessions)
+        turns = with_memory_size(turns.withColumnRenamed("memory", "logged"), self.sessions)
+        ask = partial(self._attempt, run_time=run_time)
+        settled = settle(materialize(turns), ask, ATTEMPTS, lookahead)
+        outcomes = self._finish(routed, settled.select(F.inline("attempts")))
         stored = F.coalesce(F.col("row_count") > 0, F.lit(False))
-        outcomes = self._finish(routed, drafts.read())
-        return outcomes.withColumn("stored", stored).join(memories, TURN_KEY)
+        return outcomes.withColumn("stored", stored).join(settled.drop("attempts"), TURN_KEY)
+
+    def answer_to(self, session_id: int, turn: int) -> DataFrame:
+        """The answer to one question, with the names, the types and the order of its statement."""
+        asked = (F.col("session_id") == session_id) & (F.col("turn") == turn)
+        attempt = self.log.read().where(asked & F.col("ok")).first()
+        if attempt is None:
+            raise LookupError(f"Turn {turn} of session {session_id} has no answer")
+        return self.runner.answer(attempt.answer_id)
 
     def answers(self) -> DataFrame:
-        """The rows of every logged answer, by session and turn, in ascending ``position``."""
+        """The rows of every logged answer as text, by session, turn and ``position``."""
         answered = self.log.read().where("ok").select(*TURN_KEY, "answer_id")
         return answered.join(self.runner.answer_rows(), "answer_id").drop("answer_id")
 
+    def _route(self, questions: DataFrame) -> DataFrame:
+        catalog = self.tables.catalog() if self.catalog is None else self.catalog
+        return materialize(route(questions, catalog))
+
     def _remembered(self, questions: DataFrame) -> DataFrame:
         """All memory entries so far, but those of questions that are being asked again."""
         own = absent_from(self.log.read(), questions, TURN_KEY)
         return entries_of(stack([self.past_log, own]))
 
-    def _with_history(self, turns: DataFrame, entries: DataFrame) -> DataFrame:
-        seen = with_history(turns, entries, self.sessions)
-        return seen.withColumn("history_id", F.sha2("history_text", 256))
-
-    def _review(
-        self, turns: DataFrame, before: DataFrame, attempts: DataFrame
-    ) -> tuple[DataFrame, int]:
-        """Mark as ``is_due``, and count, the turns not yet asked with the history they now have."""
-        asked = attempts.where(F.col("attempt") == 1).select(
-            *TURN_KEY, F.col("history_id").alias("asked_with")
-        )
-        entries = stack([before, entries_of(attempts)])
-        is_due = (F.col("outcome") == "routed") & ~F.equal_null("history_id", "asked_with")
-        reviewed, found = materialize_measured(
-            self._with_history(turns.join(asked, TURN_KEY, "left"), entries).withColumns(
-                {"is_due": is_due, "history_text": F.when(is_due, F.col("history_text"))}
-            ),
-            due=F.count_if("is_due"),
-        )
-        return reviewed, found["due"]
-
     def _finish(self, routed: DataFrame, attempts: DataFrame) -> DataFrame:
         """Log the attempts, and tell how each question ended."""
         logged = self.log.revise(attempts)
-        return _outcomes(routed, self.log.read(logged.layers[-1:]))
+        return _outcomes(routed, self.log.read_revision(*logged.outputs["revision"]))
 
     def _attempt(self, asked: DataFrame, run_time: datetime) -> DataFrame:
         """The log rows of a first try for each question, and of one repair for each failure."""
@@ -153,13 +140,6 @@ class QuestionService:
         return results.withColumns({"ok": ok, "error_message": error})
 
 
-def _first_turns(turns: DataFrame, count: int | None) -> DataFrame:
-    if count is None:
-        return turns
-    placed = scan(turns, ["session_id"], ["turn"], place=total_so_far(F.lit(1)))
-    return placed.where(F.col("place") <= count).drop("place")
-
-
 def _outcomes(routed: DataFrame, attempts: DataFrame) -> DataFrame:
     tried = attempts.where(F.isnotnull("sql_text"))
     turns = tried.groupBy(*TURN_KEY).agg(

@@ -11,11 +11,7 @@ from pyspark.sql.types import StructType
 
 from registrail.functions.statements import COUNTRY_CODE, TABLE_SUFFIX, is_country_table, table_of
 from registrail.functions.text import WHITE_SPACE
-from registrail.schemas import CURATED, TEXT, columns, combined
-from registrail.sources.files import Location, read_folders
-from registrail.sources.tables import Table
-
-COUNTRY_TABLE = StructType([column for column in CURATED if column.name != "country"])
+from registrail.sources.tables import Content, Table
 
 
 class InvalidCountryCode(ValueError):
@@ -49,42 +45,40 @@ def resolve_code(typed: str, tables: Iterable[str]) -> str:
 
 
 class CountryTables:
-    """A published copy of the curated table, partitioned so that a country is read alone."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        layout = combined(COUNTRY_TABLE, columns(table_name=TEXT))
-        self._store = Table(spark, path, layout, ["table_name"])
-
-    def publish(self, businesses: DataFrame, names: Iterable[str] | None = None) -> CountryTables:
-        """Replace all the tables at once.
-
-        ``names`` are the tables that exist, with or without rows; by default, those with rows.
-        """
-        parent, folder = self._store.latest(), self._store.new_folder()
-        rows = businesses.select(*COUNTRY_TABLE.names, table_of("country").alias("table_name"))
-        rows.write.partitionBy("table_name").parquet(folder)
-        if names is None:
-            names = listed_tables(read_folders(self.spark, [folder], self._store.schema))
-        self._store.publish(parent, [folder], progress={"names": sorted(names)})
+    """A view of each country's current rows in a stored table, with that table's other columns.
+
+    Nothing is copied, so the views show every refresh. ``names`` are the tables that exist, with or
+    without rows; by default, those with rows.
+    """
+
+    def __init__(self, table: Table, names: Iterable[str] | None = None):
+        self.spark = table.spark
+        self.table = table
+        self.schema = StructType([column for column in table.schema if column.name != "country"])
+        self._names = None if names is None else sorted(names)
+
+    def publish(self, businesses: DataFrame) -> CountryTables:
+        """Replace the stored table's rows, in a folder per country so that each is read alone."""
+        folder = self.table.new_folder()
+        businesses.select(*self.table.schema.names).write.partitionBy("country").parquet(folder)
+        self.table.adopt(folder)
         return self
 
-    def version(self) -> int:
-        """How often the tables have been published."""
-        return self._store.latest().version
-
-    def size_bytes(self) -> int:
-        """The stored size of all the tables."""
-        return sum(Location(self.spark, f).size_bytes() for f in self._store.latest().layers)
+    def content(self) -> Content:
+        """What the tables hold now."""
+        return self.table.latest().content
 
     def names(self) -> list[str]:
         """The tables that exist."""
-        return self._store.latest().progress.get("names", [])
+        return listed_tables(self._named()) if self._names is None else self._names
 
-    def rows(self, table_name: str, spark: SparkSession | None = None) -> DataFrame:
-        """The rows stored under a name, as seen from this or another session."""
-        stored = read_folders(spark or self.spark, self._store.latest().layers, self._store.schema)
-        return stored.where(F.col("table_name") == table_name).drop("table_name")
+    def rows(
+        self, table_name: str, spark: SparkSession | None = None, content: Content | None = None
+    ) -> DataFrame:
+        """The rows under a name, as seen from this or another session, now or in a ``content``."""
+        stored = Table(spark or self.spark, self.table.path, self.table.schema, self.table.keys)
+        country = table_name.removesuffix(TABLE_SUFFIX)
+        return stored.read(content).where(F.col("country") == country).drop("country")
 
     def register(self) -> None:
         """Make every table readable by name in the session's SQL."""
@@ -104,7 +98,12 @@ class CountryTables:
                 F.lit(column.name).alias("column_name"),
                 F.lit(column.dataType.simpleString().upper()).alias("data_type"),
             )
-            for ordinal, column in enumerate(COUNTRY_TABLE, start=1)
+            for ordinal, column in enumerate(self.schema, start=1)
         ]
-        names = F.explode(F.lit(self.names()).cast("array<string>")).alias("table_name")
-        return self.spark.range(1).select(names).select("*", F.inline(F.array(*described)))
+        return self._named().select("*", F.inline(F.array(*described)))
+
+    def _named(self) -> DataFrame:
+        if self._names is None:
+            return self.table.read().select(table_of("country").alias("table_name")).distinct()
+        names = F.explode(F.lit(self._names).cast("array<string>"))
+        return self.spark.range(1).select(names.alias("table_name"))

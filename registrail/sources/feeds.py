@@ -50,14 +50,14 @@ class Feed:
         return _appended(parent, folder, write_measured(rows, folder, _end_of_feed()))
 
     def write_revision(
-        self, parent: Commit, layer: str, run_time: datetime
+        self, parent: Commit, folder: str, run_time: datetime
     ) -> tuple[list[str], dict[str, Any]]:
         """``write`` for a stored revision, as one commit that follows all earlier ones."""
         committed_at = run_time
         if "last_committed_at" in parent.progress:
             last = datetime.fromisoformat(parent.progress["last_committed_at"])
             committed_at = max(run_time, last + MICROSECOND)
-        return self.write(parent, changes_of(self.table.read_layer(layer), committed_at))
+        return self.write(parent, changes_of(self.table.read_revision(folder), committed_at))
 
     def adopt(self, path: str) -> Commit:
         """Take over unconsumed changes from existing Parquet data, without copying them."""
@@ -65,7 +65,7 @@ class Feed:
         changes = read_folders(self.table.spark, [path], self.schema)
         end = changes.agg(*[value.alias(name) for name, value in _end_of_feed().items()]).first()
         folders, progress = _appended(parent, path, end.asDict())
-        return self.table.publish(parent, parent.layers, {"changes": folders}, progress=progress)
+        return self.table.publish(parent, parent.content, {"changes": folders}, progress=progress)
 
 
 def _appended(parent: Commit, folder: str, end: dict[str, Any]) -> tuple[list[str], dict[str, Any]]:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -20,7 +21,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._handle = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def in_full(self) -> str:
@@ -33,9 +34,6 @@ class Location:
     def is_folder(self) -> bool:
         return self._system.isDirectory(self._handle)
 
-    def entry_count(self) -> int:
-        return len(self._system.listStatus(self._handle)) if self.exists() else 0
-
     def size_bytes(self) -> int:
         return self._system.getContentSummary(self._handle).getLength()
 
@@ -70,6 +68,13 @@ class Part(NamedTuple):
     rows: int
 
 
+class Buckets(NamedTuple):
+    """A division of rows into files by the hash of their keys, which spares a join its shuffle."""
+
+    count: int
+    keys: Sequence[str]
+
+
 def unique_path(parent: str) -> str:
     """A path below ``parent`` that nobody else uses."""
     return f"{parent.rstrip('/')}/{uuid.uuid4().hex}"
@@ -93,24 +98,36 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType
     return spark.read.schema(schema).parquet(*folders) if folders else empty(spark, schema)
 
 
-def files_with_rows(stored: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Narrow a Parquet scan to the files in which ``choose`` keeps a row.
-
-    The search reads only the columns that ``choose`` looks at. Other files are not opened again.
-    """
-    file_id = "xxhash64(_metadata.file_path)"
-    found = choose(stored.withColumn("_file", F.expr(file_id))).select("_file").distinct().collect()
-    listed = ", ".join(str(row["_file"]) for row in found)
-    return stored.where(f"{file_id} IN ({listed})" if found else "false")
+def read_buckets(spark: SparkSession, path: str, schema: StructType, buckets: Buckets) -> DataFrame:
+    """A folder that was written with ``buckets``, read so that the planner knows of them."""
+    keys = ", ".join(f"`{key}`" for key in buckets.keys)
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    with _borrowed_name(spark) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
+            f"CLUSTERED BY ({keys}) INTO {buckets.count} BUCKETS LOCATION '{location}'"
+        )
+        return spark.table(name)
 
 
 def write_measured(
-    rows: DataFrame, path: str, measures: dict[str, Column], partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    measures: dict[str, Column],
+    partition_by: Sequence[str] = (),
+    buckets: Buckets | None = None,
 ) -> dict[str, Any]:
     """Write a new Parquet folder, and compute aggregates over its rows in the same pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    rows.observe(observation, *named).write.parquet(path, partitionBy=list(partition_by) or None)
+    if buckets is None:
+        writer = rows.observe(observation, *named).write
+        writer.parquet(path, partitionBy=list(partition_by) or None)
+    else:
+        # Rebalancing gives each task few buckets to write, and shares out a bucket with a hot key.
+        writer = rows.hint("rebalance", *buckets.keys).observe(observation, *named).write
+        with _borrowed_name(rows.sparkSession) as name:
+            writer.bucketBy(buckets.count, *buckets.keys).saveAsTable(name, "parquet", path=path)
     return observation.get
 
 
@@ -124,3 +141,13 @@ def write_split(rows: DataFrame, path: str, by: str, values: Sequence[str]) -> d
     """Sort rows into one folder for each of the ``values`` of a column, in a single pass."""
     counts = write_measured(rows, path, {v: F.count_if(F.col(by) == v) for v in values}, [by])
     return {v: Part([f"{path}/{by}={v}"] if counts[v] else [], counts[v]) for v in values}
+
+
+@contextmanager
+def _borrowed_name(spark: SparkSession) -> Iterator[str]:
+    """A name for an external table, through which alone Spark knows buckets. The files stay."""
+    name = f"spark_catalog.default.registrail_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from registrail.functions.times import moment
 from registrail.operators.keyed import latest_per_key
+from registrail.operators.records import with_first_record
 from registrail.schemas import FILE_KEY, UPLOAD_ORDER
 from registrail.session import configure
 from registrail.sources.folder_tree import FolderTree
@@ -26,8 +27,11 @@ class Stage(Protocol):
     def listing(self) -> DataFrame:
         """One row per file: country, file_name, last_modified, size_bytes and a ``handle``."""
 
-    def contents(self, wanted: DataFrame | None = None, since: datetime | None = None) -> DataFrame:
-        """country, file_name, last_modified and file_text of all files, or of some listed ones.
+    def contents(self, wanted: DataFrame | None = None) -> DataFrame:
+        """country, file_name, last_modified and file_text of all files, or of some listed ones."""
+
+    def first_records(self, wanted: DataFrame, since: datetime) -> DataFrame:
+        """The listed files that hold a record, with the first as ``raw_data`` in place of the text.
 
         ``since`` promises that no wanted file was modified earlier, which can spare reading.
         """
@@ -62,18 +66,24 @@ class UploadLog:
             F.max_by("upload_id", order).alias("handle"),
         )
 
-    def contents(self, wanted: DataFrame | None = None, since: datetime | None = None) -> DataFrame:
-        if wanted is None:
-            current = latest_per_key(self.uploads, FILE_KEY, UPLOAD_ORDER)
-        else:
-            recent = F.col("last_modified") >= moment(since) if since else F.lit(True)
-            ids = wanted.select(F.col("handle").alias("upload_id"))
-            current = self.uploads.where(recent).join(ids, "upload_id", "left_semi").distinct()
+    def contents(self, wanted: DataFrame | None = None) -> DataFrame:
+        uploads = self.uploads if wanted is None else self._listed(wanted)
+        current = latest_per_key(uploads, FILE_KEY, UPLOAD_ORDER)
         return current.select(*FILE_KEY, "last_modified", "file_text")
 
+    def first_records(self, wanted: DataFrame, since: datetime) -> DataFrame:
+        recent = self._listed(wanted).where(F.col("last_modified") >= moment(since))
+        # An upload can be delivered twice. Only its record is shuffled to find that out.
+        once = with_first_record(recent).dropDuplicates(["upload_id"])
+        return once.select(*FILE_KEY, "last_modified", "raw_data")
+
     def only(self, country: str) -> UploadLog:
         return UploadLog(self.uploads.where(F.col("country") == country))
 
+    def _listed(self, wanted: DataFrame) -> DataFrame:
+        ids = wanted.select(F.col("handle").alias("upload_id"))
+        return self.uploads.join(ids, "upload_id", "left_semi")
+
 
 class StageFolder:
     """A stage that is a folder tree, on a shared mount, HDFS or an object store."""
@@ -93,11 +103,14 @@ class StageFolder:
             F.col("path").alias("handle"),
         )
 
-    def contents(self, wanted: DataFrame | None = None, since: datetime | None = None) -> DataFrame:
+    def contents(self, wanted: DataFrame | None = None) -> DataFrame:
         listed = self.listing() if wanted is None else wanted
         files = listed.select(*FILE_KEY, "last_modified", F.col("handle").alias("path"))
         text = F.make_valid_utf8(F.col("content").cast("string")).alias("file_text")
         return self.tree.with_content(files).select(*FILE_KEY, "last_modified", text)
 
+    def first_records(self, wanted: DataFrame, since: datetime) -> DataFrame:
+        return with_first_record(self.contents(wanted))
+
     def only(self, country: str) -> StageFolder:
         return StageFolder(self.tree.spark, self.tree.path, [country])

@@ -1,40 +1,58 @@
 """Publishing Parquet tables whole or not at all.
 
-Spark writes every result to a new folder. One small commit file then names the folders that make
-up the table, the outputs that belong to this version (its change feed, its rejected rows) and the
-progress of the job that made it. So they all become visible together, a failed job leaves nothing
-visible, and nothing is ever overwritten. A table has one writer at a time.
+Spark writes every result to a new folder. One small commit file then names the table's folders, the
+outputs that belong to this version (its change feed, its rejected rows) and the progress of the job
+that made it. So they all become visible together, a failed job leaves nothing visible, and nothing
+is ever overwritten. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from typing import Any
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from registrail.operators.keyed import fits_in_broadcast, matching, not_matching, stack
-from registrail.operators.upsert import CURRENT_OUTCOMES, OUTCOME, current_rows, with_outcome
+from registrail.functions.comparison import all_of
+from registrail.operators.keyed import broadcast_size, build_side, may_broadcast, stack
+from registrail.operators.upsert import OUTCOME, current_rows
 from registrail.schemas import TEXT, columns, combined
-from registrail.session import configure
+from registrail.session import configure, shuffle_partitions
 from registrail.sources.files import (
+    Buckets,
     Location,
-    empty,
-    files_with_rows,
+    Part,
+    read_buckets,
     read_folders,
     unique_path,
     write_measured,
 )
 
-MAX_LAYERS = 12
-# A layer is rewritten only once the layers above it have grown to this share of its size.
-REWRITE_SHARE = 0.25
-# From this size on, a look at some keys costs less than shuffling the table to join them.
-LARGE_TABLE_BYTES = 16 * 2**20
+COUNTED_OUTCOMES = ("inserted", "updated", "deleted")
+
+
+@dataclass(frozen=True)
+class Content:
+    """A table's rows: those of ``base``, but for the keys in ``changes``, which has theirs."""
+
+    base: str | None = None
+    # Into how many buckets of keys the base is divided; 0 if it was loaded or adopted as it came.
+    buckets: int = 0
+    changes: str | None = None
+    # What a broadcast of the changed keys would take.
+    key_bytes: int = 0
+    # What has been written since the base, to keep the changes in one set.
+    copied_bytes: int = 0
+
+    @classmethod
+    def of(cls, loaded: Part) -> Content:
+        """Just the rows that a load has written."""
+        return cls(*loaded.folders)
 
 
 @dataclass(frozen=True)
@@ -42,17 +60,25 @@ class Commit:
     """One version of a table. ``progress`` is inherited from version to version."""
 
     version: int = 0
-    layers: list[str] = field(default_factory=list)
+    content: Content = Content()
     outputs: dict[str, list[str]] = field(default_factory=dict)
     counts: dict[str, int] = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
 
 
+class StoredRevision(NamedTuple):
+    """A revision that has been written and measured, but is not yet part of its table."""
+
+    folder: str
+    counts: dict[str, int]
+    key_bytes: int
+
+
 class Table:
     """A table with a declared schema, and the keys by which it is revised. Keys may repeat.
 
-    Its first layer holds the whole table as it once was. Each further layer is the revision that
-    one upsert made, and replaces all earlier rows of the keys in it.
+    It is read as its base, less the changed keys, plus the changed rows. The base is not shuffled
+    for that: either the changed keys are few enough to broadcast, or the base is bucketed by key.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
@@ -66,14 +92,22 @@ class Table:
         return Table(self.spark, self.path, combined(self.schema, extra), self.keys)
 
     def latest(self) -> Commit:
-        """The current version. Version 0 is the empty table."""
-        return self.commit(Location(self.spark, f"{self.path}/commits").entry_count())
+        """The current version, found by asking for a few names. Version 0 is the empty table."""
+
+        def is_unwritten(version: int) -> bool:
+            return not self._commit_file(version).exists()
+
+        beyond = 1
+        while not is_unwritten(beyond):
+            beyond *= 2
+        return self.commit(bisect_left(range(beyond), True, beyond // 2 + 1, key=is_unwritten) - 1)
 
     def commit(self, version: int) -> Commit:
         """A given version."""
         if version == 0:
             return Commit()
-        return Commit(**json.loads(self._commit_file(version).read_text()))
+        saved = json.loads(self._commit_file(version).read_text())
+        return Commit(**{**saved, "content": Content(**saved["content"])})
 
     def commits(self, after: int = 0, through: int | None = None) -> Iterator[Commit]:
         """The versions in a range, newest first."""
@@ -84,23 +118,31 @@ class Table:
         """A stream with one row, ``version``, for each commit as it is published."""
         return self.spark.readStream.schema("version bigint").json(f"{self.path}/commits/*.json")
 
-    def read(
-        self, layers: Sequence[str] | None = None, keys_in: DataFrame | None = None
-    ) -> DataFrame:
-        """The current rows, or those of other ``layers``; all, or those with the given keys."""
-        layers = self.latest().layers if layers is None else layers
-        return current_rows(self._overlay(layers, keys_in)).drop("_layer")
-
-    def read_outcomes(self) -> DataFrame:
-        """The current rows, each with the ``outcome`` that the latest revision had for it."""
-        layers = self.latest().layers
-        outcome = F.when(F.col("_layer") == len(layers) - 1, F.col(OUTCOME)).otherwise("unchanged")
-        return current_rows(self._overlay(layers).withColumn("outcome", outcome)).drop("_layer")
-
-    def read_layer(self, folder: str) -> DataFrame:
-        """One stored layer as a revision. Rows stored without an outcome are unchanged."""
+    def read(self, content: Content | None = None, keys_in: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those of another ``content``; all, or those with the given keys."""
+        content = content or self.latest().content
+        base, changes = self._base(content), self.read_revision(content.changes)
+        if keys_in is not None and content != Content():
+            wanted = build_side(keys_in.select(*self.keys))
+            base, changes = (self._join(rows, wanted, "left_semi") for rows in (base, changes))
+        if content.changes is None:
+            return base
+        return stack([self._untouched(base, changes, content.key_bytes), current_rows(changes)])
+
+    def read_outcomes(self, run: Commit | None) -> DataFrame:
+        """The rows after a run, each with its ``outcome``. A run without a commit changed none."""
+        folders = run.outputs.get("revision") if run else None
+        if not folders:
+            return self.read(run and run.content).withColumn("outcome", F.lit("unchanged"))
+        revision = self.read_revision(*folders)
+        others = self._untouched(self.read(run.content), revision, None)
+        touched = current_rows(revision.withColumn("outcome", F.col(OUTCOME)))
+        return stack([others.withColumn("outcome", F.lit("unchanged")), touched])
+
+    def read_revision(self, folder: str | None) -> DataFrame:
+        """A stored revision, or set of changes; no rows without a folder."""
         layout = combined(self.schema, columns(**{OUTCOME: TEXT}))
-        return read_folders(self.spark, [folder], layout).fillna("unchanged", [OUTCOME])
+        return read_folders(self.spark, [folder] if folder else [], layout)
 
     def output(
         self, name: str, schema: StructType, after: int = 0, through: int | None = None
@@ -113,26 +155,41 @@ class Table:
         """A place to write to. It means nothing until a commit names it."""
         return unique_path(f"{self.path}/data")
 
-    def write_layer(self, rows: DataFrame) -> tuple[str, dict[str, int]]:
-        """Store rows or a revision without publishing them; also count them by outcome."""
-        if OUTCOME not in rows.columns:
-            rows = with_outcome(rows, "unchanged")
-        cells = [f"CAST(`{c.name}` AS {c.dataType.simpleString()})" for c in self.schema]
-        required = [column.name for column in self.schema if not column.nullable]
-        outcomes = ("inserted", "updated", "deleted")
-        measures: dict[str, Column] = {o: F.count_if(F.col(OUTCOME) == o) for o in outcomes}
-        measures |= {f"null_{name}": F.count_if(F.isnull(name)) for name in required}
-        folder = self.new_folder()
-        measured = write_measured(rows.selectExpr(*cells, OUTCOME), folder, measures)
-        for name in required:
-            if measured[f"null_{name}"]:
-                raise ValueError(f"{name} is required, but null in {measured[f'null_{name}']} rows")
-        return folder, {name: measured[name] for name in outcomes}
+    def write_revision(self, rows: DataFrame) -> StoredRevision:
+        """Store a revision, or rows that replace those of their keys, without publishing it."""
+        outcome = F.col(OUTCOME) if OUTCOME in rows.columns else F.lit("unchanged")
+        counts = {name: F.count_if(F.col(OUTCOME) == name) for name in COUNTED_OUTCOMES}
+        measures = {**counts, "key_bytes": broadcast_size(self.keys)}
+        folder, measured = self._write(rows.withColumn(OUTCOME, outcome), measures)
+        return StoredRevision(folder, {n: measured[n] for n in counts}, measured["key_bytes"])
+
+    def revised(self, content: Content, revision: StoredRevision) -> Content:
+        """``content`` with a stored revision applied.
+
+        The revision is merged into the changes. The base is written anew instead once such merging
+        has cost as much as that, or if it needs buckets because the changed keys have become many.
+        """
+        if content.changes is None:
+            content = replace(content, changes=revision.folder, key_bytes=revision.key_bytes)
+        else:
+            old, new = self.read_revision(content.changes), self.read_revision(revision.folder)
+            copied = content.copied_bytes + self._size_of(content.changes)
+            if copied > self._size_of(content.base):
+                kept = self._untouched(self.read(content), new, revision.key_bytes)
+                return self._write_base(stack([kept, current_rows(new)]))
+            both = stack([self._untouched(old, new, revision.key_bytes), new])
+            merged = self.write_revision(both.where(F.col(OUTCOME) != "replaced"))
+            content = replace(
+                content, changes=merged.folder, key_bytes=merged.key_bytes, copied_bytes=copied
+            )
+        if content.buckets or may_broadcast(content.key_bytes):
+            return content
+        return self._write_base(self.read(content))
 
     def publish(
         self,
         parent: Commit,
-        layers: Sequence[str],
+        content: Content,
         outputs: Mapping[str, list[str]] | None = None,
         counts: Mapping[str, int] | None = None,
         progress: Mapping[str, Any] | None = None,
@@ -140,7 +197,7 @@ class Table:
         """Make the version after ``parent`` visible. Fails if another writer has made it first."""
         commit = Commit(
             parent.version + 1,
-            list(layers),
+            content,
             dict(outputs or {}),
             dict(counts or {}),
             {**parent.progress, **(progress or {})},
@@ -150,66 +207,57 @@ class Table:
 
     def replace(self, rows: DataFrame) -> Commit:
         """Create the table, or replace all its rows."""
-        parent = self.latest()
-        folder, _ = self.write_layer(rows)
-        return self.publish(parent, [folder])
+        return self.publish(self.latest(), self._write_base(rows))
 
     def adopt(self, path: str) -> Commit:
         """Make existing Parquet data the table's content, without copying or changing it."""
-        return self.publish(self.latest(), [path])
+        return self.publish(self.latest(), Content(path))
 
-    def revise(
-        self,
-        rows: DataFrame,
-        progress: Mapping[str, Any] | None = None,
-        outputs: Mapping[str, list[str]] | None = None,
-    ) -> Commit:
+    def revise(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> Commit:
         """Publish the given rows, or revision, in place of the stored rows with the same keys."""
-        parent = self.latest()
-        folder, counts = self.write_layer(rows)
-        layers = self.on_top(parent.layers, folder)
-        return self.publish(parent, layers, outputs, counts, progress)
-
-    def on_top(self, layers: Sequence[str], folder: str) -> list[str]:
-        """``layers`` and one more. If they have become many, the small ones on top are merged."""
-        if len(layers) < MAX_LAYERS:
-            return [*layers, folder]
-        sizes = [Location(self.spark, layer).size_bytes() for layer in layers]
-        kept = len(layers) - 2
-        while kept and sum(sizes[kept:]) >= REWRITE_SHARE * sizes[kept - 1]:
-            kept -= 1
-        # A deleted row must go on hiding its key for as long as a layer lies below it.
-        needed = [*CURRENT_OUTCOMES, "deleted"] if kept else CURRENT_OUTCOMES
-        merged = self._overlay(layers[kept:]).where(F.col(OUTCOME).isin(*needed))
-        return [*layers[:kept], self.write_layer(merged)[0], folder]
-
-    def _overlay(self, layers: Sequence[str], keys_in: DataFrame | None = None) -> DataFrame:
-        """Each key's rows, old images included, from the newest layer that has the key."""
-        if not layers:
-            nothing = with_outcome(empty(self.spark, self.schema), "unchanged")
-            return nothing.withColumn("_layer", F.lit(0))
-        is_large = Location(self.spark, layers[0]).size_bytes() >= LARGE_TABLE_BYTES
-        parts = [self.read_layer(folder) for folder in layers]
-        if keys_in is not None:
-            parts = self._narrowed(parts, keys_in.select(*self.keys), is_large)
-        first, *revisions = [part.withColumn("_layer", F.lit(n)) for n, part in enumerate(parts)]
-        if not revisions:
-            return first
-        revised = stack(revisions)
-        newest = revised.groupBy(*self.keys).agg(F.max("_layer").alias("_layer"))
-        if is_large and fits_in_broadcast(newest):
-            newest = F.broadcast(newest)
-        if len(revisions) > 1:
-            revised = matching(revised, newest, [*self.keys, "_layer"])
-        return stack([not_matching(first, newest, self.keys), revised])
-
-    def _narrowed(self, parts: list[DataFrame], keys: DataFrame, is_large: bool) -> list[DataFrame]:
-        """The layers' rows with the given keys. If those are few, most files need no reading."""
-        if is_large and fits_in_broadcast(keys):
-            keys = F.broadcast(keys)
-            first = files_with_rows(parts[0], lambda rows: matching(rows, keys, self.keys))
-            parts = [first, *parts[1:]]
-        return [matching(part, keys, self.keys) for part in parts]
+        parent, revision = self.latest(), self.write_revision(rows)
+        content, outputs = self.revised(parent.content, revision), {"revision": [revision.folder]}
+        return self.publish(parent, content, outputs, revision.counts, progress)
+
+    def _base(self, content: Content) -> DataFrame:
+        if content.buckets:
+            buckets = Buckets(content.buckets, self.keys)
+            return read_buckets(self.spark, content.base, self.schema, buckets)
+        return read_folders(self.spark, [content.base] if content.base else [], self.schema)
+
+    def _write_base(self, rows: DataFrame) -> Content:
+        buckets = Buckets(shuffle_partitions(self.spark), self.keys)
+        folder, _ = self._write(rows.drop(OUTCOME), {"rows": F.count("*")}, buckets)
+        return Content(folder, buckets.count)
+
+    def _write(
+        self, rows: DataFrame, measures: dict[str, Column], buckets: Buckets | None = None
+    ) -> tuple[str, dict[str, Any]]:
+        """Write the declared columns to a new folder, and refuse a null in a required one."""
+        cells = [f"CAST(`{c.name}` AS {c.dataType.simpleString()})" for c in self.schema]
+        typed = rows.selectExpr(*cells, *{OUTCOME}.intersection(rows.columns))
+        required = [column.name for column in self.schema if not column.nullable]
+        nulls = {f"null_{name}": F.count_if(F.isnull(name)) for name in required}
+        folder = self.new_folder()
+        measured = write_measured(typed, folder, measures | nulls, buckets=buckets)
+        for name in required:
+            if measured[f"null_{name}"]:
+                raise ValueError(f"{name} is required, but null in {measured[f'null_{name}']} rows")
+        return folder, measured
+
+    def _untouched(self, rows: DataFrame, revision: DataFrame, key_bytes: int | None) -> DataFrame:
+        return self._join(rows, build_side(revision.select(*self.keys), key_bytes), "left_anti")
+
+    def _join(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        """Null equals null in a key that may be null. Only plain equality can use the buckets."""
+        same = (
+            F.expr(f"`{name}` {'<=>' if self.schema[name].nullable else '='} `_other_{name}`")
+            for name in self.keys
+        )
+        return rows.join(keys.toDF(*[f"_other_{name}" for name in self.keys]), all_of(same), how)
+
+    def _size_of(self, folder: str | None) -> int:
+        return Location(self.spark, folder).size_bytes() if folder else 0
 
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.path}/commits/{version:010d}.json")

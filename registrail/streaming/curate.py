@@ -48,13 +48,11 @@ class CurateHop:
         tracking: Tracking = DEFAULT_TRACKING,
         commit_order: Sequence[str] = ("change_id",),
         usual_lateness: timedelta = timedelta(days=2),
-        write_feed: bool = True,
     ):
         self.warehouse = warehouse
         self.table = warehouse.curated
         self.tracking = tracking
         self.commit_order = list(commit_order)
-        self.write_feed = write_feed
         fields = StructType([CURATED[name] for name in (*BUSINESS_KEY, *tracking.columns)])
         events = combined(CHANGE, fields, columns(file_name=TEXT, s3_last_modified=TIME))
         self.journal = Journal(self.table, events, "committed_at", self.revision, usual_lateness)
@@ -68,24 +66,25 @@ class CurateHop:
         outputs = {**sifted.outputs, "journal": sifted.part.folders}
         if not sifted.part.rows:
             progress = {**position, **self.journal.unchanged(parent)}
-            return table.publish(parent, parent.layers, outputs, sifted.counts, progress)
+            return table.publish(parent, parent.content, outputs, sifted.counts, progress)
         rewind = self.journal.rewind(parent, sifted.part.folders)
-        revision = self.revision(rewind.rows, rewind.events)
-        layer, counts = table.write_layer(self.journal.correction(parent, rewind, revision))
-        feed_end = {}
-        if self.write_feed:
-            feed = self.warehouse.curated_feed
-            outputs["changes"], feed_end = feed.write_revision(parent, layer, rewind.through)
+        count = sifted.part.rows if rewind.from_current_rows else None
+        revision = self.revision(rewind.rows, rewind.events, count)
+        stored = table.write_revision(self.journal.correction(parent, rewind, revision))
+        feed = self.warehouse.curated_feed
+        outputs["changes"], feed_end = feed.write_revision(parent, stored.folder, rewind.through)
         return table.publish(
             parent,
-            table.on_top(parent.layers, layer),
+            table.revised(parent.content, stored),
             outputs,
-            {**counts, **sifted.counts},
+            {**stored.counts, **sifted.counts},
             {**position, **rewind.progress, **feed_end},
         )
 
-    def revision(self, stored: DataFrame, documents: DataFrame) -> DataFrame:
-        """The net effect of merging the documents commit by commit.
+    def revision(
+        self, stored: DataFrame, documents: DataFrame, count: int | None = None
+    ) -> DataFrame:
+        """The net effect of merging the documents, ``count`` if that is known, commit by commit.
 
         Only a business's first document, and those that differ from the one before, can write
         anything. If there are several such turns, every stored row ends with the last of them.
@@ -96,7 +95,7 @@ class CurateHop:
         winners = latest_per_key(candidates, [*BUSINESS_KEY, "committed_at"], self.commit_order)
         state = self.tracking.comparable()
         timeline = scan(
-            winners, BUSINESS_KEY, ["committed_at"], like=documents, before=previous(state)
+            winners, BUSINESS_KEY, ["committed_at"], documents, count, before=previous(state)
         )
         last_turns = latest_per_key(
             timeline.where(~state.eqNullSafe(F.col("before"))).drop("before", *self.commit_order),

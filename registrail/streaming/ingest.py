@@ -55,13 +55,11 @@ class IngestHop:
         interval: timedelta = INGEST_INTERVAL,
         lookback_days: int = LOOKBACK_DAYS,
         usual_lateness: timedelta = timedelta(hours=1),
-        write_feed: bool = True,
     ):
         self.warehouse = warehouse
         self.table = warehouse.raw.widened(columns(loads=BIGINT))
         self.interval = interval
         self.lookback_days = lookback_days
-        self.write_feed = write_feed
         self.journal = Journal(self.table, OFFERS, "load_timestamp", after_runs, usual_lateness)
 
     def apply(self, uploads: DataFrame, position: Position) -> Commit | None:
@@ -71,19 +69,15 @@ class IngestHop:
         if not offers.rows:
             return None
         rewind = self.journal.rewind(parent, offers.folders)
-        changes, feed_end = [], {}
-        if self.write_feed:
-            versions = materialize(file_versions(rewind.rows, rewind.events))
-            changes, feed_end = self.warehouse.raw_feed.write(parent, self._news(versions, rewind))
-            revision = versions.where(F.isnull("replaced_at"))
-        else:
-            revision = after_runs(rewind.rows, rewind.events)
-        layer, counts = table.write_layer(self.journal.correction(parent, rewind, revision))
+        versions = materialize(file_versions(rewind.rows, rewind.events))
+        changes, feed_end = self.warehouse.raw_feed.write(parent, self._news(versions, rewind))
+        revision = versions.where(F.isnull("replaced_at"))
+        stored = table.write_revision(self.journal.correction(parent, rewind, revision))
         return table.publish(
             parent,
-            table.on_top(parent.layers, layer),
+            table.revised(parent.content, stored),
             {"journal": offers.folders, "changes": changes},
-            counts,
+            stored.counts,
             {**position, **rewind.progress, **feed_end},
         )
 

@@ -13,6 +13,7 @@ job back to an older restore point.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import asdict
 from datetime import datetime, timedelta
 from itertools import takewhile
 from typing import Any, NamedTuple
@@ -26,16 +27,16 @@ from registrail.operators.keyed import absent_from, stack
 from registrail.operators.upsert import OUTCOME, current_rows, difference
 from registrail.sources.files import read_folders
 from registrail.sources.scratch import materialize
-from registrail.sources.tables import Commit, Table
+from registrail.sources.tables import Commit, Content, Table
 
 RECENT_RESTORE_POINTS = 3
 
 
 class RestorePoint(NamedTuple):
-    """The layers of the table with all events before ``time`` applied, and no others."""
+    """The table with all events before ``time`` applied, and no others."""
 
     time: datetime
-    layers: list[str]
+    content: Content
 
 
 class State(NamedTuple):
@@ -89,12 +90,12 @@ class Journal:
         keys = arrived.select(*self.table.keys).distinct()
         before = _state_of(parent)
         if before is None:
-            state = State([RestorePoint(datetime.min, parent.layers)], latest)
+            state = State([RestorePoint(datetime.min, parent.content)], latest)
         else:
             state = State(self._restore_points(parent, earliest), max(before.through, latest))
         in_order = Rewind(
             keys=keys,
-            rows=self.table.read(parent.layers, keys_in=keys),
+            rows=self.table.read(parent.content, keys_in=keys),
             events=arrived,
             since=earliest,
             through=state.through,
@@ -104,12 +105,12 @@ class Journal:
         )
         if before is None or earliest > before.through:
             return in_order
-        since, layers = state.points[-1]
+        since, content = state.points[-1]
         commits, keys = self._commits_reaching(parent, since), materialize(keys)
         earlier = self._events(commits, since).join(keys, self.table.keys, "left_semi")
         return in_order._replace(
             keys=keys,
-            rows=materialize(self.table.read(layers, keys_in=keys)),
+            rows=materialize(self.table.read(content, keys_in=keys)),
             events=arrived.unionByName(earlier),
             since=since,
             after_version=parent.version - len(commits),
@@ -123,7 +124,7 @@ class Journal:
         table = self.table
         revision = materialize(revision.select(*table.schema.names, OUTCOME))
         recomputed = stack([current_rows(revision), absent_from(rewind.rows, revision, table.keys)])
-        stored = materialize(table.read(parent.layers, keys_in=rewind.keys))
+        stored = materialize(table.read(parent.content, keys_in=rewind.keys))
         return difference(stored, recomputed, table.keys)
 
     def unchanged(self, parent: Commit) -> dict[str, Any]:
@@ -139,9 +140,9 @@ class Journal:
         if settled - last.time > self.usual_lateness:
             events = self._events(self._commits_reaching(parent, last.time), last.time)
             events = events.where(F.col(self.time_column) < moment(settled))
-            rows = self.table.read(last.layers, keys_in=events.select(*self.table.keys).distinct())
-            layer, _ = self.table.write_layer(self.fold(rows, events))
-            recent.append(RestorePoint(settled, self.table.on_top(last.layers, layer)))
+            rows = self.table.read(last.content, keys_in=events.select(*self.table.keys).distinct())
+            revision = self.table.write_revision(self.fold(rows, events))
+            recent.append(RestorePoint(settled, self.table.revised(last.content, revision)))
         return [origin, *recent[-RECENT_RESTORE_POINTS:]]
 
     def _commits_reaching(self, parent: Commit, time: datetime) -> list[Commit]:
@@ -162,7 +163,7 @@ class Journal:
 def _saved(state: State | None) -> dict[str, Any]:
     if state is None:
         return {"journal": None}
-    points = [(point.time.isoformat(), point.layers) for point in state.points]
+    points = [(point.time.isoformat(), asdict(point.content)) for point in state.points]
     return {"journal": {"points": points, "through": state.through.isoformat()}}
 
 
@@ -171,5 +172,8 @@ def _state_of(commit: Commit) -> State | None:
     saved = commit.progress.get("journal") if "journal" in commit.outputs else None
     if saved is None:
         return None
-    points = [RestorePoint(datetime.fromisoformat(at), layers) for at, layers in saved["points"]]
+    points = [
+        RestorePoint(datetime.fromisoformat(at), Content(**content))
+        for at, content in saved["points"]
+    ]
     return State(points, datetime.fromisoformat(saved["through"]))

@@ -58,10 +58,10 @@ class ReplicateHop:
         if not receipts.rows:
             return None
         sources = read_folders(table.spark, receipts.folders, latest.schema)
-        stored = table.read(parent.layers, keys_in=sources)
-        layer, counts = table.write_layer(self._revision(stored, sources))
-        layers = table.on_top(parent.layers, layer)
-        return table.publish(parent, layers, {"receipts": receipts.folders}, counts, position)
+        stored = table.read(parent.content, keys_in=sources)
+        revision = table.write_revision(self._revision(stored, sources))
+        content, outputs = table.revised(parent.content, revision), {"receipts": receipts.folders}
+        return table.publish(parent, content, outputs, revision.counts, position)
 
     def resumption_audit(self) -> DataFrame:
         """The table, with how many changes each business got before this run and from it on.

@@ -36,12 +36,12 @@ def test_from_files_to_an_answer(spark, tmp_path, capsys, drop_views):
     assert run("first-load", *source) == "raw: 1 inserted\ncurated: 1 inserted\n"
     assert run("load-new-files", *source) == "raw: no change\n"
     assert run("seed-analysis") == "analysis: 1 inserted\n"
+    assert "active" in run("ask", *MODEL, "--session", "2", "--country", "ke", "Which states?")
     stage.put("KE/a.json", document("A", status="dormant"), datetime(2024, 2, 28))
     assert "curated_to_analysis: 1 updated" in run("refresh", *source)
     assert run("status").count("SUCCEEDED") == 3
     joined = "SELECT raw_data:status::string FROM KE_RAW_JSON, KE_ANALYSIS, RUN_HISTORY"
     assert run("sql", "--country", "ke", joined).count("dormant") == 3
-    assert run("publish-countries") == "KE_DATA\n"
 
     assert "dormant" in run("ask", *MODEL, "--country", "ke", "What states are there?")
     assert "no table UG_DATA" in run("ask", *MODEL, "--country", "ug", "And here?", status=1)

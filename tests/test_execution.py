@@ -1,14 +1,16 @@
 """Running statements: limits, order, failures, and reuse of results."""
 
-from datetime import timedelta
+import json
+from datetime import date, timedelta
 
 import duckdb
 import pytest
 
+from registrail.elt.warehouse import Warehouse
 from registrail.plans.answering import run_select
 from registrail.questions import execution
-from registrail.questions.execution import StatementRunner
-from registrail.schemas import CURATED, TEXT, columns
+from registrail.questions.execution import PREVIEW_CELL_LENGTH, StatementRunner
+from registrail.schemas import BIGINT, CURATED, TEXT, columns
 from registrail.sources.countries import CountryTables
 from tests.support import database, frame
 
@@ -30,6 +32,7 @@ SIZES = {
     "SELECT 'LIMIT 70' FROM KE_DATA -- LIMIT 70": 50,
     "SELECT 1 FROM KE_DATA HAVING count(*) = 300": 1,
     "SELECT map(1, array(name)), NULL, parse_json('{}') FROM KE_DATA": 50,
+    "SELECT array(), make_interval(1), (name, name), INTERVAL 1 DAY FROM KE_DATA LIMIT 2": 2,
     "SELECT * FROM KE_DATA WHERE status = 'sold'": 0,
     f"SELECT {BAD_IN_LAST_ROW} FROM KE_DATA": "failed",
     f"SELECT {BAD_IN_LAST_ROW} FROM KE_DATA ORDER BY business_id": "failed",
@@ -47,13 +50,14 @@ def businesses(spark, count=ROWS):
     return frame(spark, [*rows, {"country": "UG", "registration_number": "0"}], CURATED)
 
 
-@pytest.fixture(params=["in memory", "on disk"])
-def runner(request, spark, tmp_path, monkeypatch):
-    if request.param == "on disk":
-        monkeypatch.setattr(execution, "SMALL_TABLES_BYTES", 0)
-        monkeypatch.setattr(execution, "STATEMENTS_AT_ONCE", 12)
-    tables = CountryTables(spark, str(tmp_path / "tables")).publish(businesses(spark))
-    return StatementRunner(tables, str(tmp_path / "results"))
+@pytest.fixture
+def runner(spark, tmp_path, monkeypatch):
+    """A runner on a table of several files."""
+    monkeypatch.setattr(execution, "STATEMENTS_AT_ONCE", 12)
+    warehouse = Warehouse(spark, str(tmp_path / "tables"))
+    warehouse.curated.replace(businesses(spark))
+    assert len(warehouse.curated.read().inputFiles()) > 1
+    return StatementRunner(warehouse.countries, str(tmp_path / "results"))
 
 
 def run(runner, *texts):
@@ -75,15 +79,63 @@ def test_answers_are_stored_in_the_statements_order(runner):
     for result, count in ((results[text], 50), (results[f"{text} LIMIT 250"], 250)):
         rows = [row for row in stored if row.answer_id == result.answer_id]
         assert [row.cells for row in rows] == [[str(ROWS - 1 - n), None] for n in range(count)]
+        assert [row.position for row in rows] == list(range(count))
         assert rows[0].column_names == ["n", "n"]
         assert len(result.result_rows) == 5 and result.result_rows[0] == '{"n": "299", "n": null}'
 
 
-def test_a_result_is_reused_until_the_tables_are_published_anew(spark, runner):
+def test_an_order_below_the_top_of_a_statement_is_kept(runner):
+    ordered = "SELECT * FROM KE_DATA ORDER BY business_id DESC"
+    counts = {
+        "FROM KE_DATA |> ORDER BY business_id DESC |> SELECT business_id": 50,
+        "FROM KE_DATA |> ORDER BY business_id DESC |> SELECT business_id |> LIMIT 7": 7,
+        f"SELECT business_id FROM ({ordered} LIMIT 5)": 5,
+        f"WITH sorted AS ({ordered}) SELECT business_id + 0 FROM sorted": 50,
+        "SELECT business_id FROM KE_DATA ORDER BY 1 DESC LIMIT ALL": ROWS,
+    }
+    for text, result in run(runner, *counts).items():
+        expected = list(range(ROWS))[::-1][: counts[text]]
+        assert [value for (value,) in runner.answer(result.answer_id).collect()] == expected, text
+        assert [int(*json.loads(row).values()) for row in result.result_rows] == expected[:5], text
+
+
+def test_an_answer_keeps_its_types_and_only_its_preview_is_shortened(runner):
+    text = "SELECT count(*), DATE '2020-01-02' AS day, collect_list(business_id) FROM KE_DATA"
+    result = run(runner, text)[text]
+    answer = runner.answer(result.answer_id)
+    count, day, ids = answer.first()
+    assert answer.columns == ["count(1)", "day", "collect_list(business_id)"]
+    assert (count, day, sorted(ids)) == (ROWS, date(2020, 1, 2), list(range(ROWS)))
+    assert len(json.loads(result.result_rows[0])[answer.columns[2]]) == PREVIEW_CELL_LENGTH
+
+
+def test_a_result_is_reused_until_the_table_changes(spark, runner):
     text = "SELECT name FROM KE_DATA"
     assert run(runner, text)[text].answer_id == run(runner, text)[text].answer_id
-    runner.tables.publish(businesses(spark, 3))
+    runner.tables.table.replace(businesses(spark, 3))
     assert run(runner, text)[text].row_count == 3
+    runner.tables.table.revise(businesses(spark, 4))
+    assert run(runner, text)[text].row_count == 4
+
+
+def test_a_further_column_of_the_table_can_be_asked_about(spark, tmp_path):
+    curated = Warehouse(spark, str(tmp_path)).curated.widened(columns(staff=BIGINT))
+    curated.replace(businesses(spark).selectExpr("*", "2 AS staff"))
+    tables, text = CountryTables(curated), "SELECT sum(staff) AS n FROM KE_DATA"
+    assert tables.catalog().where("column_name = 'staff'").count() == 2
+    runner = StatementRunner(tables, str(tmp_path / "results"))
+    assert run(runner, text)[text].result_rows == ['{"n": "600"}']
+
+
+def test_a_timeout_is_tried_again_but_an_error_in_the_statement_is_not(runner):
+    slow = "SELECT max(hash(md5(string(id)))) FROM range(0, 20000000, 1, 1)"
+    faulty = [f"SELECT {BAD_IN_LAST_ROW} FROM KE_DATA{end}" for end in ("", " LIMIT ALL")]
+    errors = run(runner, *faulty, "SELECT nothing FROM KE_DATA")
+    runner.timeout = timedelta(milliseconds=1)
+    assert run(runner, slow)[slow].outcome == "failed"
+    assert run(runner, *errors) == errors
+    runner.timeout = None
+    assert run(runner, slow)[slow].outcome == "ok"
 
 
 def test_a_statement_cannot_read_settings_or_the_environment(runner):
@@ -92,9 +144,8 @@ def test_a_statement_cannot_read_settings_or_the_environment(runner):
     assert {r.result_rows[0] for r in results.values()} == {f'{{"t": "{text}"}}' for text in texts}
 
 
-def test_a_runaway_statement_is_stopped_and_the_others_are_not(spark, tmp_path):
-    tables = CountryTables(spark, str(tmp_path / "tables")).publish(businesses(spark))
-    runner = StatementRunner(tables, str(tmp_path / "results"), timeout=timedelta(seconds=15))
+def test_a_runaway_statement_is_stopped_and_the_others_are_not(runner):
+    runner.timeout = timedelta(seconds=15)
     endless = "SELECT max(hash(id)) FROM range(0, 1000000000000000, 1, 1)"
     results = run(runner, endless, "SELECT 1")
     assert (results[endless].outcome, results["SELECT 1"].outcome) == ("failed", "ok")

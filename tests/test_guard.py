@@ -18,6 +18,9 @@ STATEMENTS = {
         "WITH RECURSIVE r AS (SELECT 1 AS n UNION ALL SELECT n + 1 FROM r) SELECT * FROM r",
         "SELECT transform(array(1), x -> x) FROM KE_DATA a JOIN KE_DATA b, VALUES (1), range(2)",
         "SELECT 1",
+        "SELECT * FROM IDENTIFIER('KE_DATA')",
+        "SELECT IDENTIFIER('upper')(IDENTIFIER('reflect')) FROM IDENTIFIER('`ke_data`')",
+        "SELECT * FROM KE_DATA, EXPLODE(array(1)) LATERAL VIEW posexplode(array(1)) v",
     ],
     "not_a_query": [
         "",
@@ -51,6 +54,10 @@ STATEMENTS = {
         f"SELECT * FROM KE_DATA TABLESAMPLE ({CALL} ROWS)",
         f"SELECT * FROM KE_DATA a JOIN KE_DATA b ON {CALL} = ''",
         f"FROM KE_DATA |> SET name = {CALL}",
+        "SELECT 1 FROM KE_DATA LATERAL VIEW java_method('java.lang.Math', 'random') v",
+        "SELECT IDENTIFIER('reflect')('java.lang.Math', 'random')",
+        f"SELECT IDENTIFIER('upper')({CALL})",
+        f"SELECT * FROM {CALL}",
         "FROM KE_DATA MAP name USING 'cat' AS x",
         f"WITH unused AS (SELECT {CALL}) SELECT 1",
         f"SELECT {'1, ' * 40}{CALL}",
@@ -60,6 +67,9 @@ STATEMENTS = {
         "SELECT * FROM other.KE_DATA",
         "SELECT * FROM parquet.`/nowhere`",
         "SELECT * FROM IDENTIFIER('UG' || '_DATA')",
+        "SELECT * FROM IDENTIFIER('other.KE_DATA')",
+        "SELECT IDENTIFIER('count')(1) FILTER (WHERE EXISTS (TABLE UG_DATA))",
+        "SELECT * FROM python_worker_logs()",
         "SELECT * FROM KE_DATA UNION TABLE UG_DATA",
         "SELECT * FROM KE_DATA WHERE name IN (SELECT name FROM KE_ANALYSIS)",
         "SELECT 1 FROM KE_DATA HAVING EXISTS (SELECT 1 FROM KE_ANALYSIS)",

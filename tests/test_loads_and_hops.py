@@ -170,13 +170,20 @@ def test_a_merge_that_changes_nothing_adds_nothing_to_the_feed(warehouse, stage)
     stage.put("KE/a.json", document("A", verified=False), LATER)
     commits = hops.refresh(warehouse, stage.path, LATER)
     assert warehouse.curated_feed.read().isEmpty() and commits["curated_to_analysis"] is None
-    assert len(warehouse.curated.latest().layers) == 1
+    assert warehouse.curated.latest().content.changes is None
 
     stage.put("KE/a.json", document("A", verified=False), LATER + DAY)
     hops.refresh(warehouse, stage.path, LATER, tracking=EXACT_TRACKING)
     assert values(warehouse.analysis, "verified") == [(False,)]
 
 
+def test_a_run_that_does_nothing_reports_every_row_unchanged(warehouse, stage):
+    stage.put("KE/a.json", document("A"), LATER)
+    for outcome in ("inserted", "unchanged"):
+        merged = warehouse.raw.read_outcomes(hops.ingest(warehouse, stage.path, LATER))
+        assert bag(merged, ["outcome"]) == {(outcome,): 1}
+
+
 def test_files_too_old_for_the_ingest_are_appended_once(warehouse, stage):
     stage.put("KE/a.json", document("A"), LOADED)
     loads.first_load(warehouse, stage.path, LOADED, LOADED)

@@ -14,8 +14,8 @@ from registrail.plans.common import RUN_TIME, new_warehouse, stage_of
 from registrail.plans.merging import merge_curated
 from registrail.plans.sql import sql_for
 from registrail.session import configure
-from registrail.sources import tables
 from registrail.sources.datasets import load, path_of
+from registrail.sources.scratch import materialize
 from tests.support import assert_same_rows, physical_plan, run_sql
 
 
@@ -86,27 +86,52 @@ def test_equal_changes_are_numbered_by_many_tasks(hot_rows):
     assert ids["key"] == sorted(ids["key"])
 
 
-@pytest.mark.parametrize(("bound", "is_broadcast"), [(2**20, True), (1000, False)])
-def test_changed_keys_are_broadcast_only_within_the_bound(
+def above_scan_of(rows, folder):
+    """The operators between the result and the one scan of a folder, and that scan."""
+    lines = physical_plan(rows).splitlines()
+    (at,) = [number for number, line in enumerate(lines) if folder in line]
+    path, depth = [], len(lines[at])
+    for line in reversed(lines[: at + 1]):
+        if (indent := len(line) - len(line.lstrip(" :+-"))) < depth:
+            path, depth = [*path, line], indent
+    return "\n".join(path)
+
+
+@pytest.mark.parametrize(("bound", "is_broadcast"), [(2**20, True), (100, False)])
+def test_a_revised_table_is_read_without_moving_its_base(
     spark, small_dir, monkeypatch, bound, is_broadcast
 ):
-    monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
     monkeypatch.setattr(keyed, "BROADCAST_BYTES", bound)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
     merged = merge_curated(session, small_dir)
-    plan = physical_plan(merged)
-    assert ("BroadcastExchange" in plan) == is_broadcast
-    assert ("SortMergeJoin" in plan) != is_broadcast
     assert_same_rows(merged, run_sql(small_dir, sql_for("merge_curated")))
+    curated, some = new_warehouse(session).curated, load(session, small_dir, "analysis_businesses")
+    curated.adopt(path_of(small_dir, "businesses"))
+    curated.revise(some)
+    base = curated.revise(some).content.base
+    for rows in (curated.read(), curated.read(keys_in=some)):
+        assert ("BroadcastExchange" in physical_plan(rows)) == is_broadcast
+        path = above_scan_of(rows, base)
+        assert "Join" in path and not re.search("Exchange|Sort", path)
 
 
 @pytest.mark.parametrize(("threshold", "is_broadcast"), [("10m", True), ("1k", False)])
 def test_an_upsert_broadcasts_its_source_only_if_small(spark, small_dir, threshold, is_broadcast):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
-    curated, sources = new_warehouse(session).curated, load(session, small_dir, "businesses")
-    curated.adopt(path_of(small_dir, "businesses"))
-    plan = physical_plan(merges.curated_revision(curated.read(keys_in=sources), sources, RUN_TIME))
+    curated, sources = (load(session, small_dir, "businesses") for _ in range(2))
+    plan = physical_plan(merges.curated_revision(curated, sources, RUN_TIME))
     assert ("BroadcastExchange" in plan) == is_broadcast
     assert ("SortMergeJoin" in plan) != is_broadcast and "FullOuter" not in plan
+
+
+def test_an_ingest_aggregates_only_recent_files_and_shuffles_no_text(spark, small_dir):
+    stage, raw = stage_of(spark, small_dir), load(spark, small_dir, "raw_documents")
+    recent = materialize(merges.recent_files(stage.listing(), RUN_TIME))
+    due = physical_plan(merges.files_to_load(recent, raw))
+    assert "LeftSemi" in due.partition("partial_min")[2]
+    firsts = physical_plan(stage.first_records(recent, RUN_TIME))
+    shuffled, _, read = firsts.partition("Exchange hashpartitioning(upload_id")
+    assert "file_text" in read and "file_text" not in shuffled

@@ -6,18 +6,20 @@ The questions and the model's replies are made up for the tests.
 import re
 import uuid
 from collections import defaultdict
+from itertools import pairwise
 from operator import itemgetter
 from pathlib import Path
 
 import duckdb
 import pytest
 
+from registrail.elt.warehouse import Warehouse
 from registrail.plans import answering
 from registrail.plans.sql import sql_for
+from registrail.questions.conversations import DEFAULT_LOOKAHEAD
 from registrail.questions.models import ChatModel
 from registrail.questions.service import QuestionService
 from registrail.schemas import ATTEMPT_KEY, CURATED, QUESTIONS, SESSIONS, TURN_KEY
-from registrail.sources.countries import CountryTables
 from tests.support import assert_same_rows, bag, database, frame, run_sql, table_rows
 
 
@@ -130,7 +132,7 @@ def counting_model(calls: Path) -> ChatModel:
 @pytest.fixture
 def service(spark, tmp_path):
     one_business = frame(spark, [{"country": "KE", "registration_number": "A"}], CURATED)
-    tables = CountryTables(spark, str(tmp_path / "tables")).publish(one_business)
+    tables = Warehouse(spark, str(tmp_path / "tables")).countries.publish(one_business)
     forgetful = frame(spark, [{"session_id": 2, "memory_size": "0"}], SESSIONS)
     model = counting_model(tmp_path / "calls")
     return QuestionService(str(tmp_path / "service"), model, tables, sessions=forgetful)
@@ -145,7 +147,7 @@ def conversations(spark, *sessions):
     return frame(spark, rows, QUESTIONS)
 
 
-@pytest.mark.parametrize("lookahead", [1, None])
+@pytest.mark.parametrize("lookahead", [1, DEFAULT_LOOKAHEAD])
 def test_each_follow_up_sees_the_answers_before_it(spark, service, tmp_path, lookahead):
     service.converse(conversations(spark, ["slip", "more", "more"], ["more"] * 2), None, lookahead)
     answers = {(row.session_id, row.turn): row.cells[0] for row in service.answers().collect()}
@@ -157,6 +159,51 @@ def test_each_follow_up_sees_the_answers_before_it(spark, service, tmp_path, loo
     assert len(prompts) == 6
 
 
+def jobs_by_pass(spark, service, questions, lookahead):
+    """How many Spark jobs ran from each pass of the conversations to the next."""
+    attempt, started = service._attempt, []
+
+    def noting_jobs(*arguments, **options):
+        started.append(spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs())
+        return attempt(*arguments, **options)
+
+    service._attempt = noting_jobs
+    service.converse(questions, None, lookahead)
+    return [later - earlier for earlier, later in pairwise(started)]
+
+
+def test_a_pass_costs_no_more_as_a_conversation_goes_on(spark, service, tmp_path):
+    jobs = jobs_by_pass(spark, service, conversations(spark, ["more"] * 7), lookahead=3)
+    assert len(jobs) == 6 and max(jobs) <= 45
+    assert service.answer_to(1, 7).collect() == [(7,)]
+    assert len(list((tmp_path / "calls").iterdir())) <= 3 * 7
+
+
+def test_a_long_conversation_of_independent_questions_takes_few_passes(spark, service):
+    def chat(messages, temperature):
+        return f"SELECT {int(messages[1]['content']) % 3} FROM KE_DATA"
+
+    service.translator.model = ChatModel(lambda: chat, tasks=2)
+    questions = conversations(spark, map(str, range(300)))
+    assert len(jobs_by_pass(spark, service, questions, DEFAULT_LOOKAHEAD)) < 5
+    assert service.log.read().where("ok").count() == 300
+
+
+def test_a_second_batch_with_the_same_path_asks_nothing(spark, odd_dir, tmp_path):
+    model, path = counting_model(tmp_path / "calls"), str(tmp_path / "replies")
+    first = answering.generate_sql_batch(spark, odd_dir, model, path)
+    calls = set((tmp_path / "calls").iterdir())
+    assert_same_rows(answering.generate_sql_batch(spark, odd_dir, model, path), first)
+    assert calls and set((tmp_path / "calls").iterdir()) == calls
+
+
+def test_live_answers_say_what_proposed_their_statements(spark, odd_dir):
+    model = ChatModel(lambda: lambda messages, temperature: "SELECT 1")
+    for given, name in ((model, "ChatModel"), (None, "StatementSuggester")):
+        answers = answering.answer_questions_live(spark, odd_dir, given)
+        assert bag(answers, ["proposed_by"]).keys() == {(name,)}
+
+
 def test_equal_prompts_share_a_call_and_a_failed_call_is_made_again(spark, tmp_path):
     def chat(messages, temperature):
         asked = messages[0]["content"]

@@ -1,6 +1,7 @@
 """Publishing tables, revising them, and the shared folder for intermediate results."""
 
 import random
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,14 +9,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from registrail.operators.keyed import matching
+from registrail.operators import keyed
 from registrail.operators.upsert import OUTCOME
-from registrail.schemas import BIGINT, CURATED, TEXT, columns, combined
-from registrail.sources import tables
+from registrail.schemas import BIGINT, BUSINESS_KEY, CURATED, TEXT, columns, combined
 from registrail.sources.countries import CountryTables, InvalidCountryCode, UnknownTable
-from registrail.sources.files import files_with_rows
 from registrail.sources.scratch import materialize, scratch_scope, shared_folder
-from registrail.sources.tables import Table, with_defaults
+from registrail.sources.tables import Content, Table, with_defaults
 from tests.support import assert_same_rows, frame, physical_plan
 
 PAIRS = columns(key=TEXT, value=BIGINT)
@@ -24,7 +23,7 @@ ONE = [{"key": "a", "value": 1}]
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "table"), PAIRS, ["key"])
+    return Table(spark, str(tmp_path / "it's 100% a table"), PAIRS, ["key"])
 
 
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, table):
@@ -44,34 +43,37 @@ def test_a_reader_keeps_the_version_it_started_with(spark, table):
 
 def test_the_second_of_two_writers_fails(table):
     parent = table.latest()
-    table.publish(parent, [], progress={"writer": 1})
+    table.publish(parent, Content(), progress={"writer": 1})
     with pytest.raises(FileExistsError):
-        table.publish(parent, [], progress={"writer": 2})
+        table.publish(parent, Content(), progress={"writer": 2})
     assert table.latest().progress == {"writer": 1}
 
 
-@pytest.mark.parametrize("rewrite_share", [0, 1000])
-def test_revisions_survive_being_merged(spark, table, monkeypatch, rewrite_share):
-    monkeypatch.setattr(tables, "MAX_LAYERS", 3)
-    monkeypatch.setattr(tables, "REWRITE_SHARE", rewrite_share)
+def test_the_latest_version_is_found_among_stray_files(table, tmp_path):
+    for version in range(1, 10):
+        assert table.publish(table.latest(), Content()).version == table.latest().version == version
+        (next(tmp_path.glob("*/commits")) / f"_SUCCESS{version}").touch()
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_revisions_survive_being_merged(spark, table, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(keyed, "BROADCAST_BYTES", broadcast_bytes)
     keys, pick = [None, "", *"abcdefgh"], random.Random(3)
     expected = [{"key": key, "value": -1} for key in keys * 2]
     table.replace(frame(spark, expected, PAIRS))
-    for step in range(5):
+    for step in range(6):
         updated, deleted = pick.sample(keys, 2)
         new = [{"key": updated, "value": step, OUTCOME: "updated"}] * 2
         revision = [*new, {"key": deleted, OUTCOME: "deleted"}]
         table.revise(frame(spark, revision, combined(PAIRS, columns(**{OUTCOME: TEXT}))))
         expected = [row for row in expected if row["key"] not in (updated, deleted)] + new
-    assert len(table.latest().layers) <= 3
-    assert_same_rows(table.read(), expected)
+        assert_same_rows(table.read(), expected)
+    assert 1 < len({commit.content.base for commit in table.commits()}) < 5
+    assert not spark.catalog.listTables(pattern="registrail_*")
 
 
-@pytest.mark.parametrize(("wanted", "files"), [(["3", "absent"], 1), ([None, "3"], 2), ([], 0)])
-def test_a_large_table_is_read_only_where_it_has_the_keys(
-    spark, table, tmp_path, monkeypatch, wanted, files
-):
-    monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
+@pytest.mark.parametrize("wanted", [["3", "absent"], [None, "3", "3"], []])
+def test_a_table_is_read_only_where_it_has_the_keys(spark, table, tmp_path, wanted):
     path, keys = str(tmp_path / "100% old"), frame(spark, [{"key": k} for k in wanted], PAIRS)
     rows = spark.range(0, 80, numPartitions=8)
     rows.selectExpr("nullif(string(id), '79') AS key", "id AS value").write.parquet(path)
@@ -79,11 +81,6 @@ def test_a_large_table_is_read_only_where_it_has_the_keys(
     stored = [{"key": "3", "value": 3}, {"key": None, "value": 79}]
     assert_same_rows(table.read(keys_in=keys), [row for row in stored if row["key"] in wanted])
 
-    narrowed = files_with_rows(spark.read.parquet(path), lambda r: matching(r, keys, ["key"]))
-    for file in sorted(Path(path).glob("*.parquet"))[1:-1]:
-        file.unlink()
-    assert len(narrowed.collect()) == files * 10
-
 
 def test_unknown_columns_and_missing_required_values_are_refused(spark, tmp_path):
     curated = Table(spark, str(tmp_path), CURATED, ["registration_number"])
@@ -97,10 +94,11 @@ def test_unknown_columns_and_missing_required_values_are_refused(spark, tmp_path
 
 def test_each_country_is_a_table_of_its_own(spark, tmp_path):
     rows = [{"country": country, "registration_number": "A"} for country in ("KE", "KE", "UG")]
-    countries = CountryTables(spark.newSession(), str(tmp_path))
-    countries.publish(frame(spark, rows, CURATED), ["KE_DATA", "UG_DATA", "ZM_DATA"]).register()
+    stored = Table(spark.newSession(), str(tmp_path), CURATED, BUSINESS_KEY)
+    countries = CountryTables(stored, ["KE_DATA", "UG_DATA", "ZM_DATA"])
+    countries.publish(frame(spark, rows, CURATED)).register()
     assert countries.spark.table("KE_DATA").count() == countries.select("\tke\n").count() == 2
-    assert "= KE_DATA" in physical_plan(countries.select("KE")).partition("PartitionFilters")[2]
+    assert re.search(r"PartitionFilters: \[[^\]]*= KE", physical_plan(countries.select("KE")))
     assert countries.select("zm").isEmpty()
     with pytest.raises(UnknownTable):
         countries.select("TZ")
