@@ -12,7 +12,7 @@ from registrail.elt.hops import ingest
 from registrail.elt.merges import DEFAULT_TRACKING, INGEST_INTERVAL, LOOKBACK_DAYS, Tracking
 from registrail.elt.warehouse import Warehouse
 from registrail.functions.times import now
-from registrail.schemas import STAGE_TO_RAW
+from registrail.schemas import CURATED_TO_ANALYSIS, RAW_TO_CURATED, STAGE_TO_RAW
 from registrail.sources.feeds import Feed
 from registrail.sources.stage import Stage
 from registrail.streaming.curate import CurateHop
@@ -82,33 +82,52 @@ class ContinuousRefresh:
         self.curate = CurateHop(warehouse, tracking, run_order, self.ingest.journal.usual_lateness)
         # The curated table deletes a business only when its sole load has been taken back.
         self.replicate = ReplicateHop(warehouse, follow_deletes=True)
-        self.queries: list[StreamingQuery] = []
+        self._starters = {
+            STAGE_TO_RAW: self._start_ingest,
+            RAW_TO_CURATED: lambda: follow_feed(self.curate, warehouse.raw_feed, poll),
+            CURATED_TO_ANALYSIS: lambda: follow_feed(self.replicate, warehouse.curated_feed, poll),
+        }
+        self.running: dict[str, StreamingQuery] = {}
 
     def start(self) -> ContinuousRefresh:
-        """Start the hops, each from its own saved progress."""
+        """Start the hops that are not running, each from its own saved progress."""
         with ExitStack() as on_failure:
             on_failure.callback(self.stop)
-            self.queries.append(self._start_ingest())
-            self.queries.append(follow_feed(self.curate, self.warehouse.raw_feed, self.poll))
-            self.queries.append(follow_feed(self.replicate, self.warehouse.curated_feed, self.poll))
+            for hop in self._starters:
+                self.resume(hop)
             on_failure.pop_all()
         return self
 
+    def suspend(self, hop: str) -> None:
+        """Stop one hop, such as "curated_to_analysis". The others go on, and its input waits."""
+        if hop not in self._starters:
+            raise ValueError(f"There is no hop {hop!r}; choose from {', '.join(self._starters)}")
+        if hop in self.running:
+            self.running.pop(hop).stop()
+
+    def resume(self, hop: str) -> None:
+        """Start a suspended or failed hop. It applies what has been waiting exactly once."""
+        if hop not in self.running or not self.running[hop].isActive:
+            self.suspend(hop)
+            self.running[hop] = self._starters[hop]()
+
     def catch_up(self) -> None:
-        """Wait until what has arrived so far is in the analysis table. A timer is not awaited."""
-        for query in self.queries if isinstance(self.source, DataFrame) else self.queries[1:]:
-            query.processAllAvailable()
+        """Wait until the running hops have taken in what has arrived. A timer is not awaited."""
+        for hop in self._starters:
+            is_timer = hop == STAGE_TO_RAW and not isinstance(self.source, DataFrame)
+            if hop in self.running and not is_timer:
+                self.running[hop].processAllAvailable()
 
     def check(self) -> None:
         """Raise the error of a hop that has failed. The other hops go on until they are stopped."""
-        for query in self.queries:
+        for query in self.running.values():
             if (error := query.exception()) is not None:
                 raise error
 
     def stop(self) -> None:
-        """Suspend the hops. Whatever is pending waits for the next ``start``."""
-        while self.queries:
-            self.queries.pop(0).stop()
+        """Suspend all hops. Whatever is pending waits for the next ``start``."""
+        for hop in self._starters:
+            self.suspend(hop)
 
     def __enter__(self) -> ContinuousRefresh:
         return self.start()

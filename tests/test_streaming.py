@@ -69,7 +69,7 @@ def run_once(spark, name, data_dir, root, inbox):
             hops.catch_up()
         return warehouse.analysis.read()
     if name == "periodic_ingest":
-        hop = IngestHop(warehouse, usual_lateness=timedelta(minutes=5), write_feed=False)
+        hop = IngestHop(warehouse, usual_lateness=timedelta(minutes=5))
         drain(start_hop(hop, inbox.stream()))
         return with_key(hop.table.read())
     if name == "stream_raw_to_curated":
@@ -153,6 +153,23 @@ def test_a_load_is_undone_when_a_later_upload_replaces_it_before_the_run(spark,
     assert {state for _, state in logged} == {"SUCCEEDED"} and len(logged) == 3
 
 
+def test_one_hop_is_suspended_while_the_others_go_on(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "tables"))
+    inbox = Inbox(spark, tmp_path / "inbox", "stage_files")
+    with ContinuousRefresh(warehouse, inbox.stream()) as hops:
+        hops.suspend("curated_to_analysis")
+        inbox.deliver([upload(1, 1, document("A"))])
+        hops.catch_up()
+        assert warehouse.curated.read().count() == 1 and warehouse.analysis.read().isEmpty()
+        for _ in range(2):
+            hops.resume("curated_to_analysis")
+            hops.catch_up()
+        with pytest.raises(ValueError, match="no hop"):
+            hops.resume("analysis")
+    assert_same_rows(warehouse.analysis.read(), warehouse.curated.read())
+    assert warehouse.analysis.latest().version == 1
+
+
 def test_a_batch_hop_passes_over_loads_that_the_stream_took_back(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     for arrived in (upload(1, 1, document("OLD")), upload(2, 2, "<html>")):
