@@ -12,6 +12,7 @@ import string
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from importlib import import_module
 from itertools import accumulate
 
 import numpy as np
@@ -37,21 +38,15 @@ ALPHABET = string.ascii_letters + string.digits + "+/_-"
 # Each byte's number in the models. 0 stands before a string, and 1 for any foreign character.
 CODES = np.array([0, *(ALPHABET.find(chr(byte)) + 2 for byte in range(1, 256))], np.intp)
 CODE_COUNT = len(ALPHABET) + 2
-# How many observations a context needs to count as much as the shorter context within it.
-BACKOFF_WEIGHT = 64
-
-# Words that programmers build names from, so that even a corpus of prose teaches such names.
-PROGRAM_WORDS = """
-    abstract account add address api application array async authentication base buffer builder
-    cache callback class client column component config configuration connection container content
-    context controller count create current data database default delete document element error event
-    exception factory field file filter format function get handler header http image index input
-    instance interface internal item key length library list listener load local manager maximum
-    message method model module name number object options output package parameter path process
-    property provider query read request resource response result server service session set
-    settings size source state status stream string system table test thread timeout type update
-    user util value version view window with write
-""".split()
+# How many observations a context needs to count as much as the shorter context within it, and the
+# share that the shorter one keeps in any case, since new names differ from all the samples.
+BACKOFF_COUNT = 64
+BACKOFF_SHARE = 0.2
+# The names in these modules teach how programmers name things, even from a corpus of prose.
+PROGRAM_MODULES = (
+    "argparse ast asyncio builtins collections.abc configparser decimal functools inspect logging "
+    "operator os pickle shutil socket statistics sys tarfile threading typing unittest"
+)
 
 
 @dataclass(frozen=True)
@@ -101,8 +96,8 @@ def labelled_samples(
         .select(words.alias("words"), F.xxhash64("key").alias("seed"))
         .where(F.size("words") > 0)
     )
-    from_programs = spark.range(documents // 8, numPartitions=1).select(
-        F.split(F.lit(" ".join(PROGRAM_WORDS)), " ").alias("words"), F.col("id").alias("seed")
+    from_programs = spark.range(documents // 2, numPartitions=1).select(
+        F.split(F.lit(" ".join(_program_words())), " "), "id"
     )
     names = F.transform(
         F.sequence(F.lit(1), F.lit(per_document)),
@@ -175,11 +170,17 @@ def _ngram_cells(strings: Sequence[str], order: int) -> tuple[np.ndarray, np.nda
 def _smoothed(counts: np.ndarray) -> np.ndarray:
     """The probability of the last character given the others, leaning on the shorter context."""
     shorter = _smoothed(counts.sum(axis=0)) if counts.ndim > 1 else 1 / CODE_COUNT
-    return (counts + BACKOFF_WEIGHT * shorter) / (counts.sum(-1, keepdims=True) + BACKOFF_WEIGHT)
+    own = (counts + BACKOFF_COUNT * shorter) / (counts.sum(-1, keepdims=True) + BACKOFF_COUNT)
+    return (1 - BACKOFF_SHARE) * own + BACKOFF_SHARE * shorter
+
+
+def _program_words() -> list[str]:
+    names = (name for module in PROGRAM_MODULES.split() for name in dir(import_module(module)))
+    return sorted(set(re.findall("[A-Za-z][a-z]{2,}", " ".join(names))))
 
 
 def _ordinary_name(words: Column, draw: Column) -> Column:
-    """Three of the words as a name in one of the usual styles, or a plain number."""
+    """Three of the words as a name in one of the usual styles, or a plain number or filler."""
     first, *rest = parts = [F.lower(_pick(words, F.xxhash64(draw, F.lit(at)))) for at in range(3)]
     number = F.shiftrightunsigned(draw, 1).cast("string")
     year = (F.pmod(draw, F.lit(61)) + 1970).cast("string")
@@ -195,6 +196,7 @@ def _ordinary_name(words: Column, draw: Column) -> Column:
         F.concat(F.concat_ws("_", *rest), F.lit("_v"), F.right(number, F.lit(1))),
         F.concat_ws("-", first, year, F.right(number, F.lit(2))),
         number,
+        F.repeat(_pick(F.split(F.lit(ALPHABET), ""), F.xxhash64(draw)), 12),
     )
     return _pick(styles, draw)
 
