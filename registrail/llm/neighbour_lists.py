@@ -28,7 +28,7 @@ class Entries(NamedTuple):
 
 
 def visit(lists: pa.Table, visitors: pa.Table, size: int) -> pa.Table:
-    """Measure visitors (node, vector) against the ``owners`` they are sent to, and list the best."""
+    """Measure visitors (node, vector) against the ``owners`` they visit, and list the best."""
     lists = lists.sort_by("owner")
     rows = np.searchsorted(lists["owner"].to_numpy(), _flat(visitors["owners"]))
     visitor = _parents(visitors["owners"])
