@@ -5,8 +5,9 @@ tree by weight. What a node cannot supply is made up by its siblings, and only w
 cannot supply goes back up to the siblings of their parent. Each leaf then reads its documents in
 seeded epochs, one shuffled pass after another, until its quota is reached.
 
-Only token counts are shuffled. A leaf's share comes down to a number of whole epochs and a cut-off
-in the last one, so the documents themselves are chosen by a filter.
+A leaf's share comes down to a number of whole epochs and a cut-off in the last one, which is found
+from ever finer histograms. So only sums are shuffled, no leaf is sorted however hot it is, and the
+documents themselves are chosen by a filter.
 """
 
 from __future__ import annotations
@@ -17,12 +18,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from registrail.llm.corpus import WORD, boxed, document_key, text_of
-from registrail.operators.ordered import scan, total_so_far
 from registrail.sources.files import from_rows
 from registrail.sources.scratch import materialize
 
@@ -32,6 +32,8 @@ LEVELS = ["domain", "lang", "source"]
 ANY = "*"
 # The tree is held in memory and its leaves are broadcast. A larger one is refused, not cut.
 MAX_LEAVES = 500_000
+# Each histogram looks at so many more leading bits of the 64 in a draw.
+HISTOGRAM_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -133,10 +135,10 @@ def mix(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> Data
 
 def _plan_leaves(counted: DataFrame, mixture: Mixture) -> DataFrame:
     """Each leaf's quota, its ``whole_epochs``, and the ``last_draw`` taken of the epoch after."""
-    leaves = counted.groupBy(*LEVELS).agg(F.sum("n_tokens")).take(MAX_LEAVES + 1)
+    leaves = counted.groupBy(*LEVELS).agg(F.sum("n_tokens"), F.count("*")).take(MAX_LEAVES + 1)
     if len(leaves) > MAX_LEAVES:
         raise ValueError(f"The tree has over {MAX_LEAVES} leaves; name coarser sources")
-    supply = {tuple(leaf[:-1]): leaf[-1] for leaf in leaves}
+    supply = {tuple(leaf): tokens for *leaf, tokens, _ in leaves}
     quotas = from_rows(
         counted.sparkSession,
         [
@@ -148,18 +150,28 @@ def _plan_leaves(counted: DataFrame, mixture: Mixture) -> DataFrame:
             "leaf_quota long, whole_epochs int, tokens_left long"
         ),
     )
-    last_epoch = materialize(
-        counted.join(F.broadcast(quotas.where("tokens_left > 0")), LEVELS)
-        .groupBy(*LEVELS, "tokens_left", _draw(mixture).alias("draw"))
-        .agg(F.sum("n_tokens").alias("n_tokens"))
-    )
-    reached, needed = F.col("reached"), F.col("tokens_left")
-    cut_offs = (
-        scan(last_epoch, LEVELS, ["draw"], reached=total_so_far(F.col("n_tokens")))
-        .where((reached >= needed) & (reached - F.col("n_tokens") < needed))
-        .select(*LEVELS, F.col("draw").alias("last_draw"))
+    # Draws are uniform, so histograms that tell the largest leaf's documents apart are enough.
+    bits = max((documents for *_, documents in leaves), default=0).bit_length()
+    plan, passed = quotas.withColumn("cell", F.lit(0)), F.lit(0)
+    for leading in (*range(HISTOGRAM_BITS, bits, HISTOGRAM_BITS), 64):
+        cell = F.shiftright(_draw(mixture), 64 - leading)
+        inside = counted.join(F.broadcast(plan), LEVELS).where(F.col("cell") == passed)
+        found = _cell_reaching_quota(inside.withColumn("cell", cell))
+        plan, passed = materialize(quotas.drop("tokens_left").join(found, LEVELS, "left")), cell
+    return plan.withColumnRenamed("cell", "last_draw")
+
+
+def _cell_reaching_quota(documents: DataFrame) -> DataFrame:
+    """The ``cell`` in which each leaf's ``tokens_left`` run out, and how many are left for it."""
+    in_order = Window.partitionBy(*LEVELS).orderBy("cell")
+    before = F.sum("tokens").over(in_order) - F.col("tokens")
+    return (
+        documents.groupBy(*LEVELS, "tokens_left", "cell")
+        .agg(F.sum("n_tokens").alias("tokens"))
+        .withColumn("tokens_left", F.col("tokens_left") - before)
+        .where(F.col("tokens_left").between(1, F.col("tokens")))
+        .drop("tokens")
     )
-    return materialize(quotas.join(cut_offs, LEVELS, "left"))
 
 
 def _draw(mixture: Mixture) -> Column:
