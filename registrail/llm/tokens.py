@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Callable
 from itertools import batched, chain
 
@@ -12,14 +13,18 @@ import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import SparkSession
 
-from registrail.llm.batches import bounds_of, lists_of, split_words
+from registrail.llm.batches import blobs_of, lists_of, split_words, unpack
 from registrail.sources.files import Location
 
-REMEMBERED_WORDS = 2**20
-WORDS_PER_CALL = 256
+REMEMBERED_BYTES = 64 * 2**20
+WORDS_PER_CALL = 128
 # Stands between words that are encoded in one call, to show where each one's ids end.
 WORD_BREAK = "\x01"
-PROBE = " One  two,\n\tit's\r\n\x0b3.5\x0cé "
+# Punctuation that is parted from a letter before it, so that a word is not met anew with each mark.
+MARKS = ".,;:!?#$%&*)"
+IS_MARK = np.isin(np.arange(256), list(MARKS.encode()))
+IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+PROBE = " One  two\n\tit's\r\n\x0b3.5\x0cé " + " ".join(f"the{mark}" for mark in MARKS)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -31,9 +36,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Encodes texts just as ``tokenizers`` does with ``add_special_tokens=False``.
 
-    If the vocabulary drops white space, a text's ids are those of its words in a row. Words recur,
-    so each is encoded once and remembered, which is several times faster. Any other vocabulary
-    encodes whole texts.
+    If the vocabulary drops white space and parts punctuation from letters, a text's ids are those
+    of its words in a row. Words recur, so each is encoded once and remembered, which is several
+    times faster. Any other vocabulary encodes whole texts.
     """
 
     def __init__(self, definition: str):
@@ -42,14 +47,15 @@ class Encoder:
         self._tokenizer = tokenizers.Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, self._break, *parts = self._each([PROBE, WORD_BREAK, *PROBE.split()]).to_pylist()
+        words = _words_of(pa.array([PROBE]))[0].to_pylist()
+        whole, self._break, *parts = self._each([PROBE, WORD_BREAK, *words]).to_pylist()
         self._by_word = len(self._break) == 1 and whole == list(chain(*parts))
         self._words, self._ids = pa.array([], pa.string()), self._each([])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text among them."""
         if self._by_word:
-            words, bounds = split_words(texts)
+            words, bounds = _words_of(texts)
             words = words.dictionary_encode()
             ids = self._recall(words.dictionary).take(words.indices)
         else:
@@ -58,25 +64,30 @@ class Encoder:
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, of which only the new ones are encoded."""
-        if len(self._words) > REMEMBERED_WORDS:
+        while self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
             # The words that came first include all the frequent ones.
-            kept = REMEMBERED_WORDS // 2
+            kept = len(self._words) // 2
             self._words, self._ids = self._words[:kept], self._ids[:kept]
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # The many remembered words are looked up among the few wanted, to build a small table.
+        wanted_at = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[wanted_at.drop_null()] = np.flatnonzero(wanted_at.is_valid())
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        encoded = [self._together(some) for some in batched(new.to_pylist(), WORDS_PER_CALL)]
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *encoded])
+        self._words, self._ids = (
+            pa.concat_arrays([self._words, new]),
+            pa.concat_arrays([self._ids, self._together(new.to_pylist())]),
+        )
         return self._ids.take(places)
 
-    def _together(self, words: tuple[str, ...]) -> pa.ListArray:
-        """The ids of each word from a single call, unless a word holds the break itself."""
-        ids = self._each([f" {WORD_BREAK} ".join(["", *words, ""])]).flatten().to_numpy()
+    def _together(self, words: list[str]) -> pa.ListArray:
+        """The ids of each word from a few calls, unless a word holds the break itself."""
+        joined = [f" {WORD_BREAK} ".join([*some, ""]) for some in batched(words, WORDS_PER_CALL)]
+        ids = self._each(joined).flatten().to_numpy()
         breaks = np.flatnonzero(ids == self._break[0])
-        if len(breaks) != len(words) + 1:
-            return self._each(list(words))
-        return lists_of(np.delete(ids, breaks), breaks - np.arange(len(breaks)))
+        if len(breaks) != len(words):
+            return self._each(words)
+        return lists_of(np.delete(ids, breaks), np.append(0, breaks - np.arange(len(breaks))))
 
     def _each(self, texts: list[str]) -> pa.ListArray:
         encode = self._tokenizer.encode_batch_fast
@@ -96,3 +107,12 @@ def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
         return held["encoder"]
 
     return encoder
+
+
+def _words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """``split_words``, which also cuts between a letter and one of the ``MARKS``."""
+    data, bounds = unpack(texts)
+    cuts = np.flatnonzero(IS_MARK[data])
+    cuts = cuts[IS_LETTER[data[cuts - 1]]]
+    spaced = np.insert(data, cuts, ord(" "))
+    return split_words(blobs_of(spaced, bounds + np.searchsorted(cuts, bounds)))
