@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrail.llm.batches import Batches, add_up, slices, sums_between, unpack
-from registrail.llm.corpus import KEY, boxed, document_key, keyed_texts, text_of
-from registrail.operators.keyed import fits_in_broadcast, with_key_in
+from registrail.llm.corpus import document_key, text_of
+from registrail.operators.keyed import build_side
 from registrail.operators.ordered import scan, total_from_here
 from registrail.sources.scratch import materialize_measured
 
@@ -98,28 +98,8 @@ def resample(
     are selected together, even beyond ``size``. Ids may be null. An empty table gives no rows, and
     other columns are ignored.
     """
-
-    def weigh(batches: Batches) -> Batches:
-        for batch in slices(batches, "text", TEXT_BYTES_AT_ONCE):
-            buckets, bounds = hashed_ngrams(batch["text"])
-            weights = sums_between(log_ratios.take(buckets).sum(axis=0), bounds)
-            yield pa.record_batch(
-                {"key": batch["key"], "n_ngrams": 2 * np.diff(bounds), "log_weight": weights}
-            )
-
-    weighed, seen = materialize_measured(
-        keyed_texts(docs)
-        .mapInArrow(weigh, f"{KEY}, n_ngrams long, log_weight double")
-        .withColumn("priority", F.col("log_weight") + _gumbel_noise(seed)),
-        count=F.count("*"),
-        likely=F.count_if(F.col("log_weight") >= 0),
-    )
-    if size is None:
-        size = max(seen["likely"], math.ceil(min_share * seen["count"]))
-    ranked = scan(weighed.select("priority"), [], ["priority"], rank=total_from_here(F.lit(1)))
-    lowest = ranked.where(F.col("rank") <= size).agg(F.min("priority")).first()[0]
-    selected = F.lit(False) if lowest is None else F.col("priority") >= lowest
-    return weighed.withColumn("selected", selected)
+    weighed, lowest = _gumbel_top_k(docs, log_ratios, size, min_share, seed)
+    return weighed.withColumn("selected", F.col("priority") >= lowest)
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
@@ -129,6 +109,20 @@ def judge_quality(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFram
     are ignored, and a document with several labels is good if all say so. Without any good
     document to learn from, everything is selected.
     """
+    log_ratios, good_share = _learn_from_labels(docs, labels)
+    return resample(docs, log_ratios, min_share=good_share, seed=seed)
+
+
+def drop_low_quality(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
+    """The rows that ``judge_quality`` selects, unchanged and with all their columns."""
+    log_ratios, good_share = _learn_from_labels(docs, labels)
+    _, lowest = _gumbel_top_k(docs, log_ratios, None, good_share, seed)
+    # Weighing the texts once more where they lie is cheaper than shuffling them to their verdicts.
+    return docs.where(_weight(log_ratios)["log_weight"] + _gumbel_noise(seed) >= lowest)
+
+
+def _learn_from_labels(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
+    """The log ratios with the good documents as the target, and the share of good labels."""
     verdicts, seen = materialize_measured(
         labels.select("doc_id", "quality")
         .dropna()
@@ -136,24 +130,52 @@ def judge_quality(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFram
         .agg(F.bool_and(F.col("quality") == 1).alias("good")),
         good_share=F.avg(F.col("good").cast("int")),
     )
-    good, texts = verdicts.where("good").select("doc_id"), docs.select("doc_id", "text")
-    if fits_in_broadcast(good):
-        target = texts.join(F.broadcast(good), "doc_id", "left_semi")
-    else:
-        target = with_key_in(texts, good, ["doc_id"])
-    log_ratios = fit_log_ratios(target, texts)
-    return resample(texts, log_ratios, min_share=seen["good_share"] or 0.0, seed=seed)
+    good = build_side(verdicts.where("good").select("doc_id"))
+    target = docs.select("doc_id", "text").join(good, "doc_id", "left_semi")
+    return fit_log_ratios(target, docs), seen["good_share"] or 0.0
+
+
+def _gumbel_top_k(
+    docs: DataFrame, log_ratios: np.ndarray, size: int | None, min_share: float, seed: int
+) -> tuple[DataFrame, float]:
+    """Each document's weight and ``priority``, and the lowest priority that is selected."""
+    weights = docs.select(
+        document_key().alias("key"),
+        _weight(log_ratios).alias("weight"),
+        _gumbel_noise(seed).alias("noise"),
+    )
+    weighed, seen = materialize_measured(
+        weights.selectExpr("key", "weight.*", "weight.log_weight + noise AS priority"),
+        count=F.count("*"),
+        likely=F.count_if(F.col("log_weight") >= 0),
+    )
+    if size is None:
+        size = max(seen["likely"], math.ceil(min_share * seen["count"]))
+    ranked = scan(weighed, [], ["priority"], None, seen["count"], rank=total_from_here(F.lit(1)))
+    lowest = ranked.where(F.col("rank") <= size).agg(F.min("priority")).first()[0]
+    return weighed, math.inf if lowest is None else lowest
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
-    """The rows that ``judge_quality`` selects, unchanged and with all their columns."""
-    selected = judge_quality(docs, labels, seed).where("selected")
-    return with_key_in(boxed(docs, key=document_key()), selected, ["key"]).select("row.*")
+def _weight(log_ratios: np.ndarray) -> Column:
+    """A document's ``n_ngrams``, and the sum of their log ratios as ``log_weight``."""
+
+    def weigh(texts: pa.Array) -> pa.StructArray:
+        buckets, bounds = hashed_ngrams(texts)
+        weights = sums_between(log_ratios.take(buckets).sum(axis=0), bounds)
+        found = {"n_ngrams": 2 * np.diff(bounds), "log_weight": weights}
+        return pa.record_batch(found).to_struct_array()
+
+    @F.arrow_udf("n_ngrams long, log_weight double")
+    def weigh_all(texts: pa.Array) -> pa.Array:
+        parts = slices([pa.record_batch({"text": texts})], "text", TEXT_BYTES_AT_ONCE)
+        return pa.concat_arrays([weigh(part["text"]) for part in parts])
+
+    return weigh_all(text_of())
 
 
 def _gumbel_noise(seed: int) -> Column:
     """Noise that is a function of the document, so that a retried task draws it again."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 12) + 0.5) / 2.0**52
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), document_key()), 12) + 0.5) / 2.0**52
     return -F.ln(-F.ln(uniform))
 
 

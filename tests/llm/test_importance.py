@@ -18,7 +18,7 @@ from registrail.llm.importance import (
 from registrail.operators import keyed
 from registrail.schemas import BIGINT, INT, columns
 from tests.llm.corpora import documents_of, rows_of, table_of
-from tests.support import bag, frame, table_rows
+from tests.support import bag, frame, physical_plan, table_rows
 
 LABELS = columns(doc_id=BIGINT, quality=INT)
 
@@ -71,6 +71,8 @@ def test_odd_labels(spark, odd_docs, monkeypatch, broadcast_bytes):
     kept = drop_low_quality(odd_docs, labels)
     assert kept.columns == odd_docs.columns and not bag(kept) - bag(odd_docs)
     assert odd_docs.count() / 2 <= kept.count() < odd_docs.count()
+    selected = judge_quality(odd_docs, labels).where("selected").select("key.doc_id")
+    assert bag(kept, ["doc_id"]) == bag(selected) and "Exchange" not in physical_plan(kept)
 
 
 def test_empty_tables(spark, odd_docs, no_docs):
