@@ -44,7 +44,7 @@ def lookup(
     aggregate by the same keys would be joined where it stands. A generator of one row hides how
     the aggregate is partitioned, so that this small side is shuffled once more.
     """
-    return rows.join(per_key.select(F.inline(F.array(F.struct("*")))), list(keys), how)
+    return rows.join(_to_be_shuffled(per_key), list(keys), how)
 
 
 def with_key_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -75,23 +75,17 @@ def may_broadcast(size: int) -> bool:
     return size <= BROADCAST_BYTES
 
 
-def fits_in_broadcast(keys: DataFrame) -> bool:
-    """Whether rows of key columns may be broadcast, by measuring them.
-
-    Spark's own estimate comes from the size of their files, which documents make far too large.
-    """
-    return may_broadcast(keys.agg(broadcast_size(keys.columns)).first()[0])
-
-
 def build_side(keys: DataFrame, size: int | None = None) -> DataFrame:
     """Keys to filter a large table by, so that the table need not be sorted.
 
-    They are broadcast if their ``broadcast_size``, known or measured now, allows it. Otherwise each
-    partition of the table gets its share of them.
+    They are broadcast if their ``broadcast_size``, known or measured now, allows it. Spark's own
+    estimate comes from the size of their files, which documents make far too large. Otherwise each
+    partition of the table gets its share of them, in a join that can be split like a ``lookup``.
     """
-    if fits_in_broadcast(keys) if size is None else may_broadcast(size):
+    size = keys.agg(broadcast_size(keys.columns)).first()[0] if size is None else size
+    if may_broadcast(size):
         return F.broadcast(keys)
-    return keys.distinct().hint("shuffle_hash")
+    return _to_be_shuffled(keys.distinct()).hint("shuffle_hash")
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -108,3 +102,7 @@ def evaluate_once(rows: DataFrame, **costly: Column) -> DataFrame:
     """
     values = F.struct(*[value.alias(name) for name, value in costly.items()])
     return rows.select("*", F.inline(F.array(values)))
+
+
+def _to_be_shuffled(rows: DataFrame) -> DataFrame:
+    return rows.select(F.inline(F.array(F.struct("*"))))
