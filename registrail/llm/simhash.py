@@ -15,14 +15,14 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registrail.llm.batches import Batches
 from registrail.llm.corpus import KEY, boxed, document_key, keyed_texts
 from registrail.operators.graphs import least_connected
-from registrail.operators.keyed import lookup
-from registrail.sources.scratch import materialize
+from registrail.operators.keyed import build_side, lookup
+from registrail.sources.scratch import materialize, materialize_measured
 
 BITS = 64
 HASH_SEED = 42
@@ -84,16 +84,21 @@ def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS
 ) -> DataFrame:
     """Exactly one whole row of each component of ``find_near_copies``: that with the least id."""
-    _, leaders = _fingerprints_and_leaders(docs, shingle_words, radius)
-    staying = leaders.where(F.col("first") == F.col("leader")).select("leader.key")
-    repeat_number = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return (
-        boxed(docs, key=document_key())
-        .withColumn("repeat", repeat_number)
-        .where("repeat = 1")
-        .join(staying, "key", "left_semi")
-        .select("row.*")
+    prints, leaders = _fingerprints_and_leaders(docs, shingle_words, radius)
+    # Most rows simply stay. Only the keys that go, or stay but are repeated, meet the documents.
+    special, seen = materialize_measured(
+        lookup(prints.groupBy("fingerprint", "key").count(), leaders, ["fingerprint"])
+        .withColumn("stays", F.col("key") == F.col("leader.key"))
+        .where("NOT stays OR count > 1")
+        .select("key", "stays"),
+        repeated=F.count_if("stays"),
     )
+    rows = boxed(docs, key=document_key())
+    kept = rows.join(build_side(special.select("key")), "key", "left_anti")
+    if seen["repeated"]:
+        repeats = rows.join(build_side(special.where("stays").select("key")), "key", "left_semi")
+        kept = kept.unionByName(repeats.dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def spanning_links(
@@ -139,7 +144,7 @@ def spanning_links(
 def _fingerprints_and_leaders(
     docs: DataFrame, shingle_words: int, radius: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Each document's fingerprint; and each fingerprint's ``first`` document and ``leader``."""
+    """Each document's fingerprint; and the ``leader`` of each fingerprint's component."""
 
     def fingerprint_all(batches: Batches) -> Batches:
         for batch in batches:

@@ -15,6 +15,7 @@ from registrail.llm.simhash import (
     find_near_copies,
     spanning_links,
 )
+from registrail.operators import keyed
 from registrail.schemas import BIGINT, columns
 from tests.support import assert_same_rows, bag, frame, table_rows
 
@@ -78,7 +79,9 @@ def test_odd_documents(odd_docs, odd_rows, width, radius):
     assert_same_rows(found, by_all_pairs(odd_rows, width, radius))
 
 
-def test_one_whole_row_of_each_component_stays(odd_docs, odd_rows):
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_one_whole_row_of_each_component_stays(odd_docs, odd_rows, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(keyed, "BROADCAST_BYTES", broadcast_bytes)
     kept = drop_near_copies(odd_docs)
     leaders = {row["group"]: {"doc_id": row["component_id"]} for row in by_all_pairs(odd_rows)}
     assert kept.columns == odd_docs.columns and not bag(kept) - bag(odd_docs)
