@@ -9,11 +9,10 @@ from __future__ import annotations
 
 import re
 import string
-from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from importlib import import_module
-from itertools import accumulate
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -118,8 +117,9 @@ def find_secrets(
     """One row per document: doc_id, and ``spans`` of (kind, start, end), by start and kind.
 
     Positions count code points, and the end is exclusive. Every match of ``PATTERNS`` is a span.
-    So is, with the kind "random", each run of ``min_length`` or more key characters that no match
-    covers and whose log-likelihood ratio is at least ``min_bits``.
+    So is, with the kind "random", each run of ``min_length`` or more key characters whose
+    log-likelihood ratio is at least ``min_bits``. Spans may overlap: a match that is also random is
+    likely a real key, and one that is not may be a placeholder.
 
     Texts of any length are read whole, and a null or empty one has no spans. A repeated row gives
     its result again, and ids may be null. An empty table gives no rows; other columns are ignored.
@@ -135,11 +135,10 @@ def find_secrets(
             for match in pattern.finditer(text)
             if len(match[1]) >= least
         ]
-        spans.sort(key=_start)
-        if runs := _uncovered(candidate.finditer(text), spans):
+        if runs := list(candidate.finditer(text)):
             ratios = model.bits([run[1] for run in runs])
             spans += [(RANDOM, *run.span()) for run, bits in zip(runs, ratios) if bits >= min_bits]
-        return sorted(spans, key=_start)
+        return sorted(spans, key=itemgetter(1))
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
     def scan(texts: pa.Array) -> pa.Array:
@@ -148,16 +147,6 @@ def find_secrets(
     return docs.select("doc_id", scan(text_of()).alias("spans"))
 
 
-def _start(span: tuple[str, int, int]) -> int:
-    return span[1]
-
-
-def _uncovered(runs: Iterator[re.Match], spans: list[tuple[str, int, int]]) -> list[re.Match]:
-    """The runs that do not lie inside one of the spans, which are sorted by start."""
-    reach = list(accumulate((end for _, _, end in spans), max, initial=0))
-    return [run for run in runs if reach[bisect_right(spans, run.start(), key=_start)] < run.end(1)]
-
-
 def _ngram_cells(strings: Sequence[str], order: int) -> tuple[np.ndarray, np.ndarray]:
     """The cell of each character with its context in a model, and the bounds of each string."""
     padded = "".join("\0" * order + text.replace("\0", " ") for text in strings)

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 import string
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ from tests.support import bag, frame, table_rows
 
 HEX, KEY = "9f86d081884c7d659a2feaa0c55ad015", "zQ3vB8nK1xW5tY7uLp2RgH6s"
 SPANS = {
-    f'😀 Token = "{HEX}"': [("assign", 11, 43), ("hex", 11, 43)],
+    f'😀 Token = "{HEX}"': [("assign", 11, 43), ("hex", 11, 43), ("random", 11, 43)],
     "API_KEY':'hunter.22' passwd=seven77": [("assign", 10, 19)],
     "secret=short token:\tlong-enough toKen=long-enough": [],
     "secret=token=abc": [("assign", 7, 16)],
@@ -74,10 +75,13 @@ def test_the_sample_corpus(spark, sample_dir):
             for match in re.finditer(pattern, row["text"])
             if len(match[group]) >= least
         ]
-        listed = ",".join("%s:%d:%d" % span for span in sorted(spans, key=lambda span: span[1]))
+        listed = ",".join("%s:%d:%d" % span for span in sorted(spans, key=itemgetter(1)))
         counts = {f"n_{kind}": listed.count(kind) for kind in ("assign", "access", "hex")}
         digest = hashlib.sha256(listed.encode()).hexdigest()
-        expected.append({"doc_id": row["doc_id"], **counts, "base_sha256": digest, "spans": listed})
+        # The only random strings in this corpus are its hexadecimal keys.
+        keys = [("random", *key.span()) for key in re.finditer("(?i)[0-9a-f]{32,}", row["text"])]
+        every = ",".join("%s:%d:%d" % span for span in sorted(spans + keys, key=itemgetter(1)))
+        expected.append({"doc_id": row["doc_id"], **counts, "base_sha256": digest, "spans": every})
     assert any(row["spans"] for row in expected)
     assert bag(secret_spans(spark, sample_dir), list(expected[0])) == bag(expected)
 
