@@ -93,13 +93,15 @@ def allocate(supply: Mapping[Path, int], mixture: Mixture) -> dict[Path, int]:
 
 
 def select_epochs(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> DataFrame:
-    """One row per use of a document: row, domain, lang, source, epoch, n_tokens and leaf_quota.
+    """One row per use of a document, with its domain, lang, source and that ``leaf_quota``.
 
-    ``row`` holds all columns of the document, whatever their names. ``tokens`` counts a document's
-    tokens; by default they are its words and one end mark, so a null or empty text has one. A null
-    language or source is the name "". The document that reaches a leaf's quota is taken whole,
-    however long it is. Repeated rows all count, and are taken or left together. An empty table
-    gives no rows.
+    ``row`` holds all columns of the document, whatever their names. A leaf is read by ``epoch`` and
+    ``draw``. ``taken_tokens`` is less than ``n_tokens`` only in the document that reaches the
+    quota, however long it is, so a trainer that cuts there meets the quota exactly.
+
+    ``tokens`` counts a document's tokens; by default they are its words and one end mark, so a null
+    or empty text has one. A null language or source is the name "". Repeated rows all count, and
+    are taken or left together, even beyond the quota. An empty table gives no rows.
     """
     tokens = F.regexp_count(text_of(), F.lit(WORD)) + 1 if tokens is None else tokens
     pairs = [F.lit(name) for pair in mixture.domains.items() for name in pair]
@@ -113,23 +115,21 @@ def select_epochs(docs: DataFrame, mixture: Mixture, tokens: Column | None = Non
         n_tokens=F.greatest(tokens.cast("long"), F.lit(0)),
     )
     plan = _plan_leaves(materialize(rows.drop("row")), mixture)
-    in_last_epoch = F.coalesce(_draw(mixture) <= F.col("last_draw"), F.lit(False))
+    in_last_epoch = F.coalesce(_draw(mixture, "whole_epochs") <= F.col("last_draw"), F.lit(False))
+    reaches_quota = F.expr("epoch = whole_epochs AND draw = last_draw")
     return (
         rows.join(F.broadcast(plan), LEVELS)
         .withColumn("uses", F.col("whole_epochs") + in_last_epoch.cast("int"))
         .where("uses > 0")
-        .select(
-            "row",
-            *LEVELS,
-            F.explode(F.sequence(F.lit(0), F.col("uses") - 1)).alias("epoch"),
-            "n_tokens",
-            "leaf_quota",
-        )
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("uses") - 1)))
+        .withColumn("draw", _draw(mixture, "epoch"))
+        .withColumn("taken_tokens", F.least("n_tokens", F.when(reaches_quota, plan.tokens_left)))
+        .select("row", *LEVELS, "epoch", "draw", "n_tokens", "taken_tokens", "leaf_quota")
     )
 
 
 def mix(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> DataFrame:
-    """The mixed corpus: each document unchanged, as often as ``select_epochs`` uses it."""
+    """The mixed corpus: each document whole, as often as ``select_epochs`` uses it."""
     return select_epochs(docs, mixture, tokens).select("row.*")
 
 
@@ -154,7 +154,7 @@ def _plan_leaves(counted: DataFrame, mixture: Mixture) -> DataFrame:
     bits = max((documents for *_, documents in leaves), default=0).bit_length()
     plan, passed = quotas.withColumn("cell", F.lit(0)), F.lit(0)
     for leading in (*range(HISTOGRAM_BITS, bits, HISTOGRAM_BITS), 64):
-        cell = F.shiftright(_draw(mixture), 64 - leading)
+        cell = F.shiftright(_draw(mixture, "whole_epochs"), 64 - leading)
         inside = counted.join(F.broadcast(plan), LEVELS).where(F.col("cell") == passed)
         found = _cell_reaching_quota(inside.withColumn("cell", cell))
         plan, passed = materialize(quotas.drop("tokens_left").join(found, LEVELS, "left")), cell
@@ -174,6 +174,6 @@ def _cell_reaching_quota(documents: DataFrame) -> DataFrame:
     )
 
 
-def _draw(mixture: Mixture) -> Column:
-    """A document's place in the seeded order of its leaf's last epoch."""
-    return F.xxhash64(F.lit(mixture.seed), "whole_epochs", "key")
+def _draw(mixture: Mixture, epoch: str) -> Column:
+    """A document's place in the seeded order of an epoch."""
+    return F.xxhash64(F.lit(mixture.seed), epoch, "key")

@@ -2,6 +2,8 @@
 
 from collections import Counter, defaultdict
 from dataclasses import replace
+from itertools import groupby
+from operator import itemgetter
 
 import pytest
 from hypothesis import given, settings
@@ -70,6 +72,10 @@ def test_the_sample_corpus(spark, sample_dir):
     assert_quotas_are_met(uses, table_rows(sample_dir, "documents"), MIXTURE)
     assert set(bag(uses, ["doc_id", "epoch"]).values()) == {1}
     assert {use["epoch"] for use in uses} == {0, 1}
+    in_order = sorted(uses, key=itemgetter(*LEVELS, "epoch", "draw"))
+    for _, (*whole, last) in groupby(in_order, itemgetter(*LEVELS)):
+        assert all(use["taken_tokens"] == use["n_tokens"] for use in whole)
+        assert sum(use["n_tokens"] for use in whole) + last["taken_tokens"] == last["leaf_quota"]
 
 
 def test_odd_documents(odd_docs, odd_rows):
