@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from registrail.llm.neighbour_lists import introduce, merge, visit
-from registrail.operators.keyed import lookup
+from registrail.operators.keyed import BROADCAST_ROW_BYTES, lookup, may_broadcast, stack
 from registrail.operators.ordered import scan, total_so_far
 from registrail.session import setting
 from registrail.sources.scratch import materialize, materialize_counted, materialize_measured
@@ -106,11 +106,27 @@ def search(
         "owner", F.explode(_random_nodes("owner", index.size, index.degree, seed)).alias("node")
     ).union(asked.join(index.nodes, "vector").select("owner", "node"))
     beams, fresh = _store(_visit(_empty_lists(asked), pairs, index.nodes, blocks, beam))
+    walking, arrived = F.array_contains("fresh", True), []
     while fresh:
-        frontier = _entries(beams).where("fresh").join(index.nodes, "node")
-        pairs = frontier.select("owner", F.explode("links").alias("node"))
-        beams, fresh = _store(_visit(_aged(beams), pairs, index.nodes, blocks, beam))
-    return _nearest_members(beams, index.members, k)
+        arrived.append(beams.where(~walking))
+        beams, fresh = _store(_hop(beams.where(walking), fresh, index, blocks, beam))
+    return _nearest_members(stack([*arrived, beams]), index.members, k)
+
+
+def _hop(beams: DataFrame, fresh: int, index: GraphIndex, blocks: int, size: int) -> DataFrame:
+    """The beams after following the links of their ``fresh`` nodes, of which there are so many."""
+    frontier = _entries(beams).where("fresh")
+    linked = frontier.join(_narrowed(index.nodes, frontier, fresh), "node")
+    pairs = linked.select("owner", F.explode("links").alias("node"))
+    reached = _narrowed(index.nodes, pairs, fresh * (2 * index.degree + FAR_LINKS))
+    return _visit(_aged(beams), pairs, reached, blocks, size)
+
+
+def _narrowed(nodes: DataFrame, wanted: DataFrame, at_most: int) -> DataFrame:
+    """The nodes, less unwanted ones if few are wanted, so the last walks move no whole index."""
+    if not may_broadcast(at_most * BROADCAST_ROW_BYTES):
+        return nodes
+    return nodes.join(F.broadcast(wanted.select("node")), "node", "left_semi")
 
 
 def _descend(lists: DataFrame, blocks: int, degree: int) -> DataFrame:
