@@ -96,7 +96,7 @@ def compare_trees(original: DataFrame, replica: DataFrame) -> DataFrame:
 
     - "unreadable" if the replica has bytes there that are no record,
     - "altered" if it has a record with other bytes,
-    - "missing" if nothing starts there in the replica,
+    - "missing" if nothing starts there in the replica, as within damage that began earlier,
     - "unexpected" if a record starts there in the replica alone.
 
     Bytes that were put in or taken out shift the rest of their file, whose records are then missing

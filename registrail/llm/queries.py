@@ -1,7 +1,7 @@
 """Each operator with its production settings, applied to a whole table of a data folder.
 
-The constants that end in ``_SQL`` state a result, or its leading columns, a second time in DuckDB's
-SQL, so that tests can hold the one against the other.
+A constant that ends in ``_SQL`` states a result a second time in DuckDB's SQL, so that tests can
+hold the one against the other.
 """
 
 from __future__ import annotations
