@@ -32,9 +32,9 @@ ZERO_FORM = r"\A-?[0.]+([eE]|\z)"
 
 # A text of this length or less is within all the parser's limits.
 ALWAYS_PARSED = 1000
-# What follows a key whose value a variant may respell: an array, an object, or a number other than
-# an integer of up to 38 digits.
-RESPELLED = r'"\s*+:\s*+(?:[\[{]|-0|-?\d{39}|-?\d++[.eE])'
+# The colon before a value that a variant may respell: an array, an object, or a number other than an
+# integer of up to 38 digits.
+RESPELLED = r":(?=\s*+(?:[\[{]|-0|-?\d++(?:[.eE]|(?<=\d{39}))))"
 
 # What JSON calls a value that starts with a character. All other values are numbers.
 OPENINGS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
@@ -81,8 +81,8 @@ def parse_fields(text: Column, fields: Sequence[Field]) -> Column:
     layout = ArrayType(_layout_of(fields).add("_seal", BIGINT))
     paths = F.split(F.lit("\n".join(field.path for field in fields)), "\n")
     leaves = "|".join(dict.fromkeys(re.escape(field.steps[-1]) for field in fields))
-    # Gives the key of each such value. A key with an escape could be any, and gives "".
-    doubtful = rf'"(?:({leaves})|[\w ]*+\\[^"]*+){RESPELLED}'
+    # Gives the key of each such value, or "" for one that is written oddly and could be any.
+    doubtful = rf'{RESPELLED}(?<="({leaves})"\s?:|\\u\w{{4,40}}"\s?:|\s\s:)'
 
     def as_written(path: Column) -> Column:
         steps = F.split(F.substr(path, F.lit(3)), r"\.")

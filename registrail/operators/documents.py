@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ DOCUMENT = "_document"
 
 def with_document(documents: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add the column ``DOCUMENT``, from which the given fields can be read."""
-    return evaluate_once(documents, **{DOCUMENT: parse_fields(F.col("raw_data"), fields)})
+    return evaluate_once(documents, **{DOCUMENT: _parsed(tuple(fields))})
 
 
 def with_key(documents: DataFrame, key: Field = KEY_FIELD) -> DataFrame:
@@ -96,3 +97,8 @@ def paths_of(raw_data: Column) -> Column:
     )
     nodes = F.filter(F.flatten(levels), lambda found: found.kind.isNotNull())
     return F.array_distinct(F.transform(nodes, described))
+
+
+@cache
+def _parsed(fields: tuple[Field, ...]) -> Column:
+    return parse_fields(F.col("raw_data"), fields)
