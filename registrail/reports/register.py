@@ -30,7 +30,7 @@ def newest_registrations(businesses: DataFrame, through: date, limit: int) -> Da
     """Each country's ``limit`` most recent registrations up to a day.
 
     Spark applies the limit in every input partition first, so only that many rows of each are
-    shuffled. It does so for limits up to ``spark.sql.optimizer.windowGroupLimitThreshold``.
+    shuffled.
     """
     shown = ["registration_number", "name", "status"]
     newest_first = Window.partitionBy("country").orderBy(

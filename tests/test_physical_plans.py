@@ -51,6 +51,8 @@ def test_hot_keys_are_reduced_before_the_shuffle(spark, small_dir):
     assert "partial_max_by" in uploads.partition("Exchange")[2]
     newest = plan_of(spark, small_dir, "newest_registrations")
     assert re.search(r"WindowGroupLimit .* 50, Partial", newest.partition("Exchange")[2])
+    many = physical_plan(all_queries()["newest_registrations"](spark, small_dir, limit=10**6))
+    assert re.search(r"WindowGroupLimit .* 1000000, Partial", many.partition("Exchange")[2])
 
 
 @pytest.fixture
