@@ -77,7 +77,7 @@ def ingest(
         sources, source_count = materialize_counted(merges.with_load_times(firsts, run_time))
         if not source_count:
             return None
-        revision = merges.raw_revision(stored, sources)
+        revision = merges.raw_revision(raw.read(parent.content, keys_in=sources), sources)
         counts = {"recordless": due_count - source_count}
         return _publish(warehouse.raw_feed, parent, revision, run_time, counts=counts)
 
