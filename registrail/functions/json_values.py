@@ -32,8 +32,8 @@ ZERO_FORM = r"\A-?[0.]+([eE]|\z)"
 
 # A text of this length or less is within all the parser's limits.
 ALWAYS_PARSED = 1000
-# The colon before a value that a variant may respell: an array, an object, or a number other than an
-# integer of up to 38 digits.
+# The colon before a value that a variant may respell: an array, an object, or a number other than
+# an integer of up to 38 digits.
 RESPELLED = r":(?=\s*+(?:[\[{]|-0|-?\d++(?:[.eE]|(?<=\d{39}))))"
 
 # What JSON calls a value that starts with a character. All other values are numbers.

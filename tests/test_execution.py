@@ -128,7 +128,7 @@ def test_a_further_column_of_the_table_can_be_asked_about(spark, tmp_path):
 
 
 def test_a_timeout_is_tried_again_but_an_error_in_the_statement_is_not(runner):
-    slow = "SELECT max(hash(md5(string(id)))) FROM range(0, 20000000, 1, 1)"
+    slow = "SELECT max(hash(md5(string(id)))) FROM range(0, 10000000, 1, 1)"
     faulty = [f"SELECT {BAD_IN_LAST_ROW} FROM KE_DATA{end}" for end in ("", " LIMIT ALL")]
     errors = run(runner, *faulty, "SELECT nothing FROM KE_DATA")
     runner.timeout = timedelta(milliseconds=1)
