@@ -27,6 +27,8 @@ def slices(batches: Batches, column: str, size_bytes: int) -> Batches:
         for start, end in pairwise([0, *cuts, len(batch)]):
             if end > start:
                 yield batch.slice(start, end - start)
+                # A worker outlives its task, and would otherwise keep all that it ever needed.
+                pa.default_memory_pool().release_unused()
 
 
 def bounds_of(lengths: np.ndarray | list[int]) -> np.ndarray:
