@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # The first rows of each key are picked in every input partition, however many are asked for.
     "spark.sql.optimizer.windowGroupLimitThreshold": str(2**31 - 1),
+    # A batch for Python is held several times over outside the heap, so it should be small.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # An object that repeats a key is still a JSON record.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A load writes accepted and rejected rows side by side, and need not sort them first.
