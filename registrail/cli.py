@@ -14,7 +14,7 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registrail.elt import hops, loads
+from registrail.elt import hops, loads, widening
 from registrail.elt.merges import DEFAULT_TRACKING, EXACT_TRACKING, INGEST_INTERVAL, LOOKBACK_DAYS
 from registrail.elt.warehouse import Warehouse
 from registrail.functions.times import now
@@ -26,7 +26,7 @@ from registrail.questions.models import ChatModel
 from registrail.questions.prompts import DEFAULT_LIMIT
 from registrail.questions.service import QuestionService
 from registrail.reports.runs import health, runs_that_matter
-from registrail.schemas import QUESTIONS, SESSIONS
+from registrail.schemas import FIELDS, QUESTIONS, SESSIONS, Field
 from registrail.session import start_session
 from registrail.sources.countries import InvalidCountryCode, UnknownTable, resolve_code
 from registrail.sources.files import from_rows
@@ -82,6 +82,13 @@ def seed_analysis(options: Options) -> None:
     _report("analysis", loads.seed_analysis(_warehouse(options)))
 
 
+def add_columns(options: Options) -> None:
+    """Add document fields to the curated table as columns, or fill such columns anew."""
+    commit = widening.add_columns(_warehouse(options), options.fields)
+    names = ", ".join(field.name for field in options.fields)
+    print(f"curated: filled {names}" if commit else "curated: no change")
+
+
 def status(options: Options) -> None:
     """Show each hop's latest state, and the changes that are waiting."""
     warehouse = _warehouse(options)
@@ -139,6 +146,15 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _field(text: str) -> Field:
+    types = {field.type.simpleString(): field.type for field in FIELDS}
+    name, _, source = text.partition("=")
+    path, _, kind = source.partition(":")
+    if not name or not path or (kind or "string") not in types:
+        raise argparse.ArgumentTypeError(f"give name=path, or name=path:{'|'.join(types)}")
+    return Field(name, f"$.{path}", types[kind or "string"])
+
+
 ARGUMENTS = {
     "--warehouse": dict(required=True, help="the folder that holds the tables"),
     "--analysis": dict(help="the folder of the analysis table, if it is kept elsewhere"),
@@ -168,6 +184,7 @@ ARGUMENTS = {
     "--data": dict(required=True, help="the folder that holds <table>.parquet"),
     "--out": dict(help="a new folder to write the result to, instead of showing it"),
     "--rows": dict(type=int, default=DEFAULT_LIMIT, help="how many rows to show"),
+    "fields": dict(type=_field, nargs="+", help="such as town=address.town or staff=staff:bigint"),
     "statement": dict(help="what to run"),
     "question": dict(help="what to ask"),
     "name": dict(choices=all_queries(), metavar="name", help="see the command 'queries'"),
@@ -178,6 +195,7 @@ COMMANDS = {
     follow: "--warehouse --analysis --stage --interval --poll --lookback-days --exact",
     load_new_files: "--warehouse --stage --run-time",
     seed_analysis: "--warehouse --analysis",
+    add_columns: "--warehouse fields",
     status: "--warehouse --analysis",
     sql: "--warehouse --analysis --country --out --rows statement",
     ask: "--warehouse --chat --timeout --country --session --memory --rows question",

@@ -54,9 +54,14 @@ class CountryTables:
     def __init__(self, table: Table, names: Iterable[str] | None = None):
         self.spark = table.spark
         self.table = table
-        self.schema = StructType([column for column in table.schema if column.name != "country"])
         self._names = None if names is None else sorted(names)
 
+    @property
+    def schema(self) -> StructType:
+        """The columns that the stored table has now, but for the country."""
+        self.table.latest()
+        return StructType([column for column in self.table.schema if column.name != "country"])
+
     def publish(self, businesses: DataFrame) -> CountryTables:
         """Replace the stored table's rows, in a folder per country so that each is read alone."""
         folder = self.table.new_folder()

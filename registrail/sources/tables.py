@@ -79,17 +79,20 @@ class Table:
 
     It is read as its base, less the changed keys, plus the changed rows. The base is not shuffled
     for that: either the changed keys are few enough to broadcast, or the base is bucketed by key.
+
+    ``schema`` has the declared columns, then those that were added to the stored table, as of the
+    last look at its ``latest`` version. So a writer that never declared them still keeps them.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
         self.spark = configure(spark)
         self.path = Location(spark, path).in_full()
-        self.schema = schema
+        self.schema = self._declared = schema
         self.keys = list(keys)
 
     def widened(self, extra: StructType) -> Table:
         """The same table with further columns, which are null in rows written without them."""
-        return Table(self.spark, self.path, combined(self.schema, extra), self.keys)
+        return Table(self.spark, self.path, combined(self._declared, extra), self.keys)
 
     def latest(self) -> Commit:
         """The current version, found by asking for a few names. Version 0 is the empty table."""
@@ -100,7 +103,10 @@ class Table:
         beyond = 1
         while not is_unwritten(beyond):
             beyond *= 2
-        return self.commit(bisect_left(range(beyond), True, beyond // 2 + 1, key=is_unwritten) - 1)
+        version = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_unwritten) - 1
+        commit = self.commit(version)
+        self.schema = _extended(self._declared, _added_columns(commit))
+        return commit
 
     def commit(self, version: int) -> Commit:
         """A given version."""
@@ -209,6 +215,21 @@ class Table:
         """Create the table, or replace all its rows."""
         return self.publish(self.latest(), self._write_base(rows))
 
+    def add_columns(
+        self,
+        parent: Commit,
+        extra: StructType,
+        rows: DataFrame,
+        progress: Mapping[str, Any] | None = None,
+    ) -> Commit:
+        """Replace all rows by ``rows``, whose ``extra`` columns every reader then sees."""
+        added = _extended(_added_columns(parent), extra)
+        wider = Table(self.spark, self.path, _extended(self._declared, added), self.keys)
+        progress = {**(progress or {}), "added_columns": added.jsonValue()}
+        commit = self.publish(parent, wider._write_base(rows), progress=progress)
+        self.schema = wider.schema
+        return commit
+
     def adopt(self, path: str) -> Commit:
         """Make existing Parquet data the table's content, without copying or changing it."""
         return self.publish(self.latest(), Content(path))
@@ -263,6 +284,15 @@ class Table:
         return Location(self.spark, f"{self.path}/commits/{version:010d}.json")
 
 
+def _added_columns(commit: Commit) -> StructType:
+    return StructType.fromJson(commit.progress.get("added_columns", {"fields": []}))
+
+
+def _extended(schema: StructType, extra: StructType) -> StructType:
+    """The columns of both. One that both have keeps its place, and takes the ``extra`` type."""
+    return StructType(list({column.name.lower(): column for column in (*schema, *extra)}.values()))
+
+
 def with_defaults(rows: DataFrame, schema: StructType, defaults: Mapping[str, Column]) -> DataFrame:
     """Rows that give only some columns of a table, filled up with ``defaults`` or else null."""
     unknown = [name for name in (*rows.columns, *defaults) if name not in schema.names]
