@@ -2,30 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from registrail.elt import hops
+from registrail.elt.widening import add_columns
 from registrail.functions.statements import (
     country_code,
     extract_statement,
+    is_country_table,
     table_if_valid,
     table_of,
 )
 from registrail.functions.text import fill
 from registrail.learning.suggestions import StatementSuggester
-from registrail.plans.common import RUN_TIME
+from registrail.plans.common import RUN_TIME, exported_warehouse, new_warehouse, stage_of
 from registrail.questions import memory, prompts
+from registrail.questions.answers import compare_statements, typed_cells
 from registrail.questions.execution import StatementRunner
 from registrail.questions.guard import statement_verdicts
 from registrail.questions.models import ChatModel, Model, RecordedModel, Translator
 from registrail.questions.routing import describe_tables, only_routed, route
 from registrail.questions.service import QuestionService
-from registrail.schemas import ATTEMPT_KEY, BUSINESS_KEY, TURN_KEY
+from registrail.reports.usage import reusable_statements
+from registrail.schemas import ATTEMPT_KEY, BUSINESS_KEY, TEXT, TURN_KEY, Field
 from registrail.sources.countries import CountryTables
 from registrail.sources.datasets import load, path_of
-from registrail.sources.scratch import new_folder
+from registrail.sources.scratch import materialize, new_folder
 from registrail.sources.tables import Table
 
 # Names the function that connects to a live model, as "package.module:function".
@@ -34,6 +40,7 @@ EXAMPLE_STATEMENT = (
     "SELECT registration_number, registration_date FROM {table} "
     "WHERE registration_date > '2020-01-01' ORDER BY registration_date, registration_number"
 )
+FURTHER_FIELDS = (Field("town", "$.address.town", TEXT), Field("tax_status", "$.tax_status", TEXT))
 
 
 def route_questions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,14 +140,49 @@ def guard_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged statement run on today's data: the size of its answer, or why there is none."""
-    log = load(spark, data_dir, "query_log")
-    statements = log.select("country", "sql_text").dropna().distinct()
     runner = StatementRunner(_country_tables(spark, data_dir), new_folder(spark))
-    return runner.run(statements.withColumn("table_name", table_of("country"))).select(
+    return runner.run(_logged_statements(spark, data_dir)).select(
         "country", "sql_text", "outcome", "row_count", "column_count", "error_message"
     )
 
 
+def typed_answers(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Every cell of every logged statement's answer, read back with its position, name and type.
+
+    The answers are stored under ``path``, where ``StatementRunner.answer`` reads each as a table.
+    """
+    runner = StatementRunner(_country_tables(spark, data_dir), path or new_folder(spark))
+    results = materialize(runner.run(_logged_statements(spark, data_dir)))
+    statements = results.select("answer_id", "country", "sql_text")
+    return statements.join(typed_cells(runner, results), "answer_id").drop("answer_id")
+
+
+def add_curated_columns(
+    spark: SparkSession, data_dir: str, fields: Sequence[Field] = FURTHER_FIELDS
+) -> DataFrame:
+    """Further document fields made curated columns, and each country's businesses counted by them.
+
+    ``schema_text`` is what prompts say about the table from then on.
+    """
+    warehouse = new_warehouse(spark)
+    warehouse.raw.adopt(path_of(data_dir, "raw_documents"))
+    warehouse.curated.adopt(path_of(data_dir, "businesses"))
+    add_columns(warehouse, fields)
+
+    table, names = F.col("table_name"), ", ".join(f"`{field.name}`" for field in fields)
+    tables = describe_tables(warehouse.countries.catalog().where(is_country_table(table)))
+    counting = fill(f"SELECT {names}, COUNT(*) AS n FROM {{table}} GROUP BY {names}", table=table)
+    runner = StatementRunner(warehouse.countries, new_folder(spark), default_limit=None)
+    answered = runner.run(materialize(tables.withColumn("sql_text", counting)))
+    cells = F.col("cells")
+    return answered.join(runner.answer_rows().select("answer_id", cells), "answer_id").select(
+        "table_name",
+        "schema_text",
+        *[cells[place].cast(field.type).alias(field.name) for place, field in enumerate(fields)],
+        cells[len(fields)].cast("bigint").alias("n"),
+    )
+
+
 def default_limit(
     spark: SparkSession,
     data_dir: str,
@@ -168,6 +210,49 @@ def answer_questions(
     return service.answer(load(spark, data_dir, "questions"), RUN_TIME)
 
 
+def answer_after_refresh(
+    spark: SparkSession, data_dir: str, model: Model | None = None, path: str | None = None
+) -> DataFrame:
+    """The waiting questions as one service answers them before a refresh (phase 1) and after (2).
+
+    The service reads the curated table itself, so nothing is republished in between. An answer that
+    is just one count, date or text is shown as ``single_value``.
+    """
+    warehouse, questions = exported_warehouse(spark, data_dir), load(spark, data_dir, "questions")
+    model = model or _recorded(spark, data_dir)
+    service = _service(spark, data_dir, model, path, warehouse.countries)
+
+    def ask(phase: int) -> DataFrame:
+        outcomes = service.answer(questions, RUN_TIME).drop("attempts")
+        answered = outcomes.join(service.single_values(), TURN_KEY, "left")
+        return answered.select(F.lit(phase).alias("phase"), "*")
+
+    before = ask(1)
+    hops.refresh(warehouse, stage_of(spark, data_dir), RUN_TIME)
+    return before.unionByName(ask(2))
+
+
+def model_agreement(
+    spark: SparkSession, data_dir: str, model: Model | None = None, path: str | None = None
+) -> DataFrame:
+    """Whether a model's statements answer as those do that earlier answered the same questions.
+
+    Only questions with such a statement are put to the model. Whole answers are compared: a LIMIT
+    counts only after an ORDER BY, since otherwise it keeps any rows it likes.
+    """
+    questions = load(spark, data_dir, "questions")
+    earlier = reusable_statements(questions, load(spark, data_dir, "query_log"))
+    known = materialize(earlier.select(*TURN_KEY, F.col("sql_text").alias("known_sql")).dropna())
+    service = _service(spark, data_dir, model or _recorded(spark, data_dir), path)
+    outcomes = service.answer(questions.join(known, TURN_KEY, "left_semi"), RUN_TIME)
+    proposed = outcomes.where(~F.col("outcome").isin("invalid_code", "unknown_table")).select(
+        *TURN_KEY, "table_name", F.col("sql_text").alias("model_sql")
+    )
+    runner = StatementRunner(service.tables, new_folder(spark), None, lift_arbitrary_limits=True)
+    pairs = materialize(known.join(proposed, TURN_KEY))
+    return compare_statements(runner, pairs).drop("table_name")
+
+
 def repair_failed_sql(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:
     """The waiting questions whose first statement fails, and what the one repair makes of it."""
     service = _service(spark, data_dir, model or _recorded(spark, data_dir))
@@ -222,6 +307,11 @@ def _routed(spark: SparkSession, data_dir: str) -> DataFrame:
     return route(load(spark, data_dir, "questions"), load(spark, data_dir, "table_columns"))
 
 
+def _logged_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    statements = load(spark, data_dir, "query_log").select("country", "sql_text").dropna()
+    return statements.distinct().withColumn("table_name", table_of("country"))
+
+
 def _with_history(spark: SparkSession, data_dir: str, turns: DataFrame) -> DataFrame:
     entries = memory.entries_of(load(spark, data_dir, "query_log"))
     return memory.with_history(turns, entries, load(spark, data_dir, "agent_sessions"))
@@ -240,12 +330,16 @@ def _country_tables(spark: SparkSession, data_dir: str) -> CountryTables:
 
 
 def _service(
-    spark: SparkSession, data_dir: str, model: Model, path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model: Model,
+    path: str | None = None,
+    tables: CountryTables | None = None,
 ) -> QuestionService:
     return QuestionService(
         path or new_folder(spark),
         model,
-        _country_tables(spark, data_dir),
+        tables or _country_tables(spark, data_dir),
         catalog=load(spark, data_dir, "table_columns"),
         sessions=load(spark, data_dir, "agent_sessions"),
         past_log=load(spark, data_dir, "query_log"),

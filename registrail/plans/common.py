@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from registrail.elt.warehouse import Warehouse
-from registrail.sources.datasets import load
+from registrail.sources.datasets import load, path_of
 from registrail.sources.scratch import new_folder
 from registrail.sources.stage import UploadLog
 
@@ -20,6 +20,17 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_folder(spark), analysis_path=new_folder(spark))
 
 
+def exported_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A warehouse that starts from a data folder's tables and waiting changes, without a copy."""
+    warehouse = new_warehouse(spark)
+    warehouse.raw.adopt(path_of(data_dir, "raw_documents"))
+    warehouse.raw_feed.adopt(path_of(data_dir, "raw_changes"))
+    warehouse.curated.adopt(path_of(data_dir, "businesses"))
+    warehouse.curated_feed.adopt(path_of(data_dir, "business_changes"))
+    warehouse.analysis.adopt(path_of(data_dir, "analysis_businesses"))
+    return warehouse
+
+
 def stage_of(spark: SparkSession, data_dir: str) -> UploadLog:
     """The stage that a data folder's uploads add up to."""
     return UploadLog(load(spark, data_dir, "stage_files"))

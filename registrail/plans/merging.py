@@ -12,7 +12,7 @@ from registrail.elt.warehouse import Warehouse
 from registrail.operators import changes
 from registrail.operators.documents import loadable, with_key
 from registrail.operators.upsert import OUTCOME
-from registrail.plans.common import RUN_TIME, new_warehouse, stage_of
+from registrail.plans.common import RUN_TIME, exported_warehouse, new_warehouse, stage_of
 from registrail.reports.runs import backlog
 from registrail.schemas import (
     AUDIT_TIMES,
@@ -95,12 +95,7 @@ def incremental_refresh(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """The analysis table after all three hops have run once, in order."""
-    warehouse = new_warehouse(spark)
-    warehouse.raw.adopt(path_of(data_dir, "raw_documents"))
-    warehouse.raw_feed.adopt(path_of(data_dir, "raw_changes"))
-    warehouse.curated.adopt(path_of(data_dir, "businesses"))
-    warehouse.curated_feed.adopt(path_of(data_dir, "business_changes"))
-    warehouse.analysis.adopt(path_of(data_dir, "analysis_businesses"))
+    warehouse = exported_warehouse(spark, data_dir)
     hops.refresh(warehouse, stage_of(spark, data_dir), run_time)
     return warehouse.analysis.read()
 

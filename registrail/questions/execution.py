@@ -32,7 +32,7 @@ from registrail.questions.prompts import DEFAULT_LIMIT
 from registrail.schemas import BIGINT, BOOLEAN, INT, TEXT, columns, combined
 from registrail.session import error_text
 from registrail.sources.countries import CountryTables
-from registrail.sources.files import from_rows, write_measured
+from registrail.sources.files import from_rows, read_folders, write_measured
 from registrail.sources.tables import Content, Table
 
 STATEMENT_KEY = ["table_name", "sql_text"]
@@ -46,6 +46,9 @@ RESULTS = columns(
     row_count=BIGINT,
     column_count=INT,
     column_names=ArrayType(TEXT),
+    column_types=ArrayType(TEXT),
+    stored_layout=TEXT,
+    any_limit=BOOLEAN,
     result_rows=ArrayType(TEXT),
     reusable=BOOLEAN,
 )
@@ -77,6 +80,9 @@ class _Result(NamedTuple):
     row_count: int | None = None
     column_count: int | None = None
     column_names: list[str] | None = None
+    column_types: list[str] | None = None
+    stored_layout: str | None = None
+    any_limit: bool | None = None
     result_rows: list[str] | None = None
     reusable: bool = True
 
@@ -87,21 +93,26 @@ class StatementRunner:
     A result is reused until the tables' rows change. ``workers`` statements are under way at a
     time, and one that outlasts ``timeout`` is stopped and fails. Such a failure, like any that is
     the cluster's fault, is not reused. One statement's failure affects no other.
+
+    A ``default_limit`` of None cuts no answer. ``lift_arbitrary_limits`` also ignores a statement's
+    own LIMIT unless an ORDER BY says which rows it keeps, so that answers can be compared.
     """
 
     def __init__(
         self,
         tables: CountryTables,
         path: str,
-        default_limit: int = DEFAULT_LIMIT,
+        default_limit: int | None = DEFAULT_LIMIT,
         timeout: timedelta | None = DEFAULT_TIMEOUT,
         workers: int = 8,
+        lift_arbitrary_limits: bool = False,
     ):
         self.spark = tables.spark
         self.tables = tables
         self.default_limit = default_limit
         self.timeout = timeout
         self.workers = workers
+        self.lift_arbitrary_limits = lift_arbitrary_limits
         keys = [*STATEMENT_KEY, "edition"]
         layout = combined(RESULTS, columns(edition=TEXT), required=keys)
         self._results = Table(self.spark, path, layout, keys)
@@ -116,7 +127,8 @@ class StatementRunner:
         statements see the tables as they were when this was called.
         """
         content = self.tables.content()
-        asked_of = f"{content} {self.tables.schema.simpleString()} {self.default_limit}"
+        limits = (self.default_limit, self.lift_arbitrary_limits)
+        asked_of = f"{content} {self.tables.schema.simpleString()} {limits}"
         edition = uuid.uuid5(uuid.NAMESPACE_URL, asked_of).hex
         current = F.col("edition") == edition
         wanted = statements.select(*STATEMENT_KEY).dropna().distinct()
@@ -127,6 +139,20 @@ class StatementRunner:
         results = self._results.read().where(current).drop("edition", "reusable")
         return statements.join(results, STATEMENT_KEY, "left")
 
+    def results(self) -> DataFrame:
+        """The result of every statement so far, on every state of the tables it was run on."""
+        return self._results.read().drop("edition", "reusable")
+
+    def answers_by_types(self, results: DataFrame) -> Iterator[DataFrame]:
+        """The stored rows of some results: answer_id, place, and typed columns c0, c1 and so on.
+
+        Answers with the same types come in one DataFrame, so there are few for many statements.
+        """
+        layouts = results.where("row_count > 0").groupBy("stored_layout")
+        for layout, answer_ids in layouts.agg(F.collect_set("answer_id")).toLocalIterator():
+            folders = [self._folder_of(answer_id) for answer_id in answer_ids]
+            yield read_folders(self.spark, folders, StructType.fromJson(json.loads(layout)))
+
     def answer(self, answer_id: str) -> DataFrame:
         """One stored answer, with the names, the types and the order that its statement gave it."""
         result = self._results.read().where(F.col("answer_id") == answer_id).first()
@@ -179,6 +205,8 @@ class StatementRunner:
         checked = self._guard.check(result.sql_text, result.table_name)
         if checked.verdict != "allowed":
             return result._replace(outcome="refused", error_message=checked.reason)
+        if self.lift_arbitrary_limits:
+            checked = checked._replace(query=self._guard.without_arbitrary_limit(checked.query))
         started = time.monotonic()
         try:
             with _time_limit(session, self.timeout) if self.timeout else nullcontext():
@@ -195,11 +223,12 @@ class StatementRunner:
         # Columns go by position, since their names may repeat.
         kinds = {f"c{place}": column.dataType for place, column in enumerate(query.schema)}
         texts = {name: f"CAST({name} AS STRING)" for name in kinds}
+        stored = {name: kind if _is_storable(kind) else TEXT for name, kind in kinds.items()}
         rows = self._placed(query.toDF(*kinds), checked).selectExpr(
             f"'{answer_id}' AS answer_id",
             "place",
             f"CAST(array({', '.join(texts.values())}) AS ARRAY<STRING>) AS cells",
-            *[f"{name if _is_storable(kinds[name]) else texts[name]} AS {name}" for name in kinds],
+            *[f"{n if stored[n] == kinds[n] else texts[n]} AS {n}" for n in kinds],
         )
         shortened = f"transform(cells, cell -> substr(cell, 1, {PREVIEW_CELL_LENGTH})) AS cells"
         leading = f"if(place % {PLACES_PER_PARTITION} < {PREVIEW_ROWS}, (place, {shortened}), NULL)"
@@ -211,13 +240,16 @@ class StatementRunner:
             row_count=seen["rows"],
             column_count=len(names),
             column_names=names,
+            column_types=[kind.simpleString().upper() for kind in kinds.values()],
+            stored_layout=columns(answer_id=TEXT, place=BIGINT, **stored).json(),
+            any_limit=checked.any_limit,
             result_rows=[_as_text(names, cells) for cells in json.loads(seen["preview"])],
         )
 
     def _placed(self, answer: DataFrame, checked: Checked) -> DataFrame:
         """The answer, cut if need be, with a ``place`` that rises in the order of its rows."""
         with_place = ("*", "monotonically_increasing_id() AS place")
-        if checked.has_limit:
+        if checked.has_limit or self.default_limit is None:
             return answer.selectExpr(*with_place)
         if checked.has_order:
             return answer.limit(self.default_limit).selectExpr(*with_place)

@@ -46,13 +46,19 @@ DATA_FREE_FUNCTIONS = {
     *("explode", "posexplode", "inline", "variant_explode"),
     *("explode_outer", "posexplode_outer", "inline_outer", "variant_explode_outer"),
 }
-CLOSING_SEMICOLON = re.compile(r";(?=(?>\s|--[^\r\n]*|/\*.*?\*/)*\Z)", re.DOTALL)
+LIMITS = {"GlobalLimit", "LimitAll"}
+# What may lie in the tree between an outermost LIMIT and the ORDER BY that belongs to it.
+BELOW_LIMIT = {"GlobalLimit", "LocalLimit", "Offset", "PipeOperator", "WithWindowDefinition"}
+BLANK = r"(?>\s|--[^\r\n]*|/\*.*?\*/)*"
+CLOSING_SEMICOLON = re.compile(rf";(?={BLANK}\Z)", re.DOTALL)
+LAST_OPENING = re.compile(rf"\({BLANK}\Z", re.DOTALL)
+FIRST_CLOSING = re.compile(rf"{BLANK}\)", re.DOTALL)
 
 
 class Checked(NamedTuple):
     """A verdict. If it is allowed, ``query`` is the text that was checked and may be run.
 
-    The rest tells how the query ends: in an ORDER BY or in a LIMIT.
+    The rest tells if the query ends in an ORDER BY or in a LIMIT, and if it has a LIMIT anywhere.
     """
 
     verdict: str
@@ -60,6 +66,7 @@ class Checked(NamedTuple):
     query: str | None = None
     has_order: bool = False
     has_limit: bool = False
+    any_limit: bool = False
 
 
 class Guard:
@@ -77,11 +84,25 @@ class Guard:
             query, plan = self._parse(sql_text)
         except (PySparkException, Py4JJavaError) as error:
             return Checked("not_a_query", f"{REFUSALS['not_a_query']}: {error_text(error)}")
-        faults = set(self._faults(plan, table_name))
+        findings = set(self._findings(plan, table_name))
         for verdict, reason in REFUSALS.items():
-            if verdict in faults:
+            if verdict in findings:
                 return Checked(verdict, reason)
-        return _allowed(query, plan)
+        return _allowed(query, _outermost(plan), any_limit="limit" in findings)
+
+    def without_arbitrary_limit(self, query: str) -> str:
+        """An allowed query, with LIMIT ALL for an outermost LIMIT that follows no ORDER BY."""
+        # This spelling of "${" leaves every character at its place.
+        limit = below = _outermost(self._tree(query.replace("${", "$_")))
+        while below.nodeName() in BELOW_LIMIT:
+            below = below.child()
+        if limit.nodeName() != "GlobalLimit" or _is_order_by(below):
+            return query
+        count = limit.limitExpr().origin()
+        before, after = query[: count.startIndex().get()], query[count.stopIndex().get() + 1 :]
+        while (opening := LAST_OPENING.search(before)) and (closing := FIRST_CLOSING.match(after)):
+            before, after = before[: opening.start()], after[closing.end() :]
+        return f"{before} ALL {after}"
 
     def _parse(self, sql_text: str) -> tuple[str, JavaObject]:
         """The text without its closing semicolon, and its tree.
@@ -100,8 +121,8 @@ class Guard:
         # The parser would fill in "${name}" first. Statements run as written, and are checked so.
         return self._parser.parseQuery(query.replace("${", "$ {"))
 
-    def _faults(self, root: JavaObject, table_name: str) -> Iterator[str]:
-        """What is wrong anywhere in a tree. Each plan is judged with the names it can see."""
+    def _findings(self, root: JavaObject, table_name: str) -> Iterator[str]:
+        """The faults and limits in a tree. Each plan is judged with the names it can see."""
         plans = [(root, frozenset({table_name.lower()}))]
         while plans:
             plan, names = plans.pop()
@@ -129,6 +150,8 @@ class Guard:
                     yield "outside_code" if name in REFLECTION_FUNCTIONS else "other_source"
             elif kind == "ScriptTransformation":
                 yield "outside_code"
+            elif kind in LIMITS:
+                yield "limit"
             elif not children and kind not in DATA_FREE_LEAVES:
                 yield "other_source"
             for part_kind, part in _parts_of(expressions):
@@ -206,12 +229,22 @@ def _lowered(name_parts: JavaObject) -> list[str]:
     return [part.lower() for part in _items(name_parts)]
 
 
-def _allowed(query: str, plan: JavaObject) -> Checked:
-    while (kind := plan.nodeName()) in ("UnresolvedWith", "WithWindowDefinition"):
+def _outermost(plan: JavaObject) -> JavaObject:
+    while plan.nodeName() in ("UnresolvedWith", "WithWindowDefinition"):
         plan = plan.child()
+    return plan
+
+
+def _is_order_by(plan: JavaObject) -> bool:
+    return plan.nodeName() == "Sort" and getattr(plan, "global")()
+
+
+def _allowed(query: str, plan: JavaObject, any_limit: bool) -> Checked:
+    kind = plan.nodeName()
     return Checked(
         "allowed",
         query=query,
         has_order=(plan.child().nodeName() if kind == "Offset" else kind) == "Sort",
-        has_limit=kind in ("GlobalLimit", "LimitAll"),
+        has_limit=kind in LIMITS,
+        any_limit=any_limit,
     )

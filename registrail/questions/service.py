@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrail.functions.times import moment, now
-from registrail.operators.keyed import absent_from, stack
+from registrail.operators.keyed import absent_from, stack, with_key_in
 from registrail.questions import prompts
+from registrail.questions.answers import single_values
 from registrail.questions.conversations import DEFAULT_LOOKAHEAD, settle
 from registrail.questions.execution import DEFAULT_TIMEOUT, StatementRunner
 from registrail.questions.memory import entries_of, with_history, with_memory, with_memory_size
@@ -105,6 +106,12 @@ class QuestionService:
         answered = self.log.read().where("ok").select(*TURN_KEY, "answer_id")
         return answered.join(self.runner.answer_rows(), "answer_id").drop("answer_id")
 
+    def single_values(self) -> DataFrame:
+        """By session and turn, the ``single_value`` of the answers that are just one value."""
+        answered = self.log.read().where("ok").select(*TURN_KEY, "answer_id")
+        results = with_key_in(self.runner.results(), answered, ["answer_id"])
+        return answered.join(single_values(self.runner, results), "answer_id").drop("answer_id")
+
     def _route(self, questions: DataFrame) -> DataFrame:
         catalog = self.tables.catalog() if self.catalog is None else self.catalog
         return materialize(route(questions, catalog))
