@@ -6,12 +6,14 @@ from contextlib import ExitStack
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from registrail.elt.hops import ingest
 from registrail.elt.merges import DEFAULT_TRACKING, INGEST_INTERVAL, LOOKBACK_DAYS, Tracking
 from registrail.elt.warehouse import Warehouse
 from registrail.functions.times import now
+from registrail.operators.keyed import stack
 from registrail.schemas import CURATED_TO_ANALYSIS, RAW_TO_CURATED, STAGE_TO_RAW
 from registrail.sources.feeds import Feed
 from registrail.sources.stage import Stage
@@ -111,6 +113,36 @@ class ContinuousRefresh:
             self.suspend(hop)
             self.running[hop] = self._starters[hop]()
 
+    def run_all_but(self, suspended: str | None) -> None:
+        """Suspend one hop, or none, then resume the others. Those that run are not disturbed."""
+        if suspended is not None:
+            self.suspend(suspended)
+        for hop in self._starters:
+            if hop != suspended:
+                self.resume(hop)
+
+    def figures(self) -> DataFrame:
+        """How far each table has come, by country: row_count, rewritten_rows and last_written.
+
+        Raw rows count as rewritten only where the source is a stream, which counts their loads.
+        """
+        updated = F.isnotnull("updated_at")
+        tables = {
+            "raw": (self.ingest.table, F.col("loads") > 1, "load_timestamp"),
+            "curated": (self.warehouse.curated, updated, "raw_load_timestamp"),
+            "analysis": (self.warehouse.analysis, updated, "raw_load_timestamp"),
+        }
+        return stack(
+            table.read()
+            .groupBy(F.lit(name).alias("table_name"), "country")
+            .agg(
+                F.count("*").alias("row_count"),
+                F.count_if(rewritten).alias("rewritten_rows"),
+                F.max(written_at).alias("last_written"),
+            )
+            for name, (table, rewritten, written_at) in tables.items()
+        )
+
     def catch_up(self) -> None:
         """Wait until the running hops have taken in what has arrived. A timer is not awaited."""
         for hop in self._starters:
