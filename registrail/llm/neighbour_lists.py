@@ -11,11 +11,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql.types import DoubleType
 
 from registrail.llm.batches import Batches, lists_of
+from registrail.schemas import BIGINT, columns
 
 # So many numbers are worked on at once, which keeps them in the processor's cache.
 VALUES_AT_ONCE = 2**17
+SCANNED = columns(owner=BIGINT, node=BIGINT, remoteness=DoubleType())
 
 
 class Entries(NamedTuple):
@@ -92,6 +95,25 @@ def merge(batches: Batches, size: int) -> Batches:
     yield from held
 
 
+def scan_for(probes: pa.Table, batches: Batches, size: int) -> Batches:
+    """The ``size`` nearest of all nodes (node, vector) to each of a few probes (owner, vector)."""
+    own = _matrix(probes["vector"])
+    centre = np.median(own, axis=0)
+    own = np.subtract(own, centre, dtype=np.float64)
+    step = max(size, VALUES_AT_ONCE // len(own))
+    # A probe's own norm is the same for all nodes, so ``remoteness`` can leave it out.
+    nodes, remoteness = np.empty((len(own), 0), np.int64), np.empty((len(own), 0))
+    for part in (batch[at : at + step] for batch in batches for at in range(0, len(batch), step)):
+        points = np.subtract(_matrix(part["vector"]), centre, dtype=np.float64)
+        measured = np.einsum("ij,ij->i", points, points) - 2 * own @ points.T
+        remoteness = np.hstack([remoteness, measured])
+        nodes = np.hstack([nodes, np.broadcast_to(part["node"].to_numpy(), measured.shape)])
+        best = np.argpartition(remoteness, min(size, nodes.shape[1]) - 1)[:, :size]
+        nodes, remoteness = (np.take_along_axis(held, best, 1) for held in (nodes, remoteness))
+    owners = np.repeat(probes["owner"].to_numpy(), nodes.shape[1])
+    yield pa.record_batch([owners, nodes.ravel(), remoteness.ravel()], SCANNED.names)
+
+
 def _new_pair_squares(vectors: np.ndarray, seated: np.ndarray, fresh: np.ndarray) -> np.ndarray:
     """The squared distances within each circle; infinite where there is no new pair."""
     # Seen from one of their own, close points keep their precision however far out they lie.

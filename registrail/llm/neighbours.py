@@ -6,6 +6,9 @@ neighbours, in both directions, form a circle whose members are compared with ea
 neighbours of neighbours meet. A query walks the finished graph greedily: it keeps a beam of the
 nearest nodes it has seen, and follows their links until the beam no longer changes.
 
+A beam of a given width finds less in a larger table. So a search can measure its own recall against
+brute force, for a bounded sample of its queries, and widen the beam until that is high enough.
+
 Neither the vectors nor the graph are ever gathered or broadcast. Work is cut into blocks of bounded
 size, and a vector is sent once to each block that needs it. Equal vectors share one node, so copies
 cannot fill each other's lists.
@@ -19,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from registrail.llm.neighbour_lists import introduce, merge, visit
+from registrail.llm.neighbour_lists import SCANNED, introduce, merge, scan_for, visit
 from registrail.operators.keyed import BROADCAST_ROW_BYTES, lookup, may_broadcast, stack
 from registrail.operators.ordered import scan, total_so_far
 from registrail.session import setting
@@ -30,6 +33,8 @@ BLOCK_VALUES = 2**24
 MIN_BLOCKS = 16
 # Links to random nodes, which lead a search out of a cluster that has no other way out.
 FAR_LINKS = 2
+# Recall is measured on so many queries, which tells it to within about two hundredths.
+PROBES = 256
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -90,27 +95,68 @@ def build_index(
 
 
 def search(
-    index: GraphIndex, queries: DataFrame, k: int = 10, beam: int = 256, seed: int = 0
+    index: GraphIndex,
+    queries: DataFrame,
+    k: int = 10,
+    beam: int = 256,
+    seed: int = 0,
+    min_recall: float = 0.0,
+    probes: int = PROBES,
 ) -> DataFrame:
     """The ``k`` nearest rows found for each query: query_id, rank (from 1), vec_id and score.
 
     Queries are rows (vec_id, embedding), and are usable by the rules of ``build_index``. The row
     with a query's own id is no candidate. The score is the exact distance in double precision, and
     ties go to the smaller id. A wider ``beam`` finds more of the true neighbours.
+
+    With a ``min_recall``, the true neighbours of ``probes`` random queries are found in one scan of
+    the index. The beam is doubled, and all walks go on, until they have reached that share of them
+    or the beam can hold every node. The scan only measures: every result comes from the graph.
     """
     beam = max(beam, k + 1)
     asked, count = materialize_counted(_points(queries, index.dimensions).toDF("owner", "vector"))
-    blocks = _blocks(count * beam * 2 * index.degree * index.dimensions)
+    per_entry = count * 2 * index.degree * index.dimensions
     # A walk starts from random nodes, and from the node of the query's vector if there is one.
     pairs = asked.select(
         "owner", F.explode(_random_nodes("owner", index.size, index.degree, seed)).alias("node")
     ).union(asked.join(index.nodes, "vector").select("owner", "node"))
-    beams, fresh = _store(_visit(_empty_lists(asked), pairs, index.nodes, blocks, beam))
+    starts = _visit(_empty_lists(asked), pairs, index.nodes, _blocks(beam * per_entry), beam)
+    beams = _walk(starts, index, _blocks(beam * per_entry), beam)
+    if min_recall and count:
+        sample = asked.orderBy(F.xxhash64(F.lit(seed), "owner")).limit(probes)
+        truth = _true_neighbours(sample, index, k)
+        while beam < index.size and _recall(beams, truth) < min_recall:
+            beam *= 2
+            beams = _walk(_marked(beams, fresh=True), index, _blocks(beam * per_entry), beam)
+    return _nearest_members(beams, index.members, k)
+
+
+def _walk(starts: DataFrame, index: GraphIndex, blocks: int, size: int) -> DataFrame:
+    """The beams once no link leads to a nearer node. One that has arrived is not moved again."""
+    beams, fresh = _store(starts)
     walking, arrived = F.array_contains("fresh", True), []
     while fresh:
         arrived.append(beams.where(~walking))
-        beams, fresh = _store(_hop(beams.where(walking), fresh, index, blocks, beam))
-    return _nearest_members(stack([*arrived, beams]), index.members, k)
+        beams, fresh = _store(_hop(beams.where(walking), fresh, index, blocks, size))
+    return stack([*arrived, beams])
+
+
+def _true_neighbours(sample: DataFrame, index: GraphIndex, k: int) -> DataFrame:
+    """Each probe's ``k`` nearest nodes after the very nearest, which is mostly its own."""
+    probes = sample.toArrow()
+    leading = index.nodes.select("node", "vector").mapInArrow(
+        lambda batches: scan_for(probes, batches, k + 1), SCANNED
+    )
+    rank = F.row_number().over(Window.partitionBy("owner").orderBy("remoteness", "node"))
+    ranked = leading.select("owner", "node", rank.alias("rank"))
+    return materialize(ranked.where(F.col("rank").between(2, k + 1)).drop("rank"))
+
+
+def _recall(beams: DataFrame, truth: DataFrame) -> float:
+    """The share of the true neighbours, at most ``k`` per probe, that the beams hold."""
+    found = F.array_contains("nodes", F.col("node")).cast("int")
+    share = beams.join(F.broadcast(truth), "owner").agg(F.avg(found)).first()[0]
+    return 1.0 if share is None else share
 
 
 def _hop(beams: DataFrame, fresh: int, index: GraphIndex, blocks: int, size: int) -> DataFrame:
@@ -119,7 +165,7 @@ def _hop(beams: DataFrame, fresh: int, index: GraphIndex, blocks: int, size: int
     linked = frontier.join(_narrowed(index.nodes, frontier, fresh), "node")
     pairs = linked.select("owner", F.explode("links").alias("node"))
     reached = _narrowed(index.nodes, pairs, fresh * (2 * index.degree + FAR_LINKS))
-    return _visit(_aged(beams), pairs, reached, blocks, size)
+    return _visit(_marked(beams, fresh=False), pairs, reached, blocks, size)
 
 
 def _narrowed(nodes: DataFrame, wanted: DataFrame, at_most: int) -> DataFrame:
@@ -144,7 +190,7 @@ def _descend(lists: DataFrame, blocks: int, degree: int) -> DataFrame:
         .applyInArrow(lambda block: introduce(block, degree, math.ceil(degree / 4)), lists.schema)
     )
     return (
-        _aged(lists)
+        _marked(lists, fresh=False)
         .union(offers)
         .repartition("owner")
         .sortWithinPartitions("owner", F.isnull("vector"))
@@ -223,8 +269,8 @@ def _empty_lists(owners: DataFrame) -> DataFrame:
     return owners.withColumns({name: F.array().cast(f"array<{of}>") for name, of in kinds.items()})
 
 
-def _aged(lists: DataFrame) -> DataFrame:
-    return lists.withColumn("fresh", F.array_repeat(F.lit(False), F.size("nodes")))
+def _marked(lists: DataFrame, fresh: bool) -> DataFrame:
+    return lists.withColumn("fresh", F.array_repeat(F.lit(fresh), F.size("nodes")))
 
 
 def _entries(lists: DataFrame, *carried: str) -> DataFrame:

@@ -48,6 +48,8 @@ MIXTURE = Mixture(
 )
 VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+# Nine tenths of the true neighbours, with a margin because recall is measured on a sample.
+MIN_RECALL = 0.93
 URL_RULES = (
     Rule(BLOCK, "net", "/"),
     Rule(ALLOW, "example.net", "/en/"),
@@ -118,7 +120,8 @@ WINDOW same AS (PARTITION BY content)
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest of all embeddings to each one whose id is a multiple of 100."""
     vectors = read_table(spark, data_dir, "embeddings")
-    return neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id % 100 = 0"))
+    index = neighbours.build_index(vectors)
+    return neighbours.search(index, vectors.where("vec_id % 100 = 0"), min_recall=MIN_RECALL)
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,13 +59,24 @@ def test_the_descent_links_true_neighbours_and_a_narrow_beam_follows_them(spark)
     assert len(found) == 40 and recall(found, vectors) > 0.9
 
 
+def test_a_beam_that_finds_too_little_is_widened_until_the_recall_is_reached(spark):
+    points = (1000 + np.random.default_rng(3).normal(size=(2000, 32))).astype(np.float32)
+    vectors = dict(enumerate(points.tolist()))
+    table = table_of(spark, vectors.items())
+    index, queries = build_index(table, degree=6, max_passes=1), table.where("vec_id < 80")
+    narrow = search(index, queries, beam=32)
+    widened = search(index, queries, beam=32, min_recall=0.93, probes=40)
+    assert recall(found_by_query(narrow, vectors), vectors) < 0.8
+    assert recall(found_by_query(widened, vectors), vectors) >= 0.9
+
+
 def test_odd_vectors_and_a_hot_one(spark):
     usable = {n: [1.0, 1.0] if n % 3 == 0 else [n % 5 + 1.0, n % 7 - 0.0] for n in range(90)}
     usable |= {-(2**63): [2.0**100, -(2.0**100)], 2**63 - 1: [2.0**-100, -0.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0] * 3]
     rows = [*usable.items(), *enumerate(unusable, 100), (None, [1.0, 1.0]), (1, usable[1])]
     table = with_clashing_columns(table_of(spark, [*rows, (2, [9.0, 9.0])]), "vector", "node")
-    found = found_by_query(search(build_index(table), table), usable)
+    found = found_by_query(search(build_index(table), table, min_recall=1), usable)
     assert found == {query_id: nearest(usable, query_id) for query_id in usable}
 
 
@@ -73,5 +84,5 @@ def test_odd_vectors_and_a_hot_one(spark):
 def test_fewer_rows_than_are_asked_for(spark, count):
     vectors = {n: [n + 1.0] for n in range(count)}
     table = table_of(spark, vectors.items())
-    found = found_by_query(search(build_index(table), table), vectors)
+    found = found_by_query(search(build_index(table), table, min_recall=1), vectors)
     assert found == {n: nearest(vectors, n) for n in vectors if count > 1}
