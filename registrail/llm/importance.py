@@ -1,8 +1,8 @@
 """Choosing documents that resemble a target corpus, by importance resampling.
 
 This follows Xie et al., "Data Selection for Language Models via Importance Resampling" (2023). Two
-generative models, bags of hashed unigrams and bigrams, are counted over all target and all raw
-text. A document's importance weight is the ratio of its probabilities under the two. Adding Gumbel
+generative models, bags of hashed unigrams and bigrams, are counted over all distinct target and raw
+texts. A document's importance weight is the ratio of its probabilities under the two. Adding Gumbel
 noise to the log weights and taking the k largest samples k documents without replacement.
 """
 
@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from registrail.llm.batches import Batches, add_up, slices, sums_between, unpack
 from registrail.llm.corpus import document_key, text_of
-from registrail.operators.keyed import build_side
+from registrail.operators.keyed import build_side, lookup
 from registrail.operators.ordered import scan, total_from_here
-from registrail.sources.scratch import materialize_measured
+from registrail.sources.scratch import materialize, materialize_counted
 
 BUCKET_BITS = 16
 # Each bucket counts as seen so often in the target, and in proportion in the raw text. A rare
@@ -65,19 +65,45 @@ def hashed_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.stack([unigrams, bigrams]) >> np.uint64(64 - BUCKET_BITS)).astype(np.intp), bounds
 
 
-def count_ngrams(docs: DataFrame) -> np.ndarray:
-    """How many n-grams of all the texts fall into each bucket."""
+def count_ngrams(docs: DataFrame, share: Column | float = 1.0) -> np.ndarray:
+    """How many n-grams of all the texts fall into each bucket. A row counts with its ``share``."""
 
     def count(batches: Batches):
         for batch in slices(batches, "text", TEXT_BYTES_AT_ONCE):
-            yield np.bincount(hashed_ngrams(batch["text"])[0].ravel(), minlength=2**BUCKET_BITS)
+            buckets, bounds = hashed_ngrams(batch["text"])
+            shares = np.repeat(batch["share"].to_numpy(), np.diff(bounds))
+            yield from (np.bincount(of_order, shares, 2**BUCKET_BITS) for of_order in buckets)
 
-    return add_up(docs.select(text_of().alias("text")), count, (2**BUCKET_BITS,))
+    shared = docs.select(text_of().alias("text"), F.lit(share).alias("share"))
+    return add_up(shared, count, (2**BUCKET_BITS,))
 
 
-def fit_log_ratios(target: DataFrame, raw: DataFrame) -> np.ndarray:
-    """Each bucket's log probability under the target model, less that under the raw model."""
-    in_target, in_raw = count_ngrams(target), count_ngrams(raw)
+def distinct_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each text's text_hash, its ``copies``, and whether one is ``good``; null without a label."""
+    verdicts = (
+        labels.select("doc_id", "quality")
+        .dropna()
+        .groupBy("doc_id")
+        .agg(F.bool_and(F.col("quality") == 1).alias("good"))
+    )
+    hashed = docs.select("doc_id", _text_hash())
+    return materialize(
+        lookup(hashed, verdicts, ["doc_id"], "left")
+        .groupBy("text_hash")
+        .agg(F.count("*").alias("copies"), F.bool_or("good").alias("good"))
+    )
+
+
+def fit_log_ratios(docs: DataFrame, texts: DataFrame) -> np.ndarray:
+    """Each bucket's log probability among the good ``distinct_texts``, less that among all.
+
+    The copies of a text share one count, so that being common does not speak against it.
+    """
+    known = build_side(texts.where("copies > 1 OR good"))
+    raw = docs.select("text", _text_hash()).join(known, "text_hash", "left")
+    share = 1 / F.coalesce("copies", F.lit(1))
+    # The shares add up to whole numbers, whatever the order of adding leaves in the last bits.
+    in_target, in_raw = (np.rint(count_ngrams(rows, share)) for rows in (raw.where("good"), raw))
     expected = in_raw * (in_target.sum() / max(in_raw.sum(), 1))
     return np.log((in_target + PSEUDO_COUNT) / (expected + PSEUDO_COUNT))
 
@@ -86,57 +112,45 @@ def resample(
     docs: DataFrame,
     log_ratios: np.ndarray,
     size: int | None = None,
-    min_share: float = 0.0,
+    texts: DataFrame | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """One row per document: key, n_ngrams, log_weight, priority (with its noise) and selected.
 
     The ``size`` documents of highest priority are selected. By default that is as many as are at
-    least as likely under the target model as under the raw one, and at least ``min_share`` of all.
+    least as likely under the target model as under the raw one. Given the ``distinct_texts``, this
+    bar is lowered to the weight at which the fewest of the labelled ones are misjudged.
 
     A null or empty text has no n-grams and the log weight 0. Repeated rows draw the same noise and
     are selected together, even beyond ``size``. Ids may be null. An empty table gives no rows, and
     other columns are ignored.
     """
-    weighed, lowest = _gumbel_top_k(docs, log_ratios, size, min_share, seed)
+    weighed, lowest = _gumbel_top_k(docs, log_ratios, size, texts, seed)
     return weighed.withColumn("selected", F.col("priority") >= lowest)
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
     """``resample`` towards the documents that ``labels`` (doc_id, quality) marks with quality 1.
 
-    At least as large a share is selected as the labels call good. Labels with a null id or quality
-    are ignored, and a document with several labels is good if all say so. Without any good
-    document to learn from, everything is selected.
+    The weights decide how many are selected, so any share of the rows can be rejected. Labels with
+    a null id or quality are ignored, and a document with several labels is good if all say so.
+    Without any good document to learn from, everything is selected.
     """
-    log_ratios, good_share = _learn_from_labels(docs, labels)
-    return resample(docs, log_ratios, min_share=good_share, seed=seed)
+    texts = distinct_texts(docs, labels)
+    return resample(docs, fit_log_ratios(docs, texts), texts=texts, seed=seed)
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
     """The rows that ``judge_quality`` selects, unchanged and with all their columns."""
-    log_ratios, good_share = _learn_from_labels(docs, labels)
-    _, lowest = _gumbel_top_k(docs, log_ratios, None, good_share, seed)
+    texts = distinct_texts(docs, labels)
+    log_ratios = fit_log_ratios(docs, texts)
+    _, lowest = _gumbel_top_k(docs, log_ratios, None, texts, seed)
     # Weighing the texts once more where they lie is cheaper than shuffling them to their verdicts.
     return docs.where(_weight(log_ratios)["log_weight"] + _gumbel_noise(seed) >= lowest)
 
 
-def _learn_from_labels(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
-    """The log ratios with the good documents as the target, and the share of good labels."""
-    verdicts, seen = materialize_measured(
-        labels.select("doc_id", "quality")
-        .dropna()
-        .groupBy("doc_id")
-        .agg(F.bool_and(F.col("quality") == 1).alias("good")),
-        good_share=F.avg(F.col("good").cast("int")),
-    )
-    good = build_side(verdicts.where("good").select("doc_id"))
-    target = docs.select("doc_id", "text").join(good, "doc_id", "left_semi")
-    return fit_log_ratios(target, docs), seen["good_share"] or 0.0
-
-
 def _gumbel_top_k(
-    docs: DataFrame, log_ratios: np.ndarray, size: int | None, min_share: float, seed: int
+    docs: DataFrame, log_ratios: np.ndarray, size: int | None, texts: DataFrame | None, seed: int
 ) -> tuple[DataFrame, float]:
     """Each document's weight and ``priority``, and the lowest priority that is selected."""
     weights = docs.select(
@@ -144,18 +158,40 @@ def _gumbel_top_k(
         _weight(log_ratios).alias("weight"),
         _gumbel_noise(seed).alias("noise"),
     )
-    weighed, seen = materialize_measured(
-        weights.selectExpr("key", "weight.*", "weight.log_weight + noise AS priority"),
-        count=F.count("*"),
-        likely=F.count_if(F.col("log_weight") >= 0),
+    weighed, count = materialize_counted(
+        weights.selectExpr("key", "weight.*", "weight.log_weight + noise AS priority")
     )
     if size is None:
-        size = max(seen["likely"], math.ceil(min_share * seen["count"]))
-    ranked = scan(weighed, [], ["priority"], None, seen["count"], rank=total_from_here(F.lit(1)))
+        bar = 0.0 if texts is None else _least_good_weight(weighed, texts)
+        size = weighed.where(F.col("log_weight") >= bar).count()
+    ranked = scan(weighed, [], ["priority"], None, count, rank=total_from_here(F.lit(1)))
     lowest = ranked.where(F.col("rank") <= size).agg(F.min("priority")).first()[0]
     return weighed, math.inf if lowest is None else lowest
 
 
+def _least_good_weight(weighed: DataFrame, texts: DataFrame) -> float:
+    """The middle of the lowest gap, from 0 down, in which a bar misjudges the fewest labels.
+
+    A small target differs from other clean text by chance, which puts some good texts below 0, and
+    those that it does not hold lower still.
+    """
+    unlikely = weighed.where("log_weight < 0").select("key.text_hash", "log_weight").distinct()
+    votes, count = materialize_counted(
+        unlikely.join(texts.where(F.isnotnull("good")), "text_hash")
+        .groupBy("log_weight")
+        .agg(F.sum(F.when(F.col("good"), 1).otherwise(-1)).alias("votes"))
+    )
+    gains = scan(votes, [], ["log_weight"], None, count, gain=total_from_here(F.col("votes")))
+    best = F.max_by("log_weight", F.struct("gain", -F.col("log_weight")))
+    above = gains.where("gain >= 0").agg(best).first()[0] or 0.0
+    below = votes.where(F.col("log_weight") < above).agg(F.max("log_weight")).first()[0]
+    return above if below is None else (above + below) / 2
+
+
+def _text_hash() -> Column:
+    return document_key()["text_hash"].alias("text_hash")
+
+
 def _weight(log_ratios: np.ndarray) -> Column:
     """A document's ``n_ngrams``, and the sum of their log ratios as ``log_weight``."""
 

@@ -1,6 +1,7 @@
 """Importance resampling keeps clean text, and draws with the right probabilities."""
 
 import math
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,35 @@ def test_labels_that_were_held_out_are_predicted(spark, large_dir):
     assert np.mean(good) > 0.99 and np.mean(bad) < 0.1
 
 
+@pytest.mark.parametrize("added", ["clean copies", "junk copies", "junk source"])
+def test_an_unlabelled_third_of_the_rows_lets_no_junk_pass(spark, sample_dir, added):
+    rows = table_rows(sample_dir, "documents")
+    quality = {label["doc_id"]: label["quality"] for label in table_rows(sample_dir, "labels")}
+    is_clean = added == "clean copies"
+    alike = [row["text"] for row in rows if quality.get(row["doc_id"]) == is_clean]
+    texts = [next(text for text in alike if len(text) > 500)] * (len(rows) // 2)
+    if added == "junk source":
+        # Spam that is made up for the test, with no two texts the same.
+        pick, words = random.Random(0), "buy cheap click free here now offer win".split()
+        texts = [" ".join(pick.choices(words, k=60)) for _ in texts]
+    more = documents_of(texts, first_id=10**9)
+    docs, labels = table_of(spark, rows + more), read_table(spark, sample_dir, "labels")
+    kept = {row["doc_id"] for row in rows_of(drop_low_quality(docs, labels))}
+    bad, good = ([key in kept for key in quality if quality[key] == q] for q in (0, 1))
+    assert np.mean(good) > 0.99 and np.mean(bad) < 0.1
+    assert {row["doc_id"] in kept for row in more} == {is_clean}
+
+
+def test_copies_change_no_weight(spark):
+    def weights(copies):
+        rows = documents_of(["other words", "good text", *["good words", "junk words"] * copies])
+        good = [{"doc_id": row["doc_id"], "quality": 1} for row in rows if "good" in row["text"]]
+        judged = judge_quality(table_of(spark, rows), frame(spark, good, LABELS))
+        return set(judged.select("key.text_hash", "log_weight").collect())
+
+    assert weights(49) == weights(1)
+
+
 def test_documents_are_drawn_in_proportion_to_their_weight(spark):
     log_ratios = np.zeros(2**BUCKET_BITS)
     log_ratios[buckets_of("heavy")[0]] = math.log(3)
