@@ -3,6 +3,10 @@
 Trust flows along links from trusted hosts, as in Gyöngyi et al., "Combating Web Spam with
 TrustRank" (2004). Distrust flows against links from blocked hosts, since a host answers for where
 it points, and not for who points at it. Both are personalised PageRank, computed side by side.
+
+A blocked host's distrust is shared among all who link to it, so a hub's feeders get little.
+Exposure flows the same way, but by the share that a link has among those of its own source. It is
+the chance that a walk from a host ends at a blocked one, whoever else links there.
 """
 
 from __future__ import annotations
@@ -23,7 +27,8 @@ ALLOW, BLOCK = "allow", "block"
 # The host in an anchor whose address has one.
 ANCHOR_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 STEPS_PER_CHECKPOINT = 5
-MOVE = "struct<trusted: boolean, host: string, onward: string, weight: double>"
+SCORES = ("trust", "distrust", "exposure")
+MOVE = "struct<score: string, host: string, onward: string, weight: double>"
 
 
 class Rule(NamedTuple):
@@ -80,36 +85,38 @@ def host_links(pages: DataFrame) -> DataFrame:
 def propagate(
     links: DataFrame, seeds: DataFrame, damping: float = 0.85, steps: int = 20
 ) -> DataFrame:
-    """The ``trust`` and ``distrust`` of each host that seeds (host, trusted) reach.
+    """The ``trust``, ``distrust`` and ``exposure`` of each host that seeds (host, trusted) reach.
 
     Every seed puts in one unit of rank, so a score means the same in a graph of any size. Rank that
     reaches a host without onward links ends there.
     """
     both_ways = F.array(
-        F.struct(F.lit(True), "source", "target", "weight").cast(MOVE),
-        F.struct(F.lit(False), "target", "source", "weight").cast(MOVE),
+        F.struct(F.lit("trust"), "source", "target", "weight").cast(MOVE),
+        F.struct(F.lit("distrust"), "target", "source", "weight").cast(MOVE),
     )
-    at = ["trusted", "host"]
+    at, score = ["score", "host"], F.col("score")
     moves = materialize(links.select(F.inline(both_ways)).dropna().where("weight > 0"))
-    moves = materialize(
-        lookup(moves, moves.groupBy(*at).agg(F.sum("weight").alias("total")), at).select(
-            *at, "onward", (damping * F.col("weight") / F.col("total")).alias("share")
-        )
+    moves = lookup(moves, moves.groupBy(*at).agg(F.sum("weight").alias("total")), at).select(
+        *at, "onward", (damping * F.col("weight") / F.col("total")).alias("share")
     )
+    exposing = moves.where(score == "trust").select(F.lit("exposure"), "onward", "host", "share")
+    moves = materialize(moves.union(exposing))
+    seeded = F.when(F.col("trusted"), F.lit(["trust"])).otherwise(F.lit(["distrust", "exposure"]))
     ranks = restart = materialize(
-        seeds.select(*at).dropna().distinct().withColumn("rank", F.lit(1 - damping))
+        seeds.select("trusted", "host")
+        .dropna()
+        .distinct()
+        .select(F.explode(seeded).alias("score"), "host", F.lit(1 - damping).alias("rank"))
     )
     for step in range(1, steps + 1):
         passed_on = lookup(moves, ranks, at).select(
-            "trusted", "onward", F.col("rank") * F.col("share")
+            "score", "onward", F.col("rank") * F.col("share")
         )
         ranks = restart.union(passed_on).groupBy(*at).agg(F.sum("rank").alias("rank"))
         if step % STEPS_PER_CHECKPOINT == 0:
             ranks = materialize(ranks)
-    trusted = F.col("trusted")
     return ranks.groupBy("host").agg(
-        F.sum(F.when(trusted, F.col("rank")).otherwise(0.0)).alias("trust"),
-        F.sum(F.when(~trusted, F.col("rank")).otherwise(0.0)).alias("distrust"),
+        *[F.sum(F.when(score == name, F.col("rank")).otherwise(0.0)).alias(name) for name in SCORES]
     )
 
 
@@ -140,9 +147,9 @@ def judge_urls(
     """One row per page: page_id, host, path, rule, verdict, and the host's trust and distrust.
 
     The longest rule that fits decides; of equally long ones, the first. Without a rule the host
-    decides: a seed keeps its standing, and any other host is blocked if its distrust reaches
-    ``min_distrust`` and exceeds its trust. ``links`` are the ``host_links`` of the pages unless a
-    wider graph is given.
+    decides: a seed keeps its standing, and any other host is blocked if its distrust exceeds its
+    trust, and either its distrust or its exposure reaches ``min_distrust``. ``links`` are the
+    ``host_links`` of the pages unless a wider graph is given.
 
     A null address, or one without ``://``, has an empty host and path and is allowed, as is a host
     that no seed reaches. Null or empty HTML has no links, and long HTML is read whole. A repeated
@@ -152,7 +159,8 @@ def judge_urls(
     seeds = materialize(choose_seeds(ruled, blocked_words))
     ranks = propagate(host_links(pages) if links is None else links, seeds)
     trust, distrust = F.zeroifnull("trust"), F.zeroifnull("distrust")
-    shunned = F.coalesce(~F.col("trusted"), (distrust >= min_distrust) & (distrust > trust))
+    is_suspect = F.greatest(distrust, "exposure") >= min_distrust
+    shunned = F.coalesce(~F.col("trusted"), is_suspect & (distrust > trust))
     hosts = materialize(ranks.join(seeds, "host", "left"))
     return ruled.join(hosts, "host", "left").select(
         "page_id",

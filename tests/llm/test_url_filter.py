@@ -92,6 +92,18 @@ def test_a_host_answers_for_where_it_points(spark):
     assert bag(judged, ["page_id", "verdict"]) == bag(expected)
 
 
+def test_all_feeders_of_a_blocked_hub_are_blocked(spark):
+    farm = [
+        page(0, "http://big-casino.test/"),
+        *[page(n, f"http://feeder{n}.test/", "big-casino.test") for n in range(1, 301)],
+        *[page(n, f"http://feeder{n}.test/", "feeder1.test") for n in range(301, 601)],
+    ]
+    listed = ["big-casino.test", *[f"shop{n}.test" for n in range(200)]]
+    pages = frame(spark, [*farm, page(601, "http://directory.test/", *listed)], PAGES)
+    allowed = judge_urls(pages, URL_RULES, BLOCKED_HOST_WORDS).where("verdict = 'allow'")
+    assert [row.host for row in allowed.collect()] == ["directory.test"]
+
+
 def test_every_sample_page_is_judged(spark, sample_dir):
     judged = url_verdicts(spark, sample_dir).toArrow()
     assert bag(judged, ["page_id"]) == bag(table_rows(sample_dir, "pages"), ["page_id"])
