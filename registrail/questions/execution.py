@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, DataType, MapType, StructType
 
-from registrail.operators.keyed import absent_from
+from registrail.operators.keyed import absent_from, with_key_in
 from registrail.operators.ordered import scan, total_so_far
 from registrail.questions.guard import STATEMENTS_AT_ONCE, Checked, Guard
 from registrail.questions.memory import PREVIEW_ROWS
@@ -32,7 +32,8 @@ from registrail.questions.prompts import DEFAULT_LIMIT
 from registrail.schemas import BIGINT, BOOLEAN, INT, TEXT, columns, combined
 from registrail.session import error_text
 from registrail.sources.countries import CountryTables
-from registrail.sources.files import from_rows, read_folders, write_measured
+from registrail.sources.files import from_rows, write_measured
+from registrail.sources.scratch import materialize
 from registrail.sources.tables import Content, Table
 
 STATEMENT_KEY = ["table_name", "sql_text"]
@@ -55,6 +56,8 @@ RESULTS = columns(
 # What all stored answers have in common. Each also has its own typed columns c0, c1 and so on.
 ANSWER_ROWS = columns(answer_id=TEXT, place=BIGINT, cells=ArrayType(TEXT))
 
+# Holds a folder for each layout of columns, with one for each answer inside.
+ANSWERS_FOLDER = "answers-by-layout"
 DEFAULT_TIMEOUT = timedelta(minutes=30)
 PREVIEW_CELL_LENGTH = 1000
 # A row's place counts up from a multiple of this in each partition.
@@ -128,7 +131,7 @@ class StatementRunner:
         """
         content = self.tables.content()
         limits = (self.default_limit, self.lift_arbitrary_limits)
-        asked_of = f"{content} {self.tables.schema.simpleString()} {limits}"
+        asked_of = f"{content} {self.tables.schema.simpleString()} {limits} {ANSWERS_FOLDER}"
         edition = uuid.uuid5(uuid.NAMESPACE_URL, asked_of).hex
         current = F.col("edition") == edition
         wanted = statements.select(*STATEMENT_KEY).dropna().distinct()
@@ -147,18 +150,20 @@ class StatementRunner:
         """The stored rows of some results: answer_id, place, and typed columns c0, c1 and so on.
 
         Answers with the same types come in one DataFrame, so there are few for many statements.
+        Only the layouts are fetched; each one's folder is read whole and joined to the results.
         """
-        layouts = results.where("row_count > 0").groupBy("stored_layout")
-        for layout, answer_ids in layouts.agg(F.collect_set("answer_id")).toLocalIterator():
-            folders = [self._folder_of(answer_id) for answer_id in answer_ids]
-            yield read_folders(self.spark, folders, StructType.fromJson(json.loads(layout)))
+        wanted = materialize(results.where("row_count > 0").select("stored_layout", "answer_id"))
+        for (layout,) in wanted.select("stored_layout").distinct().toLocalIterator():
+            reader = self.spark.read.schema(StructType.fromJson(json.loads(layout)))
+            stored = reader.parquet(self._layout_folder(layout), recursiveFileLookup=True)
+            yield with_key_in(stored, wanted, ["answer_id"])
 
     def answer(self, answer_id: str) -> DataFrame:
         """One stored answer, with the names, the types and the order that its statement gave it."""
         result = self._results.read().where(F.col("answer_id") == answer_id).first()
         if result is None:
             raise LookupError(f"There is no answer {answer_id}")
-        stored = self.spark.read.parquet(self._folder_of(answer_id))
+        stored = self.spark.read.parquet(self._folder_of(result.stored_layout, answer_id))
         return stored.orderBy("place").drop(*ANSWER_ROWS.names).toDF(*result.column_names)
 
     def answer_rows(self) -> DataFrame:
@@ -172,7 +177,7 @@ class StatementRunner:
     def _store(self, results: list[_Result], edition: str) -> None:
         table, parent = self._results, self._results.latest()
         rows = from_rows(self.spark, results, RESULTS).withColumn("edition", F.lit(edition))
-        written = [self._folder_of(result.answer_id) for result in results if result.row_count]
+        written = [self._folder_of(r.stored_layout, r.answer_id) for r in results if r.row_count]
         content = table.revised(parent.content, table.write_revision(rows))
         table.publish(parent, content, {"answers": written})
 
@@ -234,14 +239,15 @@ class StatementRunner:
         leading = f"if(place % {PLACES_PER_PARTITION} < {PREVIEW_ROWS}, (place, {shortened}), NULL)"
         first = f"slice(sort_array(collect_list({leading})), 1, {PREVIEW_ROWS})"
         measures = {"rows": F.expr("count(*)"), "preview": F.expr(f"to_json({first}.cells)")}
-        seen = write_measured(rows, self._folder_of(answer_id), measures)
+        layout = columns(answer_id=TEXT, place=BIGINT, **stored).json()
+        seen = write_measured(rows, self._folder_of(layout, answer_id), measures)
         return result._replace(
             answer_id=answer_id,
             row_count=seen["rows"],
             column_count=len(names),
             column_names=names,
             column_types=[kind.simpleString().upper() for kind in kinds.values()],
-            stored_layout=columns(answer_id=TEXT, place=BIGINT, **stored).json(),
+            stored_layout=layout,
             any_limit=checked.any_limit,
             result_rows=[_as_text(names, cells) for cells in json.loads(seen["preview"])],
         )
@@ -257,8 +263,11 @@ class StatementRunner:
         # if it happened to be read. Taking the least places reads all rows and keeps any order.
         return answer.selectExpr(*with_place).orderBy("place").limit(self.default_limit)
 
-    def _folder_of(self, answer_id: str) -> str:
-        return f"{self._results.path}/answers/{answer_id}"
+    def _layout_folder(self, layout: str) -> str:
+        return f"{self._results.path}/{ANSWERS_FOLDER}/{uuid.uuid5(uuid.NAMESPACE_URL, layout).hex}"
+
+    def _folder_of(self, layout: str, answer_id: str) -> str:
+        return f"{self._layout_folder(layout)}/{answer_id}"
 
 
 @contextmanager

@@ -109,6 +109,22 @@ def test_an_answer_keeps_its_types_and_only_its_preview_is_shortened(runner):
     assert len(json.loads(result.result_rows[0])[answer.columns[2]]) == PREVIEW_CELL_LENGTH
 
 
+def test_answers_are_read_by_layout_without_fetching_their_ids(runner, monkeypatch):
+    results = run(runner, "SELECT 1", "SELECT 2", "SELECT 3", "SELECT 'a'", "SELECT 1D WHERE false")
+    wanted = runner.results().where("sql_text != 'SELECT 2'")
+    fetched, fetch = [], type(wanted).toLocalIterator
+
+    def fetch_and_record(rows):
+        for row in fetch(rows):
+            fetched.append(row)
+            yield row
+
+    monkeypatch.setattr(type(wanted), "toLocalIterator", fetch_and_record)
+    parts = runner.answers_by_types(wanted.union(wanted))
+    assert {tuple(sorted(row.c0 for row in part.collect())) for part in parts} == {(1, 3), ("a",)}
+    assert not [result for result in results.values() if result.answer_id in str(fetched)]
+
+
 def test_a_result_is_reused_until_the_table_changes(spark, runner):
     text = "SELECT name FROM KE_DATA"
     assert run(runner, text)[text].answer_id == run(runner, text)[text].answer_id
