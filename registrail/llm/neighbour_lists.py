@@ -1,11 +1,14 @@
-"""What one task does to a block of neighbour lists, while Spark moves the lists and the vectors.
+"""What one task does to a shard of the neighbour index, while Spark moves shards and queries.
 
-A list belongs to an ``owner`` with a ``vector``. It holds ``nodes`` and their ``distances``,
-nearest first, and marks as ``fresh`` those that have come in since the last pass.
+Of ``shards`` shards, a node lies in number ``node % shards``, in the row ``node // shards``. Within
+a task nodes go by their rows, and -1 is an empty place. A node's list holds its nearest others, and
+marks as ``fresh`` those that have come in since the last pass.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,12 +16,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql.types import DoubleType
 
-from registrail.llm.batches import Batches, lists_of
+from registrail.llm.batches import Batches, bounds_of, lists_of
 from registrail.schemas import BIGINT, columns
 
 # So many numbers are worked on at once, which keeps them in the processor's cache.
 VALUES_AT_ONCE = 2**17
+# Offers are folded into the lists after so many circles, which bounds their memory.
+CIRCLES_AT_ONCE = 4096
+# A walk starts from the nearest of every so many nodes, so that it also finds a remote cluster.
+ENTRY_SPACING = 16
+# A step follows the links of so many nodes: the nearest in the beam that are still fresh.
+FOLLOWED_AT_ONCE = 16
 SCANNED = columns(owner=BIGINT, node=BIGINT, remoteness=DoubleType())
+FOUND = columns(owner=BIGINT, node=BIGINT, distance=DoubleType())
 
 
 class Entries(NamedTuple):
@@ -30,69 +40,63 @@ class Entries(NamedTuple):
     fresh: np.ndarray
 
 
-def visit(lists: pa.Table, visitors: pa.Table, size: int) -> pa.Table:
-    """Measure visitors (node, vector) against the ``owners`` they visit, and list the best."""
-    lists = lists.sort_by("owner")
-    rows = np.searchsorted(lists["owner"].to_numpy(), _flat(visitors["owners"]))
-    visitor = _parents(visitors["owners"])
-    own, other = _matrix(lists["vector"]), _matrix(visitors["vector"])
-    distances = np.empty(len(rows))
-    step = max(1, VALUES_AT_ONCE // own.shape[1])
-    for part in (slice(at, at + step) for at in range(0, len(rows), step)):
-        gaps = np.subtract(own[rows[part]], other[visitor[part]], dtype=np.float64)
-        distances[part] = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
-    met = Entries(rows, visitors["node"].to_numpy()[visitor], distances, np.ones(len(rows), bool))
-    return _best(lists, [_entries(lists), met], size)
+def link(
+    shard: pa.Table, shards: int, degree: int, settled: float, max_passes: int, seed: int
+) -> pa.Table:
+    """Add ``links`` to a shard's nodes (node, vector): their circles after the descent.
 
-
-def introduce(members: pa.Table, size: int, per_circle: int) -> pa.Table:
-    """Compare the members of each circle with each other, and return what each is offered.
-
-    A member (node, vector, radius) names the ``circles`` (pivot, fresh) it is in. From each it is
-    offered the ``per_circle`` nearest others within its radius. Two members of which neither is
-    fresh have met before. The offers are lists without a vector.
+    Two far links lead a walk out of a cluster that has no other way out. One is random. The other
+    goes to the next row, so that every node can be reached.
     """
-    places = pc.list_flatten(members["circles"]).combine_chunks()
-    pivots = places.field("pivot").to_numpy()
-    order = np.argsort(pivots)
-    _, firsts, circle = np.unique(pivots[order], return_index=True, return_inverse=True)
-    seat = np.arange(len(order)) - firsts[circle]
-    seats = np.full((len(firsts), seat.max() + 1), -1)
-    seats[circle, seat] = _parents(members["circles"])[order]
-    fresh = np.zeros(seats.shape, bool)
-    fresh[circle, seat] = places.field("fresh").to_numpy(zero_copy_only=False)[order]
-
-    vectors, nodes = _matrix(members["vector"]), members["node"].to_numpy()
-    reach = members["radius"].to_numpy() ** 2
-    step = max(1, VALUES_AT_ONCE // (seats.shape[1] * max(seats.shape[1], vectors.shape[1])))
-    offers = []
-    for at in range(0, len(seats), step):
-        seated = seats[at : at + step]
-        squares = _new_pair_squares(vectors, seated, fresh[at : at + step])
-        last = min(per_circle, seated.shape[1]) - 1
-        limit = np.minimum(np.sort(squares)[:, :, last], reach[seated])
-        found = np.flatnonzero(squares <= np.nan_to_num(limit)[:, :, np.newaxis])
-        which, taker, given = np.unravel_index(found, squares.shape)
-        distances = np.sqrt(np.maximum(squares.take(found), 0))
-        offered = nodes[seated[which, given]]
-        offers.append(Entries(seated[which, taker], offered, distances, np.ones(len(found), bool)))
-    no_vectors = pa.nulls(len(members), members["vector"].type)
-    offered = _best(pa.table({"owner": members["node"], "vector": no_vectors}), offers, size)
-    return offered.filter(pc.greater(pc.list_value_length(offered["nodes"]), 0))
-
-
-def merge(batches: Batches, size: int) -> Batches:
-    """Fold offers into lists. They come by owner, with the owner's list before its offers."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        lists = pa.Table.from_batches([*held, batch])
-        owners = lists["owner"].to_numpy()
-        _, firsts, merged_row = np.unique(owners, return_index=True, return_inverse=True)
-        entries = _entries(lists)
-        merged = _best(lists.take(firsts), [entries._replace(rows=merged_row[entries.rows])], size)
-        yield from merged[:-1].to_batches()
-        held = merged[-1:].cast(batch.schema).to_batches()
-    yield from held
+    shard = shard.select(["node", "vector"]).sort_by("node")
+    vectors, size, random = _matrix(shard["vector"]), len(shard), np.random.default_rng(abs(seed))
+    own, count = np.arange(size), min(degree, size - 1)
+    edges = 1 + np.arange(count + 1) * (size - 1) // max(count, 1)
+    rows = np.repeat(own, count)
+    nodes = (rows + random.integers(edges[:-1], edges[1:], (size, count)).ravel()) % size
+    drawn = Entries(rows, nodes, _distances(vectors, rows, vectors, nodes), rows >= 0)
+    lists = _best([drawn], degree)
+    for _ in range(max_passes):
+        if lists.fresh.sum() <= settled * size * count:
+            break
+        seats, fresh = _circles(lists, size, degree)
+        lists = lists._replace(fresh=np.zeros_like(lists.fresh))
+        for part in _stretches(size, CIRCLES_AT_ONCE):
+            lists = _best([lists, *_offers(vectors, lists, seats[part], fresh[part])], degree)
+    far = [(own + 1) % size, random.integers(size, size=size)]
+    links = np.sort(np.column_stack([_circles(lists, size, degree)[0], *far]))
+    kept = np.diff(links, prepend=-1) != 0
+    numbers = links[kept] * shards + shard["node"][0].as_py()
+    return shard.append_column("links", lists_of(numbers, bounds_of(kept.sum(axis=1))))
+
+
+def walk(block: pa.Table, shards: int, beam: int, count: int) -> pa.Table:
+    """The ``count`` nearest nodes that each query finds in a shard, and those tied with the last.
+
+    The block holds the shard's nodes (node, vector, links) and the queries (owner, vector). A
+    query's ``node`` is that of its own vector, if there is one.
+    """
+    shard = block.filter(pc.is_null(block["owner"])).sort_by("node")
+    asked = block.filter(pc.is_valid(block["owner"]))
+    vectors, numbers = _matrix(shard["vector"]), shard["node"].to_numpy()
+    queries, owners = _matrix(asked["vector"]), asked["owner"].to_numpy()
+    homes = pc.index_in(asked["node"], pa.array(numbers)).fill_null(-1).to_numpy()
+    rows = np.repeat(np.arange(len(shard)), pc.list_value_length(shard["links"]).to_numpy())
+    links = _padded(rows, _flat(shard["links"]) // shards, len(shard) + 1, -1)
+
+    centre = np.median(vectors[::ENTRY_SPACING], axis=0)
+    entries = np.subtract(vectors[::ENTRY_SPACING], centre, dtype=np.float64)
+    norms, first = np.einsum("ij,ij->i", entries, entries), min(FOLLOWED_AT_ONCE, len(entries))
+    found = []
+    for part in _stretches(len(asked), VALUES_AT_ONCE // (beam + first * links.shape[1])):
+        seen_from = np.subtract(queries[part], centre, dtype=np.float64)
+        nearest = np.argpartition(norms - 2 * np.einsum("qv,ev->qe", seen_from, entries), first - 1)
+        starts = np.column_stack([nearest[:, :first] * ENTRY_SPACING, homes[part]])
+        nodes, distances = _beams(queries[part], starts, vectors, links, beam)
+        kept = (nodes >= 0) & (distances <= distances[:, :count][:, -1:])
+        cells = [owners[part][np.nonzero(kept)[0]], numbers[nodes[kept]], distances[kept]]
+        found.append(pa.table(cells, FOUND.names))
+    return pa.concat_tables(found)
 
 
 def scan_for(probes: pa.Table, batches: Batches, size: int) -> Batches:
@@ -114,6 +118,59 @@ def scan_for(probes: pa.Table, batches: Batches, size: int) -> Batches:
     yield pa.record_batch([owners, nodes.ravel(), remoteness.ravel()], SCANNED.names)
 
 
+def _beams(
+    queries: np.ndarray, reached: np.ndarray, vectors: np.ndarray, links: np.ndarray, beam: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's nodes and distances, nearest first, once no link leads to a nearer node."""
+    seen = np.zeros((len(queries), len(links)), bool)
+    nodes, distances, fresh = (np.empty((len(queries), 0), kind) for kind in (int, float, bool))
+    while True:
+        reached = np.sort(reached)
+        new = (np.diff(reached, prepend=-1) != 0) & ~np.take_along_axis(seen, reached, 1)
+        rows, met = np.nonzero(new)[0], reached[new]
+        seen[rows, met] = True
+        measured = np.full(reached.shape, np.inf)
+        measured[new] = _distances(queries, rows, vectors, met)
+        both = [(nodes, np.where(new, reached, -1)), (distances, measured), (fresh, new)]
+        joined = [np.hstack(halves) for halves in both]
+        best = np.argsort(joined[1])[:, :beam]
+        nodes, distances, fresh = (np.take_along_axis(held, best, 1) for held in joined)
+        if not fresh.any():
+            return nodes, distances
+        followed = fresh & (np.cumsum(fresh, axis=1) <= FOLLOWED_AT_ONCE)
+        fresh &= ~followed
+        leaving = _padded(np.nonzero(followed)[0], nodes[followed], len(queries), -1)
+        reached = links[leaving].reshape(len(queries), -1)
+
+
+def _circles(lists: Entries, size: int, degree: int) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes on each list and the nearest that have its owner on theirs, and which are fresh."""
+    backwards = _best([lists._replace(rows=lists.nodes, nodes=lists.rows)], degree)
+    seated = _best([lists, backwards], 2 * degree)
+    seats = _padded(seated.rows, seated.nodes, size, -1)
+    return seats, _padded(seated.rows, seated.fresh, size, False)
+
+
+def _offers(
+    vectors: np.ndarray, lists: Entries, seats: np.ndarray, fresh: np.ndarray
+) -> Iterator[Entries]:
+    """Compare the members of each circle, and offer each the nearest others: a quarter of a list.
+
+    Two members of which neither is fresh have met before.
+    """
+    count = len(lists.rows) // len(vectors)
+    reach, last = lists.distances[count - 1 :: count] ** 2, math.ceil(count / 4) - 1
+    step = VALUES_AT_ONCE // (seats.shape[1] * max(seats.shape[1], vectors.shape[1]))
+    for part in _stretches(len(seats), step):
+        seated = seats[part]
+        squares = _new_pair_squares(vectors, seated, fresh[part])
+        limit = np.minimum(np.sort(squares)[:, :, last], reach[seated])
+        found = np.flatnonzero(squares <= np.nan_to_num(limit)[:, :, np.newaxis])
+        which, taker, given = np.unravel_index(found, squares.shape)
+        distances = np.sqrt(np.maximum(squares.take(found), 0))
+        yield Entries(seated[which, taker], seated[which, given], distances, found >= 0)
+
+
 def _new_pair_squares(vectors: np.ndarray, seated: np.ndarray, fresh: np.ndarray) -> np.ndarray:
     """The squared distances within each circle; infinite where there is no new pair."""
     # Seen from one of their own, close points keep their precision however far out they lie.
@@ -122,48 +179,54 @@ def _new_pair_squares(vectors: np.ndarray, seated: np.ndarray, fresh: np.ndarray
     squares = points @ (-2 * points).transpose(0, 2, 1)
     squares += norms[:, :, np.newaxis]
     squares += norms[:, np.newaxis, :]
-    same = seated[:, :, np.newaxis] == seated[:, np.newaxis, :]
+    same = np.eye(seated.shape[1], dtype=bool)
     np.putmask(squares, same | ~(fresh[:, :, np.newaxis] | fresh[:, np.newaxis, :]), np.inf)
     return squares
 
 
-def _best(lists: pa.Table, parts: list[Entries], size: int) -> pa.Table:
-    """Give each owner its ``size`` nearest distinct nodes. A node it already had is not fresh."""
-    rows, nodes, distances, fresh = (np.concatenate(values) for values in zip(*parts))
-    pairs = rows * (nodes.max(initial=0) + 1) + nodes
-    order = np.argsort(2 * pairs + fresh)
+def _best(parts: list[Entries], size: int) -> Entries:
+    """Each list's ``size`` nearest distinct nodes, in order. A node it already had is not fresh."""
+    entries = Entries(*(np.concatenate(values) for values in zip(*parts)))
+    pairs = entries.rows * (entries.nodes.max(initial=0) + 1) + entries.nodes
+    order = np.argsort(2 * pairs + entries.fresh)
     order = order[np.diff(pairs[order], prepend=-1) != 0]
-    # Complex numbers sort by their real part first, much faster than two keys do.
-    order = order[np.argsort(_complex(rows[order], distances[order]), kind="stable")]
-    starts = np.searchsorted(rows[order], np.arange(len(lists)))
-    kept = order[np.arange(len(order)) - starts[rows[order]] < size]
-    bounds = np.searchsorted(rows[kept], np.arange(len(lists) + 1))
-    return pa.table(
-        {
-            "owner": lists["owner"],
-            "vector": lists["vector"],
-            "nodes": lists_of(nodes[kept], bounds),
-            "distances": lists_of(distances[kept], bounds),
-            "fresh": lists_of(fresh[kept], bounds),
-        }
-    )
+    order = order[np.argsort(entries.distances[order])]
+    # A row and a rank in one number sort much faster than two keys do.
+    ranked = np.sort(entries.rows[order] << 32 | np.arange(len(order)))
+    kept = order[ranked[_places(ranked >> 32) < size] & (2**32 - 1)]
+    return Entries(*(values[kept] for values in entries))
 
 
-def _complex(real: np.ndarray, imaginary: np.ndarray) -> np.ndarray:
-    return np.column_stack([real, imaginary]).view(np.complex128).ravel()
+def _distances(own: np.ndarray, rows: np.ndarray, other: np.ndarray, met: np.ndarray) -> np.ndarray:
+    """The exact distance from some ``rows`` of one matrix to those they have met in another."""
+    squares = np.empty(len(rows))
+    for part in _stretches(len(rows), VALUES_AT_ONCE // (4 * own.shape[1])):
+        gaps = own.take(rows[part], axis=0).astype(np.float64)
+        gaps -= other.take(met[part], axis=0)
+        squares[part] = np.einsum("ij,ij->i", gaps, gaps)
+    return np.sqrt(squares)
 
 
-def _entries(lists: pa.Table) -> Entries:
-    flat = [_flat(lists[name]) for name in ("nodes", "distances", "fresh")]
-    return Entries(_parents(lists["nodes"]), *flat)
+def _padded(rows: np.ndarray, values: np.ndarray, size: int, filler: int) -> np.ndarray:
+    """Values in the order of their rows, as a matrix of ``size`` rows."""
+    places = _places(rows)
+    matrix = np.full((size, places.max(initial=0) + 1), filler, values.dtype)
+    matrix[rows, places] = values
+    return matrix
 
 
-def _flat(lists: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy()
+def _places(rows: np.ndarray) -> np.ndarray:
+    """How many equal ones come before each of some sorted rows."""
+    return np.arange(len(rows)) - bounds_of(np.bincount(rows))[rows]
+
+
+def _stretches(size: int, step: int) -> Iterator[slice]:
+    step = max(1, step)
+    return (slice(at, at + step) for at in range(0, size, step))
 
 
-def _parents(lists: pa.ChunkedArray) -> np.ndarray:
-    return np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:

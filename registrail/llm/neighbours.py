@@ -9,9 +9,10 @@ nearest nodes it has seen, and follows their links until the beam no longer chan
 A beam of a given width finds less in a larger table. So a search can measure its own recall against
 brute force, for a bounded sample of its queries, and widen the beam until that is high enough.
 
-Neither the vectors nor the graph are ever gathered or broadcast. Work is cut into blocks of bounded
-size, and a vector is sent once to each block that needs it. Equal vectors share one node, so copies
-cannot fill each other's lists.
+Neither the vectors nor the graph are ever gathered or broadcast. The nodes are dealt at random into
+shards of bounded size, and links stay within a shard, so no pass or step moves a vector. Building
+takes time in proportion to the rows. A query walks every shard, and keeps the nearest of all that it
+finds. Equal vectors share one node, so copies cannot fill each other's lists.
 """
 
 from __future__ import annotations
@@ -19,23 +20,28 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from registrail.llm.neighbour_lists import SCANNED, introduce, merge, scan_for, visit
-from registrail.operators.keyed import BROADCAST_ROW_BYTES, lookup, may_broadcast, stack
+from registrail.llm.neighbour_lists import FOUND, SCANNED, link, scan_for, walk
+from registrail.operators.keyed import lookup, stack
 from registrail.operators.ordered import scan, total_so_far
-from registrail.session import setting
-from registrail.sources.scratch import materialize, materialize_counted, materialize_measured
-
-# A block receives about so many vector components at most.
-BLOCK_VALUES = 2**24
-MIN_BLOCKS = 16
-# Links to random nodes, which lead a search out of a cluster that has no other way out.
-FAR_LINKS = 2
+from registrail.schemas import BIGINT, columns, combined
+from registrail.sources.scratch import materialize, materialize_counted
+
+# A shard, or a block of queries, has at most so many vectors and so many components.
+BLOCK_ROWS = 2**15
+BLOCK_VALUES = 2**23
+# A smaller table is still cut into so many shards, as long as each is worth a task.
+MIN_SHARDS = 8
+MIN_SHARD_ROWS = 2048
+# A beam is shared out among the shards, but a walk with less than this soon gets stuck.
+MIN_SHARD_BEAM = 64
 # Recall is measured on so many queries, which tells it to within about two hundredths.
 PROBES = 256
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A join sorts by its keys, and comparing hashes first spares it comparing most vectors.
+SAME_VECTOR = ["draw", "vector"]
 
 
 @dataclass(frozen=True)
@@ -49,6 +55,7 @@ class GraphIndex:
     size: int
     dimensions: int
     degree: int
+    shards: int
 
 
 def build_index(
@@ -60,7 +67,7 @@ def build_index(
 ) -> GraphIndex:
     """Index every usable row (vec_id, embedding), with ``degree`` neighbours per node.
 
-    The descent ends when a pass renews less than the share ``settled`` of all lists.
+    A shard's descent ends when a pass renews less than the share ``settled`` of its lists.
 
     A row is not usable if its id or vector is null, or if the vector is all zeros, holds a null or
     a number that is not finite, or has another length than most. A repeated id counts once, with
@@ -69,29 +76,19 @@ def build_index(
     lengths = _usable(vectors).agg(F.mode(F.size("vector"), deterministic=True))
     dimensions = lengths.first()[0] or 0
     points = materialize(_points(vectors, dimensions))
-    distinct = materialize(points.select("vector", F.xxhash64("vector").alias("draw")).distinct())
+    distinct = materialize(_drawn(points.select("vector")).distinct())
     numbered = scan(distinct, [], ["draw"], number=total_so_far(F.lit(1)))
     nodes, size = materialize_counted(
         numbered.select((F.col("number") - 1).alias("node"), "vector")
     )
 
-    blocks = _blocks(size * 2 * degree * dimensions)
-    owners = nodes.withColumnRenamed("node", "owner")
-    pairs = owners.select("owner", _random_nodes("owner", size, degree, seed).alias("nodes"))
-    pairs = pairs.select("owner", F.explode("nodes").alias("node")).where("owner != node")
-    lists, fresh = _store(_visit(_empty_lists(owners), pairs, nodes, blocks, degree))
-    for _ in range(max_passes):
-        if fresh <= settled * size * min(degree, size - 1):
-            break
-        lists, fresh = _store(_descend(lists, blocks, degree))
-
-    near = _circles(lists, degree).groupBy("pivot").agg(F.collect_set("node")).toDF("node", "near")
-    far = _random_nodes("node", size, FAR_LINKS, seed + 1)
-    linked = nodes.join(near, "node", "left").select(
-        "node", "vector", F.coalesce(F.array_union("near", far), far).alias("links")
+    shards = max(_blocks(size, dimensions), min(MIN_SHARDS, size // MIN_SHARD_ROWS))
+    linked = _a_task_each(nodes, F.col("node") % shards, shards).applyInArrow(
+        lambda shard: link(shard, shards, degree, settled, max_passes, seed),
+        combined(nodes.schema, columns(links=ArrayType(BIGINT))),
     )
-    members = lookup(points, nodes, ["vector"]).select("vec_id", "node")
-    return GraphIndex(materialize(members), materialize(linked), size, dimensions, degree)
+    members = lookup(_drawn(points), _drawn(nodes), SAME_VECTOR).select("vec_id", "node")
+    return GraphIndex(materialize(members), materialize(linked), size, dimensions, degree, shards)
 
 
 def search(
@@ -110,35 +107,40 @@ def search(
     ties go to the smaller id. A wider ``beam`` finds more of the true neighbours.
 
     With a ``min_recall``, the true neighbours of ``probes`` random queries are found in one scan of
-    the index. The beam is doubled, and all walks go on, until they have reached that share of them
-    or the beam can hold every node. The scan only measures: every result comes from the graph.
+    the index. The beam is doubled until their walks reach that share of them, or it can hold every
+    node; then all queries walk. The scan only measures: every result comes from the graph.
     """
-    beam = max(beam, k + 1)
-    asked, count = materialize_counted(_points(queries, index.dimensions).toDF("owner", "vector"))
-    per_entry = count * 2 * index.degree * index.dimensions
-    # A walk starts from random nodes, and from the node of the query's vector if there is one.
-    pairs = asked.select(
-        "owner", F.explode(_random_nodes("owner", index.size, index.degree, seed)).alias("node")
-    ).union(asked.join(index.nodes, "vector").select("owner", "node"))
-    starts = _visit(_empty_lists(asked), pairs, index.nodes, _blocks(beam * per_entry), beam)
-    beams = _walk(starts, index, _blocks(beam * per_entry), beam)
+    beam = max(math.ceil(beam / index.shards), min(beam, MIN_SHARD_BEAM), k + 1)
+    points = _drawn(_points(queries, index.dimensions).toDF("owner", "vector"))
+    homes = _drawn(index.nodes.drop("links"))
+    asked, count = materialize_counted(points.join(homes, SAME_VECTOR, "left").drop("draw"))
     if min_recall and count:
-        sample = asked.orderBy(F.xxhash64(F.lit(seed), "owner")).limit(probes)
+        sample = materialize(asked.orderBy(F.xxhash64(F.lit(seed), "owner")).limit(probes))
         truth = _true_neighbours(sample, index, k)
-        while beam < index.size and _recall(beams, truth) < min_recall:
+        while beam * index.shards < index.size:
+            if _recall(_found(sample, min(probes, count), index, beam, k), truth) >= min_recall:
+                break
             beam *= 2
-            beams = _walk(_marked(beams, fresh=True), index, _blocks(beam * per_entry), beam)
-    return _nearest_members(beams, index.members, k)
+    return _nearest_members(materialize(_found(asked, count, index, beam, k)), index.members, k)
 
 
-def _walk(starts: DataFrame, index: GraphIndex, blocks: int, size: int) -> DataFrame:
-    """The beams once no link leads to a nearer node. One that has arrived is not moved again."""
-    beams, fresh = _store(starts)
-    walking, arrived = F.array_contains("fresh", True), []
-    while fresh:
-        arrived.append(beams.where(~walking))
-        beams, fresh = _store(_hop(beams.where(walking), fresh, index, blocks, size))
-    return stack([*arrived, beams])
+def _found(asked: DataFrame, count: int, index: GraphIndex, beam: int, k: int) -> DataFrame:
+    """(owner, node, distance): the k + 1 nearest nodes that each of ``count`` queries finds.
+
+    Each block of queries meets each shard in one task. Nodes tied with the last are kept too.
+    """
+    shards, blocks = index.shards, _blocks(count, index.dimensions)
+
+    def each_of(number: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(number - 1)))
+
+    nodes = index.nodes.withColumns({"shard": F.col("node") % shards, "block": each_of(blocks)})
+    block = F.pmod(F.xxhash64("owner"), F.lit(blocks))
+    both = stack([nodes, asked.withColumns({"block": block, "shard": each_of(shards)})])
+    tasks = _a_task_each(both, F.col("block") * shards + F.col("shard"), blocks * shards)
+    found = tasks.applyInArrow(lambda rows: walk(rows, shards, beam, k + 1), FOUND)
+    rank = F.rank().over(Window.partitionBy("owner").orderBy("distance"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k + 1).drop("rank")
 
 
 def _true_neighbours(sample: DataFrame, index: GraphIndex, k: int) -> DataFrame:
@@ -152,89 +154,17 @@ def _true_neighbours(sample: DataFrame, index: GraphIndex, k: int) -> DataFrame:
     return materialize(ranked.where(F.col("rank").between(2, k + 1)).drop("rank"))
 
 
-def _recall(beams: DataFrame, truth: DataFrame) -> float:
-    """The share of the true neighbours, at most ``k`` per probe, that the beams hold."""
-    found = F.array_contains("nodes", F.col("node")).cast("int")
-    share = beams.join(F.broadcast(truth), "owner").agg(F.avg(found)).first()[0]
+def _recall(found: DataFrame, truth: DataFrame) -> float:
+    """The share of the true neighbours, at most ``k`` per probe, that were found."""
+    is_found = F.isnotnull("distance").cast("int")
+    share = truth.join(found, ["owner", "node"], "left").agg(F.avg(is_found)).first()[0]
     return 1.0 if share is None else share
 
 
-def _hop(beams: DataFrame, fresh: int, index: GraphIndex, blocks: int, size: int) -> DataFrame:
-    """The beams after following the links of their ``fresh`` nodes, of which there are so many."""
-    frontier = _entries(beams).where("fresh")
-    linked = frontier.join(_narrowed(index.nodes, frontier, fresh), "node")
-    pairs = linked.select("owner", F.explode("links").alias("node"))
-    reached = _narrowed(index.nodes, pairs, fresh * (2 * index.degree + FAR_LINKS))
-    return _visit(_marked(beams, fresh=False), pairs, reached, blocks, size)
-
-
-def _narrowed(nodes: DataFrame, wanted: DataFrame, at_most: int) -> DataFrame:
-    """The nodes, less unwanted ones if few are wanted, so the last walks move no whole index."""
-    if not may_broadcast(at_most * BROADCAST_ROW_BYTES):
-        return nodes
-    return nodes.join(F.broadcast(wanted.select("node")), "node", "left_semi")
-
-
-def _descend(lists: DataFrame, blocks: int, degree: int) -> DataFrame:
-    """One pass: send each node to the circles it is in, and fold in what it is offered there."""
-    seats = (
-        _circles(lists, degree)
-        .groupBy("node", _block("pivot", blocks))
-        .agg(F.collect_list(F.struct("pivot", "fresh")).alias("circles"))
-    )
-    radius = F.coalesce(F.get("distances", degree - 1), F.lit(math.inf))
-    members = lists.select(F.col("owner").alias("node"), "vector", radius.alias("radius"))
-    offers = (
-        lookup(seats, members, ["node"])
-        .groupBy("block")
-        .applyInArrow(lambda block: introduce(block, degree, math.ceil(degree / 4)), lists.schema)
-    )
-    return (
-        _marked(lists, fresh=False)
-        .union(offers)
-        .repartition("owner")
-        .sortWithinPartitions("owner", F.isnull("vector"))
-        .mapInArrow(lambda batches: merge(batches, degree), lists.schema)
-    )
-
-
-def _circles(lists: DataFrame, degree: int) -> DataFrame:
-    """(pivot, node, fresh): the nodes on a pivot's list, and the nearest that have it on theirs.
-
-    A hub's surplus is cut in every partition before the shuffle, so no task gathers it.
-    """
-    entries = _entries(lists)
-    nearest_first = Window.partitionBy("node").orderBy("distance", "owner")
-    backwards = entries.withColumn("rank", F.row_number().over(nearest_first))
-    return (
-        entries.select("owner", "node", "fresh")
-        .union(backwards.where(F.col("rank") <= degree).select("node", "owner", "fresh"))
-        .toDF("pivot", "node", "fresh")
-    )
-
-
-def _visit(
-    lists: DataFrame, pairs: DataFrame, nodes: DataFrame, blocks: int, size: int
-) -> DataFrame:
-    """The lists after each (owner, node) of the pairs has been measured."""
-    wanted = pairs.groupBy("node", _block("owner", blocks)).agg(
-        F.collect_set("owner").alias("owners")
-    )
-    visitors = lookup(wanted, nodes.select("node", "vector"), ["node"])
-    return (
-        lists.select("*", _block("owner", blocks))
-        .groupBy("block")
-        .cogroup(visitors.groupBy("block"))
-        .applyInArrow(lambda own, others: visit(own, others, size), lists.schema.toNullable())
-    )
-
-
-def _nearest_members(beams: DataFrame, members: DataFrame, k: int) -> DataFrame:
+def _nearest_members(close: DataFrame, members: DataFrame, k: int) -> DataFrame:
     """Turn nodes into rows. Of one node's rows only the k + 1 with the least ids can be needed."""
     by_id = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
     leading = members.withColumn("place", by_id).where(F.col("place") <= k + 1)
-    limit = F.coalesce(F.get("distances", k), F.lit(math.inf))
-    close = _entries(beams.withColumn("limit", limit), "limit").where("distance <= limit")
     rank = F.row_number().over(Window.partitionBy("owner").orderBy("distance", "vec_id"))
     return (
         lookup(close, leading, ["node"])
@@ -256,42 +186,15 @@ def _points(vectors: DataFrame, dimensions: int) -> DataFrame:
     return fitting.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
-def _store(lists: DataFrame) -> tuple[DataFrame, int]:
-    """Cut the lineage, and count the fresh entries. The pass's shuffle files can then go."""
-    fresh = F.sum(F.size(F.array_remove("fresh", False)))
-    with setting(lists.sparkSession, SHUFFLE_CLEANUP, True):
-        stored, seen = materialize_measured(lists, fresh=fresh)
-    return stored, seen["fresh"] or 0
-
-
-def _empty_lists(owners: DataFrame) -> DataFrame:
-    kinds = {"nodes": "long", "distances": "double", "fresh": "boolean"}
-    return owners.withColumns({name: F.array().cast(f"array<{of}>") for name, of in kinds.items()})
-
-
-def _marked(lists: DataFrame, fresh: bool) -> DataFrame:
-    return lists.withColumn("fresh", F.array_repeat(F.lit(fresh), F.size("nodes")))
-
-
-def _entries(lists: DataFrame, *carried: str) -> DataFrame:
-    zipped = F.inline(F.arrays_zip("nodes", "distances", "fresh"))
-    return lists.select("owner", *carried, zipped.alias("node", "distance", "fresh"))
-
-
-def _random_nodes(drawer: str, size: int, count: int, seed: int) -> Column:
-    """Distinct nodes, one from each of ``count`` even stretches; all nodes if there are no more."""
-    count = max(1, min(count, size))
-
-    def from_stretch(number: Column) -> Column:
-        start, end = (F.floor((number + side) * F.lit(size) / count) for side in (0, 1))
-        return start + F.pmod(F.xxhash64(F.lit(seed), drawer, number), end - start)
-
-    return F.transform(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)), from_stretch)
+def _drawn(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("draw", F.xxhash64("vector"))
 
 
-def _blocks(values: int) -> int:
-    return max(MIN_BLOCKS, math.ceil(values / BLOCK_VALUES))
+def _blocks(rows: int, dimensions: int) -> int:
+    return max(1, math.ceil(rows / BLOCK_ROWS), math.ceil(rows * dimensions / BLOCK_VALUES))
 
 
-def _block(column: str, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(blocks)).alias("block")
+def _a_task_each(rows: DataFrame, number: Column, count: int) -> GroupedData:
+    """Groups numbered from 0, one to a task. Left to itself, Spark would go by their few bytes."""
+    numbered = rows.withColumn("task", number.cast("int"))
+    return numbered.repartitionById(count, "task").groupBy("task")

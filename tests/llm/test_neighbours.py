@@ -86,3 +86,19 @@ def test_fewer_rows_than_are_asked_for(spark, count):
     table = table_of(spark, vectors.items())
     found = found_by_query(search(build_index(table), table, min_recall=1), vectors)
     assert found == {n: nearest(vectors, n) for n in vectors if count > 1}
+
+
+@pytest.mark.parametrize("clusters", [1, 60])
+def test_several_shards_are_built_and_searched_in_few_jobs(spark, clusters):
+    random = np.random.default_rng(4)
+    centres = 50 * random.normal(size=(clusters, 24))
+    points = centres[random.integers(clusters, size=6500)] + random.normal(size=(6500, 24))
+    vectors = dict(enumerate(points.astype(np.float32).tolist()))
+    table = table_of(spark, vectors.items())
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    jobs_before = scheduler.numTotalJobs()
+    index = build_index(table)
+    found = found_by_query(search(index, table.where("vec_id % 200 = 0")), vectors)
+    assert scheduler.numTotalJobs() - jobs_before <= 45
+    assert index.shards == 3 and index.nodes.count() == index.members.count() == 6500
+    assert len(found) == 33 and recall(found, vectors) >= 0.95
