@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from registrail.llm.batches import Batches, add_up, bounds_of, sums_between
 from registrail.llm.corpus import keyed_texts, text_of
 
-# The fixed patterns, in the order in which they are listed at one start. Group 1 is the secret,
-# and a match is dropped if that is shorter than the given length.
+# The fixed patterns, in the order in which they are listed at one start. A span is a whole match.
+# Group 1 is the secret in it, and a match is dropped if that is shorter than the given length.
 PATTERNS = {
     "assign": (
         r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""",
@@ -130,7 +130,7 @@ def find_secrets(
 
     def spans_of(text: str) -> list[tuple[str, int, int]]:
         spans = [
-            (kind, *match.span(1))
+            (kind, *match.span())
             for kind, (pattern, least) in patterns.items()
             for match in pattern.finditer(text)
             if len(match[1]) >= least

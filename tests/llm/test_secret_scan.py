@@ -19,10 +19,10 @@ from tests.support import bag, frame, table_rows
 
 HEX, KEY = "9f86d081884c7d659a2feaa0c55ad015", "zQ3vB8nK1xW5tY7uLp2RgH6s"
 SPANS = {
-    f'😀 Token = "{HEX}"': [("assign", 11, 43), ("hex", 11, 43), ("random", 11, 43)],
-    "API_KEY':'hunter.22' passwd=seven77": [("assign", 10, 19)],
+    f'😀 Token = "{HEX}"': [("assign", 2, 43), ("hex", 11, 43), ("random", 11, 43)],
+    "API_KEY':'hunter.22' passwd=seven77": [("assign", 0, 19)],
     "secret=short token:\tlong-enough toKen=long-enough": [],
-    "secret=token=abc": [("assign", 7, 16)],
+    "secret=token=abc": [("assign", 0, 16)],
     "AKIA0000000000A AKIA0000000000AA": [("access", 16, 32)],
     f"{'a' * 31} {'a' * 32}": [("hex", 32, 64)],
     f"Bearer {KEY}== and {HEX.upper()}": [("random", 7, 33), ("random", 38, 70)],
@@ -70,7 +70,7 @@ def test_the_sample_corpus(spark, sample_dir):
     expected = []
     for row in table_rows(sample_dir, "documents"):
         spans = [
-            (kind, *match.span(group))
+            (kind, *match.span())
             for kind, pattern, group, least in [*patterns, ("hex", "[0-9a-f]+", 0, 32)]
             for match in re.finditer(pattern, row["text"])
             if len(match[group]) >= least
@@ -96,3 +96,13 @@ def test_empty_tables_and_null_samples(spark, no_docs):
     assert find_secrets(no_docs, train(labelled_samples(no_docs))).isEmpty()
     samples = [{"text": None, "is_random": True}, {"text": KEY}, {"text": "", "is_random": False}]
     assert train(frame(spark, samples, columns(text=TEXT, is_random=BOOLEAN))).bits([KEY]) == [0]
+
+
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    texts = [f"é passwd = 'AKIA{'0' * 12}' apikey:short {'a' * 32}", None]
+    table_of(spark, documents_of(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = secret_spans(spark, str(tmp_path))
+    assert bag(found, ["n_assign", "n_access", "n_hex", "base_sha256"]) == {
+        (1, 1, 1, hashlib.sha256(b"assign:2:28,access:12:28,hex:43:75").hexdigest()): 1,
+        (0, 0, 0, hashlib.sha256(b"").hexdigest()): 1,
+    }
