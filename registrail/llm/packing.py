@@ -3,7 +3,7 @@
 Documents are tokenised where they are read, and cut into full sequences and a remainder. The pieces
 are dealt at random into groups of a bounded size, each of which is packed on its own. A random
 group has the same mix of lengths as the corpus, so almost nothing is lost against packing all at
-once, whichever source or text is hot.
+once, whichever source or text is hot. Only the lengths of its pieces go to Python for that.
 """
 
 from __future__ import annotations
@@ -14,16 +14,17 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registrail.llm.batches import Batches, blobs_of, bounds_of, slices
+from registrail.llm.batches import Batches, blobs_of, bounds_of, lists_of, slices
 from registrail.llm.corpus import keyed_texts
 from registrail.llm.tokens import shared_encoder
 
 SEQUENCE_LENGTH = 4096
 GROUP_BYTES = 4 * 2**20
+# A task holds its groups in memory, so it gets about so many, however large the corpus is.
+GROUPS_PER_TASK = 2
 TEXT_BYTES_AT_ONCE = 4 * 2**20
 ID_TYPE = np.dtype("<u4")
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -91,25 +92,31 @@ def pack(
             about = batch.drop_columns("text").append_column("repeat", repeats)
             yield _cut(about, ids, np.diff(bounds) + 1, length)
 
-    def pack_group(pieces: pa.Table) -> pa.Table:
-        decreasing = [(name, "descending") for name in ("length", "draw", "start")]
-        order = pc.sort_indices(pieces, decreasing).to_numpy()
-        places = np.empty((len(order), 2), np.int64)
-        places[order] = first_fit(pieces["length"].to_numpy()[order].tolist(), length)
-        return (
-            pieces.drop_columns(["draw", "repeat", "group"])
-            .append_column("sequence_id", [(pieces["group"].to_numpy() << 32) + places[:, 0]])
-            .append_column("offset", [places[:, 1]])
-        )
+    @F.arrow_udf("array<struct<bin: long, offset: long>>")
+    def places_of(groups: pa.Array) -> pa.Array:
+        places = [place for sizes in groups.to_pylist() for place in first_fit(sizes, length)]
+        flat = pa.array(places, pa.struct({"bin": pa.int64(), "offset": pa.int64()}))
+        return lists_of(flat, bounds_of(groups.value_lengths().to_numpy()))
 
     # Repeats of one row draw alike, so from the second on they are scattered.
     scatter = F.when(F.col("repeat") > 0, F.struct("repeat", F.spark_partition_id()))
-    group = F.pmod(F.xxhash64("draw", "start", scatter), F.lit(math.ceil(size / group_bytes)))
+    groups = math.ceil(size / group_bytes)
+    tasks = math.ceil(groups / GROUPS_PER_TASK)
+    piece = F.struct("length", "draw", "start", "doc_id", "doc_tokens", "ids")
     return (
         texts.mapInArrow(cut_all, f"{PIECES}, draw long, repeat long")
-        .withColumn("group", group)
-        .groupBy("group")
-        .applyInArrow(pack_group, f"{PIECES}, sequence_id long, offset long")
+        .withColumn("group", F.pmod(F.xxhash64("draw", "start", scatter), F.lit(groups)))
+        .withColumn("task", (F.col("group") % tasks).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "group")
+        .agg(F.sort_array(F.collect_list(piece), asc=False).alias("piece"))
+        .withColumn("place", places_of("piece.length"))
+        .select("group", F.inline(F.arrays_zip("piece", "place")))
+        .select(
+            *[f"piece.{name}" for name in ("doc_id", "start", "length", "doc_tokens", "ids")],
+            (F.shiftleft("group", 32) + F.col("place.bin")).alias("sequence_id"),
+            "place.offset",
+        )
     )
 
 

@@ -19,7 +19,7 @@ from registrail.llm.packing import assemble, first_fit, pack
 from registrail.llm.queries import VOCABULARY, packed_pieces
 from registrail.llm.tokens import Encoder, tokenizer_file
 from tests.llm.corpora import documents_of, prose, rows_of, table_of
-from tests.support import bag, table_rows
+from tests.support import bag, physical_plan, table_rows
 
 FRAGMENTS = [*" \t\n\x0b\x1c\x85\xa0\x01'.7aΣİ😀́", "'s", "The", "<|endoftext|>"]
 repeatable = settings(deadline=None, derandomize=True, database=None)
@@ -113,3 +113,10 @@ def test_a_hot_row_is_spread_over_the_groups(spark):
 
 def test_an_empty_table(no_docs):
     assert assemble(pack(no_docs, tokenizer_file(VOCABULARY), 2)).isEmpty()
+
+
+def test_token_ids_do_not_go_back_to_python_to_be_placed(spark):
+    pieces = pack(table_of(spark, documents_of([prose(0, 20)])), tokenizer_file(VOCABULARY), 2)
+    steps = physical_plan(pieces).splitlines()
+    (placing,) = [step for step in steps if "Arrow" in step and "MapInArrow" not in step]
+    assert "length" in placing and "ids" not in placing
