@@ -10,11 +10,12 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType
@@ -28,6 +29,7 @@ from registrail.sources.scratch import materialize_measured
 Batches = Iterator[pa.RecordBatch]
 
 ENTRIES = columns(path=TEXT, is_folder=BOOLEAN, size_bytes=BIGINT, last_modified=TIME)
+CONTENTS = columns(path=TEXT, last_modified=TIME, content=BinaryType())
 # A task hands over what it has found or read in batches of about these sizes.
 ENTRY_BATCH_ROWS = 10_000
 CONTENT_BATCH_BYTES = 16 * 2**20
@@ -49,10 +51,27 @@ class FolderTree:
         self.is_mounted = isinstance(self._system, arrow_fs.LocalFileSystem)
 
     def files(self, subfolders: Sequence[str] | None = None) -> DataFrame:
-        """The ``path``, ``size_bytes`` and ``last_modified`` of all files, or those in subfolders.
+        """The ``path``, ``size_bytes`` and ``last_modified`` of all files, or some subfolders'."""
+        files = self._walk(subfolders)
+        if self.is_mounted:
+            files = self._look(self._spread(files.select("path")), inside=False)
+        return files.select(self._relative(), "size_bytes", "last_modified").dropna()
+
+    def contents(self, subfolders: Sequence[str] | None = None) -> DataFrame:
+        """The ``CONTENTS`` of all files, or those in subfolders.
 
-        The tree is walked a level at a time, and the folders of a level are listed side by side.
+        On a mount an open file tells its own time, so each is visited once and not twice.
         """
+        if not self.is_mounted:
+            return self.with_content(self.files(subfolders).drop("size_bytes"))
+        paths = self._spread(self._walk(subfolders).select("path"))
+        return paths.mapInArrow(_read_mounted, CONTENTS).withColumn("path", self._relative())
+
+    def _relative(self) -> Column:
+        return F.substr("path", F.lit(len(self._root) + 2)).alias("path")
+
+    def _walk(self, subfolders: Sequence[str] | None) -> DataFrame:
+        """The files' ``ENTRIES``, a level at a time. A level's folders are listed side by side."""
         if self._system.get_file_info(self._root).type != arrow_fs.FileType.Directory:
             raise FileNotFoundError(f"{self.path} is not a folder")
         tops = [self._root] if subfolders is None else [f"{self._root}/{s}" for s in subfolders]
@@ -65,11 +84,7 @@ class FolderTree:
             )
             levels.append(entries.where(~F.col("is_folder")))
             folders, waiting = entries.where("is_folder").select("path"), found["folders"]
-        files = stack(levels)
-        if self.is_mounted:
-            files = self._look(self._spread(files.select("path")), inside=False)
-        relative = F.substr("path", F.lit(len(self._root) + 2)).alias("path")
-        return files.select(relative, "size_bytes", "last_modified").dropna()
+        return stack(levels)
 
     def with_content(self, files: DataFrame) -> DataFrame:
         """Add the bytes of each ``path`` as ``content``. A file that is gone by now is left out."""
@@ -107,7 +122,8 @@ class FolderTree:
         def entries(path: str) -> Iterator[tuple]:
             if inside and names_only:
                 found = os.scandir(path) if os.path.isdir(path) else ()
-                return ((entry.path, entry.is_dir(), None, None) for entry in found)
+                plain = (entry for entry in found if entry.is_file() or entry.is_dir())
+                return ((entry.path, entry.is_dir(), None, None) for entry in plain)
             wanted = arrow_fs.FileSelector(path, allow_not_found=True) if inside else [path]
             return ((e.path, not e.is_file, e.size, e.mtime) for e in system.get_file_info(wanted))
 
@@ -122,3 +138,17 @@ class FolderTree:
         """Deal paths out to all tasks. Left to itself, Spark would go by their few bytes."""
         tasks = shuffle_partitions(self.spark)
         return paths.repartition(min(tasks, count or tasks), "path")
+
+
+def _read_mounted(batches: Batches) -> Batches:
+    """The ``CONTENTS`` of each path on a mount. A file that is gone by now is left out."""
+    layout = to_arrow_schema(CONTENTS)
+    for batch in batches:
+        held, held_bytes = [], 0
+        for done, path in enumerate(batch["path"].to_pylist(), start=1):
+            with suppress(FileNotFoundError), open(path, "rb", buffering=0) as source:
+                held.append((path, os.fstat(source.fileno()).st_mtime_ns // 1000, source.read()))
+                held_bytes += len(held[-1][-1])
+            if held and (held_bytes >= CONTENT_BATCH_BYTES or done == len(batch)):
+                yield pa.record_batch(list(zip(*held)), schema=layout)
+                held, held_bytes = [], 0

@@ -93,24 +93,27 @@ class StageFolder:
         self.countries = countries
 
     def listing(self) -> DataFrame:
-        parts = F.split("path", "/", 2)
-        in_a_country = self.tree.files(self.countries).where(F.size(parts) == 2)
-        return in_a_country.select(
-            F.get(parts, 0).alias("country"),
-            F.get(parts, 1).alias("file_name"),
-            "last_modified",
-            "size_bytes",
-            F.col("path").alias("handle"),
-        )
+        files = _in_a_country(self.tree.files(self.countries))
+        return files.select(*FILE_KEY, "last_modified", "size_bytes", F.col("path").alias("handle"))
 
     def contents(self, wanted: DataFrame | None = None) -> DataFrame:
-        listed = self.listing() if wanted is None else wanted
-        files = listed.select(*FILE_KEY, "last_modified", F.col("handle").alias("path"))
+        if wanted is None:
+            files = _in_a_country(self.tree.contents(self.countries))
+        else:
+            listed = wanted.select(*FILE_KEY, "last_modified", F.col("handle").alias("path"))
+            files = self.tree.with_content(listed)
         text = F.make_valid_utf8(F.col("content").cast("string")).alias("file_text")
-        return self.tree.with_content(files).select(*FILE_KEY, "last_modified", text)
+        return files.select(*FILE_KEY, "last_modified", text)
 
     def first_records(self, wanted: DataFrame, since: datetime) -> DataFrame:
         return with_first_record(self.contents(wanted))
 
     def only(self, country: str) -> StageFolder:
         return StageFolder(self.tree.spark, self.tree.path, [country])
+
+
+def _in_a_country(files: DataFrame) -> DataFrame:
+    """The files whose ``path`` lies in a country's folder, with their country and file_name."""
+    parts = F.split("path", "/", 2)
+    named = {"country": F.get(parts, 0), "file_name": F.get(parts, 1)}
+    return files.where(F.size(parts) == 2).withColumns(named)
