@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from registrail.functions.times import moment
-from registrail.operators.keyed import absent_from, stack
-from registrail.operators.upsert import OUTCOME, current_rows, difference
+from registrail.operators.keyed import absent_from, build_side, stack
+from registrail.operators.upsert import OUTCOME, current_rows, difference, with_outcome
 from registrail.sources.files import read_folders
 from registrail.sources.scratch import materialize
 from registrail.sources.tables import Commit, Content, Table
@@ -121,9 +121,7 @@ class Journal:
         """Turn a revision of the rewound rows into a revision of the table as it is now."""
         if rewind.from_current_rows:
             return revision
-        table = self.table
-        revision = materialize(revision.select(*table.schema.names, OUTCOME))
-        recomputed = stack([current_rows(revision), absent_from(rewind.rows, revision, table.keys)])
+        table, recomputed = self.table, self._applied(rewind.rows, revision)
         stored = materialize(table.read(parent.content, keys_in=rewind.keys))
         return difference(stored, recomputed, table.keys)
 
@@ -138,13 +136,32 @@ class Journal:
         last = recent[-1] if recent else origin
         settled = min(through - self.usual_lateness, earliest)
         if settled - last.time > self.usual_lateness:
-            events = self._events(self._commits_reaching(parent, last.time), last.time)
-            events = events.where(F.col(self.time_column) < moment(settled))
-            rows = self.table.read(last.content, keys_in=events.select(*self.table.keys).distinct())
-            revision = self.table.write_revision(self.fold(rows, events))
-            recent.append(RestorePoint(settled, self.table.revised(last.content, revision)))
+            recent.append(RestorePoint(settled, self._content_before(settled, parent, last)))
         return [origin, *recent[-RECENT_RESTORE_POINTS:]]
 
+    def _content_before(self, time: datetime, parent: Commit, last: RestorePoint) -> Content:
+        """The table with only the events before ``time``.
+
+        Keys without a later event stand as they do now. Only the others are recomputed, from the
+        ``last`` restore point.
+        """
+        table = self.table
+        later = self._events(self._commits_reaching(parent, time), time)
+        keys = materialize(later.select(*table.keys).distinct())
+        events = (
+            self._events(self._commits_reaching(parent, last.time), last.time)
+            .where(F.col(self.time_column) < moment(time))
+            .join(build_side(keys), table.keys, "left_semi")
+        )
+        rows = materialize(table.read(last.content, keys_in=keys))
+        restored = with_outcome(self._applied(rows, self.fold(rows, events)), "unchanged")
+        undone = with_outcome(table.read(parent.content, keys_in=keys), "deleted")
+        return table.revised(parent.content, table.write_revision(stack([undone, restored])))
+
+    def _applied(self, rows: DataFrame, revision: DataFrame) -> DataFrame:
+        revision = materialize(revision.select(*self.table.schema.names, OUTCOME))
+        return stack([current_rows(revision), absent_from(rows, revision, self.table.keys)])
+
     def _commits_reaching(self, parent: Commit, time: datetime) -> list[Commit]:
         """The latest commits, back to the first that can hold an event at or after ``time``."""
 

@@ -134,6 +134,27 @@ def change(change_id, number, status="active"):
     }
 
 
+def test_a_restore_point_recomputes_only_the_files_with_later_uploads(spark, tmp_path):
+    hop = IngestHop(Warehouse(spark, str(tmp_path)))
+    fold, refolded = hop.journal.fold, []
+
+    def noting_events(rows, events):
+        refolded.extend(event.upload_id for event in events.collect())
+        return fold(rows, events)
+
+    def deliver(*uploads):
+        rows = [{**upload(n, minute, document("A")), "file_name": f} for n, minute, f in uploads]
+        hop.apply(frame(spark, rows, UPLOADS), {})
+
+    hop.journal.fold = noting_events
+    deliver((1, 0, "quiet"), (2, 0, "busy"), (3, 600, "busy"), (4, 600, "new"))
+    deliver((5, 700, "busy"))
+    assert refolded == [2]
+    deliver((6, 590, "quiet"), (7, 590, "busy"), (8, 590, "new"))
+    loads = {row.file_name: row.loads for row in hop.table.read().collect()}
+    assert loads == {"quiet": 2, "busy": 4, "new": 2}
+
+
 def test_a_load_is_undone_when_a_later_upload_replaces_it_before_the_run(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "tables"))
     inbox = Inbox(spark, tmp_path / "inbox", "stage_files")
