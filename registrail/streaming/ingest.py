@@ -25,7 +25,7 @@ from registrail.schemas import (
     columns,
     combined,
 )
-from registrail.sources.files import write_part
+from registrail.sources.files import DENSE_CODEC, write_part
 from registrail.sources.scratch import materialize
 from registrail.sources.tables import Commit
 from registrail.streaming.replay import Journal, Rewind
@@ -69,7 +69,7 @@ class IngestHop:
         if not offers.rows:
             return None
         rewind = self.journal.rewind(parent, offers.folders)
-        versions = materialize(file_versions(rewind.rows, rewind.events))
+        versions = materialize(file_versions(rewind.rows, rewind.events), DENSE_CODEC)
         changes, feed_end = self.warehouse.raw_feed.write(parent, self._news(versions, rewind))
         revision = versions.where(F.isnull("replaced_at"))
         stored = table.write_revision(self.journal.correction(parent, rewind, revision))

@@ -82,6 +82,14 @@ def test_a_table_is_read_only_where_it_has_the_keys(spark, table, tmp_path, want
     assert_same_rows(table.read(keys_in=keys), [row for row in stored if row["key"] in wanted])
 
 
+def test_the_first_inserts_are_written_once_and_densely(spark, table, monkeypatch):
+    monkeypatch.setattr(keyed, "BROADCAST_BYTES", 0)
+    commit = table.revise(frame(spark, ONE, PAIRS).withColumn(OUTCOME, F.lit("inserted")))
+    assert commit.content == Content(*commit.outputs["revision"])
+    assert all(".zstd." in file for file in table.read().inputFiles())
+    assert_same_rows(table.read(), ONE)
+
+
 def test_unknown_columns_and_missing_required_values_are_refused(spark, tmp_path):
     curated = Table(spark, str(tmp_path), CURATED, ["registration_number"])
     named = spark.range(1).select(F.lit("Acme").alias("name"), F.lit("KE").alias("country"))
