@@ -12,6 +12,7 @@ from registrail.questions import execution
 from registrail.questions.execution import PREVIEW_CELL_LENGTH, StatementRunner
 from registrail.schemas import BIGINT, CURATED, TEXT, columns
 from registrail.sources.countries import CountryTables
+from registrail.sources.files import Location
 from tests.support import database, frame
 
 ROWS = 300
@@ -134,6 +135,16 @@ def test_a_result_is_reused_until_the_table_changes(spark, runner):
     assert run(runner, text)[text].row_count == 4
 
 
+def test_many_statements_on_one_country_share_a_copy_of_its_rows(runner, monkeypatch):
+    monkeypatch.setattr(execution, "STATEMENTS_AT_ONCE", 100)
+    source = "SELECT DISTINCT input_file_name() FROM KE_DATA"
+    results = run(runner, source, *SIZES)
+    files = {file for (file,) in runner.answer(results.pop(source).answer_id).collect()}
+    assert files and not files & set(runner.tables.table.read().inputFiles())
+    assert not any(Location(runner.spark, file).exists() for file in files)
+    assert {t: r.row_count if r.outcome == "ok" else r.outcome for t, r in results.items()} == SIZES
+
+
 def test_a_further_column_of_the_table_can_be_asked_about(spark, tmp_path):
     curated = Warehouse(spark, str(tmp_path)).curated.widened(columns(staff=BIGINT))
     curated.replace(businesses(spark).selectExpr("*", "2 AS staff"))
