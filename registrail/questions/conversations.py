@@ -1,12 +1,13 @@
 """Carrying conversations forward, so that every turn is answered with the memory it really has.
 
-All sessions advance together, in passes. Only a window of each session's next turns is *open*, and
-its first turn carries the session's memory. So a pass costs the same however long a session is.
-
 A turn is *settled* once it and all before it have been answered with the history that they now
 have. The turns behind the first are asked early as well, and again if their history then changes.
-Most answers do not depend on the ones before, so a whole window tends to settle in two passes. A
-model whose answers all do is soon asked turn by turn, since no turn is asked early more than twice.
+Most answers do not depend on the ones before, so ``sweep`` tends to settle all turns in two passes,
+however long a session is. No task holds a whole session for that.
+
+A model whose answers do depend on each other is soon asked turn by turn, since no turn is asked
+early more than twice. ``settle`` does that. Only a window of each session's next turns is *open*
+there, and its first turn carries the session's memory, so that every pass costs the same.
 """
 
 from __future__ import annotations
@@ -17,39 +18,110 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from registrail.operators.keyed import stack
+from registrail.operators.keyed import absent_from, lookup, stack, with_key_in
 from registrail.operators.ordered import scan, total_from_here, total_so_far
 from registrail.questions import memory
 from registrail.schemas import TURN_KEY
-from registrail.sources.files import read_folders, write_measured
-from registrail.sources.scratch import materialize, new_folder
+from registrail.sources.files import empty, read_folders, write_measured
+from registrail.sources.scratch import materialize, materialize_measured, new_folder
+
+Ask = Callable[[DataFrame], DataFrame]
+Recall = Callable[[DataFrame, DataFrame], DataFrame]
 
-DEFAULT_LOOKAHEAD = 256
+# Unless the caller sets a bound, any turn may be asked early.
+DEFAULT_LOOKAHEAD = None
+WINDOW_TURNS = 256
 EARLY_ASKS = 2
 
 
-def settle(
-    turns: DataFrame, ask: Callable[[DataFrame], DataFrame], attempt: StructType, lookahead: int
-) -> DataFrame:
-    """Each turn's ``memory_turns``, and the ``attempts`` that stand.
+def carry_forward(
+    turns: DataFrame, recall: Recall, ask: Ask, attempt: StructType, lookahead: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """Each of the routed turns with its ``memory_turns``, and the attempts that stand.
 
-    ``turns`` are routed questions with their ``memory_size``, and the memory that the log alone
-    gives them as ``logged``. ``ask`` takes turns with a ``history_text`` and a ``history_id``, and
+    ``recall(turns, attempts)`` adds each turn's ``memory_size``, and the ``memory`` that the log
+    and the attempts give it. ``ask`` takes turns with a ``history_text`` and a ``history_id``, and
     returns their attempts. At most ``lookahead`` turns of a session are asked in one pass.
     """
+    standing = early = empty(turns.sparkSession, attempt)
+    memories, asks = [], 0
+    if lookahead is None:
+        reviewed, attempts, is_done = sweep(turns, recall, ask, early)
+        if is_done:
+            return reviewed.select(*TURN_KEY, "memory_turns"), attempts
+        fronts = reviewed.where("is_stale").groupBy("session_id").agg(F.min("turn").alias("front"))
+        turns = lookup(turns, fronts, ["session_id"]).where("turn >= front")
+        turns = materialize(turns.drop("front"))
+        memories.append(absent_from(reviewed.select(*TURN_KEY, "memory_turns"), turns, TURN_KEY))
+        standing, early = (part(attempts, turns, TURN_KEY) for part in (absent_from, with_key_in))
+        lookahead, asks = WINDOW_TURNS, EARLY_ASKS
+    tried = early.groupBy(*TURN_KEY).agg(F.collect_list(F.struct(*attempt.names)).alias("attempts"))
+    waiting = (
+        recall(turns, standing)
+        .withColumnRenamed("memory", "logged")
+        .join(tried, TURN_KEY, "left")
+        .withColumn("attempts", F.coalesce("attempts", F.array().cast(ArrayType(attempt))))
+        .withColumn("asks", F.lit(asks))
+    )
+    settled = settle(materialize(waiting), ask, lookahead)
+    memories.append(settled.drop("attempts"))
+    return stack(memories), stack([standing, settled.select(F.inline("attempts"))])
+
+
+def sweep(
+    turns: DataFrame, recall: Recall, ask: Ask, attempts: DataFrame
+) -> tuple[DataFrame, DataFrame, bool]:
+    """Ask all turns early. Returns them with ``memory_turns``, the attempts, and if all is settled.
+
+    If it is not, a session is settled up to its first turn that ``is_stale``.
+    """
+    is_stale = (F.col("outcome") == "routed") & ~F.col("history_id").eqNullSafe(F.col("asked_with"))
+    for asks in range(EARLY_ASKS + 1):
+        asked = attempts.where("attempt = 1").selectExpr(*TURN_KEY, "history_id AS asked_with")
+        recalled = materialize(
+            recall(turns, attempts)
+            .withColumn("history_text", memory.history_text(F.col("memory")))
+            .withColumn("history_id", F.sha2("history_text", 256))
+            .withColumn("memory_turns", F.col("memory.turn"))
+            .drop("memory")
+        )
+        reviewed, seen = materialize_measured(
+            recalled.join(asked, TURN_KEY, "left").select(
+                *TURN_KEY, "memory_turns", is_stale.alias("is_stale")
+            ),
+            stale=F.count_if("is_stale"),
+        )
+        if not seen["stale"] or asks == EARLY_ASKS:
+            return reviewed, attempts, not seen["stale"]
+        due = recalled.join(reviewed.where("is_stale").select(*TURN_KEY), TURN_KEY, "left_semi")
+        new = materialize(ask(due))
+        replaced = with_key_in(attempts, new, TURN_KEY)
+        attempts = stack([absent_from(attempts, new, TURN_KEY), new])
+        if asks and _remembered_alike(replaced, new):
+            break
+    return reviewed, attempts, True
+
+
+def _remembered_alike(old: DataFrame, new: DataFrame) -> bool:
+    """Whether two sets of attempts leave the same entries, so that no history changes."""
+    entries = memory.entries_of(stack([old, new]))
+    return entries.groupBy(*entries.columns).count().where("count != 2").isEmpty()
+
+
+def settle(turns: DataFrame, ask: Ask, lookahead: int) -> DataFrame:
+    """Each turn's ``memory_turns``, and the ``attempts`` that stand, a window at a time.
+
+    ``turns`` are routed questions with their ``memory_size``, the memory that the log and settled
+    turns give them as ``logged``, and the ``attempts`` from the last of their ``asks`` so far.
+    """
     if lookahead < 1:
         raise ValueError("At least one turn must be asked in a pass")
     spark, one = turns.sparkSession, F.lit(1)
     placed = scan(
         turns, ["session_id"], ["turn"], place=total_so_far(one), left=total_from_here(one)
     )
-    unasked = materialize(placed.sortWithinPartitions("place")).withColumns(
-        {
-            "own": F.array().cast(turns.schema["logged"].dataType.simpleString()),
-            "attempts": F.array().cast(ArrayType(attempt)),
-            "asks": F.lit(0),
-        }
-    )
+    nothing = F.array().cast(turns.schema["logged"].dataType.simpleString())
+    unasked = materialize(placed.sortWithinPartitions("place")).withColumn("own", nothing)
     window, folders = unasked.where(F.col("place") <= lookahead + 1), []
     while True:
         reviewed = _review(window, lookahead)
@@ -109,7 +181,7 @@ def _review(window: DataFrame, lookahead: int) -> DataFrame:
     )
 
 
-def _answered(turns: DataFrame, ask: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _answered(turns: DataFrame, ask: Ask) -> DataFrame:
     """The turns, with new attempts for those that are due."""
     tried = ask(turns.where("is_due")).groupBy(*TURN_KEY)
     new = tried.agg(F.collect_list(F.struct("*")).alias("new"))

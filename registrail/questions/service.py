@@ -12,7 +12,7 @@ from registrail.functions.times import moment, now
 from registrail.operators.keyed import absent_from, stack, with_key_in
 from registrail.questions import prompts
 from registrail.questions.answers import single_values
-from registrail.questions.conversations import DEFAULT_LOOKAHEAD, settle
+from registrail.questions.conversations import DEFAULT_LOOKAHEAD, carry_forward
 from registrail.questions.execution import DEFAULT_TIMEOUT, StatementRunner
 from registrail.questions.memory import entries_of, with_history, with_memory, with_memory_size
 from registrail.questions.models import Model, Translator
@@ -74,24 +74,28 @@ class QuestionService:
         self,
         questions: DataFrame,
         run_time: datetime | None = None,
-        lookahead: int = DEFAULT_LOOKAHEAD,
+        lookahead: int | None = DEFAULT_LOOKAHEAD,
     ) -> DataFrame:
         """Answer each session's questions in turn order, so that each sees the answers before it.
 
-        Up to ``lookahead`` turns of a session are asked in one pass. That takes few passes, for two
-        or at most three model calls per question. At 1 every question is asked once, in as many
-        passes as the longest session has turns. The answers that stand are the same either way.
+        All turns of a session are asked in one pass, or up to ``lookahead`` if it is given. That
+        takes few passes, for two or at most three model calls per question. At 1 every question is
+        asked once, in as many passes as the longest session has turns. The answers that stand are
+        the same either way.
 
         Returns what ``answer`` does, with each turn's ``memory_turns`` and if it was ``stored``.
         """
         routed, run_time = self._route(questions), run_time or now()
-        turns = with_memory(routed, self._remembered(routed), self.sessions)
-        turns = with_memory_size(turns.withColumnRenamed("memory", "logged"), self.sessions)
+        logged = self._remembered(routed)
+
+        def recall(turns: DataFrame, attempts: DataFrame) -> DataFrame:
+            entries = stack([logged, entries_of(attempts)])
+            return with_memory_size(with_memory(turns, entries, self.sessions), self.sessions)
+
         ask = partial(self._attempt, run_time=run_time)
-        settled = settle(materialize(turns), ask, ATTEMPTS, lookahead)
-        outcomes = self._finish(routed, settled.select(F.inline("attempts")))
+        memories, attempts = carry_forward(routed, recall, ask, ATTEMPTS, lookahead)
         stored = F.coalesce(F.col("row_count") > 0, F.lit(False))
-        return outcomes.withColumn("stored", stored).join(settled.drop("attempts"), TURN_KEY)
+        return self._finish(routed, attempts).withColumn("stored", stored).join(memories, TURN_KEY)
 
     def answer_to(self, session_id: int, turn: int) -> DataFrame:
         """The answer to one question, with the names, the types and the order of its statement."""

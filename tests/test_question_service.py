@@ -189,6 +189,21 @@ def test_a_long_conversation_of_independent_questions_takes_few_passes(spark, se
     assert service.log.read().where("ok").count() == 300
 
 
+def test_the_passes_do_not_grow_with_a_conversation(spark, service):
+    service.translator.model = ChatModel(lambda: lambda messages, temperature: "SELECT 1", tasks=2)
+    attempt, passes = service._attempt, []
+
+    def counting_passes(*arguments, **options):
+        passes.append(None)
+        assert len(passes) <= 2
+        return attempt(*arguments, **options)
+
+    service._attempt = counting_passes
+    turns = service.converse(conversations(spark, map(str, range(1500)))).collect()
+    remembered = {row.turn: row.memory_turns for row in turns}
+    assert remembered == {turn: list(range(max(1, turn - 3), turn)) for turn in range(1, 1501)}
+
+
 def test_a_second_batch_with_the_same_path_asks_nothing(spark, odd_dir, tmp_path):
     model, path = counting_model(tmp_path / "calls"), str(tmp_path / "replies")
     first = answering.generate_sql_batch(spark, odd_dir, model, path)
